@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tilewright import vocabulary
 from tilewright.functions.text import tsv_line
 from tilewright.jobs.outputs import Run, RunOutputs
-from tilewright.operators.ordering import number_rows
-from tilewright.plans import curation
-from tilewright.plans.curation import Lookups
+from tilewright.operators.ordering import number_sorted
+from tilewright.plans.curation import Lookups, Selection, make_sorted_records, select_publications
 from tilewright.schema import RECORD_FIELDS
 from tilewright.session import run_together
 from tilewright.sources.delimited import CONSTRUCTS, DENYLIST, REPORTERS
@@ -17,8 +16,13 @@ from tilewright.sources.scratch import checkpoint
 from tilewright.sources.tsv import header_line
 
 
-def _indexed_rows(run: Run, images: DataFrame, lookups: Lookups) -> DataFrame:
-    return curation.indexed_branch_rows(curation.select_publications(images, run.doi_pattern), lookups)
+def _select(run: Run, images: DataFrame, lookups: Lookups) -> Selection:
+    return Selection(select_publications(images, run.doi_pattern), lookups)
+
+
+def _sorted_records(run: Run, selection: Selection, lookups: Lookups) -> DataFrame:
+    records = make_sorted_records(selection.branch_rows(), lookups.constructs, F.lit(run.year))
+    return records.selectExpr(*RECORD_FIELDS, "status")
 
 
 def curate_dataset(
@@ -26,17 +30,15 @@ def curate_dataset(
 ) -> DataFrame:
     """Write a dataset's accepted records, quarantine and archive, then its manifest, and return the records."""
     outputs = RunOutputs(images.sparkSession, folder, run)
-    rows = _indexed_rows(run, images, lookups)
-    year = F.lit(run.year)
+    selection = _select(run, images, lookups)
 
     def write_records() -> DataFrame:
-        records = curation.make_records(rows, lookups.constructs, year)
-        ordered = checkpoint(records.orderBy("status", *curation.export_order()).selectExpr(*RECORD_FIELDS, "status"))
+        ordered = checkpoint(_sorted_records(run, selection, lookups))
         outputs.write_records(ordered, RECORD_FIELDS)
         return ordered
 
     def write_audit_trail() -> None:
-        outputs.write(curation.archive_rows(rows, year), vocabulary.ARCHIVE_NAME)
+        outputs.write(selection.archive_rows(F.lit(run.year)), vocabulary.ARCHIVE_NAME)
         if bad_files is not None:
             outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME)
 
@@ -61,7 +63,7 @@ def curate_paths(
 
 def archive_dataset(run: Run, images: DataFrame, lookups: Lookups, folder: str) -> DataFrame:
     """Write only a dataset's audit archive, and return its rows."""
-    archive = checkpoint(curation.archive_rows(_indexed_rows(run, images, lookups), F.lit(run.year)))
+    archive = checkpoint(_select(run, images, lookups).archive_rows(F.lit(run.year)))
     RunOutputs(images.sparkSession, folder, run).write(archive, vocabulary.ARCHIVE_NAME)
     return archive
 
@@ -69,10 +71,7 @@ def archive_dataset(run: Run, images: DataFrame, lookups: Lookups, folder: str)
 def export_records(run: Run, images: DataFrame, lookups: Lookups, folder: str) -> DataFrame:
     """Write only a dataset's two record outputs, and return their lines, numbered from the header's 0."""
     outputs = RunOutputs(images.sparkSession, folder, run)
-    rows = curation.branch_rows(curation.select_publications(images, run.doi_pattern), lookups)
-    records = curation.make_records(rows, lookups.constructs, F.lit(run.year))
-    sortable = records.selectExpr(*RECORD_FIELDS, "status", *curation.ORDER_COLUMNS)
-    numbered = number_rows(sortable, ["status", *curation.export_order()], "number", start=1)
+    numbered = number_sorted(_sorted_records(run, _select(run, images, lookups), lookups), "number", start=1)
 
     is_accepted = f"status = '{vocabulary.ACCEPTED}'"
     (n_accepted, n_records), _ = run_together(

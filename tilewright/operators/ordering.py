@@ -18,9 +18,8 @@ from tilewright.sources.scratch import checkpoint
 _ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows and freeze each one's ``_block`` and its ``_row`` within it, since block borders are sampled."""
-    ordered = rows.orderBy(*order)
+def _freeze_blocks(ordered: DataFrame) -> DataFrame:
+    """Checkpoint sorted rows with their ``_block`` and their ``_row`` within it, since block borders are sampled."""
     return checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _block", f"{_ROW_IN_PARTITION} AS _row"))
 
 
@@ -41,21 +40,25 @@ def _with_carry(blocks: DataFrame, keys: Sequence[str], summary: Column, combine
     return join_on(blocks, F.broadcast(carried), [*keys, "_block"])
 
 
+def number_sorted(ordered: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Add a gapless row number to rows that are sorted already. The result is a checkpoint in the same order."""
+    blocks = _freeze_blocks(ordered)
+    # One count per shuffle partition.
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    number = f"array({', '.join(f'{first}L' for first in starts)})[_block] + _row"
+    return blocks.selectExpr("* EXCEPT (_block, _row)", f"{number} AS `{name}`")
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = (), start: int = 0
 ) -> DataFrame:
-    """Add a gapless row number in the given order, counted over the table or anew ``within`` each group.
-
-    Without ``within`` the result is a checkpoint in that order, so it can be written out or read again as it is.
-    """
-    blocks = _sorted_blocks(rows, [*within, *order])
-    if within:
-        blocks = _with_carry(blocks, within, F.count("*"), F.sum)
-        number = F.expr(f"coalesce(_carry, 0) + {start - 1}") + F.row_number().over(_so_far_in_block(within))
-    else:
-        sizes = dict(blocks.groupBy("_block").count().collect())
-        starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
-        number = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_block] + _row")
+    """Add a gapless row number in the given order, counted over the table or anew ``within`` each group."""
+    ordered = rows.orderBy(*within, *order)
+    if not within:
+        return number_sorted(ordered, name, start)
+    blocks = _with_carry(_freeze_blocks(ordered), within, F.count("*"), F.sum)
+    number = F.expr(f"coalesce(_carry, 0) + {start - 1}") + F.row_number().over(_so_far_in_block(within))
     return blocks.withColumn(name, number).drop("_block", "_row", "_carry")
 
 
@@ -76,7 +79,7 @@ def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: st
         events.select(*keys, F.col(order[0]).alias("_time"), event.alias("_event")), allowMissingColumns=True
     )
     # The hash lets a block border fall between probes that share both key and time.
-    blocks = _sorted_blocks(timeline, [*keys, "_time", F.isnull("_event"), F.xxhash64(*timeline.columns)])
+    blocks = _freeze_blocks(timeline.orderBy(*keys, "_time", F.isnull("_event"), F.xxhash64(*timeline.columns)))
     in_force = F.coalesce(F.max("_event").over(_so_far_in_block(keys)), "_carry")
     resolved = _with_carry(blocks, keys, F.max("_event"), F.max).withColumn("_in_force", in_force)
     return resolved.where("_event IS NULL").select(*probes.columns, "_in_force.*")

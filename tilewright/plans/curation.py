@@ -10,24 +10,23 @@ runs apart while they are computed together.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright import vocabulary
 from tilewright.functions import naming
-from tilewright.functions.predicates import has_both_constructs, in_branch, is_published
+from tilewright.functions.predicates import has_both_constructs, holds, in_branch, is_published
 from tilewright.functions.text import strip_tokens, tsv_line
-from tilewright.operators.groups import assemble_groups
+from tilewright.operators.groups import assemble_groups, union_all
 from tilewright.operators.joins import enrich
 from tilewright.operators.ordering import number_rows
 from tilewright.operators.patterns import PatternList
 from tilewright.schema import ARCHIVE_FIELDS, CATALOGUE_FIELDS, CONSTRUCT_FIELDS, RECORD_FIELDS, select_required
+from tilewright.session import run_together
 from tilewright.sources.scratch import checkpoint
-from tilewright.vocabulary import BRAIN_TILES, OVERVIEW_BRANCHES, Branch
-
-# What ``export_order`` needs of a record beside its fields.
-ORDER_COLUMNS = ("branch", "slide_code", "seq")
+from tilewright.vocabulary import BRAIN_OVERVIEW, BRAIN_TILES, CORD_OVERVIEW, OVERVIEW_BRANCHES, Branch
 
 
 def denylist_patterns(denylist: DataFrame) -> PatternList:
@@ -100,34 +99,9 @@ def assemble_tile_sets(images: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return slides.withColumn("tile", strip_tokens(F.col("tile"), [vocabulary.TILE_SEPARATOR + vocabulary.STITCHED_TILE]))
 
 
-def _unite_branches(eligible: DataFrame, tile_sets: DataFrame) -> DataFrame:
-    overviews = overview_rows(eligible)
-    return overviews.unionByName(tile_sets.withColumn("branch", F.lit(BRAIN_TILES.rank)))
-
-
 def overview_rows(eligible: DataFrame) -> DataFrame:
     """The branch rows that stand for a single image. Repeated images stay."""
-    return route(eligible, OVERVIEW_BRANCHES).withColumn("tile", naming.tile_name())
-
-
-def branch_rows(selected: DataFrame, lookups: Lookups, scope: Sequence[str] = ()) -> DataFrame:
-    """The overview images and complete tile sets among the selected images. The catalogue is read once."""
-    routed = selected.drop("doi").where(in_branch(*vocabulary.BRANCHES))
-    eligible = checkpoint(eligible_images(routed, lookups.reporters, lookups.denylist))
-    return _unite_branches(eligible, checkpoint(assemble_tile_sets(eligible, scope)))
-
-
-def indexed_branch_rows(selected: DataFrame, lookups: Lookups, scope: Sequence[str] = ()) -> DataFrame:
-    """The branch rows with the archive's ``row_index``, which costs two sorts that only the archive needs.
-
-    An overview row is numbered among all selected images, denylisted and unrouted ones included, so gaps show
-    where images were dropped. Tile sets are numbered among themselves, by slide.
-    """
-    with_genotypes = attach_genotypes(selected.drop("doi"), lookups.reporters)
-    numbered = number_rows(with_genotypes, ["seq", "genotype"], "row_index", within=scope)
-    eligible = lookups.denylist.exclude(checkpoint(numbered) if scope else numbered, "effector")
-    tile_sets = assemble_tile_sets(eligible.drop("row_index"), scope)
-    return _unite_branches(eligible, number_rows(tile_sets, ["slide_code", "seq", "genotype"], "row_index", within=scope))
+    return route(eligible, OVERVIEW_BRANCHES)
 
 
 def annotate(rows: DataFrame, year: Column) -> DataFrame:
@@ -143,6 +117,41 @@ def annotate(rows: DataFrame, year: Column) -> DataFrame:
     )
 
 
+class Selection:
+    """The selected images of a run, read from the catalogue once, and the tile sets among them."""
+
+    def __init__(self, selected: DataFrame, lookups: Lookups, scope: Sequence[str] = ()):
+        flagged = lookups.denylist.flag(selected.drop("doi"), "effector", "is_denied")
+        self._scope = scope
+        self._images = checkpoint(attach_genotypes(flagged, lookups.reporters))
+        self._eligible = self._images.where("NOT is_denied").drop("is_denied")
+        self._tile_sets = checkpoint(assemble_tile_sets(self._eligible, scope).withColumn("branch", F.lit(BRAIN_TILES.rank)))
+
+    def branch_rows(self) -> DataFrame:
+        """The overview images and the complete tile sets."""
+        return overview_rows(self._eligible).unionByName(self._tile_sets)
+
+    def archive_rows(self, year: Column) -> DataFrame:
+        """The audit archive in file order: each branch row with its source and derived columns, nulls kept.
+
+        The ``row_index`` of an overview is its place among all selected images, so gaps show where images were
+        dropped or went into tile sets. Tile sets are numbered among themselves, by slide.
+        """
+        is_overview = holds(in_branch(*OVERVIEW_BRANCHES)) & F.expr("NOT is_denied")
+        # The other images only have to take up their places, so they are sorted without their columns.
+        placeholders = self._images.where(~is_overview).selectExpr(*self._scope, "seq", "genotype")
+        images = union_all([self._images.where(is_overview).drop("is_denied"), placeholders])
+        images, tile_sets = run_together(
+            images.sparkSession,
+            partial(number_rows, images, ["seq", "genotype"], "row_index", self._scope),
+            partial(number_rows, self._tile_sets, ["slide_code", "seq", "genotype"], "row_index", self._scope),
+        )
+        rows = union_all([route(images, [BRAIN_OVERVIEW]), tile_sets, route(images, [CORD_OVERVIEW])])
+        # Numbering a single run leaves each branch sorted.
+        ordered = rows.orderBy(*self._scope, "branch", "row_index") if self._scope else rows
+        return annotate(ordered, year).selectExpr(*self._scope, *ARCHIVE_FIELDS)
+
+
 def attach_constructs(rows: DataFrame, constructs: DataFrame) -> DataFrame:
     """Add the constructs of each row's line, and the ``status`` that follows from them.
 
@@ -153,29 +162,33 @@ def attach_constructs(rows: DataFrame, constructs: DataFrame) -> DataFrame:
     return enrich(rows, by_name, ["publishing_name"]).withColumn("status", status)
 
 
+def _fill_fields(rows: DataFrame, year: Column) -> DataFrame:
+    """Derive the record fields. They are long, so this comes after the shuffles that can do without them."""
+    return annotate(rows, year).withColumn("synonyms", naming.synonyms()).fillna("", subset=list(RECORD_FIELDS))
+
+
 def make_records(rows: DataFrame, constructs: DataFrame, year: Column) -> DataFrame:
     """Turn branch rows into records: their columns, the eight fields with '' for null, and ``status``."""
-    # The long text fields are derived after the join so that they are never shuffled for it.
-    records = annotate(attach_constructs(rows, constructs), year).withColumn("synonyms", naming.synonyms())
-    return records.fillna("", subset=list(RECORD_FIELDS))
+    return _fill_fields(attach_constructs(rows, constructs), year)
+
+
+def make_sorted_records(rows: DataFrame, constructs: DataFrame, year: Column, scope: Sequence[str] = ()) -> DataFrame:
+    """``make_records``, sorted by status and ``scope`` and then as in an output file.
+
+    That is: brain overviews by source order, tile sets by slide, cord overviews by source order, and records of one
+    image by their text.
+    """
+    order = ["status", *scope, "branch", F.expr(f"if(branch = {BRAIN_TILES.rank}, slide_code, NULL)"), "seq"]
+    ranged = attach_constructs(rows, constructs).repartitionByRange(*order)
+    return _fill_fields(ranged, year).sortWithinPartitions(*order, tsv_line(RECORD_FIELDS))
 
 
 def curate(images: DataFrame, lookups: Lookups, doi_pattern: str, year: str) -> DataFrame:
     """The records of the publications that ``doi_pattern`` selects, each with its ``status``."""
-    rows = branch_rows(select_publications(images, doi_pattern), lookups)
+    rows = Selection(select_publications(images, doi_pattern), lookups).branch_rows()
     return make_records(rows, lookups.constructs, F.lit(year)).selectExpr(*RECORD_FIELDS, "status")
 
 
 def with_status(records: DataFrame, status: str) -> DataFrame:
     """The records of one status, without that column."""
     return records.where(f"status = '{status}'").drop("status")
-
-
-def export_order() -> list[Column | str]:
-    """The order of records in a file: brain overviews by source, tile sets by slide, then cord overviews by source."""
-    return ["branch", F.expr(f"if(branch = {BRAIN_TILES.rank}, slide_code, NULL)"), "seq", tsv_line(RECORD_FIELDS)]
-
-
-def archive_rows(indexed: DataFrame, year: Column, scope: Sequence[str] = ()) -> DataFrame:
-    """The audit archive in file order: each indexed branch row with its source and derived columns, nulls kept."""
-    return annotate(indexed.orderBy(*scope, "branch", "row_index"), year).selectExpr(*scope, *ARCHIVE_FIELDS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilewright import vocabulary
 from tilewright.functions.text import contains, names_where, split_at
 from tilewright.operators.groups import first_per_key
-from tilewright.plans.curation import Lookups, branch_rows, make_records, select_publications, with_status
+from tilewright.plans.curation import Lookups, Selection, make_records, select_publications, with_status
 from tilewright.plans.snapshots import both_snapshots
 from tilewright.schema import CATALOGUE_FIELDS, CONSTRUCT_FIELDS, RECORD_FIELDS
 
@@ -54,8 +54,8 @@ def record_terms(accepted: DataFrame) -> DataFrame:
 def accepted_in_both(current: DataFrame, previous: DataFrame, lookups: Lookups, doi_pattern: str, year: str) -> DataFrame:
     """Curate two snapshots in one pass; ``is_current`` says which of them an accepted record comes from."""
     selections = (select_publications(snapshot, doi_pattern) for snapshot in (current, previous))
-    rows = branch_rows(both_snapshots(*selections, ["seq", *CATALOGUE_FIELDS]), lookups, scope=["is_current"])
-    records = make_records(rows, lookups.constructs, F.lit(year))
+    both = Selection(both_snapshots(*selections, ["seq", *CATALOGUE_FIELDS]), lookups, scope=["is_current"])
+    records = make_records(both.branch_rows(), lookups.constructs, F.lit(year))
     return with_status(records, vocabulary.ACCEPTED).selectExpr("is_current", *RECORD_FIELDS)
 
 

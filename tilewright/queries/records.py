@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewright.jobs.upkeep import RecordStore, release_held, write_delta
+from tilewright.jobs.release import release_held
+from tilewright.jobs.upkeep import RecordStore, write_delta
 from tilewright.plans import records as plans
 from tilewright.plans.curation import curate, with_status
 from tilewright.queries import sql_parts as sql
