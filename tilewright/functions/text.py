@@ -64,7 +64,7 @@ def ascii_lower(column: Column | str) -> Column:
 
 def plain_form(column: Column | str) -> Column:
     """Only the ASCII letters and digits of a text, in upper case."""
-    return F.upper(F.regexp_replace(column, "[^A-Za-z0-9]+", ""))
+    return F.translate(F.regexp_replace(column, "[^A-Za-z0-9]+", ""), ascii_lowercase, ascii_uppercase)
 
 
 def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:

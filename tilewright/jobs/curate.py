@@ -47,10 +47,10 @@ def curate_dataset(
     return written
 
 
-def curate_paths(
-    spark: SparkSession, run: Run, images: str, reporters: str, denylist: str, constructs: str, folder: str
-) -> DataFrame:
-    """``curate_dataset`` on inputs given as paths of tables or raw files. Bad files are reported and passed over."""
+def open_inputs(
+    spark: SparkSession, images: str, reporters: str, denylist: str, constructs: str
+) -> tuple[DataFrame, Lookups, DataFrame | None]:
+    """The images and lookups at four paths of tables or raw files, and the report on the bad ones of those files."""
     catalogue, *tables = inputs = run_together(
         spark,
         lambda: open_images(spark, images),
@@ -58,7 +58,15 @@ def curate_paths(
         lambda: open_delimited(spark, denylist, DENYLIST),
         lambda: open_delimited(spark, constructs, CONSTRUCTS),
     )
-    return curate_dataset(run, catalogue.rows, Lookups.of(*(table.rows for table in tables)), folder, all_bad_files(inputs))
+    return catalogue.rows, Lookups.of(*(table.rows for table in tables)), all_bad_files(inputs)
+
+
+def curate_paths(
+    spark: SparkSession, run: Run, images: str, reporters: str, denylist: str, constructs: str, folder: str
+) -> DataFrame:
+    """``curate_dataset`` on inputs given as paths of tables or raw files. Bad files are reported and passed over."""
+    catalogue, lookups, bad_files = open_inputs(spark, images, reporters, denylist, constructs)
+    return curate_dataset(run, catalogue, lookups, folder, bad_files)
 
 
 def archive_dataset(run: Run, images: DataFrame, lookups: Lookups, folder: str) -> DataFrame:

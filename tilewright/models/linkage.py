@@ -9,9 +9,9 @@ well-named files in the same way, without their names, and counting how often it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.operators.groups import first_per_key, last_per_key
+from tilewright.operators.groups import last_per_key, union_all
 from tilewright.operators.joins import join_on
-from tilewright.operators.ordering import as_of_join
+from tilewright.operators.ordering import with_nearest
 from tilewright.plans.legacy import FILE_KEYS, match_files
 from tilewright.sources.scratch import checkpoint
 
@@ -26,27 +26,25 @@ _SAMPLE_CLUE = "sample"
 _NAME_REMAINS = {"sample_id": r"\AStack-([0-9]+)-", "objective": r"\AStack-[0-9]*-[^-]*-([^_]+)_"}
 
 
-def _both_directions(rows: DataFrame, place: str) -> DataFrame:
-    """Each row twice, the second time with its place negated, so that one as-of join looks both ways."""
-    return rows.withColumn("direction", F.expr("explode(array(1, -1))")).withColumn(place, F.expr(f"direction * {place}"))
-
-
 def _expected_places(files: DataFrame) -> DataFrame:
-    """Add the catalogue place of each file's traced neighbour, preferring one of its own line (``is_sibling``)."""
-    traced = files.where("image_seq IS NOT NULL").selectExpr("seq AS anchor_at", "image_seq AS expected", "publishing_name AS anchor_name")
-    # Looking from one step back keeps a traced file from finding itself.
-    probes = _both_directions(files.selectExpr("seq", "seq AS at", "publishing_name"), "at").withColumn("at", F.expr("at - 1"))
-    anchors = as_of_join(probes, _both_directions(traced, "anchor_at"), ["direction"], "at", ["anchor_at"]).selectExpr(
-        "seq", "expected", "expected IS NOT NULL AND anchor_name <=> publishing_name AS is_sibling", "anchor_at - at AS nearness"
-    )
-    best = last_per_key(anchors, ["seq"], ["is_sibling", "nearness", "expected"])
-    return files.join(best.drop("nearness"), "seq").fillna({"expected": 0})
+    """Add the ``expected`` catalogue place: that of a traced file next to this one among its publication's files.
+
+    A neighbour of the same line is preferred (``is_sibling``), as it often shows the same specimen.
+    """
+    anchor = "if(image_seq IS NULL, NULL, struct(publishing_name, image_seq))"
+    options = [
+        f"struct({side} IS NOT NULL AND {side}.publishing_name <=> publishing_name AS is_sibling, "
+        f"{side}.image_seq AS expected)"
+        for side in ("before", "after")
+    ]
+    neighboured = with_nearest(files.withColumn("anchor", F.expr(anchor)), ["doi"], ["seq"], "anchor", "before", "after")
+    return neighboured.withColumn("best", F.expr(f"greatest({', '.join(options)})")).select(*files.columns, "best.*")
 
 
 def _blocks(clues: dict[str, tuple[str, ...]]) -> Column:
     """A row's ``(clue, block)`` for each clue that it has a first value for; equal blocks mean equal values."""
     entries = [
-        f"'{clue}', if({columns[0]} IS NULL, NULL, xxhash64({', '.join(f'{c}, isnull({c})' for c in columns)}))"
+        f"'{clue}', if({columns[0]} IS NULL, NULL, xxhash64('{clue}', {', '.join(f'{c}, isnull({c})' for c in columns)}))"
         for clue, columns in clues.items()
     ]
     return F.expr(f"stack({len(clues)}, {', '.join(entries)}) AS (clue, block)")
@@ -56,16 +54,14 @@ def _proposals(files: DataFrame, images: DataFrame) -> DataFrame:
     """For each file and clue, the agreeing image that lies nearest to the file's expected place."""
     clues = {**CLUES, _SAMPLE_CLUE: ("sample_id", "area")}
     described = sorted({column for columns in clues.values() for column in columns})
-    candidates = (
-        images.groupBy(*described)
-        .agg(F.expr("min(seq) AS image_seq"))
-        .select("image_seq", F.expr("image_seq AS image_at"), F.xxhash64("sample_id", "area", "objective").alias("found"), _blocks(clues))
-    )
-    probes = files.select("seq", "is_sibling", "truth", "expected", _blocks(clues))
-    sides = (_both_directions(rows.where("block IS NOT NULL"), place) for rows, place in ((probes, "expected"), (candidates, "image_at")))
-    near = as_of_join(*sides, ["block", "clue", "direction"], "expected", ["image_at"]).where("image_seq IS NOT NULL")
-    measured = near.selectExpr("seq", "clue", "is_sibling", "image_seq", "truth = found AS is_right", "expected - image_at AS distance")
-    return first_per_key(measured, ["seq", "clue"], ["distance", "image_seq"])
+    firsts = images.groupBy(*described).agg(F.expr("min(seq) AS at"))
+    image = F.expr("struct(at, xxhash64(sample_id, area, objective) AS identity) AS image")
+    probes = files.select("seq", "is_sibling", "truth", F.expr("expected AS at"), _blocks(clues))
+    timeline = union_all([probes, firsts.select("at", image, _blocks(clues))]).where("block IS NOT NULL")
+    surrounded = with_nearest(timeline, ["block"], ["at", "seq"], "image", "before", "after")
+    nearer = "if(before IS NULL OR double(after.at) - at < double(at) - before.at, after, before)"
+    found = surrounded.where("image IS NULL").withColumn("found", F.expr(nearer)).where("found IS NOT NULL")
+    return found.selectExpr("seq", "clue", "is_sibling", "found.at AS image_seq", "truth = found.identity AS is_right")
 
 
 def link_unparsed_files(listing: DataFrame, images: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ about those before it is handed on separately.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,21 +24,21 @@ def _freeze_blocks(ordered: DataFrame) -> DataFrame:
     return checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _block", f"{_ROW_IN_PARTITION} AS _row"))
 
 
-def _so_far_in_block(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _leading_up(keys: Sequence[str], position: str) -> WindowSpec:
+    """The rows of the same keys that come before a row by the expression ``position``."""
+    return Window.partitionBy(*keys).orderBy(F.expr(position)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_carry(blocks: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[str], Column]) -> DataFrame:
-    """Add ``_carry``: the combined ``summary`` of the row's group in all earlier blocks, or null."""
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(*keys, "_block")
-        .agg(summary.alias("_carry"))
-        .withColumn("_carry", combine("_carry").over(earlier_blocks))
-        .where("_carry IS NOT NULL")
-    )
-    # Only one group can reach into a block from before it, so this has at most one row per shuffle partition.
-    return join_on(blocks, F.broadcast(carried), [*keys, "_block"])
+def _carries(
+    blocks: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[str], Column], sign: int = 1
+) -> DataFrame:
+    """Per group and block, ``_carry``: the combined ``summary`` of the group's earlier blocks, or with -1 its later.
+
+    Only one group can reach across the border of a block, so there is at most one row per shuffle partition.
+    """
+    summaries = blocks.groupBy(*keys, "_block").agg(summary.alias("_carry"))
+    carried = summaries.withColumn("_carry", combine("_carry").over(_leading_up(keys, f"{sign} * _block")))
+    return F.broadcast(carried.where("_carry IS NOT NULL"))
 
 
 def number_sorted(ordered: DataFrame, name: str, start: int = 0) -> DataFrame:
@@ -57,9 +58,10 @@ def number_rows(
     ordered = rows.orderBy(*within, *order)
     if not within:
         return number_sorted(ordered, name, start)
-    blocks = _with_carry(_freeze_blocks(ordered), within, F.count("*"), F.sum)
-    number = F.expr(f"coalesce(_carry, 0) + {start - 1}") + F.row_number().over(_so_far_in_block(within))
-    return blocks.withColumn(name, number).drop("_block", "_row", "_carry")
+    blocks = _freeze_blocks(ordered)
+    carried = join_on(blocks, _carries(blocks, within, F.count("*"), F.sum), [*within, "_block"])
+    number = F.expr(f"coalesce(_carry, 0) + {start}") + F.count("*").over(_leading_up([*within, "_block"], "_row"))
+    return carried.withColumn(name, number).drop("_block", "_row", "_carry")
 
 
 def with_neighbour(numbered: DataFrame, keys: Sequence[str], number: str, step: int, values: Mapping[str, Column]) -> DataFrame:
@@ -68,6 +70,24 @@ def with_neighbour(numbered: DataFrame, keys: Sequence[str], number: str, step:
     return join_on(numbered, shifted, [*keys, number])
 
 
+def with_nearest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, before: str, after: str | None = None
+) -> DataFrame:
+    """Add the nearest non-null ``value`` that comes ``before`` each row in its group, and optionally that ``after``."""
+    blocks = found = _freeze_blocks(rows.orderBy(*keys, *order))
+    closest = partial(F.last, ignorenulls=True)
+    signs = {before: 1, after: -1} if after else {before: 1}
+    for name, sign in signs.items():
+        outermost = F.expr(f"max_by(`{value}`, {sign} * _row) FILTER (WHERE `{value}` IS NOT NULL)")
+        carries = _carries(blocks, keys, outermost, closest, sign)
+        found = join_on(found, carries, [*keys, "_block"]).withColumnRenamed("_carry", name)
+    nearest = {
+        name: F.coalesce(closest(value).over(_leading_up([*keys, "_block"], f"{sign} * _row")), name)
+        for name, sign in signs.items()
+    }
+    return found.withColumns(nearest).drop("_block", "_row")
+
+
 def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, order: Sequence[str]) -> DataFrame:
     """Attach to each probe the last event of its key that is not after the probe's ``at``; nulls if there is none.
 
@@ -79,9 +99,8 @@ def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: st
         events.select(*keys, F.col(order[0]).alias("_time"), event.alias("_event")), allowMissingColumns=True
     )
     # The hash lets a block border fall between probes that share both key and time.
-    blocks = _freeze_blocks(timeline.orderBy(*keys, "_time", F.isnull("_event"), F.xxhash64(*timeline.columns)))
-    in_force = F.coalesce(F.max("_event").over(_so_far_in_block(keys)), "_carry")
-    resolved = _with_carry(blocks, keys, F.max("_event"), F.max).withColumn("_in_force", in_force)
+    by_time = ["_time", F.asc_nulls_last("_event"), F.xxhash64(*probes.columns)]
+    resolved = with_nearest(timeline, keys, by_time, "_event", before="_in_force")
     return resolved.where("_event IS NULL").select(*probes.columns, "_in_force.*")
 
 

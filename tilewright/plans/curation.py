@@ -146,9 +146,11 @@ class Selection:
             partial(number_rows, images, ["seq", "genotype"], "row_index", self._scope),
             partial(number_rows, self._tile_sets, ["slide_code", "seq", "genotype"], "row_index", self._scope),
         )
-        rows = union_all([route(images, [BRAIN_OVERVIEW]), tile_sets, route(images, [CORD_OVERVIEW])])
-        # Numbering a single run leaves each branch sorted.
-        ordered = rows.orderBy(*self._scope, "branch", "row_index") if self._scope else rows
+        if self._scope:
+            ordered = overview_rows(images).unionByName(tile_sets).orderBy(*self._scope, "branch", "row_index")
+        else:
+            # Numbering a single run has left each branch sorted.
+            ordered = union_all([route(images, [BRAIN_OVERVIEW]), tile_sets, route(images, [CORD_OVERVIEW])])
         return annotate(ordered, year).selectExpr(*self._scope, *ARCHIVE_FIELDS)
 
 

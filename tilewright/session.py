@@ -31,6 +31,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tilewright").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session that also has those of ``settings`` which its owner has not set."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**settings, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

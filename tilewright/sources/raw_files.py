@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.session import with_defaults
 from tilewright.sources import filesystem
 from tilewright.sources.scratch import checkpoint
 from tilewright.sources.tables import batch_limit
@@ -112,7 +113,10 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder, reading each file once as it appears. Empty files give no row."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).options(**batch_limit(files_per_batch))
+    # Spark looks up a batch's files with one task each unless it is told otherwise.
+    n_tasks = str(spark.sparkContext.defaultParallelism)
+    session = with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
+    reader = session.readStream.format("binaryFile").schema(schema).options(**batch_limit(files_per_batch))
     # By default Spark ignores a file that is a week older than the newest, as one moved in from an archive may be.
     return reader.option("maxFileAge", "36500d").load(folder).select(_name_in("_metadata.file_path"), "content")
 
