@@ -27,7 +27,7 @@ _NAME_REMAINS = {"sample_id": r"\AStack-([0-9]+)-", "objective": r"\AStack-[0-9]
 
 
 def _expected_places(files: DataFrame) -> DataFrame:
-    """Add the ``expected`` catalogue place: that of a traced file next to this one among its publication's files.
+    """Add the ``expected`` catalogue place: that of the traced file just before or after this one.
 
     A neighbour of the same line is preferred (``is_sibling``), as it often shows the same specimen.
     """
@@ -37,7 +37,7 @@ def _expected_places(files: DataFrame) -> DataFrame:
         f"{side}.image_seq AS expected)"
         for side in ("before", "after")
     ]
-    neighboured = with_nearest(files.withColumn("anchor", F.expr(anchor)), ["doi"], ["seq"], "anchor", "before", "after")
+    neighboured = with_nearest(files.withColumn("anchor", F.expr(anchor)), [], ["seq"], "anchor", "before", "after")
     return neighboured.withColumn("best", F.expr(f"greatest({', '.join(options)})")).select(*files.columns, "best.*")
 
 
@@ -66,7 +66,7 @@ def _proposals(files: DataFrame, images: DataFrame) -> DataFrame:
 
 def link_unparsed_files(listing: DataFrame, images: DataFrame) -> DataFrame:
     """One row per file with an ill-formed name: its likeliest ``image_seq`` and ``sample_id``, the ``clue`` that
-    found them and that clue's ``confidence``. All four are null if no image agrees with the file in any clue.
+    found them and the ``confidence`` that it is the very image. All four are null if no image agrees with the file in any clue.
     """
     traced = checkpoint(match_files(listing, images).where("status <> 'missing'"))
     hints = {column: F.nullif(F.regexp_extract("filename", pattern, 1), F.lit("")) for column, pattern in _NAME_REMAINS.items()}
