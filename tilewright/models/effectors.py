@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.operators.joins import join_on
+from tilewright.operators.groups import with_group_summary
 from tilewright.operators.patterns import PatternList
 from tilewright.sources.scratch import checkpoint
 
@@ -17,6 +17,10 @@ _MAX_WITNESSES = 40
 _HALF_WEIGHT_IMAGES = 200
 
 
+def _class_sums(prefix: str) -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {prefix}_{name}") for name in ("listed", "unlisted")]
+
+
 def score_effectors(images: DataFrame, denylist: PatternList) -> DataFrame:
     """Score from 0 to 1 how much each effector's mix of areas, objectives and tiles is that of the listed effectors.
 
@@ -26,18 +30,18 @@ def score_effectors(images: DataFrame, denylist: PatternList) -> DataFrame:
     counts = images.where("effector IS NOT NULL").groupBy("effector", *_KIND).agg(F.expr("count(*) AS n"))
     flagged = denylist.flag(counts, "effector", "is_listed")
     usage = checkpoint(flagged.selectExpr("*", "if(is_listed, n, 0) AS listed", "if(is_listed, 0, n) AS unlisted"))
+    all_listed, all_unlisted = usage.agg(*_class_sums("all")).first()
+    usage = with_group_summary(usage, _KIND, *_class_sums("kind"), spread_by=["effector"])
+    usage = with_group_summary(checkpoint(usage), ["effector"], *_class_sums("own"), spread_by=_KIND)
 
-    def class_sums(prefix: str) -> list[Column]:
-        return [F.expr(f"coalesce(sum({name}), 0) AS {prefix}_{name}") for name in ("listed", "unlisted")]
-
-    all_listed, all_unlisted = usage.agg(*class_sums("all")).first()
-    with_kind = join_on(usage, usage.groupBy(*_KIND).agg(*class_sums("kind")), _KIND)
-    with_own = join_on(with_kind, usage.groupBy("effector").agg(*class_sums("own")), ["effector"])
     prior = f"({all_listed} - own_listed + 1) / ({all_listed + all_unlisted} - own_listed - own_unlisted + 2)"
     log_ratio = f"""ln((kind_listed - listed) / prior + {_NEUTRAL_IMAGES})
                     - ln((kind_unlisted - unlisted) / (1 - prior) + {_NEUTRAL_IMAGES})"""
     # Decimals add up the same in any order.
-    evidence = F.expr(f"double(sum(CAST(n * ({log_ratio}) AS decimal(28, 9)))) AS evidence")
-    weighed = with_own.withColumn("prior", F.expr(prior)).groupBy("effector", "is_listed").agg(F.expr("sum(n) AS n_images"), evidence)
-    score = f"1 / (1 + exp(-evidence * {_MAX_WITNESSES} / (n_images + {_HALF_WEIGHT_IMAGES})))"
-    return weighed.selectExpr("effector", "n_images", "is_listed", f"{score} AS score")
+    evidence = f"double(sum(CAST(n * ({log_ratio}) AS decimal(28, 9))))"
+    score = f"1 / (1 + exp(-{evidence} * {_MAX_WITNESSES} / (sum(n) + {_HALF_WEIGHT_IMAGES})))"
+    return (
+        usage.withColumn("prior", F.expr(prior))
+        .groupBy("effector")
+        .agg(F.expr("sum(n) AS n_images"), F.expr("bool_or(is_listed) AS is_listed"), F.expr(f"{score} AS score"))
+    )

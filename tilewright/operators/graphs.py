@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.operators.groups import first_per_key
+from tilewright.operators.groups import first_per_key, with_group_summary
 from tilewright.operators.joins import join_on
 from tilewright.sources.scratch import checkpoint, tabulate
 
@@ -72,9 +72,9 @@ def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
 
 def _component_ids(members: DataFrame) -> DataFrame:
     """``(node, root)`` for the nodes that have a neighbour."""
-    linked = members.where("link IS NOT NULL")
-    hubs = linked.groupBy("link").agg(F.expr("min(node) AS b")).select("link", "b")
-    return _roots(checkpoint(join_on(linked, hubs, ["link"]).where("node <> b").selectExpr("node AS a", "b")))
+    hub = F.expr("min(node) AS hub"), F.expr("count(*) AS n")
+    stars = with_group_summary(members.where("link IS NOT NULL"), ["link"], *hub, spread_by=["node"], having="n > 1")
+    return _roots(checkpoint(stars.where("node <> hub").selectExpr("node AS a", "hub AS b")))
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -85,8 +85,8 @@ def connected_components(members: DataFrame) -> DataFrame:
     members = checkpoint(members.select("node", "link").distinct())
     nodes = join_on(members.select("node").distinct(), _component_ids(members), ["node"])
     rooted = nodes.selectExpr("node", "coalesce(root, node) AS root")
-    components = rooted.groupBy("root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return join_on(rooted, components, ["root"]).drop("root")
+    summary = F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    return with_group_summary(rooted, ["root"], *summary, spread_by=["node"]).drop("root")
 
 
 def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

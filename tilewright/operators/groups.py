@@ -11,6 +11,9 @@ from tilewright.functions.predicates import holds
 from tilewright.functions.text import contains
 from tilewright.operators.joins import join_on
 
+# A group's salts are kept as the bits of one long.
+_N_SALTS = 64
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Put tables on top of each other by column name; a column that a table lacks is null for its rows."""
@@ -65,9 +68,34 @@ def has_all_tokens(part: Column | str, tokens: Sequence[str]) -> Column:
     return reduce(and_, (has_token(part, token) for token in tokens))
 
 
-def complete_groups(rows: DataFrame, keys: Sequence[str], part: str, required: Sequence[str]) -> DataFrame:
-    """The keys of the groups in which each required token occurs within some ``part``."""
-    return rows.groupBy(*keys).agg(has_all_tokens(part, required).alias("_complete")).where("_complete").drop("_complete")
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    columns = ", ".join(f"`{column}`" for column in spread_by)
+    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({columns}), {_N_SALTS}))"))
+
+
+def _summary_per_salt(salted: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], having: str) -> DataFrame:
+    """Each group's aggregates, copied to just those salts that occur among its rows."""
+    summary = salted.groupBy(*keys).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")).where(having)
+    copies = summary.withColumn("_salt", F.expr(f"explode(sequence(0, {_N_SALTS - 1}))"))
+    return copies.where("getbit(_salts, _salt) = 1").drop("_salts")
+
+
+def with_group_summary(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str], having: str = "true"
+) -> DataFrame:
+    """Add to each row the aggregates of its group, and keep only the groups ``having`` a condition on them.
+
+    A window would do this by gathering each group in one task. Here a group's rows are salted by the columns
+    ``spread_by``, which should tell them apart, and its summary is sent to wherever they went.
+    """
+    salted = _salted(rows, spread_by)
+    return join_on(salted, _summary_per_salt(salted, keys, aggregates, having), [*keys, "_salt"], "inner").drop("_salt")
+
+
+def keep_complete(rows: DataFrame, keys: Sequence[str], part: str, required: Sequence[str]) -> DataFrame:
+    """Of distinct rows, those of the groups in which each required token occurs within some ``part``."""
+    is_complete = has_all_tokens(part, required).alias("_complete")
+    return with_group_summary(rows, keys, is_complete, spread_by=rows.columns, having="_complete").drop("_complete")
 
 
 def ordered_list(value: str, order: str) -> Column:
@@ -87,10 +115,9 @@ def assemble_groups(
     itself a value of the result.
     """
     members = rows.dropna(subset=list(keys))
-    parts = distinct_first(members, order).select(*keys, part, order)
-    lists = (
-        join_on(parts, complete_groups(members, keys, part, required), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.array_join(ordered_list(part, order), separator).alias(part))
-    )
-    return join_on(distinct_first(members.drop(part), order), lists, keys, "inner")
+    attributes = [column for column in rows.columns if column not in (part, order)]
+    parts = _salted(distinct_first(members, order), attributes).select(*keys, part, order, F.expr("_salt AS _variant"))
+    complete = keep_complete(parts, keys, part, required).withColumnRenamed("_variant", "_salt")
+    lists = _summary_per_salt(complete, keys, [F.array_join(ordered_list(part, order), separator).alias(part)], "true")
+    variants = _salted(distinct_first(members.drop(part), order), attributes)
+    return join_on(variants, lists, [*keys, "_salt"], "inner").drop("_salt")

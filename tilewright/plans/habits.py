@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.operators.groups import first_per_key
+from tilewright.operators.groups import first_per_key, with_group_summary
 from tilewright.operators.joins import join_on
 from tilewright.sources.scratch import checkpoint, tabulate
 
@@ -51,8 +51,8 @@ def unusual_scores(images: DataFrame) -> DataFrame:
     """Score each image by how surprising its metadata is within its publication, in nats, and name the rarest column."""
     rows = images.where("doi IS NOT NULL").select("seq", "doi", *SCORED_COLUMNS)
     counts = rows.unpivot("doi", list(SCORED_COLUMNS), "name", "value").groupBy("doi", "name", "value").count()
-    totals = counts.groupBy("doi").agg(F.expr(f"sum(count) DIV {len(SCORED_COLUMNS)} AS total"))
-    odds = tabulate(join_on(counts, totals, ["doi"]).selectExpr("doi", "name", "value", "total / count AS odds"))
+    totalled = with_group_summary(counts, ["doi", "name"], F.expr("sum(count) AS total"), spread_by=["value"])
+    odds = tabulate(totalled.selectExpr("doi", "name", "value", "total / count AS odds"))
     for column in SCORED_COLUMNS:
         of_column = odds.where(f"name = '{column}'").selectExpr("doi", f"value AS {column}", f"odds AS {column}_odds")
         rows = join_on(rows, of_column, ["doi", column])

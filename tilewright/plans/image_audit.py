@@ -9,7 +9,7 @@ from tilewright import vocabulary
 from tilewright.functions.naming import tile_name
 from tilewright.functions.predicates import holds, in_branch, is_published
 from tilewright.functions.text import contains, names_where
-from tilewright.operators.groups import commonest, has_all_tokens, has_token, last_per_key, stack
+from tilewright.operators.groups import commonest, has_all_tokens, has_token, last_per_key, stack, with_group_summary
 from tilewright.operators.joins import join_on
 from tilewright.operators.patterns import PatternList
 from tilewright.plans.curation import brain_tiles
@@ -106,9 +106,9 @@ def slide_conflicts(images: DataFrame) -> DataFrame:
     on_slides = images.where("slide_code IS NOT NULL").withColumn("count", F.lit(1))
     variants = on_slides.groupBy("slide_code", *SPECIMEN_FIELDS).agg(*tally)
     # Most slides have one variant; setting them aside spares unfolding them into nine rows each.
-    disputed = variants.groupBy("slide_code").agg(F.expr("sum(count) > max(count) AS is_disputed"), F.min("seq"))
+    n_variants = F.expr("count(*) AS n")
     values = (
-        join_on(variants, disputed.where("is_disputed"), ["slide_code"], "left_semi")
+        with_group_summary(variants, ["slide_code"], n_variants, spread_by=["count", "seq"], having="n > 1")
         .unpivot(["slide_code", "count", "seq"], list(SPECIMEN_FIELDS), "column_name", "usual_value")
         .groupBy("slide_code", "column_name", "usual_value")
         .agg(*tally)

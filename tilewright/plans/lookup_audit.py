@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.predicates import has_both_constructs, is_published, is_usable
 from tilewright.functions.text import ascii_lower
-from tilewright.operators.groups import stack
+from tilewright.operators.groups import stack, with_group_summary
 from tilewright.operators.joins import join_on
 from tilewright.operators.ordering import number_rows
 from tilewright.operators.patterns import PatternList
@@ -73,9 +73,8 @@ def denylist_impact(images: DataFrame, denylist: PatternList) -> DataFrame:
     """What each denylist entry hits; ``n_sole`` counts the images that no other entry would remove."""
     effectors = images.groupBy("effector").agg(F.expr("count(*) AS n"), F.count_if(is_published()).alias("n_public"))
     hits = denylist.match_values(effectors, "effector")
-    entries_per_effector = hits.groupBy("effector", "n", "n_public").agg(F.expr("count(*) AS n_entries"))
     impact = (
-        hits.join(entries_per_effector, ["effector", "n", "n_public"])
+        with_group_summary(hits, ["effector"], F.expr("count(*) AS n_entries"), spread_by=hits.columns)
         .groupBy("pattern")
         .agg(
             F.expr("count(*) AS n_effectors"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.operators.groups import last_per_key
+from tilewright.operators.joins import enrich
 from tilewright.sources import filesystem
 from tilewright.sources.tables import empty_table
 
@@ -84,25 +85,29 @@ class UpsertTable:
         self._order = [*newest_by, "_batch"]
         self._compact_every = compact_every
 
-    def _live_writes(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        base = self._compacted.numbers(before)[-1:]
-        return base, [number for number in self._changes.numbers(before) if not base or number > base[0]]
-
-    def _merge(self, base: list[int], changes: list[int]) -> DataFrame:
-        rows = self._changes.read(changes)
-        if base:
-            rows = rows.unionByName(self._compacted.read(base))
-        return last_per_key(rows, self._keys, self._order) if len(base) + len(changes) > 1 else rows
+    def _live_writes(self) -> tuple[list[int], list[int]]:
+        """The last compacted write, if any, and the changes since."""
+        base = self._compacted.numbers()[-1:]
+        return base, [number for number in self._changes.numbers() if not base or number > base[0]]
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
         batch = self._changes.next_number() if batch is None else batch
-        stored = self._changes.write(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
-        base, changes = self._live_writes()
+        stored = self._changes.write(rows.withColumn("_batch", F.expr(f"{batch}L")), batch)
+        _, changes = self._live_writes()
         if len(changes) >= self._compact_every:
-            self._compacted.write(self._merge(base, changes), changes[-1])
+            self._compacted.write(self._read_stored(), changes[-1])
         return stored.drop("_batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the batch ``before``."""
-        return self._merge(*self._live_writes(before)).drop("_batch")
+    def _read_stored(self, only: DataFrame | None = None) -> DataFrame:
+        base, changes = self._live_writes()
+        rows = self._changes.read(changes)
+        if base:
+            rows = rows.unionByName(self._compacted.read(base))
+        if only is not None:
+            rows = enrich(rows, only, only.columns, "left_semi")
+        return last_per_key(rows, self._keys, self._order) if len(base) + len(changes) > 1 else rows
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands. ``only`` holds values of some key columns; other rows are then not even merged."""
+        return self._read_stored(only).drop("_batch")

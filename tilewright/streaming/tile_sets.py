@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilewright.functions.text import contains
-from tilewright.operators.groups import complete_groups, ordered_list
-from tilewright.operators.joins import join_on
+from tilewright.operators.groups import keep_complete, ordered_list
 from tilewright.plans.curation import brain_tiles
 from tilewright.sources.stores import UpsertTable
 from tilewright.streaming.sink import start_batches
@@ -17,10 +16,9 @@ _SLIDE_SCHEMA = "slide_code string, first_seq bigint, completed_seq bigint, tile
 
 
 def _complete_slides(tiles: DataFrame) -> DataFrame:
-    complete = complete_groups(tiles, ["slide_code"], "tile", REQUIRED_TILES)
     first_seen = [F.min(F.when(contains("tile", token), F.expr("seq"))) for token in REQUIRED_TILES]
     return (
-        join_on(tiles, complete, ["slide_code"], "left_semi")
+        keep_complete(tiles, ["slide_code"], "tile", REQUIRED_TILES)
         .groupBy("slide_code")
         .agg(
             F.expr("min(seq) AS first_seq"),
@@ -45,7 +43,7 @@ class CompleteTileSets:
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         touched = self._tiles.upsert(changed, batch).select("slide_code").distinct()
-        self._slides.upsert(_complete_slides(join_on(self._tiles.read(), touched, ["slide_code"], "left_semi")), batch)
+        self._slides.upsert(_complete_slides(self._tiles.read(only=touched)), batch)
 
     def start(self, images: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of images, looking again only at the slides that each batch adds to."""
