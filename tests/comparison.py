@@ -42,7 +42,10 @@ def _split(table: pa.Table) -> list[tuple[tuple, tuple]]:
     """Each row as its exact values and its floating-point values."""
     inexact = {field.name for field in table.schema if pa.types.is_floating(field.type)}
     return [
-        (tuple(_hashable(row[name]) for name in row if name not in inexact), tuple(row[name] for name in sorted(inexact)))
+        (
+            tuple(_hashable(row[name]) for name in row if name not in inexact),
+            tuple(row[name] for name in sorted(inexact)),
+        )
         for row in table.to_pylist()
     ]
 

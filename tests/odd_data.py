@@ -15,7 +15,17 @@ import pyarrow.parquet as pq
 # The last two sort one way by code point and the other way in UTF-16.
 NAMES = ["A1", "a-1", "A12", "B1", "B2", " A1", "C 3", "", None, "\uff5e", "\U0001f41d"]
 CONSTRUCTS = ["P{a}", "P{b}", "P{c}", 'P{"q"}\t', "NOT_IN_FB", "not_in_fb", " ", "", None]
-DOIS = ["10.0000/nq.1", "10.0000/nq.1", "10.0000/vx.2", "10x0000/vx-21", "10.0000/wm(21)4", "\uff5e", "\U0001f41d", "", None]
+DOIS = [
+    "10.0000/nq.1",
+    "10.0000/nq.1",
+    "10.0000/vx.2",
+    "10x0000/vx-21",
+    "10.0000/wm(21)4",
+    "\uff5e",
+    "\U0001f41d",
+    "",
+    None,
+]
 AREAS = ["Brain", "Brain", "Brain", "VNC", "Brain+VNC", "brain", None]
 GENDERS = ["Female", "Male", "Male ", None]
 SPECIMEN = {
@@ -32,18 +42,39 @@ SPECIMEN = {
     "objective_name": ["lens", "lens 1.0", None],
     "mounting_protocol": ["resin", 'gel "soft"', "a\tb", "a\r\nb", "back\\", " #", None],
 }
-TILES = ["ventral", "left_dorsal", "right_dorsal", None, None, "ventral_cord", "null", "nullpoint", "left_dorsal, right_dorsal", ""]
+TILES = [
+    "ventral",
+    "left_dorsal",
+    "right_dorsal",
+    None,
+    None,
+    "ventral_cord",
+    "null",
+    "nullpoint",
+    "left_dorsal, right_dorsal",
+    "",
+]
 MIDNIGHT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 INSTANTS = [
     MIDNIGHT + timedelta(days=days, microseconds=micros) for days in (-19723, -40, -1, 0, 1) for micros in (-1, 0, 1)
 ]
 
-_IMAGE = {"doi": "10.0000/nq.1", "published_externally": 1, "area": "Brain", "objective": "20x", "publishing_name": "A1"}
-_DOCUMENT = json.dumps({"images": [_IMAGE | {"sampleId": 12345678901234567890123, "Age": "x", "tile": {"a": [1, None]}}, {}]})
+_IMAGE = {
+    "doi": "10.0000/nq.1",
+    "published_externally": 1,
+    "area": "Brain",
+    "objective": "20x",
+    "publishing_name": "A1",
+}
+_DOCUMENT = json.dumps(
+    {"images": [_IMAGE | {"sampleId": 12345678901234567890123, "Age": "x", "tile": {"a": [1, None]}}, {}]}
+)
 CATALOGUES = {
     "plain.json": _DOCUMENT.encode(),
     "_hidden/é [1]+%20:.json.gz": gzip.compress(_DOCUMENT.encode()),
-    "escapes.json": b' {"images":\n[{"d\\u006fi": "\\ud83d\\udc1d\\n", "age": "", "line": "null", "ad": true, "ad": 2.5}]}\n',
+    "escapes.json": (
+        b' {"images":\n[{"d\\u006fi": "\\ud83d\\udc1d\\n", "age": "", "line": "null", "ad": true, "ad": 2.5}]}\n'
+    ),
     "no_images.json": b'{"images": []}',
     "no_bytes.json": b"",
     "cut.json": _DOCUMENT[:-2].encode(),
@@ -66,13 +97,25 @@ CATALOGUES = {
 }
 _HEADER = "doi,filename,publishing_name,ad,dbd,gender,area"
 DELIMITED = [
-    ("quoted.csv", "listing", f'\n{_HEADER}\r\n10.0000/nq.1,"a,\r\n\n""b""", A1 ,"NA",n/a,x"y,Brain\r\n\r\n10.0000/nq.1,short\n \n""'),
-    (".padded *.csv", "listing", '\u00a0area ,extra,\tdoi,"gender",dbd,ad,publishing_name,filename\nVNC,,10.0000/vx.2,,,,A1,\\,1,2\n'),
+    (
+        "quoted.csv",
+        "listing",
+        f'\n{_HEADER}\r\n10.0000/nq.1,"a,\r\n\n""b""", A1 ,"NA",n/a,x"y,Brain\r\n\r\n10.0000/nq.1,short\n \n""',
+    ),
+    (
+        ".padded *.csv",
+        "listing",
+        '\u00a0area ,extra,\tdoi,"gender",dbd,ad,publishing_name,filename\nVNC,,10.0000/vx.2,,,,A1,\\,1,2\n',
+    ),
     ("long.csv", "listing", f'{_HEADER}\n10.0000/nq.1,"' + 'x""\n' * 30_000 + '",A1,,,Male,Brain'),
     ("header_only.csv", "listing", _HEADER),
     ("upper_header.csv", "listing", f"{_HEADER.upper()}\n1,2,3,4,5,6,7\n"),
     ("no_text.csv", "listing", ""),
-    ("more.tsv", "constructs", "DBD:construct\t#FL combination symbol\tAD:construct\nP{d}\tA1\tP{a}\n#N/A\t#B1\t\n\t\t\n"),
+    (
+        "more.tsv",
+        "constructs",
+        "DBD:construct\t#FL combination symbol\tAD:construct\nP{d}\tA1\tP{a}\n#N/A\t#B1\t\n\t\t\n",
+    ),
     ("padded.tsv", "constructs", "#FL combination symbol \tAD:construct\tDBD:construct\nA1\ta\td\n"),
     ("more_denied.tsv", "denylist", "Effector\nflip\n(\n \nNA"),
     ("notes.txt", "notes", "anything"),
@@ -95,14 +138,26 @@ def _images(rng: random.Random) -> list[dict]:
 
 
 def _construct(rng: random.Random) -> dict:
-    return {"symbol": rng.choice(NAMES), "ad_construct": rng.choice(CONSTRUCTS), "dbd_construct": rng.choice(CONSTRUCTS)}
+    return {
+        "symbol": rng.choice(NAMES),
+        "ad_construct": rng.choice(CONSTRUCTS),
+        "dbd_construct": rng.choice(CONSTRUCTS),
+    }
 
 
 def odd_rows(seed: int) -> dict[str, list[dict]]:
     """The rows to add to each table."""
     rng = random.Random(seed)
     current = _images(rng)
-    filenames = ["Stack-1-Brain-63x_a", "Stack-2-VNC-20x_", "Stack-04-Brain+VNC-20x/63x_b", "Stack--VNC-20x_c", " Stack-1-a-b_", "", None]
+    filenames = [
+        "Stack-1-Brain-63x_a",
+        "Stack-2-VNC-20x_",
+        "Stack-04-Brain+VNC-20x/63x_b",
+        "Stack--VNC-20x_c",
+        " Stack-1-a-b_",
+        "",
+        None,
+    ]
     fixes = [
         {**_construct(rng), "fix_id": -fix_id, "withdrawn": rng.random() < 0.2, "fixed_at": rng.choice(INSTANTS)}
         for fix_id in range(40)
@@ -116,7 +171,14 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "construct_fixes": fixes + fixes[:5],
         "reporters": [
             {"reporter_code": code, "genotype": genotype}
-            for code, genotype in [("glow", "g"), ("glow", "g"), ("twice", "g2"), ("twice", "g1"), ("twice", None), ("blank", None)]
+            for code, genotype in [
+                ("glow", "g"),
+                ("glow", "g"),
+                ("twice", "g2"),
+                ("twice", "g1"),
+                ("twice", None),
+                ("blank", None),
+            ]
         ],
         "denylist": [{"effector_pattern": pattern} for pattern in ("flip", "fl.p", "^$", "(", "  ", "it's")],
         "run_requests": [

@@ -45,7 +45,10 @@ def _delimited(kind: str, text: str) -> Parsed:
 
 def catalogues(data_dir: str) -> dict[str, Parsed]:
     """The status and the image elements of each JSON file, by name."""
-    return {file["file_name"]: _catalogue(file["file_name"], file["file_bytes"]) for file in stored_rows(data_dir, "catalogue_files")}
+    return {
+        file["file_name"]: _catalogue(file["file_name"], file["file_bytes"])
+        for file in stored_rows(data_dir, "catalogue_files")
+    }
 
 
 def delimited(data_dir: str) -> dict[tuple[str, str], Parsed]:

@@ -17,6 +17,9 @@ from tilewright.schema import CATALOGUE_FIELDS, LISTING_FIELDS, text_schema
 IMAGE_SCHEMA = f"seq bigint, {text_schema(CATALOGUE_FIELDS)}, captured_at timestamp"
 CONSTRUCT_SCHEMA = "symbol string, ad_construct string, dbd_construct string"
 FIX_SCHEMA = f"fix_id bigint, {CONSTRUCT_SCHEMA}, withdrawn boolean, fixed_at timestamp"
+REQUEST_SCHEMA = (
+    "request_id bigint, dataset string, doi_pattern string, batch_year string, curator string, requested_at timestamp"
+)
 
 PLAIN_IMAGE = {
     "doi": "d.1",
@@ -48,7 +51,9 @@ def table(spark: SparkSession, schema: str, records: Iterable[tuple | dict]) ->
 
 def images(spark: SparkSession, *changes: dict) -> DataFrame:
     """One plain image per dict, changed as the dict says and in the order given."""
-    return table(spark, IMAGE_SCHEMA, [{"seq": 10 * seq, **PLAIN_IMAGE, **change} for seq, change in enumerate(changes)])
+    return table(
+        spark, IMAGE_SCHEMA, [{"seq": 10 * seq, **PLAIN_IMAGE, **change} for seq, change in enumerate(changes)]
+    )
 
 
 def listing(spark: SparkSession, *changes: dict) -> DataFrame:

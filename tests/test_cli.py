@@ -7,22 +7,30 @@ from datetime import datetime, timezone
 import pytest
 import yaml
 
-from tests.tables import PLAIN_IMAGE, read_output, table
+from tests.tables import PLAIN_IMAGE, REQUEST_SCHEMA, read_output, table
 from tilewright import cli
 
 RUN = ["--doi", "d.1", "--dataset", "atlas", "--year", "2020", "--curator", "cur", "--run-date", "2025-07-01"]
+LEGACY = ["legacy", *RUN, "--template", "T"]
+LOOKUPS = {"reporters": "reporters.csv", "denylist": "denylist.tsv", "constructs": "constructs.tsv"}
 
 
 @pytest.fixture
 def command(spark, tmp_path, monkeypatch, capsys):
     """Runs a command whose keyword arguments name files in the test's folder, and returns what it printed."""
     image = {**PLAIN_IMAGE, "sampleId": 7000000000000000001, "objectiveName": "lens"}
-    (tmp_path / "now.json.gz").write_bytes(gzip.compress(json.dumps({"images": [image, image | {"publishing_name": "B1"}]}).encode()))
+    (tmp_path / "now.json.gz").write_bytes(
+        gzip.compress(json.dumps({"images": [image, image | {"publishing_name": "B1"}]}).encode())
+    )
     (tmp_path / "before.json").write_text(json.dumps({"images": [{"doi": "draft"}, image]}))
-    (tmp_path / "reporters.csv").write_text('﻿Reporter Code,JRC Genotype\r\nglow,"g1, g2"', encoding="utf-8")
+    (tmp_path / "reporters.csv").write_text('\ufeffReporter Code,JRC Genotype\r\nglow,"g1, g2"', encoding="utf-8")
     (tmp_path / "denylist.tsv").write_text("Effector\nflip")
-    (tmp_path / "constructs.tsv").write_text("#FL combination symbol\tAD:construct\tDBD:construct\nA1\ta\td\nB1\tNA\td\n")
-    (tmp_path / "listing.csv").write_text("doi, filename, publishing_name, ad, dbd, gender, area\nd.1,f,A1,,,Male,VNC\n")
+    (tmp_path / "constructs.tsv").write_text(
+        "#FL combination symbol\tAD:construct\tDBD:construct\nA1\ta\td\nB1\tNA\td\n"
+    )
+    (tmp_path / "listing.csv").write_text(
+        "doi, filename, publishing_name, ad, dbd, gender, area\nd.1,f,A1,,,Male,VNC\n"
+    )
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run(*arguments: str, **files: str) -> str:
@@ -33,7 +41,7 @@ def command(spark, tmp_path, monkeypatch, capsys):
 
 
 def test_curate(command, tmp_path):
-    printed = command("curate", *RUN, images="now.json.gz", reporters="reporters.csv", denylist="denylist.tsv", constructs="constructs.tsv")
+    printed = command("curate", *RUN, images="now.json.gz", **LOOKUPS)
     assert printed == "accepted\t1\nquarantined\t1\n"
     _, (record,) = read_output(tmp_path / "out" / "split_atlas_250701.tsv")
     assert record[0] == "20x-Brain-7000000000000000001"
@@ -41,7 +49,7 @@ def test_curate(command, tmp_path):
 
 
 def test_legacy(command, tmp_path):
-    assert command("legacy", *RUN, "--template", "T", listing="listing.csv", constructs="constructs.tsv") == "accepted\t1\n"
+    assert command(*LEGACY, listing="listing.csv", constructs="constructs.tsv") == "accepted\t1\n"
     assert read_output(tmp_path / "out" / "split_atlas_250701.tsv") == (
         ["filename", "label", "AD", "DBD", "part_of"],
         [["f", "JRC_A1_VNC_2020__1", "a", "d", "male organism|thoracico-abdominal ganglion"]],
@@ -49,20 +57,31 @@ def test_legacy(command, tmp_path):
     assert yaml.safe_load((tmp_path / "out" / "split_atlas_250701.yaml").read_text())["Template"] == "T"
 
 
+def test_literal_dois_match_only_themselves(command, tmp_path):
+    records = "".join(f"{doi},{doi},A1,,,Male,VNC\n" for doi in ("w(21).4", "w21.4", "w(21).40", "d.1", "dx1"))
+    (tmp_path / "brackets.csv").write_text(f"doi,filename,publishing_name,ad,dbd,gender,area\n{records}")
+    command(*LEGACY, "--doi", "w(21).4|d.1", "--literal", listing="brackets.csv", constructs="constructs.tsv")
+    _, accepted = read_output(tmp_path / "out" / "split_atlas_250701.tsv")
+    assert [record[0] for record in accepted] == ["w(21).4", "d.1"]
+
+
 def test_a_wrong_file_is_reported(command, tmp_path):
-    assert command("legacy", *RUN, "--template", "T", listing="listing.csv", constructs="denylist.tsv") == "quarantined\t1\n"
-    assert read_output(tmp_path / "out" / "bad_files_atlas_250701.tsv")[1] == [["constructs", "denylist.tsv", "wrong_shape", "0"]]
+    assert command(*LEGACY, listing="listing.csv", constructs="denylist.tsv") == "quarantined\t1\n"
+    assert read_output(tmp_path / "out" / "bad_files_atlas_250701.tsv")[1] == [
+        ["constructs", "denylist.tsv", "wrong_shape", "0"]
+    ]
 
 
 def test_batch(spark, command, tmp_path):
-    schema = "request_id bigint, dataset string, doi_pattern string, batch_year string, curator string, requested_at timestamp"
     request = (1, "atlas", "d.1", "2020", "cur", datetime(2025, 7, 1, 23, tzinfo=timezone.utc))
-    table(spark, schema, [request]).write.parquet(str(tmp_path / "requests"))
-    command("batch", requests="requests", images="now.json.gz", reporters="reporters.csv", denylist="denylist.tsv", constructs="constructs.tsv")
+    table(spark, REQUEST_SCHEMA, [request]).write.parquet(str(tmp_path / "requests"))
+    command("batch", requests="requests", images="now.json.gz", **LOOKUPS)
     assert len(read_output(tmp_path / "out" / "archived" / "dataset=atlas" / "run_date=2025-07-01")[1]) == 2
 
 
 def test_a_loaded_table_compares_with_a_json_snapshot(command, tmp_path):
     command("load", catalogues="now.json.gz", out="loaded")
     assert command("compare", current="loaded", previous="before.json") == "kept\t1\nremoved\t1\n"
-    assert read_output(tmp_path / "out" / "publications.tsv")[1] == [["draft", "0", "1", "", "1", "removed"], ["d.1", "2", "1", "1", "2", "kept"]]
+    assert read_output(tmp_path / "out" / "publications.tsv")[1] == [
+        ["draft", "0", "1", "", "1", "removed"], ["d.1", "2", "1", "1", "2", "kept"]
+    ]

@@ -43,7 +43,10 @@ SELECTION_CASES = {
 
 # Each case's image, and some fields of each record that it gives.
 FIELD_CASES = {
-    "cord": ({"area": "VNC", "gender": "Male"}, [{"template": "JRC2018UnisexVNC_c", "part_of": "male organism|adult ventral nerve cord"}]),
+    "cord": (
+        {"area": "VNC", "gender": "Male"},
+        [{"template": "JRC2018UnisexVNC_c", "part_of": "male organism|adult ventral nerve cord"}],
+    ),
     "inexact_area": ({"area": "Brain (left)", "gender": "Male"}, [{"template": "", "part_of": "male organism|"}]),
     "unknown_sex": ({"gender": "Unknown"}, [{"part_of": "adult brain"}]),
     "unknown_effector": ({"effector": "new"}, [{"comment": "", "status": "accepted"}]),
@@ -52,7 +55,11 @@ FIELD_CASES = {
     "null_name": ({"publishing_name": None}, [{"label": "", "ad_construct": "P{n}", "status": "accepted"}]),
     "listed_thrice": (
         {"publishing_name": "B1"},
-        [{"ad_construct": " ", "status": "accepted"}, {"ad_construct": "NOT_IN_FB", "status": "quarantined"}, {"dbd_construct": "", "status": "quarantined"}],
+        [
+            {"ad_construct": " ", "status": "accepted"},
+            {"ad_construct": "NOT_IN_FB", "status": "quarantined"},
+            {"dbd_construct": "", "status": "quarantined"},
+        ],
     ),
 }
 
@@ -67,7 +74,13 @@ def records_by_case(spark) -> dict[str, list[dict]]:
         spark,
         reporters=[("glow", "g1"), ("FLIP", "g2"), (None, "g3")],
         denylist=["flip", "", " ", "(", None],
-        constructs=[("A1", "P{a}", "P{d}"), (None, "P{n}", "P{n}"), ("B1", " ", "x"), ("B1", "NOT_IN_FB", "x"), ("B1", "x", None)],
+        constructs=[
+            ("A1", "P{a}", "P{d}"),
+            (None, "P{n}", "P{n}"),
+            ("B1", " ", "x"),
+            ("B1", "NOT_IN_FB", "x"),
+            ("B1", "x", None),
+        ],
     )
     records = sorted(curate(catalogue, tables, "d.1|d.2", "2020").collect())
     return {name: [record.asDict() for record in records if record.filename.endswith(f"-{name}")] for name in cases}
@@ -109,7 +122,7 @@ def test_synonyms(spark):
         "JHS_K_1": "K_1|JHS_K_1|JRC_JHS_K_1",
         "JRGMR_C_x": "x|JRGMR_C_x|JRC_x",
         "GMR_a b": "a|b|GMR_a|JRC_a",
-        "\ta a": "a|JRC_",
+        "\ta\u00a0a": "a|JRC_",
         None: "JRC_",
     }
     lines = table(spark, "line string", [(line,) for line in expected])
@@ -138,7 +151,9 @@ def test_an_absent_input_column_is_named_before_any_work(spark):
 
 
 def test_legacy_labels_are_numbered_before_constructs_multiply_them(spark):
-    files = listing(spark, {}, {"doi": "other"}, {"area": "VNC", "gender": "Male"}, {"gender": "Unknown"}, {"area": None})
+    files = listing(
+        spark, {}, {"doi": "other"}, {"area": "VNC", "gender": "Male"}, {"gender": "Unknown"}, {"area": None}
+    )
     constructs = table(spark, CONSTRUCT_SCHEMA, [("A1", "a", "d"), ("A1", "a", "NOT_IN_FB")])
     described = [
         ("file0", "JRC_A1_Brain_2020__1", "female organism|adult brain"),
@@ -155,7 +170,8 @@ def test_records_are_unrecognised_for_what_the_knowledge_base_lacks(spark):
     names = ({"publishing_name": name} for name in ("unknown", "twice", "unlisted"))
     files = listing(spark, {}, {"gender": None, "filename": None}, *names)
     pairs = [("A1", "a", "d"), ("unknown", "a", "new"), ("twice", "a", "d"), ("twice", "d", "d")]
-    constructs, known = table(spark, CONSTRUCT_SCHEMA, pairs), table(spark, "construct string", [("a",), ("d",), ("d",)])
+    constructs = table(spark, CONSTRUCT_SCHEMA, pairs)
+    known = table(spark, "construct string", [("a",), ("d",), ("d",)])
     checked = find_unrecognised(curate_listing(files, constructs, "d.1", "2020"), constructs, known)
     assert rows(checked, "seq", "status", "reasons") == {
         (0, "ready", ""): 1,

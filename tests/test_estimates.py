@@ -15,13 +15,19 @@ from tilewright.sources.tables import read_table
 
 def test_specimen_estimates_of_small_publications(spark, odd_dir):
     current, previous = (
-        [(row["doi"], row["sample_id"]) for row in stored_rows(odd_dir, name) if None not in (row["doi"], row["sample_id"])]
+        [
+            (row["doi"], row["sample_id"])
+            for row in stored_rows(odd_dir, name)
+            if None not in (row["doi"], row["sample_id"])
+        ]
         for name in ("images", "images_prev")
     )
     estimates = summaries.approx_distinct_specimens(spark, odd_dir).collect()
     assert Counter(row.doi for row in estimates) == Counter({None, *dict(current + previous)})
     for doi, n_rows, *estimated in estimates:
-        sides = [[sample for of, sample in side if doi in (of, None)] for side in (current, previous, current + previous)]
+        sides = [
+            [sample for of, sample in side if doi in (of, None)] for side in (current, previous, current + previous)
+        ]
         assert n_rows == len(sides[2])
         assert estimated == pytest.approx([len(set(side)) for side in sides], rel=0.03)
 
@@ -29,7 +35,9 @@ def test_specimen_estimates_of_small_publications(spark, odd_dir):
 def test_stored_sketches_of_large_snapshots_combine(spark, tmp_path):
     stored = SpecimenSummaries(spark, str(tmp_path))
     for name, first in (("2024/01", 0), ("2025/01", 100_000)):
-        stored.store_sketches(name, spark.range(first, first + 150_000).selectExpr("'d' AS doi", "string(id) AS sample_id"))
+        stored.store_sketches(
+            name, spark.range(first, first + 150_000).selectExpr("'d' AS doi", "string(id) AS sample_id")
+        )
     for row in stored.estimate("2025/01", "2024/01").collect():
         assert row[1:] == pytest.approx((300_000, 150_000, 150_000, 250_000), rel=0.03)
     with pytest.raises(LookupError, match="2023/01"):
@@ -65,7 +73,8 @@ def test_screening_never_calls_a_known_specimen_new(spark, odd_dir):
 def test_an_empty_snapshot_has_seen_nothing(spark, small_dir, empty_dir, tmp_path):
     stored = SpecimenSummaries(spark, str(tmp_path))
     stored.store_filter("empty", read_table(spark, empty_dir, "images"))
-    assert {row.maybe_seen for row in stored.screen(read_table(spark, small_dir, "images"), "empty").collect()} == {False}
+    screened = stored.screen(read_table(spark, small_dir, "images"), "empty")
+    assert {row.maybe_seen for row in screened.collect()} == {False}
 
 
 def test_the_sample_is_even_and_ignores_row_order_and_repeats(spark, medium_dir):

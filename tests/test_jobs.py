@@ -1,5 +1,6 @@
 """What the jobs leave on disk, also after reruns and stops."""
 
+import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timezone
@@ -9,7 +10,17 @@ import yaml
 from pyspark.sql import functions as F
 
 from tests.comparison import rows, values
-from tests.tables import CONSTRUCT_SCHEMA, FIX_SCHEMA, images, listing, lookups, read_output, table, tiles
+from tests.tables import (
+    CONSTRUCT_SCHEMA,
+    FIX_SCHEMA,
+    REQUEST_SCHEMA,
+    images,
+    listing,
+    lookups,
+    read_output,
+    table,
+    tiles,
+)
 from tilewright.jobs import batch, outputs
 from tilewright.jobs.batch import RunStore
 from tilewright.jobs.curate import curate_dataset, export_records
@@ -22,23 +33,22 @@ from tilewright.schema import RECORD_FIELDS, text_schema
 
 RUN = Run("d.1", "atlas", "2020", "cur", date(2025, 7, 1))
 HEADER = ["filename", "label", "AD", "DBD", "part_of", "Template", "synonyms", "comment"]
-REQUEST_SCHEMA = "request_id bigint, dataset string, doi_pattern string, batch_year string, curator string, requested_at timestamp"
 
 
 class Stop(Exception):
     """Stands for whatever ends a job half-way."""
 
 
-def stop_at(monkeypatch, module, name_part: str) -> None:
-    """Let ``module`` write the output whose path holds ``name_part``, and then stop."""
-    write = module.write_tsv
+def stop_at(monkeypatch, module, writer: str, name_part: str) -> None:
+    """Let a module's ``writer`` write the output whose path holds ``name_part``, and then stop."""
+    write = getattr(module, writer)
 
-    def write_and_stop(table_rows, path, **options):
-        write(table_rows, path, **options)
+    def write_and_stop(table_rows, path, *options):
+        write(table_rows, path, *options)
         if name_part in path:
             raise Stop
 
-    monkeypatch.setattr(module, "write_tsv", write_and_stop)
+    monkeypatch.setattr(module, writer, write_and_stop)
 
 
 def at(day: int, hour: int = 0) -> datetime:
@@ -54,10 +64,17 @@ def filenames(output) -> list[str]:
 
 
 def test_a_run_writes_its_outputs_and_a_rerun_leaves_no_stale_quarantine(spark, tmp_path, monkeypatch):
-    catalogue = images(spark, {"area": "VNC"}, *tiles("t"), {"sample_id": "2"}, {"publishing_name": "B1", "sample_id": "3"})
+    catalogue = images(
+        spark, {"area": "VNC"}, *tiles("t"), {"sample_id": "2"}, {"publishing_name": "B1", "sample_id": "3"}
+    )
     accepted, quarantine, archive, manifest = (
         tmp_path / name
-        for name in ("split_atlas_250701.tsv", "split_missing_hemis_atlas_250701.tsv", "allsplit_atlas_250701.tsv", "split_atlas_250701.yaml")
+        for name in (
+            "split_atlas_250701.tsv",
+            "split_missing_hemis_atlas_250701.tsv",
+            "allsplit_atlas_250701.tsv",
+            "split_atlas_250701.yaml",
+        )
     )
     curate_dataset(RUN, catalogue, lookups(spark), str(tmp_path))
     assert names_in(tmp_path) == {accepted.name, quarantine.name, archive.name, manifest.name}
@@ -70,15 +87,20 @@ def test_a_run_writes_its_outputs_and_a_rerun_leaves_no_stale_quarantine(spark,
 
     fixed = lookups(spark, constructs=[("A1", "a", "d"), ("B1", "a", "d")])
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at(patch, outputs, "allsplit")
+        stop_at(patch, outputs, "write_tsv", "allsplit")
         curate_dataset(RUN, catalogue, lookups(spark), str(tmp_path))
-    assert manifest.read_text() == ""
+    assert not manifest.exists()
 
     curate_dataset(RUN, catalogue, fixed, str(tmp_path))
     assert filenames(accepted) == ["20x-Brain-2", "20x-Brain-3", "63x-Brain-1", "20x-VNC-1"]
-    assert read_output(quarantine) == (HEADER, [])
+    assert not quarantine.exists()
+    assert [filenames(earlier) for earlier in tmp_path.glob(f"_superseded/*{quarantine.name}")] == [["20x-Brain-3"]] * 2
     assert len(read_output(archive)[1]) == 4
-    assert yaml.safe_load(manifest.read_text()) == {"DataSet": "atlas", "Curator": "cur", "Imaging_type": "confocal microscopy"}
+    assert yaml.safe_load(manifest.read_text()) == {
+        "DataSet": "atlas",
+        "Curator": "cur",
+        "Imaging_type": "confocal microscopy",
+    }
 
 
 def test_an_empty_run_writes_headers_and_its_name_cannot_leave_the_folder(spark, tmp_path):
@@ -114,7 +136,11 @@ def test_unrecognised_records_are_filed_apart(spark, tmp_path):
 
 def test_a_restarted_batch_keeps_finished_runs_and_replaces_superseded_ones(spark, tmp_path, monkeypatch):
     catalogue = images(spark, {"area": "VNC"}, *tiles("t"), {}, {"doi": "e", "publishing_name": "B1"})
-    first = [(1, "flank map/é", "d.1", "2020", None, at(1)), (2, "a=b", "e", "2021", "cur", at(1)), (3, "x", "(", "1", None, at(1))]
+    first = [
+        (1, "flank map/é", "d.1", "2020", None, at(1)),
+        (2, "a=b", "e", "2021", "cur", at(1)),
+        (3, "x", "(", "1", None, at(1)),
+    ]
     later = [*first, (4, "a=b", "nothing", "2021", "cur", at(1, 23)), (5, "a=b", "e", "2022", "cur", at(2))]
     store = RunStore(spark, str(tmp_path))
     store.curate(table(spark, REQUEST_SCHEMA, first), catalogue, lookups(spark))
@@ -124,13 +150,17 @@ def test_a_restarted_batch_keeps_finished_runs_and_replaces_superseded_ones(spar
     assert filenames(tmp_path / "invalid_requests") == ["3"]
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at(patch, batch, "archived")
+        stop_at(patch, batch, "add_tsv_partitions", "archived")
         store.curate(table(spark, REQUEST_SCHEMA, later), catalogue, lookups(spark))
     assert set(values(store.manifests.read(), "request_id")) == {1, 2}
+    # What a task of a killed write leaves behind.
+    orphan = tmp_path / "quarantined/_temporary/0/task_0_0_m_0/dataset=a%3Db/run_date=2025-01-02"
+    shutil.copytree(tmp_path / "quarantined/dataset=a%3Db/run_date=2025-01-02", orphan)
 
     store.curate(table(spark, REQUEST_SCHEMA, later), catalogue, lookups(spark), runs_per_wave=1)
     assert names_in(finished) == pieces
-    assert rows(store.manifests.read(), "request_id", "n_accepted", "n_quarantined") == Counter([(1, 3, 0), (4, 0, 0), (5, 0, 1)])
+    counts = rows(store.manifests.read(), "request_id", "n_accepted", "n_quarantined")
+    assert counts == Counter([(1, 3, 0), (4, 0, 0), (5, 0, 1)])
     assert rows(store.records(), "dataset", "run_date", "status") == {
         ("flank map/é", date(2025, 1, 1), "accepted"): 3,
         ("a=b", date(2025, 1, 2), "quarantined"): 1,
@@ -148,7 +178,8 @@ def test_no_record_is_released_twice(spark, tmp_path):
         assert filenames(quarantine) == ["20x-Brain-A1", "20x-Brain-C1"]
     release_held(RUN, catalogue, tables, table(spark, FIX_SCHEMA, fixes), str(tmp_path))
     assert filenames(quarantine) == ["20x-Brain-A1"]
-    assert [filenames(release) for release in sorted(tmp_path.glob("split_atlas_release*"))] == [["20x-Brain-B1"], ["20x-Brain-C1"]]
+    releases = [filenames(release) for release in sorted(tmp_path.glob("split_atlas_release*"))]
+    assert releases == [["20x-Brain-B1"], ["20x-Brain-C1"]]
 
 
 def test_fixes_give_the_same_table_in_any_order_and_a_failed_merge_changes_nothing(spark, tmp_path):
@@ -159,11 +190,18 @@ def test_fixes_give_the_same_table_in_any_order_and_a_failed_merge_changes_nothi
     store.fill(table(spark, CONSTRUCT_SCHEMA, constructs))
     for fixes in (newer, older, newer):
         store.merge(table(spark, FIX_SCHEMA, fixes))
-    unreadable = table(spark, FIX_SCHEMA, older).repartition(2).withColumn("ad_construct", F.raise_error("symbol").cast("string"))
+    failing = F.raise_error("symbol").cast("string")
+    unreadable = table(spark, FIX_SCHEMA, older).repartition(2).withColumn("ad_construct", failing)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         store.merge(unreadable)
     assert rows(store.read()) == Counter(
-        [("A", "new", None, 2), ("C", "a", "d", None), ("C", "a", "d", None), (None, "a", "d", None), ("D", "a", "d", 6)]
+        [
+            ("A", "new", None, 2),
+            ("C", "a", "d", None),
+            ("C", "a", "d", None),
+            (None, "a", "d", None),
+            ("D", "a", "d", 6),
+        ]
     )
 
 
@@ -178,7 +216,12 @@ def test_repeating_a_merge_gives_the_same_record_store(spark, tmp_path):
     for _ in range(2):
         store.merge(records(spark, ("same", "2"), ("same", "1"), ("changed", "2"), ("new", "1")), 2)
         assert rows(store.read(), "filename", "label", "outcome") == Counter(
-            [("same", "1", "unchanged"), ("changed", "2", "updated"), ("gone", "1", "retired"), ("new", "1", "inserted")]
+            [
+                ("same", "1", "unchanged"),
+                ("changed", "2", "updated"),
+                ("gone", "1", "retired"),
+                ("new", "1", "inserted"),
+            ]
         )
     store.merge(records(spark, ("gone", "1")), 3)
     assert values(store.read(), "outcome") == {"inserted": 1, "retired": 3}

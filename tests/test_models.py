@@ -32,11 +32,15 @@ def area_under_curve(scored: list[tuple[bool, float]]) -> float:
 @pytest.mark.parametrize(
     ("query", "label", "is_known", "baseline_column", "least_gain"),
     [
-        pytest.param(models.predict_missing_area, "area", lambda area: area in ("Brain", "VNC"), "tile", -0.005, id="area"),
+        pytest.param(
+            models.predict_missing_area, "area", lambda area: area in ("Brain", "VNC"), "tile", -0.005, id="area"
+        ),
         pytest.param(models.suggest_missing_doi, "doi", lambda doi: doi is not None, "publishing_name", 0.02, id="doi"),
     ],
 )
-def test_imputation_keeps_up_with_a_one_column_rule(spark, medium_dir, query, label, is_known, baseline_column, least_gain):
+def test_imputation_keeps_up_with_a_one_column_rule(
+    spark, medium_dir, query, label, is_known, baseline_column, least_gain
+):
     votes, scored = defaultdict(Counter), []
     for row in stored_rows(medium_dir, "images"):
         if is_known(row[label]) and row["captured_at"] is not None and row["captured_at"] < LEARN_BEFORE:
@@ -55,7 +59,11 @@ def test_imputation_keeps_up_with_a_one_column_rule(spark, medium_dir, query, la
 
 def test_imputation_ignores_the_scored_label_and_copes_with_unseen_values(spark):
     training = [{"tile": "cord", "area": "VNC", "captured_at": EARLY}, {"tile": None, "captured_at": EARLY}]
-    scored = [{"tile": "cord", "captured_at": LEARN_BEFORE}, {"tile": None, "area": "VNC"}, {"tile": "new", "area": None}]
+    scored = [
+        {"tile": "cord", "captured_at": LEARN_BEFORE},
+        {"tile": None, "area": "VNC"},
+        {"tile": "new", "area": None},
+    ]
     predicted = predict_area(images(spark, *training, *scored), LEARN_BEFORE)
     assert rows(predicted) == Counter([(20, "VNC", 2 / 3), (30, "Brain", 2 / 3), (40, "Brain", 0.5)])
 
@@ -86,7 +94,9 @@ def test_listed_effectors_score_high_without_help_from_their_own_entry(spark, me
     busiest = max((row for row in scores if not row.is_listed), key=lambda row: row.n_images)
     entry = table(spark, "effector_pattern string", [(f"^{re.escape(busiest.effector)}$",)])
     longer = denylist_patterns(read_table(spark, medium_dir, "denylist").union(entry))
-    rescored = score_effectors(read_table(spark, medium_dir, "images"), longer).where(F.col("effector") == busiest.effector)
+    rescored = score_effectors(read_table(spark, medium_dir, "images"), longer).where(
+        F.col("effector") == busiest.effector
+    )
     assert rows(rescored, "is_listed", "score") == Counter([(True, busiest.score)])
 
 
@@ -104,7 +114,8 @@ def test_protocols_are_found_behind_their_spellings(spark):
     fields = ("objective_name", "mounting_protocol", "age")
     catalogue = images(spark, *(dict(zip(fields, texts)) for texts, (n, _, _) in written.items() for _ in range(n)))
     assert rows(cluster_protocols(catalogue, one_in=10)) == Counter(
-        (*texts, n, *harmonised, protocol, {oil: 34, dry: 23}[protocol]) for texts, (n, harmonised, protocol) in written.items()
+        (*texts, n, *harmonised, protocol, {oil: 34, dry: 23}[protocol])
+        for texts, (n, harmonised, protocol) in written.items()
     )
 
 
@@ -116,7 +127,9 @@ def test_every_image_gets_one_of_few_protocols(spark, odd_dir):
 
 def test_files_whose_sample_is_blanked_are_linked_back_to_their_image(spark, medium_dir):
     files = stored_rows(medium_dir, "image_files")
-    identities = {row["seq"]: (row["sample_id"], row["area"], row["objective"]) for row in stored_rows(medium_dir, "images")}
+    identities = {
+        row["seq"]: (row["sample_id"], row["area"], row["objective"]) for row in stored_rows(medium_dir, "images")
+    }
     imaged, hidden = set(identities.values()), {}
     for file in random.Random(0).sample(files, 400):
         named = re.match(r"Stack-([0-9]+)-([^-]+)-([^_]+)_", file["filename"] or "")
@@ -124,7 +137,11 @@ def test_files_whose_sample_is_blanked_are_linked_back_to_their_image(spark, med
             hidden[file["seq"]] = named.groups()
             file["filename"] = file["filename"].replace(named[1], "") if len(hidden) % 2 else None
     links = link_unparsed_files(listing(spark, *files), read_table(spark, medium_dir, "images")).collect()
-    judged = [(identities.get(link.image_seq) == hidden[link.seq], link.confidence or 0) for link in links if link.seq in hidden]
+    judged = [
+        (identities.get(link.image_seq) == hidden[link.seq], link.confidence or 0)
+        for link in links
+        if link.seq in hidden
+    ]
     assert len(judged) == len(hidden) > 300
     assert mean(is_right for is_right, _ in judged) > 0.9
     assert mean(confidence - is_right for is_right, confidence in judged) == pytest.approx(0, abs=0.05)

@@ -50,11 +50,15 @@ def test_top_rows_of_each_key(spark, limit):
 
 def test_nearest_values_are_found_across_blocks_that_have_none(spark):
     data = [(key, at, at if at % 37 == 0 else None) for key, at in keyed(400)]
-    found = with_nearest(table(spark, "key string, at bigint, mark bigint", data), ["key"], ["at"], "mark", "before", "after")
+    found = with_nearest(
+        table(spark, "key string, at bigint, mark bigint", data), ["key"], ["at"], "mark", "before", "after"
+    )
     expected = Counter()
     for key, at, mark in data:
         marks = [m for k, _, m in data if k == key and m is not None]
-        expected[key, at, mark, max((m for m in marks if m < at), default=None), min((m for m in marks if m > at), default=None)] += 1
+        before = max((m for m in marks if m < at), default=None)
+        after = min((m for m in marks if m > at), default=None)
+        expected[key, at, mark, before, after] += 1
     assert rows(found) == expected
 
 
@@ -76,7 +80,9 @@ def test_as_of_join_takes_the_last_event_not_after_the_probe(spark):
 
 def test_salted_lookup_matches_null_and_multiplies_repeats(spark):
     data, entries = keyed(300), [("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("unused", 5)]
-    joined = enrich(table(spark, "key string, at bigint", data), table(spark, "key string, value int", entries), ["key"])
+    joined = enrich(
+        table(spark, "key string, at bigint", data), table(spark, "key string, value int", entries), ["key"]
+    )
     assert rows(joined) == Counter(
         (key, at, value) for key, at in data for value in [v for k, v in entries if k == key] or [None]
     )
@@ -93,8 +99,17 @@ def test_salted_lookup_spreads_a_hot_key(spark):
 @pytest.mark.parametrize("reach", [0, 7])
 def test_band_join_pairs_exactly_the_rows_within_reach(spark, reach):
     left, right = ([(key, at // 10) for key, at in keyed(150, seed)] for seed in (0, 1))
-    paired = band_join(table(spark, "key string, a bigint", left), table(spark, "key string, b bigint", right), ["key"], "a", "b", reach)
-    assert rows(paired) == Counter((key, a, b) for (key, a), (other, b) in product(left, right) if key == other and abs(a - b) <= reach)
+    paired = band_join(
+        table(spark, "key string, a bigint", left),
+        table(spark, "key string, b bigint", right),
+        ["key"],
+        "a",
+        "b",
+        reach,
+    )
+    assert rows(paired) == Counter(
+        (key, a, b) for (key, a), (other, b) in product(left, right) if key == other and abs(a - b) <= reach
+    )
 
 
 @pytest.mark.parametrize("page_size", [200, 2])
@@ -138,14 +153,18 @@ def test_shared_items_are_counted_also_for_an_item_that_everyone_has(spark):
     for kind, item, owner in members:
         holders[kind, item].add(owner)
     shared = Counter((*pair, kind) for (kind, _), group in holders.items() for pair in combinations(sorted(group), 2))
-    counted = shared_item_counts(table(spark, "kind string, item string, owner string", members), "kind", "item", "owner")
+    counted = shared_item_counts(
+        table(spark, "kind string, item string, owner string", members), "kind", "item", "owner"
+    )
     assert rows(counted) == Counter((*key, n) for key, n in shared.items())
 
 
 def test_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
     ids = spark.range(40_000).selectExpr("string(7000000000000000000 + id) AS value", "id % 2 = 0 AS is_stored")
     probed = probe_filter(ids, "value", build_filter(ids.where("is_stored"), "value"), "found")
-    outcomes = {(row.is_stored, row.found): row["count"] for row in probed.groupBy("is_stored", "found").count().collect()}
+    outcomes = {
+        (row.is_stored, row.found): row["count"] for row in probed.groupBy("is_stored", "found").count().collect()
+    }
     assert outcomes[True, True] == 20_000
     assert outcomes.get((False, True), 0) < 200
 
@@ -178,11 +197,24 @@ def test_components_of_a_graph_that_is_spread_over_partitions(spark):
 
 def test_nearest_sources_in_a_graph_that_is_spread_over_partitions(spark):
     members = tangle()
-    sources = {"chain000", "chain012", "chain024", "chain040", "chain055", "crowd7", "crowd70", "mesh1", "mesh2", "absent"}
+    sources = {
+        "chain000",
+        "chain012",
+        "chain024",
+        "chain040",
+        "chain055",
+        "crowd7",
+        "crowd70",
+        "mesh1",
+        "mesh2",
+        "absent",
+    }
     expected = Counter()
     for node in {node for node, _ in members} - sources:
         options = [(distance, other) for other, distance in distances_from(node, members).items() if other in sources]
         distance, source = min(options, default=(None, None))
         expected[node, source, distance] += 1
-    found = nearest_source(table(spark, "node string, link string", members), table(spark, "node string", [(s,) for s in sources]))
+    found = nearest_source(
+        table(spark, "node string, link string", members), table(spark, "node string", [(s,) for s in sources])
+    )
     assert rows(found) == expected

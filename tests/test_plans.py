@@ -22,7 +22,9 @@ def test_selection_is_one_scan_without_a_shuffle(spark, small_dir, capsys):
     assert not re.search(r"\bExchange\b", plan)
 
 
-@pytest.mark.parametrize("query", [summaries.top_lines_per_publication, summaries.review_sample], ids=lambda q: q.__name__)
+@pytest.mark.parametrize(
+    "query", [summaries.top_lines_per_publication, summaries.review_sample], ids=lambda q: q.__name__
+)
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dir, capsys, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_dir), capsys))
 

@@ -20,7 +20,8 @@ from tilewright.sources.delimited import CONSTRUCTS, parse_delimited
 
 
 def test_every_file_gets_its_status(spark, odd_dir):
-    parsed = {("catalogue", name): file for name, file in plain_readers.catalogues(odd_dir).items()} | plain_readers.delimited(odd_dir)
+    parsed = {("catalogue", name): file for name, file in plain_readers.catalogues(odd_dir).items()}
+    parsed |= plain_readers.delimited(odd_dir)
     expected = Counter((*key, status, len(records)) for key, (status, records) in parsed.items())
     assert rows(files.check_source_files(spark, odd_dir)) == expected
     assert {status for status, _ in parsed.values()} == {"ok", "empty", "wrong_shape", "unreadable"}
@@ -83,7 +84,9 @@ def parsed_dir(odd_dir, tmp_path_factory) -> str:
         contents[kind] = [row[2:] for row in plain_readers.delimited_rows(odd_dir, kind)]
     for name, records in contents.items():
         schema = pq.read_schema(f"{odd_dir}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in records], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, r)) for r in records], schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -94,7 +97,9 @@ def test_the_main_job_gives_the_same_records_from_files(spark, odd_dir, parsed_d
 def test_the_older_job_numbers_labels_across_files(spark, odd_dir, parsed_dir):
     sources = plain_readers.delimited_rows(odd_dir, "listing")
     expected = (record.values() for record in run_sql(LEGACY_RECORDS_SQL, parsed_dir).to_pylist())
-    assert rows(files.curate_legacy_from_files(spark, odd_dir)) == Counter((*sources[seq][:2], *rest) for seq, *rest in expected)
+    assert rows(files.curate_legacy_from_files(spark, odd_dir)) == Counter(
+        (*sources[seq][:2], *rest) for seq, *rest in expected
+    )
 
 
 def test_loading_again_adds_only_new_and_repaired_files(spark, tmp_path):
@@ -107,5 +112,6 @@ def test_loading_again_adds_only_new_and_repaired_files(spark, tmp_path):
     assert read_output(folder / "bad_files" / "catalogue")[1] == [["catalogue", "later.json", "unreadable", "0"]]
 
     (delivery / "later.json").write_text(document)
-    assert values(load_catalogues(spark, str(delivery), str(folder)), "file_name") == {"a b+%41.json": 2, "later.json": 2}
+    loaded = load_catalogues(spark, str(delivery), str(folder))
+    assert values(loaded, "file_name") == {"a b+%41.json": 2, "later.json": 2}
     assert read_output(folder / "bad_files" / "catalogue")[1] == []

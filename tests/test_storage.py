@@ -15,14 +15,18 @@ from tilewright.sources.tsv import read_tsv, write_tsv
 
 
 def test_any_text_survives_a_tsv_file(spark, tmp_path):
-    texts = sorted({"".join(pieces) for pieces in product(["", "a", " ", "\t", '"', "\r", "\n", "\\", "#", "é"], repeat=3)})
+    texts = sorted(
+        {"".join(pieces) for pieces in product(["", "a", " ", "\t", '"', "\r", "\n", "\\", "#", "é"], repeat=3)}
+    )
     pairs = list(zip(texts, reversed(texts))) + [("", "")]
     written = table(spark, "a string, b string", pairs).coalesce(1)
     write_tsv(written, str(tmp_path / "out"))
     assert read_output(tmp_path / "out") == (["a", "b"], [list(pair) for pair in pairs])
     assert rows(read_tsv(spark, str(tmp_path / "out"), "a string, b string")) == Counter(pairs)
     (piece,) = (tmp_path / "out").glob("part-*")
-    assert piece.read_bytes().decode() == "a\tb\n" + "".join(f"{line}\n" for (line,) in written.select(tsv_line(["a", "b"])).collect())
+    assert piece.read_bytes().decode() == "a\tb\n" + "".join(
+        f"{line}\n" for (line,) in written.select(tsv_line(["a", "b"])).collect()
+    )
 
 
 def test_a_log_counts_a_repeated_write_once_and_an_unfinished_one_never(spark, tmp_path):

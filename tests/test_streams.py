@@ -84,13 +84,17 @@ def test_image_stream(spark, odd_dir, feed, tmp_path, job_class, statement):
 def test_overview_records(spark, odd_dir, feed, tmp_path):
     job = OverviewRecords(spark, str(tmp_path))
     _, lookups = curation_inputs(spark, odd_dir)
-    run_with_a_stop(feed.deliver, lambda: job.start(feed.stream(), lookups, MAIN_RUN.doi_pattern, MAIN_RUN.year), tmp_path)
+    run_with_a_stop(
+        feed.deliver, lambda: job.start(feed.stream(), lookups, MAIN_RUN.doi_pattern, MAIN_RUN.year), tmp_path
+    )
     assert_matches_sql(job.read(), streams.OVERVIEW_RECORDS_SQL, odd_dir)
 
 
 def test_backlog_of_two_streams(spark, odd_dir, feed, tmp_path):
     job, constructs = HeldBacklog(spark, str(tmp_path)), read_table(spark, odd_dir, "constructs")
-    run_with_a_stop(feed.deliver, lambda: job.start(feed.stream(), feed.stream("construct_fixes"), constructs), tmp_path)
+    run_with_a_stop(
+        feed.deliver, lambda: job.start(feed.stream(), feed.stream("construct_fixes"), constructs), tmp_path
+    )
     assert_matches_sql(job.read(), streams.HELD_BACKLOG_SQL, odd_dir)
 
 
@@ -100,7 +104,8 @@ def expected_tally(data_dir: str) -> Counter:
         image = dict(zip(plain_readers.JSON_KEYS, fields))
         by_doi[image["doi"]].append((name, "1" in (image["published_externally"] or "")))
     return Counter(
-        (doi, len(found), sum(public for _, public in found), len(dict(found)), max(found)[0]) for doi, found in by_doi.items()
+        (doi, len(found), sum(public for _, public in found), len(dict(found)), max(found)[0])
+        for doi, found in by_doi.items()
     )
 
 
@@ -115,7 +120,9 @@ def test_watched_folder(spark, odd_dir, tmp_path):
     assert rows(job.images()) == Counter(plain_readers.catalogue_rows(odd_dir))
     assert rows(job.read()) == expected_tally(odd_dir)
     assert rows(job.bad_files(), "file_name", "status") == Counter(
-        (name, status) for name, (status, _) in plain_readers.catalogues(odd_dir).items() if status not in ("ok", "empty")
+        (name, status)
+        for name, (status, _) in plain_readers.catalogues(odd_dir).items()
+        if status not in ("ok", "empty")
     )
 
 

@@ -12,6 +12,7 @@ from tilewright.jobs.ingest import load_catalogues
 from tilewright.jobs.legacy import curate_legacy_paths
 from tilewright.jobs.outputs import Run
 from tilewright.jobs.snapshots import compare_snapshots
+from tilewright.operators.patterns import exactly
 from tilewright.session import build_session
 from tilewright.sources.tsv import write_tsv
 
@@ -41,15 +42,20 @@ def _print_counts(rows: DataFrame) -> None:
         print(status, count, sep="\t")
 
 
+def _run(args: argparse.Namespace, template: str | None = None) -> Run:
+    doi_pattern = exactly(args.doi.split("|")) if args.literal else args.doi
+    return Run(doi_pattern, args.dataset, args.year, args.curator, args.run_date, template)
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate one dataset from the catalogue."""
-    run = Run(args.doi, args.dataset, args.year, args.curator, args.run_date)
+    run = _run(args)
     _print_counts(curate_paths(spark, run, args.images, args.reporters, args.denylist, args.constructs, args.out))
 
 
 def _legacy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate one dataset from a listing of aligned image files."""
-    run = Run(args.doi, args.dataset, args.year, args.curator, args.run_date, args.template)
+    run = _run(args, args.template)
     _print_counts(curate_legacy_paths(spark, run, args.listing, args.constructs, args.out))
 
 
@@ -93,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         if "dataset" in options:
             today = datetime.now(timezone.utc).date()
             command.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
+            command.add_argument("--literal", action="store_true", help="take --doi as exact DOIs, joined by |")
     return parser
 
 

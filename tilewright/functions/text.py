@@ -35,6 +35,11 @@ def contains(column: Column | str, text: str) -> Column:
     return F.contains(column, F.lit(text))
 
 
+def extract(column: Column | str, pattern: str, group: int = 1) -> Column:
+    """What a group of a regular expression captures; null if that is nothing."""
+    return F.nullif(F.regexp_extract(column, pattern, group), F.lit(""))
+
+
 def strip_tokens(column: Column, tokens: Sequence[str]) -> Column:
     """Delete every occurrence of each token, one token after another."""
     for token in tokens:

@@ -42,7 +42,7 @@ def curate_dataset(
         if bad_files is not None:
             outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME)
 
-    with outputs.manifest_last():
+    with outputs.new_edition():
         written, _ = run_together(outputs.spark, write_records, write_audit_trail)
     return written
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tilewright.operators.groups import union_all
 from tilewright.session import run_together
+from tilewright.sources import filesystem
 from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
 from tilewright.sources.delimited import LAYOUTS, parse_delimited
 from tilewright.sources.inputs import catalogue_log
@@ -33,9 +34,10 @@ def load_delimited(spark: SparkSession, paths: Mapping[str, str], folder: str) -
 
     def load(kind: str, path: str) -> DataFrame:
         parsed = parse_delimited(read_files(spark, path), LAYOUTS[kind]).saved()
+        filesystem.supersede(spark, table_path(folder, kind))
         run_together(
             spark,
-            lambda: parsed.records().write.mode("overwrite").parquet(table_path(folder, kind)),
+            lambda: parsed.records().write.parquet(table_path(folder, kind)),
             lambda: write_tsv(parsed.bad_files(), f"{folder}/bad_files/{kind}"),
         )
         return parsed.records()
@@ -49,7 +51,8 @@ def check_delivery(catalogues: DataFrame, delimited: DataFrame) -> DataFrame:
     Both tables hold ``file_name`` and ``content``; ``delimited`` also names each file's ``kind``.
     """
     reports = [parse_catalogues(catalogues).report()]
-    reports += [parse_delimited(delimited.where(f"kind = '{kind}'"), layout).report() for kind, layout in LAYOUTS.items()]
+    for kind, layout in LAYOUTS.items():
+        reports.append(parse_delimited(delimited.where(f"kind = '{kind}'"), layout).report())
     unknown = delimited.where(~F.col("kind").isin(*LAYOUTS))
     reports.append(unknown.selectExpr("kind", "file_name", f"'{WRONG_SHAPE}' AS status", "0L AS n_records"))
     return union_all(reports)

@@ -24,7 +24,7 @@ def curate_legacy(
     """Write a listing's accepted records and quarantine, then the manifest, and return the records."""
     outputs = RunOutputs(listing.sparkSession, folder, run)
     records = _ordered_records(run, listing, constructs)
-    with outputs.manifest_last():
+    with outputs.new_edition():
         outputs.write_records(records, LEGACY_RECORD_FIELDS)
         if bad_files is not None:
             outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME)
@@ -53,7 +53,7 @@ def hold_unrecognised(
         with_status(rows, status).select(*LEGACY_RECORD_FIELDS)
         for rows, status in ((checked, "ready"), (checked, "unrecognised"), (records, vocabulary.QUARANTINED))
     )
-    with outputs.manifest_last():
+    with outputs.new_edition():
         run_together(
             outputs.spark,
             lambda: outputs.write(ready, vocabulary.ACCEPTED_NAME),

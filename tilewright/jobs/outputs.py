@@ -16,6 +16,15 @@ from tilewright.session import run_together
 from tilewright.sources import filesystem
 from tilewright.sources.tsv import read_tsv, write_tsv
 
+_RUN_OUTPUTS = (
+    vocabulary.MANIFEST_NAME,
+    vocabulary.ACCEPTED_NAME,
+    vocabulary.QUARANTINE_NAME,
+    vocabulary.ARCHIVE_NAME,
+    vocabulary.UNRECOGNISED_NAME,
+    vocabulary.BAD_FILES_NAME,
+)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -55,21 +64,25 @@ class RunOutputs:
         return f"{self.folder}/{self.name(name_format, **more)}"
 
     @contextmanager
-    def manifest_last(self) -> Iterator[None]:
-        """Keep the manifest blank while outputs are written, so that a filled one always marks a finished run."""
-        manifest = self.path(vocabulary.MANIFEST_NAME)
-        if filesystem.exists(self.spark, manifest):
-            filesystem.write_text(self.spark, manifest, "")
+    def new_edition(self) -> Iterator[None]:
+        """Supersede what an earlier run of the day left, and write the manifest once the block has succeeded.
+
+        The manifest is the first to go and the last to come, so it always marks a finished run.
+        """
+        for name_format in _RUN_OUTPUTS:
+            filesystem.supersede(self.spark, self.path(name_format))
         yield
-        filesystem.write_text(self.spark, manifest, self.run.manifest())
+        filesystem.write_text(self.spark, self.path(vocabulary.MANIFEST_NAME), self.run.manifest())
 
     def write(self, rows: DataFrame, name_format: str) -> None:
         """Write an output, as a bare header if it has no rows."""
         write_tsv(rows, self.path(name_format))
 
     def write_if_any(self, rows: DataFrame, name_format: str) -> None:
-        """Write an output only if it has rows, or else to empty the one that an earlier run of the day left."""
-        if filesystem.exists(self.spark, self.path(name_format)) or not rows.isEmpty():
+        """Write an output only if it has rows; an earlier edition is superseded either way."""
+        if rows.isEmpty():
+            filesystem.supersede(self.spark, self.path(name_format))
+        else:
             self.write(rows, name_format)
 
     def write_records(self, ordered: DataFrame, fields: Sequence[str]) -> None:

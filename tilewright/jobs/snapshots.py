@@ -41,7 +41,8 @@ class SpecimenSummaries:
 
     def estimate(self, current: str, previous: str) -> DataFrame:
         """The specimens per publication in each of two snapshots and in both together."""
-        return sketches.estimate_specimens(*(self._read(name, "sketches", sketches.SKETCH_SCHEMA) for name in (current, previous)))
+        stored = (self._read(snapshot, "sketches", sketches.SKETCH_SCHEMA) for snapshot in (current, previous))
+        return sketches.estimate_specimens(*stored)
 
     def store_filter(self, snapshot: str, images: DataFrame) -> None:
         """Store what ``screen`` needs to know of a snapshot."""

@@ -36,7 +36,8 @@ def predict_completion(images: DataFrame, learn_before: datetime) -> DataFrame:
 
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_N_WEIGHTS)
     profiles = training.groupBy(*FEATURES, F.expr("double(is_complete) AS label")).count()
-    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / n_slides, standardization=False, tol=1e-4)
+    penalty = _PRIOR_PRECISION / n_slides
+    learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
     model = learner.fit(checkpoint(hasher.transform(profiles)))
     # Sums over partitions differ in their last bits from run to run; six decimals do not.
     probability = F.round(vector_to_array("probability")[1], 6).alias("probability")

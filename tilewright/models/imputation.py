@@ -44,8 +44,8 @@ def impute(rows: DataFrame, is_training: Column, label: str, contexts: Sequence[
     overall = rules.where("context = ''").select("rule").scalar()
     scored = rows.where(~holds(is_training)).drop(label)
     for index, context in enumerate(contexts):
-        of_context = rules.where(f"context = '{','.join(sorted(context))}'").selectExpr(*context, f"rule AS rule_{index}")
-        scored = join_on(scored, of_context, context)
+        of_context = rules.where(f"context = '{','.join(sorted(context))}'")
+        scored = join_on(scored, of_context.selectExpr(*context, f"rule AS rule_{index}"), context)
     surest = F.array_max(F.array(*(f"rule_{index}" for index in range(len(contexts)))))
     guessed = scored.withColumn("rule", F.coalesce(surest, overall)).where("rule IS NOT NULL")
     return guessed.select("seq", "rule.guess", "rule.confidence")

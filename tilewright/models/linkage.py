@@ -9,6 +9,7 @@ well-named files in the same way, without their names, and counting how often it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.functions.text import extract
 from tilewright.operators.groups import last_per_key, union_all
 from tilewright.operators.joins import join_on
 from tilewright.operators.ordering import with_nearest
@@ -43,10 +44,11 @@ def _expected_places(files: DataFrame) -> DataFrame:
 
 def _blocks(clues: dict[str, tuple[str, ...]]) -> Column:
     """A row's ``(clue, block)`` for each clue that it has a first value for; equal blocks mean equal values."""
-    entries = [
-        f"'{clue}', if({columns[0]} IS NULL, NULL, xxhash64('{clue}', {', '.join(f'{c}, isnull({c})' for c in columns)}))"
-        for clue, columns in clues.items()
-    ]
+    entries = []
+    for clue, columns in clues.items():
+        # The hash skips nulls, so it is told where they stand.
+        values = ", ".join(f"{column}, isnull({column})" for column in columns)
+        entries.append(f"'{clue}', if({columns[0]} IS NULL, NULL, xxhash64('{clue}', {values}))")
     return F.expr(f"stack({len(clues)}, {', '.join(entries)}) AS (clue, block)")
 
 
@@ -65,11 +67,13 @@ def _proposals(files: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def link_unparsed_files(listing: DataFrame, images: DataFrame) -> DataFrame:
-    """One row per file with an ill-formed name: its likeliest ``image_seq`` and ``sample_id``, the ``clue`` that
-    found them and the ``confidence`` that it is the very image. All four are null if no image agrees with the file in any clue.
+    """One row per file with an ill-formed name, with its likeliest ``image_seq`` and ``sample_id``.
+
+    ``clue`` says what found the image, and ``confidence`` how likely it is the right one. All four are null if no
+    image agrees with the file in any clue.
     """
     traced = checkpoint(match_files(listing, images).where("status <> 'missing'"))
-    hints = {column: F.nullif(F.regexp_extract("filename", pattern, 1), F.lit("")) for column, pattern in _NAME_REMAINS.items()}
+    hints = {column: extract("filename", pattern) for column, pattern in _NAME_REMAINS.items()}
     hints["sample_id"] = F.when(F.isnull("image_seq"), hints["sample_id"])
     truth = F.when(F.isnotnull("image_seq"), F.xxhash64(*FILE_KEYS))
     proposals = checkpoint(_proposals(_expected_places(traced).withColumns({**hints, "truth": truth}), images))

@@ -37,7 +37,9 @@ def harmonise_spellings(counts: DataFrame, min_images: int) -> DataFrame:
     forms = commonest(spellings, ["field", "tokens"], "value").selectExpr(
         "field", "tokens", "value", "total", r"filter(tokens, token -> token NOT RLIKE r'\p{L}') AS numbers"
     )
-    common = forms.where(f"total >= {min_images}").toDF("field", "common_tokens", "common_value", "common_total", "numbers")
+    common = forms.where(f"total >= {min_images}").withColumnsRenamed(
+        {name: f"common_{name}" for name in ("tokens", "value", "total")}
+    )
     jaccard = "size(array_intersect(tokens, common_tokens)) / size(array_union(tokens, common_tokens))"
     compared = join_on(forms, common, ["field", "numbers"]).withColumn("similarity", F.expr(jaccard))
     adopts = f"total < {min_images} AND common_value IS NOT NULL AND similarity >= {_MIN_SIMILARITY}"
@@ -58,7 +60,8 @@ def _seek_modes(settings: DataFrame) -> DataFrame:
                                   'age', array({lens}, {mounting})) AS (changed, kept)"""
     placed = settings.selectExpr("node", "n_images", neighbourhoods)
     leaders = last_per_key(placed, ["changed", "kept"], ["n_images", "node"]).withColumnRenamed("node", "leader")
-    steps = last_per_key(join_on(placed.drop("n_images"), leaders, ["changed", "kept"]), ["node"], ["n_images", "leader"])
+    options = join_on(placed.drop("n_images"), leaders, ["changed", "kept"])
+    steps = last_per_key(options, ["node"], ["n_images", "leader"])
     return connected_components(steps.selectExpr("node", "explode(array(node, leader)) AS link")).drop("size")
 
 
@@ -81,5 +84,6 @@ def cluster_protocols(images: DataFrame, one_in: int = 200) -> DataFrame:
     clustered = checkpoint(settings.join(_seek_modes(settings), "node"))
     peaks = last_per_key(clustered, ["component"], ["n_images", "node"], F.expr("sum(n_images) AS n_protocol_images"))
     name = F.array_join(F.array(*_HARMONISED), " | ", "unknown").alias("protocol")
-    protocols = join_on(clustered.select("node", "component"), peaks.select("component", name, "n_protocol_images"), ["component"])
+    names = peaks.select("component", name, "n_protocol_images")
+    protocols = join_on(clustered.select("node", "component"), names, ["component"])
     return join_on(combinations, protocols, ["node"]).drop("node", "component")

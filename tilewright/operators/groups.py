@@ -25,7 +25,9 @@ def stack(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, extras: Sequence[Column]) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, extras: Sequence[Column]
+) -> DataFrame:
     others = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
     ranking = ", ".join(f"`{column}`" for column in order)
     picked = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({others}), struct({ranking})) AS _row"), *extras)

@@ -55,7 +55,9 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def band_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_at: str, right_at: str, reach: int) -> DataFrame:
+def band_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_at: str, right_at: str, reach: int
+) -> DataFrame:
     """Pair the rows of equal keys whose integer columns ``left_at`` and ``right_at`` lie at most ``reach`` apart.
 
     The axis is cut into bands that join the key, so a row meets only its neighbourhood and not its whole group.

@@ -64,14 +64,21 @@ def number_rows(
     return carried.withColumn(name, number).drop("_block", "_row", "_carry")
 
 
-def with_neighbour(numbered: DataFrame, keys: Sequence[str], number: str, step: int, values: Mapping[str, Column]) -> DataFrame:
+def with_neighbour(
+    numbered: DataFrame, keys: Sequence[str], number: str, step: int, values: Mapping[str, Column]
+) -> DataFrame:
     """Add ``values`` of the row numbered ``step`` further on in the same group: lead or lag, as an even join."""
     shifted = numbered.select(*keys, (F.col(number) - step).alias(number), *(v.alias(n) for n, v in values.items()))
     return join_on(numbered, shifted, [*keys, number])
 
 
 def with_nearest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, before: str, after: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    before: str,
+    after: str | None = None,
 ) -> DataFrame:
     """Add the nearest non-null ``value`` that comes ``before`` each row in its group, and optionally that ``after``."""
     blocks = found = _freeze_blocks(rows.orderBy(*keys, *order))
@@ -104,7 +111,9 @@ def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: st
     return resolved.where("_event IS NULL").select(*probes.columns, "_in_force.*")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str
+) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1.
 
     Spark applies a limit of up to 1,000 on each partition before the shuffle, so a large group costs no more than

@@ -1,7 +1,7 @@
 """Matching a column against a table of regular expressions, without a nested-loop join."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, reduce
 from itertools import islice
 from operator import or_
@@ -18,14 +18,20 @@ from tilewright.sources.scratch import checkpoint, tabulate
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ -]+")
 
 
+def exactly(values: Iterable[str]) -> str:
+    """A regular expression that matches these values and no others, whatever dots and brackets they hold."""
+    return rf"\A(?:{'|'.join(map(re.escape, values))})\z"
+
+
 def _matches_any(column: str, patterns: Sequence[str]) -> Column:
     searches = [f"contains(`{column}`, '{pattern}')" for pattern in patterns if _PLAIN_TEXT.fullmatch(pattern)]
     expressions = [F.rlike(column, F.lit(pattern)) for pattern in patterns if not _PLAIN_TEXT.fullmatch(pattern)]
     return holds(reduce(or_, expressions, F.expr(" OR ".join(searches) or "false")))
 
 
-def _matching(column: str, patterns: Sequence[str]) -> Column:
-    return F.filter(F.lit(list(patterns)).cast("array<string>"), lambda pattern: F.rlike(column, pattern))
+def _explode_matches(values: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
+    matching = F.filter(F.lit(list(patterns)).cast("array<string>"), lambda pattern: F.rlike(column, pattern))
+    return values.withColumn("pattern", F.explode(matching))
 
 
 class PatternList:
@@ -57,10 +63,9 @@ class PatternList:
     def match_values(self, values: DataFrame, column: str) -> DataFrame:
         """One row per row of ``values`` and ``pattern`` that matches it; for a table with each value once."""
         if self._only_page is not None:
-            return values.withColumn("pattern", F.explode(_matching(column, self._only_page)))
+            return _explode_matches(values, column, self._only_page)
         saved = checkpoint(values)
-        per_page = (checkpoint(saved.withColumn("pattern", F.explode(_matching(column, page)))) for page in self._pages())
-        return union_all(per_page)
+        return union_all(checkpoint(_explode_matches(saved, column, page)) for page in self._pages())
 
     def match_rows(self, rows: DataFrame, column: str) -> DataFrame:
         """One row per row and ``pattern`` that matches it. Each distinct value is tested only once."""

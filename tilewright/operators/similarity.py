@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _WHOLE = "xxhash64(`{text}`)"
 _WITHOUT_CHARACTER = "xxhash64(concat(left(`{text}`, i - 1), substr(`{text}`, i + 1)))"
-_SETS_PER_BLOCK = 256
+_OWNERS_PER_BLOCK = 256
 
 
 def within_one_edit(probes: DataFrame, probe_text: str, targets: DataFrame, target_text: str) -> DataFrame:
@@ -25,7 +25,9 @@ def within_one_edit(probes: DataFrame, probe_text: str, targets: DataFrame, targ
         "* EXCEPT (i)", f"stack(3, {equal_or_longer}, {replaced}, {shorter}) AS (_position, _rest)"
     )
     candidates = asked.join(filed, ["_position", "_rest"]).drop("_position", "_rest").distinct()
-    return candidates.withColumn("distance", F.levenshtein(probe_text, target_text, 1).cast("bigint")).where("distance >= 0")
+    # Beyond its bound the distance is -1, which only a collision of hashes could bring about.
+    distance = F.levenshtein(probe_text, target_text, 1).cast("bigint")
+    return candidates.withColumn("distance", distance).where("distance >= 0")
 
 
 def shared_item_counts(members: DataFrame, kind: str, item: str, owner: str) -> DataFrame:
@@ -44,7 +46,7 @@ def shared_item_counts(members: DataFrame, kind: str, item: str, owner: str) ->
         .groupBy(kind, "owners")
         .count()
     )
-    size = _SETS_PER_BLOCK
+    size = _OWNERS_PER_BLOCK
     block_pairs = (
         owner_sets.selectExpr("*", f"explode(sequence(1, size(owners), {size})) AS i")
         .selectExpr("*", f"explode(sequence(i, size(owners), {size})) AS j")

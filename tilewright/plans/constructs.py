@@ -18,13 +18,15 @@ FIX_COLUMNS = ("symbol", *CONSTRUCT_FIELDS, "fix_id", "fixed_at", "withdrawn")
 
 def loadable_names(constructs: DataFrame) -> DataFrame:
     """Each ``publishing_name`` that some row gives both constructs, with ``is_listed`` true for joining."""
-    return constructs.where(has_both_constructs()).selectExpr("symbol AS publishing_name", "true AS is_listed").distinct()
+    complete = constructs.where(has_both_constructs())
+    return complete.selectExpr("symbol AS publishing_name", "true AS is_listed").distinct()
 
 
 def fix_verdicts(fixes: DataFrame) -> DataFrame:
     """Each fix of a named line, with ``is_loadable`` saying whether it leaves the line fit to load."""
     is_loadable = (F.expr("NOT withdrawn") & has_both_constructs()).alias("is_loadable")
-    return fixes.where("symbol IS NOT NULL").select(F.expr("symbol AS publishing_name"), "fixed_at", "fix_id", is_loadable)
+    named = fixes.where("symbol IS NOT NULL").withColumnRenamed("symbol", "publishing_name")
+    return named.select("publishing_name", "fixed_at", "fix_id", is_loadable)
 
 
 def unfixed_state(constructs: DataFrame) -> DataFrame:

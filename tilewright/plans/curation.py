@@ -96,7 +96,8 @@ def assemble_tile_sets(images: DataFrame, scope: Sequence[str] = ()) -> DataFram
         brain_tiles(images), [*scope, "slide_code"], "tile", vocabulary.REQUIRED_TILES, "seq", vocabulary.TILE_SEPARATOR
     )
     # The stitched whole is required but is no region. It stays listed only where it leads the list.
-    return slides.withColumn("tile", strip_tokens(F.col("tile"), [vocabulary.TILE_SEPARATOR + vocabulary.STITCHED_TILE]))
+    stitched = vocabulary.TILE_SEPARATOR + vocabulary.STITCHED_TILE
+    return slides.withColumn("tile", strip_tokens(F.col("tile"), [stitched]))
 
 
 def overview_rows(eligible: DataFrame) -> DataFrame:
@@ -125,7 +126,8 @@ class Selection:
         self._scope = scope
         self._images = checkpoint(attach_genotypes(flagged, lookups.reporters))
         self._eligible = self._images.where("NOT is_denied").drop("is_denied")
-        self._tile_sets = checkpoint(assemble_tile_sets(self._eligible, scope).withColumn("branch", F.lit(BRAIN_TILES.rank)))
+        tile_sets = assemble_tile_sets(self._eligible, scope)
+        self._tile_sets = checkpoint(tile_sets.withColumn("branch", F.lit(BRAIN_TILES.rank)))
 
     def branch_rows(self) -> DataFrame:
         """The overview images and the complete tile sets."""

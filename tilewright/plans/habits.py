@@ -17,8 +17,9 @@ def protocol_rules(images: DataFrame, min_slides: int = 5, one_in: int = 500, mi
     A slide is described by its first image. A rule needs ``min_slides`` slides and at least one in ``one_in`` of all.
     A slide has one value per column, so one cube counts every set of facts and no candidates have to be generated.
     """
-    on_slides = images.where("slide_code IS NOT NULL").groupBy("slide_code", *RULE_COLUMNS).agg(F.expr("min(seq) AS seq"))
-    profiles = checkpoint(first_per_key(on_slides, ["slide_code"], ["seq"]).groupBy(*RULE_COLUMNS).count())
+    on_slides = images.where("slide_code IS NOT NULL")
+    variants = on_slides.groupBy("slide_code", *RULE_COLUMNS).agg(F.expr("min(seq) AS seq"))
+    profiles = checkpoint(first_per_key(variants, ["slide_code"], ["seq"]).groupBy(*RULE_COLUMNS).count())
     n_cases = profiles.agg(F.expr("coalesce(sum(count), 0)")).first()[0]
 
     only_facts = " AND ".join(f"(grouping({column}) = 1 OR {column} IS NOT NULL)" for column in RULE_COLUMNS)
@@ -48,7 +49,7 @@ def protocol_rules(images: DataFrame, min_slides: int = 5, one_in: int = 500, mi
 
 
 def unusual_scores(images: DataFrame) -> DataFrame:
-    """Score each image by how surprising its metadata is within its publication, in nats, and name the rarest column."""
+    """Score how surprising each image's metadata is within its publication, in nats, and name its rarest column."""
     rows = images.where("doi IS NOT NULL").select("seq", "doi", *SCORED_COLUMNS)
     counts = rows.unpivot("doi", list(SCORED_COLUMNS), "name", "value").groupBy("doi", "name", "value").count()
     totalled = with_group_summary(counts, ["doi", "name"], F.expr("sum(count) AS total"), spread_by=["value"])

@@ -19,7 +19,17 @@ from tilewright.vocabulary import BRAIN_TILES, REQUIRED_TILES
 _VOCABULARIES = {"gender": vocabulary.SEXES, "area": vocabulary.AREAS}
 
 # What all images of one slide should agree in, as they show one specimen.
-SPECIMEN_FIELDS = ("publishing_name", "ad", "dbd", "gender", "sample_id", "age", "effector", "line", "mounting_protocol")
+SPECIMEN_FIELDS = (
+    "publishing_name",
+    "ad",
+    "dbd",
+    "gender",
+    "sample_id",
+    "age",
+    "effector",
+    "line",
+    "mounting_protocol",
+)
 
 
 def vocabulary_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,7 +66,8 @@ def selection_funnel(images: DataFrame, denylist: PatternList) -> DataFrame:
         )
     )
     outcomes = "stack(2, settled, n_settled, if(is_complete, 'kept_63x', 'incomplete'), n_tiles) AS (outcome, n)"
-    return per_slide.selectExpr("doi", outcomes).where("n > 0").groupBy("doi", "outcome").agg(F.expr("sum(n) AS n_images"))
+    counts = per_slide.selectExpr("doi", outcomes).where("n > 0")
+    return counts.groupBy("doi", "outcome").agg(F.expr("sum(n) AS n_images"))
 
 
 def unrouted_images(images: DataFrame) -> DataFrame:
@@ -79,7 +90,8 @@ def preferred_cord_images(images: DataFrame) -> DataFrame:
     """One public nerve cord image per line and slide: the last of those whose objective sorts highest."""
     cords = images.where(contains("area", vocabulary.CORD) & is_published()).dropna(subset=["slide_code", "objective"])
     candidates = cords.select("publishing_name", "slide_code", "seq", "objective", "sample_id", "tile")
-    return last_per_key(candidates, ["publishing_name", "slide_code"], ["objective", "seq"], F.expr("count(*) AS n_candidates"))
+    n_candidates = F.expr("count(*) AS n_candidates")
+    return last_per_key(candidates, ["publishing_name", "slide_code"], ["objective", "seq"], n_candidates)
 
 
 def incomplete_tile_sets(images: DataFrame) -> DataFrame:

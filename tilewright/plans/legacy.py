@@ -1,12 +1,12 @@
 """The older job, which curates a listing of aligned image files, and the bridge from its records to today's."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright import vocabulary
 from tilewright.functions import naming
 from tilewright.functions.predicates import has_both_constructs
-from tilewright.functions.text import fill_template, names_where
+from tilewright.functions.text import extract, fill_template, names_where
 from tilewright.operators.groups import first_per_key
 from tilewright.operators.joins import enrich, join_on
 from tilewright.operators.ordering import number_rows
@@ -38,7 +38,9 @@ def curate_listing(listing: DataFrame, constructs: DataFrame, doi_pattern: str,
     return complete.selectExpr("seq", "publishing_name", *LEGACY_RECORD_FIELDS, "status")
 
 
-def find_unrecognised(records: DataFrame, constructs: DataFrame, known_constructs: DataFrame | None = None) -> DataFrame:
+def find_unrecognised(
+    records: DataFrame, constructs: DataFrame, known_constructs: DataFrame | None = None
+) -> DataFrame:
     """Say of each accepted record whether it is ``ready`` to load or ``unrecognised``, and list the ``reasons``.
 
     The knowledge base cannot take a record without a ``filename`` or ``label``, with an ``ad_construct`` or
@@ -70,14 +72,6 @@ def find_unrecognised(records: DataFrame, constructs: DataFrame, known_construct
     )
 
 
-def filename_pieces() -> dict[str, Column]:
-    """The sample, area and objective that a listed file's name holds; all null unless it holds all three."""
-    return {
-        key: F.nullif(F.regexp_extract("filename", _FILENAME_PATTERN, group), F.lit(""))
-        for group, key in enumerate(FILE_KEYS, 1)
-    }
-
-
 def match_files(listing: DataFrame, images: DataFrame) -> DataFrame:
     """Trace each listed file to the first catalogue image with the sample, area and objective in its name.
 
@@ -94,7 +88,7 @@ def match_files(listing: DataFrame, images: DataFrame) -> DataFrame:
         .agg(F.expr("min(seq) AS same_name_seq"))
     )
     per_image = first_per_key(per_name, FILE_KEYS, ["same_name_seq"]).toDF(*FILE_KEYS, "first_name", "first_seq")
-    files = listing.withColumns(filename_pieces())
+    files = listing.withColumns({key: extract("filename", _FILENAME_PATTERN, n) for n, key in enumerate(FILE_KEYS, 1)})
     traced = join_on(join_on(files, per_name, [*FILE_KEYS, "publishing_name"]), per_image, FILE_KEYS)
     status = """CASE WHEN file_sample IS NULL THEN 'unparsed' WHEN same_name_seq IS NOT NULL THEN 'matched'
                      WHEN first_seq IS NOT NULL THEN 'renamed' ELSE 'missing' END"""

@@ -53,7 +53,8 @@ def key_conflicts(images: DataFrame, reporters: DataFrame, constructs: DataFrame
 
 def unmapped_effectors(images: DataFrame, reporters: DataFrame, denylist: PatternList) -> DataFrame:
     """The permitted effectors without a genotype, each with a code that differs from it only in case or padding."""
-    used = images.where(is_published()).dropna(subset=["effector"]).groupBy("effector").agg(F.expr("count(*) AS n_images"))
+    published = images.where(is_published()).dropna(subset=["effector"])
+    used = published.groupBy("effector").agg(F.expr("count(*) AS n_images"))
     listed = reporters.groupBy(F.expr("reporter_code AS effector")).agg(F.expr("count(genotype) AS n_genotypes"))
     near = (
         reporters.where("genotype IS NOT NULL")
@@ -83,4 +84,5 @@ def denylist_impact(images: DataFrame, denylist: PatternList) -> DataFrame:
             F.expr("sum(if(n_entries = 1, n, 0)) AS n_sole"),
         )
     )
-    return denylist.patterns().join(impact, "pattern", "left").fillna(0).withColumnRenamed("pattern", "effector_pattern")
+    every_entry = denylist.patterns().join(impact, "pattern", "left").fillna(0)
+    return every_entry.withColumnRenamed("pattern", "effector_pattern")

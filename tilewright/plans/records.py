@@ -26,7 +26,9 @@ def name_collisions(accepted: DataFrame) -> DataFrame:
         .selectExpr("*", names)
         .where("record_name <> ''")
         .groupBy("name_kind", "record_name")
-        .agg(F.expr("sum(n_records) AS n_records"), F.expr("count(*) AS n_variants"), differing.alias("differing_fields"))
+        .agg(
+            F.expr("sum(n_records) AS n_records"), F.expr("count(*) AS n_variants"), differing.alias("differing_fields")
+        )
         .where("n_variants > 1")
     )
 
@@ -51,7 +53,9 @@ def record_terms(accepted: DataFrame) -> DataFrame:
     return listed.selectExpr("filename", "relation", "explode(terms) AS term").where("term <> ''").distinct()
 
 
-def accepted_in_both(current: DataFrame, previous: DataFrame, lookups: Lookups, doi_pattern: str, year: str) -> DataFrame:
+def accepted_in_both(
+    current: DataFrame, previous: DataFrame, lookups: Lookups, doi_pattern: str, year: str
+) -> DataFrame:
     """Curate two snapshots in one pass; ``is_current`` says which of them an accepted record comes from."""
     selections = (select_publications(snapshot, doi_pattern) for snapshot in (current, previous))
     both = Selection(both_snapshots(*selections, ["seq", *CATALOGUE_FIELDS]), lookups, scope=["is_current"])

@@ -21,8 +21,7 @@ def specimen_sketches(images: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of each publication's specimens, which sketches of other snapshots can be merged with."""
     # The sketch skips empty texts, so every id gets a character in front.
     sketch = F.expr(f"hll_sketch_agg(concat('#', sample_id), {_LOG_REGISTERS}) AS specimens")
-    distinct = images.select("doi", "sample_id").dropna().groupBy("doi", "sample_id").count()
-    return distinct.groupBy("doi").agg(F.expr("sum(count) AS n_rows"), sketch)
+    return images.select("doi", "sample_id").dropna().groupBy("doi").agg(F.expr("count(*) AS n_rows"), sketch)
 
 
 def estimate_specimens(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -39,7 +38,8 @@ def estimate_specimens(current: DataFrame, previous: DataFrame) -> DataFrame:
 def imaging_spans(images: DataFrame) -> DataFrame:
     """For each publication, the longest and the typical seconds from a slide's first image to its last."""
     span = whole_seconds(F.expr("unix_micros(max(captured_at)) - unix_micros(min(captured_at))"))
-    slides = images.dropna(subset=["doi", "slide_code", "captured_at"]).groupBy("doi", "slide_code").agg(span.alias("span"))
+    dated = images.dropna(subset=["doi", "slide_code", "captured_at"])
+    slides = dated.groupBy("doi", "slide_code").agg(span.alias("span"))
     quantiles = F.percentile_approx("span", [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)
     return slides.groupBy("doi").agg(
         F.expr("count(*) AS n_slides"),

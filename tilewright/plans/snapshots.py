@@ -19,15 +19,16 @@ def both_snapshots(current: DataFrame, previous: DataFrame, columns: Sequence[st
     return current.selectExpr("true AS is_current", *columns).union(previous.selectExpr("false", *columns))
 
 
-def _places_first_seen(snapshot: DataFrame, column: str) -> DataFrame:
+def distinct_values(snapshot: DataFrame, column: str) -> DataFrame:
+    """Each value of a column, null included, with its row count ``n`` and its ``place`` in first-seen order."""
     seen = snapshot.groupBy(column).agg(F.expr("count(*) AS n"), F.expr("min(seq) AS seq"))
-    return number_rows(seen, ["seq"], "place", start=1)
+    return number_rows(seen, ["seq"], "place", start=1).drop("seq")
 
 
 def compare_values(current: DataFrame, previous: DataFrame, column: str = "doi") -> DataFrame:
     """Each value of a column with its row count and first-seen place in both snapshots, and whether it came or went."""
     listed = run_together(
-        current.sparkSession, *(partial(_places_first_seen, snapshot, column) for snapshot in (current, previous))
+        current.sparkSession, *(partial(distinct_values, snapshot, column) for snapshot in (current, previous))
     )
     compared = (
         both_snapshots(*listed, [column, "n", "place"])

@@ -55,7 +55,7 @@ def line_coverage(images: DataFrame) -> DataFrame:
 
 
 def publication_overlap(images: DataFrame) -> DataFrame:
-    """The pairs of publications that share public lines or specimens; ``name_overlap`` is the Jaccard index of lines."""
+    """The pairs of publications that share public lines or specimens; ``name_overlap`` is a Jaccard index."""
     published = images.where(is_published()).where("doi IS NOT NULL")
     members = published.unpivot("doi", ["publishing_name", "sample_id"], "kind", "item").dropna().distinct()
     shared = (
@@ -109,4 +109,5 @@ def sample_slides(images: DataFrame, size: int = 20, seed: int = 0) -> DataFrame
     slides = images.where(is_published()).select("doi", "slide_code").dropna().distinct()
     lottery = slides.withColumn("lot", F.xxhash64(F.lit(seed), "doi", "slide_code"))
     drawn = top_per_key(lottery, ["doi"], ["lot", "slide_code"], size, "pick_no")
-    return drawn.join(slides.groupBy("doi").count(), "doi").selectExpr("doi", "pick_no", "slide_code", "count AS n_slides")
+    sizes = slides.groupBy("doi").agg(F.expr("count(*) AS n_slides"))
+    return drawn.join(sizes, "doi").select("doi", "pick_no", "slide_code", "n_slides")

@@ -54,10 +54,12 @@ def unrouted_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNROUTED_IMAGES_SQL = f"""
 WITH judged AS (
-    SELECT *, ({sql.BRAIN_20X} OR {sql.BRAIN_63X} OR {sql.VNC_20X}) IS TRUE AS is_routed FROM images WHERE {sql.PUBLISHED})
+    SELECT *, ({sql.BRAIN_20X} OR {sql.BRAIN_63X} OR {sql.VNC_20X}) IS TRUE AS is_routed
+    FROM images WHERE {sql.PUBLISHED})
 SELECT doi, area, objective, count(*) AS n_images, count(DISTINCT slide_code) AS n_slides,
     count(DISTINCT slide_code) FILTER (NOT is_kept) AS n_lost_slides
-FROM (SELECT *, bool_or(is_routed) OVER (PARTITION BY slide_code) AS is_kept FROM judged) WHERE NOT is_routed GROUP BY ALL"""
+FROM (SELECT *, bool_or(is_routed) OVER (PARTITION BY slide_code) AS is_kept FROM judged)
+WHERE NOT is_routed GROUP BY ALL"""
 
 
 def preferred_vnc_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +151,8 @@ def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEY_CONFLICTS_SQL = """
 WITH repeated AS (
-    SELECT 'reporters' AS lookup, reporter_code AS lookup_key, count(*) AS n_rows, count(DISTINCT [genotype]) AS n_variants,
+    SELECT 'reporters' AS lookup, reporter_code AS lookup_key, count(*) AS n_rows,
+        count(DISTINCT [genotype]) AS n_variants,
         (SELECT count(*) FROM images WHERE effector IS NOT DISTINCT FROM reporter_code) AS n_images
     FROM reporters GROUP BY reporter_code
     UNION ALL
@@ -171,7 +174,8 @@ WITH used AS (
     SELECT effector, count(*) AS n_images FROM images
     WHERE effector IS NOT NULL AND {sql.PUBLISHED} AND NOT {_DENIED} GROUP BY ALL),
 mapped AS (SELECT reporter_code FROM reporters WHERE genotype IS NOT NULL)
-SELECT effector, if(EXISTS (FROM reporters WHERE reporter_code = effector), 'no_genotype', 'no_row') AS reason, n_images,
+SELECT effector, if(EXISTS (FROM reporters WHERE reporter_code = effector), 'no_genotype', 'no_row') AS reason,
+    n_images,
     (SELECT min(reporter_code) FROM mapped WHERE {_FOLDED.format("reporter_code")} = {_FOLDED.format("effector")})
         AS near_code
 FROM used ANTI JOIN mapped ON reporter_code = effector"""
@@ -186,7 +190,8 @@ def denylist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 DENYLIST_IMPACT_SQL = f"""
 WITH hits AS (
     SELECT effector, effector_pattern, count(*) OVER (PARTITION BY effector) AS n_entries
-    FROM (SELECT DISTINCT effector FROM images) JOIN {sql.DENY_PATTERNS} ON try(regexp_matches(effector, effector_pattern)))
+    FROM (SELECT DISTINCT effector FROM images)
+    JOIN {sql.DENY_PATTERNS} ON try(regexp_matches(effector, effector_pattern)))
 SELECT effector_pattern, count(DISTINCT effector) AS n_effectors, count(seq) AS n_images,
     count(*) FILTER ({sql.PUBLISHED}) AS n_published, count(*) FILTER (n_entries = 1) AS n_sole
 FROM {sql.DENY_PATTERNS} LEFT JOIN hits USING (effector_pattern) LEFT JOIN images USING (effector) GROUP BY ALL"""

@@ -93,5 +93,6 @@ def construct_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FAMILIES = sql.components("""
     SELECT DISTINCT symbol AS node, side || nullif(nullif(construct, ''), 'NOT_IN_FB') AS link
-    FROM constructs UNPIVOT INCLUDE NULLS (construct FOR side IN (ad_construct, dbd_construct)) WHERE symbol IS NOT NULL""")
+    FROM constructs UNPIVOT INCLUDE NULLS (construct FOR side IN (ad_construct, dbd_construct))
+    WHERE symbol IS NOT NULL""")
 CONSTRUCT_FAMILIES_SQL = f"SELECT node AS symbol, least_node AS family_name, n_nodes AS family_size FROM ({_FAMILIES})"

@@ -48,7 +48,8 @@ lines AS (
         array_to_string(list_transform([{sql.RECORD}],
             lambda f: if(regexp_matches(f, '[\t"\r\n]'), '"' || replace(f, '"', '""') || '"', f)), chr(9)) AS line_text
     FROM records)
-SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY branch, slide, seq, line_text) AS line_no, line_text
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY branch, slide, seq, line_text) AS line_no,
+    line_text
 FROM lines
 UNION ALL
 SELECT file_name, 0, concat_ws(chr(9), 'filename', 'label', 'AD', 'DBD', 'part_of', 'Template', 'synonyms', 'comment')
@@ -60,10 +61,11 @@ def rerun_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     images, lookups = curation_inputs(spark, data_dir)
     fixed = apply_fixes(lookups.constructs, read_table(spark, data_dir, "construct_fixes"))
     day_before = replace(MAIN_RUN, run_date=MAIN_RUN.run_date - timedelta(days=1))
+    narrowed = replace(MAIN_RUN, doi_pattern="10.0000/vx.2")
     folder = new_folder(spark, "curated")
     curate.curate_dataset(day_before, images, lookups, folder)
     curate.curate_dataset(MAIN_RUN, images, lookups, folder)
-    curate.curate_dataset(replace(MAIN_RUN, doi_pattern="10.0000/vx.2"), images, replace(lookups, constructs=fixed), folder)
+    curate.curate_dataset(narrowed, images, replace(lookups, constructs=fixed), folder)
     earlier, later = (
         RunOutputs(spark, folder, run).read_records(RECORD_FIELDS).select(F.lit(run.run_date).alias("run_date"), "*")
         for run in (day_before, MAIN_RUN)
@@ -82,7 +84,8 @@ def curate_whole_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.curate(*curation_inputs(spark, data_dir), doi_pattern="", year=MAIN_RUN.year)
 
 
-ALL_RECORDS_SQL = f"{sql.curation(sql.chosen_from('images', 'doi IS NOT NULL'))} SELECT {sql.RECORD}, status FROM records"
+_WHOLE_RUN = sql.curation(sql.chosen_from("images", "doi IS NOT NULL"))
+ALL_RECORDS_SQL = f"{_WHOLE_RUN} SELECT {sql.RECORD}, status FROM records"
 
 
 def select_eligible_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,8 @@ FROM (SELECT {sql.ATTRIBUTES}, min(seq) AS first_seq FROM tiles GROUP BY ALL) JO
 def annotate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label, file name, comment, template and anatomy terms of every catalogue image."""
     rows = curation.attach_genotypes(*read_tables(spark, data_dir, "images", "reporters"))
-    return curation.annotate(rows, F.lit(MAIN_RUN.year)).select("seq", "label", "filename", "comment", "template", "part_of")
+    annotated = curation.annotate(rows, F.lit(MAIN_RUN.year))
+    return annotated.select("seq", "label", "filename", "comment", "template", "part_of")
 
 
 ANNOTATED_IMAGES_SQL = f"""

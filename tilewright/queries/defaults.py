@@ -1,6 +1,7 @@
 """The standard run that the queries perform, and the inputs that several of them share."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -16,7 +17,7 @@ from tilewright.sources.tables import read_table, read_tables
 from tilewright.vocabulary import BRAIN, TEMPLATES
 
 MAIN_RUN = Run("10.0000/nq.1|10.0000/vx.2", "atlas_main", "2025", "cur01", date(2025, 7, 1))
-LEGACY_RUN = Run("10.0000/nq.1|10.0000/vx.2", "atlas_main", "2025", "cur01", date(2025, 7, 1), TEMPLATES[BRAIN])
+LEGACY_RUN = replace(MAIN_RUN, template=TEMPLATES[BRAIN])
 
 # Models learn from what was captured before the earlier snapshot was taken.
 LEARN_BEFORE = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -35,7 +36,8 @@ def packed_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and TSV files that a data folder keeps as one row per file."""
-    return read_table(spark, data_dir, "delimited_files").selectExpr("file_name", "kind", "binary(file_text) AS content")
+    files = read_table(spark, data_dir, "delimited_files")
+    return files.selectExpr("file_name", "kind", "binary(file_text) AS content")
 
 
 def unpack_delivery(spark: SparkSession, data_dir: str, kinds: Sequence[str]) -> dict[str, str]:
@@ -43,8 +45,10 @@ def unpack_delivery(spark: SparkSession, data_dir: str, kinds: Sequence[str]) ->
     delivery = new_folder(spark, "delivery")
 
     def unpack(kind: str) -> str:
-        is_json = kind == CATALOGUE
-        files = packed_catalogues(spark, data_dir) if is_json else packed_delimited(spark, data_dir).where(f"kind = '{kind}'")
+        if kind == CATALOGUE:
+            files = packed_catalogues(spark, data_dir)
+        else:
+            files = packed_delimited(spark, data_dir).where(f"kind = '{kind}'")
         unpack_files(files, f"{delivery}/{kind}")
         return f"{delivery}/{kind}"
 

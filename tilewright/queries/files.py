@@ -42,7 +42,8 @@ def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reporter, denylist and construct files into a table each, and return their records together."""
-    tables = ingest.load_delimited(spark, unpack_delivery(spark, data_dir, list(_LOOKUP_KEYS)), new_folder(spark, "loaded"))
+    paths = unpack_delivery(spark, data_dir, list(_LOOKUP_KEYS))
+    tables = ingest.load_delimited(spark, paths, new_folder(spark, "loaded"))
     keyed = {kind: table.withColumnRenamed(_LOOKUP_KEYS[kind], "lookup_key") for kind, table in tables.items()}
     return stack(keyed, "kind").select("file_name", "place", "kind", "lookup_key", "genotype", *CONSTRUCT_FIELDS)
 

@@ -49,7 +49,8 @@ def hold_unrecognised_records(spark: SparkSession, data_dir: str) -> DataFrame:
 _WELL_FORMED = r"'[A-Za-z]+\{[^{}]+\}\S*'"
 UNRECOGNISED_RECORDS_SQL = f"""
 WITH pairs AS (
-    SELECT symbol, count(DISTINCT (ad_construct, dbd_construct)) AS n_pairs FROM constructs WHERE {sql.LOADABLE} GROUP BY ALL),
+    SELECT symbol, count(DISTINCT (ad_construct, dbd_construct)) AS n_pairs
+    FROM constructs WHERE {sql.LOADABLE} GROUP BY ALL),
 checked AS (
     SELECT *, concat_ws(',',
         if(filename = '', 'filename', NULL),
@@ -80,4 +81,5 @@ SELECT f.seq, f.piece.objective || '-' || f.piece.area || '-' || f.id AS new_fil
          WHEN i.publishing_name IS DISTINCT FROM f.publishing_name THEN 'renamed' ELSE 'matched' END AS status,
     i.seq AS image_seq, i.publishing_name AS current_name
 FROM files f LEFT JOIN images i ON i.sample_id = f.id AND i.area = f.piece.area AND i.objective = f.piece.objective
-QUALIFY row_number() OVER (PARTITION BY f.seq ORDER BY i.publishing_name IS DISTINCT FROM f.publishing_name, i.seq) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY f.seq ORDER BY i.publishing_name IS DISTINCT FROM f.publishing_name, i.seq) = 1"""

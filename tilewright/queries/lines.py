@@ -49,7 +49,8 @@ def line_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALIAS_GROUPS_SQL = f"""
-SELECT node AS publishing_name, least_node AS group_name, n_nodes AS group_size FROM ({sql.components(_NAMES_BY_STOCK)})"""
+SELECT node AS publishing_name, least_node AS group_name, n_nodes AS group_size
+FROM ({sql.components(_NAMES_BY_STOCK)})"""
 
 
 def nearest_resolved_alias(spark: SparkSession, data_dir: str) -> DataFrame:

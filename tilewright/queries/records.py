@@ -48,8 +48,13 @@ def flawed_accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLAWED_RECORDS_SQL = f"""{sql.curation()}
 SELECT {sql.RECORD},
-    concat_ws(',', if(filename = '', 'filename', NULL), if(label = '', 'label', NULL), if(template = '', 'template', NULL),
-        if(comment = '', 'comment', NULL), if(contains(part_of, '|'), NULL, 'sex'), if(synonyms = 'JRC_', 'synonyms', NULL),
+    concat_ws(',',
+        if(filename = '', 'filename', NULL),
+        if(label = '', 'label', NULL),
+        if(template = '', 'template', NULL),
+        if(comment = '', 'comment', NULL),
+        if(contains(part_of, '|'), NULL, 'sex'),
+        if(synonyms = 'JRC_', 'synonyms', NULL),
         if(starts_with(comment, 'tile(s): ''null'), 'tile', NULL)) AS flaws,
     count(*) AS n_records
 FROM accepted GROUP BY {sql.RECORD} HAVING flaws <> ''"""

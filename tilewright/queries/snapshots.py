@@ -21,7 +21,8 @@ COMPARED_DOIS_SQL = f"""
 SELECT coalesce(c.doi, p.doi) AS doi, coalesce(c.n, 0) AS n_current, coalesce(p.n, 0) AS n_previous,
     c.place AS place_current, p.place AS place_previous,
     CASE WHEN p.n IS NULL THEN 'added' WHEN c.n IS NULL THEN 'removed' ELSE 'kept' END AS status
-FROM ({_DOI_LIST.format("images")}) c FULL JOIN ({_DOI_LIST.format("images_prev")}) p ON c.doi IS NOT DISTINCT FROM p.doi"""
+FROM ({_DOI_LIST.format("images")}) c FULL JOIN ({_DOI_LIST.format("images_prev")}) p
+    ON c.doi IS NOT DISTINCT FROM p.doi"""
 
 
 def snapshot_nth_record(spark: SparkSession, data_dir: str) -> DataFrame:

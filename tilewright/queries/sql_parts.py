@@ -29,7 +29,8 @@ WINNING_FIXES = """(SELECT * FROM construct_fixes WHERE symbol IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fixed_at DESC, fix_id DESC) = 1)"""
 FIXED_CONSTRUCTS = f"""(
     SELECT symbol, ad_construct, dbd_construct, fix_id FROM {WINNING_FIXES} WHERE NOT withdrawn
-    UNION ALL SELECT symbol, ad_construct, dbd_construct, NULL FROM constructs ANTI JOIN construct_fixes USING (symbol))"""
+    UNION ALL
+    SELECT symbol, ad_construct, dbd_construct, NULL FROM constructs ANTI JOIN construct_fixes USING (symbol))"""
 
 _SHORT_LINE = "replace(replace(replace(coalesce(line, ''), 'GMR_', ''), 'JRC_', ''), 'BJD_', '')"
 _LINE_WORDS = rf"""regexp_extract_all(
@@ -65,7 +66,8 @@ selected AS (
 eligible AS (SELECT * FROM selected WHERE NOT {DENIED.format(images="chosen")}),
 named AS (SELECT * EXCLUDE (doi, captured_at) REPLACE (coalesce(tile, 'null') AS tile) FROM eligible),
 tiles AS (
-    SELECT run, batch_year, {IMAGE}, reporter_code, genotype, min(seq) AS seq FROM named WHERE {BRAIN_63X} GROUP BY ALL),
+    SELECT run, batch_year, {IMAGE}, reporter_code, genotype, min(seq) AS seq
+    FROM named WHERE {BRAIN_63X} GROUP BY ALL),
 slides AS (
     SELECT run, slide_code, replace(string_agg(tile, ', ' ORDER BY seq), ', null', '') AS tile
     FROM tiles GROUP BY run, slide_code HAVING {COMPLETE}),
@@ -97,6 +99,7 @@ labels(node, least_node) USING KEY (node) AS (
     SELECT DISTINCT node, node FROM members
     UNION ALL
     SELECT b.node, min(labels.least_node)
-    FROM labels JOIN members a USING (node) JOIN members b USING (link) JOIN recurring.labels known ON known.node = b.node
+    FROM labels JOIN members a USING (node) JOIN members b USING (link)
+    JOIN recurring.labels known ON known.node = b.node
     WHERE labels.least_node < known.least_node GROUP BY b.node)
 SELECT node, least_node, count(*) OVER (PARTITION BY least_node) AS n_nodes FROM labels"""

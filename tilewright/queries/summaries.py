@@ -31,7 +31,8 @@ def line_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINE_COVERAGE_SQL = f"""
 WITH slides AS (
-    SELECT publishing_name, slide_code, {sql.COMPLETE} AS is_complete FROM {sql.TILES} WHERE {sql.PUBLISHED} GROUP BY ALL)
+    SELECT publishing_name, slide_code, {sql.COMPLETE} AS is_complete
+    FROM {sql.TILES} WHERE {sql.PUBLISHED} GROUP BY ALL)
 SELECT publishing_name, count(DISTINCT slide_code) AS n_slides,
     count(DISTINCT slide_code) FILTER ({sql.BRAIN_20X}) AS n_brain_20x,
     count(DISTINCT slide_code) FILTER ({sql.VNC_20X}) AS n_vnc_20x,
@@ -113,7 +114,8 @@ rules AS (
     WHERE picked[k] IS NOT NULL AND list_count(picked) > 1 AND n >= 5 AND n * 500 >= (SELECT count(*) FROM cases))
 SELECT {_GIVEN}, ['doi', 'effector', 'mounting_protocol', 'age', 'gender'][k] AS then_column, then_value, n_slides,
     n_slides / g.n AS confidence, (n_slides / g.n) / (f.n / (SELECT count(*) FROM cases)) AS lift
-FROM rules JOIN fact_sets g ON g.picked IS NOT DISTINCT FROM given JOIN fact_sets f ON f.picked IS NOT DISTINCT FROM further
+FROM rules JOIN fact_sets g ON g.picked IS NOT DISTINCT FROM given
+JOIN fact_sets f ON f.picked IS NOT DISTINCT FROM further
 WHERE n_slides * 5 >= g.n * 4"""
 
 
@@ -126,7 +128,8 @@ UNUSUAL_SCORES_SQL = """
 WITH shares AS (
     SELECT seq, name, count(*) OVER (PARTITION BY doi, name, value) / count(*) OVER (PARTITION BY doi, name) AS share,
         list_position(['gender', 'area', 'age', 'effector', 'objective_name', 'mounting_protocol'], name) AS place
-    FROM images UNPIVOT INCLUDE NULLS (value FOR name IN (gender, area, age, effector, objective_name, mounting_protocol))
+    FROM images UNPIVOT INCLUDE NULLS (
+        value FOR name IN (gender, area, age, effector, objective_name, mounting_protocol))
     WHERE doi IS NOT NULL)
 SELECT seq, sum(ln(1 / share)) AS score, first(name ORDER BY share, place) AS rarest_column FROM shares GROUP BY seq"""
 

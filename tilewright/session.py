@@ -28,7 +28,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName("tilewright").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("tilewright").config(map=RECOMMENDED_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

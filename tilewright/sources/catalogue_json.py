@@ -87,8 +87,8 @@ def key_census(files: DataFrame) -> DataFrame:
     elements = _image_elements(files, "map<string, variant>")
     keyed = elements.selectExpr("file_name", "map_keys(record) AS keys", "map_entries(record) AS entries")
     # Of a key that an image repeats, the last value counts, as it does when the image is loaded.
-    last_entries = """if(size(array_distinct(keys)) = size(keys), entries,
-                         filter(entries, (entry, i) -> NOT array_contains(slice(keys, i + 2, size(keys)), entry.key)))"""
+    is_last = "NOT array_contains(slice(keys, i + 2, size(keys)), entry.key)"
+    last_entries = f"if(size(array_distinct(keys)) = size(keys), entries, filter(entries, (entry, i) -> {is_last}))"
     value_type = recode(F.expr("left(coalesce(schema_of_variant(value), 'VOID'), 4)"), _JSON_TYPES, default="number")
     per_file = (
         keyed.selectExpr("file_name", f"inline({last_entries}) AS (json_key, value)")

@@ -58,8 +58,8 @@ def _unquote(field: Column) -> Column:
 
 
 def _split_fields(record: Column | str, separator: str) -> Column:
-    fields = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(f"{separator}({_field_pattern(separator)})"))
-    return F.transform(fields, _unquote)
+    separated_field = F.lit(f"{separator}({_field_pattern(separator)})")
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), separated_field), _unquote)
 
 
 def parse_delimited(files: DataFrame, layout: Layout) -> ParsedFiles:

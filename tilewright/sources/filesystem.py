@@ -1,6 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import posixpath
 import re
+from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, location = _resolve(spark, source)
+    if not filesystem.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def escape_name(name: str) -> str:
     """Make any text safe as one step of a path, in the way of Spark's partition folders."""
     return _UNSAFE_IN_NAMES.sub(lambda match: f"%{ord(match.group()):02X}", name)
@@ -49,10 +58,24 @@ def listed_files(scan: DataFrame) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file."""
-    filesystem, location = _resolve(spark, path)
-    stream = filesystem.create(location, True)
+    """Write one small, new UTF-8 file, which appears whole or not at all."""
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}")
+    filesystem, location = _resolve(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    _move(spark, draft, path)
+
+
+def supersede(spark: SparkSession, path: str) -> None:
+    """Make room for a new edition of an output by filing the earlier one, if any, under ``_superseded`` beside it.
+
+    Nothing is deleted: what was once delivered stays on record, in a folder that Spark's readers skip.
+    """
+    if exists(spark, path):
+        folder, name = posixpath.split(path)
+        history = posixpath.join(folder, "_superseded")
+        make_folder(spark, history)
+        _move(spark, path, f"{history}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{name}")

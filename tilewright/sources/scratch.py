@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor never loses them."""
 
 import tempfile
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if folder := context.getCheckpointDir():
-        return folder
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured, current = spark.conf.get("spark.checkpoint.dir", ""), context.getCheckpointDir()
+    if current and urlsplit(configured).path.rstrip("/") in current:
+        return current
     if not configured and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tilewright-"))

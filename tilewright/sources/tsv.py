@@ -6,7 +6,7 @@ rows in the order they were given.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.sources import filesystem
@@ -30,15 +30,23 @@ def header_line(columns: Sequence[str]) -> str:
     return "\t".join(OUTPUT_HEADERS.get(column, column) for column in columns)
 
 
-def write_tsv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write an output in place of its earlier edition; a partitioned one replaces only the partitions it fills."""
-    renamed = rows.withColumnsRenamed(OUTPUT_HEADERS)
-    writer = renamed.write
-    if partition_by:
-        # Left to itself the writer would sort by the partition columns alone, and lose the order of the rows.
-        grouped = renamed.sortWithinPartitions(*partition_by, F.monotonically_increasing_id())
-        writer = grouped.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").options(extension="tsv", **_DIALECT, **_VERBATIM).csv(path)
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.withColumnsRenamed(OUTPUT_HEADERS).write.options(extension="tsv", **_DIALECT, **_VERBATIM)
+
+
+def write_tsv(rows: DataFrame, path: str) -> None:
+    """Write an output that supersedes its earlier edition, as a bare header if it has no rows."""
+    filesystem.supersede(rows.sparkSession, path)
+    _writer(rows).csv(path)
+
+
+def add_tsv_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write an output per value of ``partition_by``, beside those that the folder holds already."""
+    # Spark would publish the finished pieces of a write that was killed along with those of this one.
+    filesystem.supersede(rows.sparkSession, f"{path}/_temporary")
+    # Left to itself the writer would sort by the partition columns alone, and lose the order of the rows.
+    grouped = rows.sortWithinPartitions(*partition_by, F.monotonically_increasing_id())
+    _writer(grouped).partitionBy(*partition_by).mode("append").csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -23,7 +23,9 @@ class HeldBacklog:
         self._folder = folder
         self._lines = UpsertTable(spark, f"{folder}/lines", _LINE_SCHEMA, ["publishing_name"])
 
-    def start(self, images: DataFrame, fixes: DataFrame, constructs: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, images: DataFrame, fixes: DataFrame, constructs: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow streams of images and fixes; ``constructs`` stands still and decides for lines without a fix."""
         arrivals = images.where(is_published()).select("publishing_name", "seq").dropna()
         verdicts = fix_verdicts(fixes).selectExpr("publishing_name", "struct(fixed_at, fix_id, is_loadable) AS fix")
@@ -35,8 +37,9 @@ class HeldBacklog:
 
         def store(changed: DataFrame, batch: int) -> None:
             is_held = "n_images > 0 AND NOT coalesce(fix.is_loadable, is_listed, false) AS is_held"
-            judged = changed.join(loadable_names(constructs), "publishing_name", "left")
-            self._lines.upsert(judged.selectExpr("publishing_name", "n_images", "first_seq", "fix.fix_id", is_held), batch)
+            listed = changed.join(loadable_names(constructs), "publishing_name", "left")
+            judged = listed.selectExpr("publishing_name", "n_images", "first_seq", "fix.fix_id", is_held)
+            self._lines.upsert(judged, batch)
 
         return start_batches(lines, self._folder, store, interval)
 

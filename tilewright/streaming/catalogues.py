@@ -40,7 +40,8 @@ class CatalogueWatcher:
 
     def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Load each file once. Files must appear whole, for instance by being moved into the folder."""
-        return start_batches(stream_files(self._spark, self._watched, files_per_batch), self._folder, self._store, interval)
+        files = stream_files(self._spark, self._watched, files_per_batch)
+        return start_batches(files, self._folder, self._store, interval)
 
     def images(self) -> DataFrame:
         """The images loaded so far."""

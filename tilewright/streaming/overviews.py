@@ -10,7 +10,7 @@ from tilewright.plans.curation import Lookups
 from tilewright.schema import RECORD_FIELDS, text_schema
 from tilewright.sources.stores import WriteLog
 from tilewright.streaming.sink import start_batches
-from tilewright.vocabulary import ACCEPTED, QUARANTINED
+from tilewright.vocabulary import STATUSES
 
 
 class OverviewRecords:
@@ -19,7 +19,7 @@ class OverviewRecords:
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"seq bigint, {text_schema(RECORD_FIELDS)}"
         self._folder = folder
-        self._outputs = {status: WriteLog(spark, f"{folder}/{status}", schema) for status in (ACCEPTED, QUARANTINED)}
+        self._outputs = {status: WriteLog(spark, f"{folder}/{status}", schema) for status in STATUSES}
 
     def start(
         self, images: DataFrame, lookups: Lookups, doi_pattern: str, year: str, interval: str | None = None

@@ -25,7 +25,8 @@ def _cords(overviews: DataFrame) -> DataFrame:
 
 def _pair(brains: DataFrame, cords: DataFrame) -> DataFrame:
     close = band_join(brains, cords, ["sample_id"], "brain_at", "cord_at", _MAX_GAP_MICROS)
-    return close.select("brain_seq", "cord_seq", "sample_id", whole_seconds(F.expr("cord_at - brain_at")).alias("gap_seconds"))
+    gap = whole_seconds(F.expr("cord_at - brain_at"))
+    return close.select("brain_seq", "cord_seq", "sample_id", gap.alias("gap_seconds"))
 
 
 class BrainCordPairs:

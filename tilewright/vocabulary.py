@@ -86,3 +86,4 @@ OUTPUT_HEADERS = {
 # Statuses of a record.
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+STATUSES = (ACCEPTED, QUARANTINED)
