@@ -9,29 +9,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import write_odd_tables
-from tests.tables import settings
-from tilewright.session import build_session
-
-# The tests run thousands of tiny jobs, on which the optimising compiler never earns back its time.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.sessions import settings, start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, so that a result that leans on the session's zone shows.
-            "spark.sql.session.timeZone": "Pacific/Kiritimati",
-        }
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("checkpoints"))
     yield session
     session.stop()
 
@@ -46,12 +29,12 @@ def as_at_scale(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").resolve())
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01").resolve())
 
 
 @pytest.fixture(scope="session")

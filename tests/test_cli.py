@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 import yaml
 
-from tests.tables import PLAIN_IMAGE, REQUEST_SCHEMA, read_output, table
+from tests.tables import FIX_SCHEMA, PLAIN_IMAGE, REQUEST_SCHEMA, read_output, stored_rows, table
 from tilewright import cli
 
 RUN = ["--doi", "d.1", "--dataset", "atlas", "--year", "2020", "--curator", "cur", "--run-date", "2025-07-01"]
@@ -72,6 +72,22 @@ def test_a_wrong_file_is_reported(command, tmp_path):
     ]
 
 
+def test_release(spark, command, tmp_path):
+    fix = (1, "B1", "a", "d", False, datetime(2025, 7, 2, tzinfo=timezone.utc))
+    table(spark, FIX_SCHEMA, [fix]).write.parquet(str(tmp_path / "fixes"))
+    printed = command("release", *RUN, "--dataset", "a{b}", images="now.json.gz", fixes="fixes", **LOOKUPS)
+    assert printed == "released\t1\n"
+    assert len(read_output(tmp_path / "out" / "split_a%7Bb%7D_release1_250701.tsv")[1]) == 1
+
+
+def test_query(command, small_dir, tmp_path):
+    command("query", "snapshots.snapshot_nth_record", data=small_dir)
+    assert len(stored_rows(str(tmp_path / "out"), "snapshot_nth_record")) == 2
+    for unknown in ("snapshots", "snapshots.nothing", "nothing.at all"):
+        with pytest.raises(SystemExit):
+            command("query", unknown, data=small_dir)
+
+
 def test_batch(spark, command, tmp_path):
     request = (1, "atlas", "d.1", "2020", "cur", datetime(2025, 7, 1, 23, tzinfo=timezone.utc))
     table(spark, REQUEST_SCHEMA, [request]).write.parquet(str(tmp_path / "requests"))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tests.comparison import rows, values
 from tests.tables import table
 from tilewright.operators.graphs import connected_components, nearest_source
+from tilewright.operators.groups import with_group_summary
 from tilewright.operators.joins import band_join, enrich
 from tilewright.operators.membership import build_filter, probe_filter
 from tilewright.operators.ordering import as_of_join, number_rows, top_per_key, with_nearest
 from tilewright.operators.patterns import PatternList
 from tilewright.operators.similarity import shared_item_counts, within_one_edit
+from tilewright.plans.snapshots import nth_record
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -48,6 +50,13 @@ def test_top_rows_of_each_key(spark, limit):
     assert rows(top) == Counter((key, at, n) for key, ats in by_key.items() for n, at in enumerate(ats[:limit], 1))
 
 
+@pytest.mark.parametrize("place", [0, 150, 300])
+def test_the_record_at_a_near_or_far_place(spark, place):
+    data = keyed(300)
+    found = nth_record(table(spark, "key string, seq bigint", data), place)
+    assert rows(found) == Counter(sorted(data, key=lambda row: row[1])[place : place + 1])
+
+
 def test_nearest_values_are_found_across_blocks_that_have_none(spark):
     data = [(key, at, at if at % 37 == 0 else None) for key, at in keyed(400)]
     found = with_nearest(
@@ -96,6 +105,13 @@ def test_salted_lookup_spreads_a_hot_key(spark):
     assert max(per_task.values()) < 6_000
 
 
+def test_a_group_summary_reaches_every_row_without_gathering_the_group(spark):
+    skewed = spark.range(24_000).selectExpr("id", "CASE WHEN id % 2 = 1 THEN least(id, 23997) END AS key")
+    sized = with_group_summary(skewed, ["key"], F.expr("count(*) AS n"), spread_by=["id"], having="n > 1")
+    assert rows(sized, "key", "n") == {(None, 12_000): 12_000, (23_997, 2): 2}
+    assert max(values(sized.selectExpr("spark_partition_id() AS task"), "task").values()) < 4_000
+
+
 @pytest.mark.parametrize("reach", [0, 7])
 def test_band_join_pairs_exactly_the_rows_within_reach(spark, reach):
     left, right = ([(key, at // 10) for key, at in keyed(150, seed)] for seed in (0, 1))

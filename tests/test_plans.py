@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.tables import settings
+from tests.sessions import settings
 from tilewright.operators.joins import join_on
 from tilewright.queries import audit, constructs, curation, legacy, requests, summaries
 

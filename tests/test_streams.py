@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests import plain_readers
 from tests.comparison import assert_matches_sql, rows
-from tests.tables import settings
+from tests.sessions import settings
 from tilewright.queries import streams
 from tilewright.queries.defaults import MAIN_RUN, curation_inputs, packed_catalogues
 from tilewright.sources.raw_files import unpack_files

@@ -1,7 +1,8 @@
-"""The command line: the curation jobs and the snapshot review, on tables or raw files."""
+"""Curate a microscopy image catalogue into knowledge-base records, from tables or raw files."""
 
 import argparse
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from tilewright.jobs.curate import curate_paths, open_inputs
 from tilewright.jobs.ingest import load_catalogues
 from tilewright.jobs.legacy import curate_legacy_paths
 from tilewright.jobs.outputs import Run
+from tilewright.jobs.release import release_held
 from tilewright.jobs.snapshots import compare_snapshots
 from tilewright.operators.patterns import exactly
 from tilewright.session import build_session
+from tilewright.sources.tables import write_table
 from tilewright.sources.tsv import write_tsv
 
 _HELP = {
@@ -27,6 +30,8 @@ _HELP = {
     "reporters": "genotypes of the effectors: a Parquet table or CSV",
     "denylist": "stochastic effectors: a Parquet table or TSV",
     "constructs": "constructs of the lines: a Parquet table or TSV",
+    "fixes": "Parquet table of corrections to the constructs",
+    "data": "folder of Parquet tables",
     "requests": "Parquet table of requested runs",
     "current": "the newer snapshot: a Parquet table or JSON",
     "previous": "the earlier snapshot: a Parquet table or JSON",
@@ -59,6 +64,12 @@ def _legacy(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_counts(curate_legacy_paths(spark, run, args.listing, args.constructs, args.out))
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the records of an earlier curate command that fixes make loadable; repeat that command's options."""
+    images, lookups, _ = open_inputs(spark, args.images, args.reporters, args.denylist, args.constructs)
+    _print_counts(release_held(_run(args), images, lookups, spark.read.parquet(args.fixes), args.out))
+
+
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate every requested dataset that is not finished yet."""
     images, lookups, bad_files = open_inputs(spark, args.images, args.reporters, args.denylist, args.constructs)
@@ -79,12 +90,27 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_catalogues(spark, args.catalogues, args.out)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the queries on a data folder, and write its result as a Parquet table of the same name."""
+    write_table(args.query(spark, args.data), args.out, args.query.__name__)
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return pkgutil.resolve_name(f"tilewright.queries.{module}:{function or name}")
+    except (ImportError, AttributeError, ValueError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 _COMMANDS = {
     "curate": (_curate, (*_RUN_PARAMETERS, *_MAIN_INPUTS)),
     "legacy": (_legacy, (*_RUN_PARAMETERS, "template", "listing", "constructs")),
+    "release": (_release, (*_RUN_PARAMETERS, *_MAIN_INPUTS, "fixes")),
     "batch": (_batch, ("requests", *_MAIN_INPUTS)),
     "compare": (_compare, ("current", "previous")),
     "load": (_load, ("catalogues",)),
+    "query": (_query, ("data",)),
 }
 
 
@@ -100,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
             today = datetime.now(timezone.utc).date()
             command.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
             command.add_argument("--literal", action="store_true", help="take --doi as exact DOIs, joined by |")
+    commands.choices["query"].add_argument("query", type=_find_query, help="for example audit.selection_funnel")
     return parser
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tilewright.operators.groups import union_all
 from tilewright.session import run_together
-from tilewright.sources import filesystem
 from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
 from tilewright.sources.delimited import LAYOUTS, parse_delimited
 from tilewright.sources.inputs import catalogue_log
 from tilewright.sources.raw_files import WRONG_SHAPE, ParsedFiles, read_files
-from tilewright.sources.tables import table_path
+from tilewright.sources.tables import write_table
 from tilewright.sources.tsv import write_tsv
 
 
@@ -34,10 +33,9 @@ def load_delimited(spark: SparkSession, paths: Mapping[str, str], folder: str) -
 
     def load(kind: str, path: str) -> DataFrame:
         parsed = parse_delimited(read_files(spark, path), LAYOUTS[kind]).saved()
-        filesystem.supersede(spark, table_path(folder, kind))
         run_together(
             spark,
-            lambda: parsed.records().write.parquet(table_path(folder, kind)),
+            lambda: write_table(parsed.records(), folder, kind),
             lambda: write_tsv(parsed.bad_files(), f"{folder}/bad_files/{kind}"),
         )
         return parsed.records()

@@ -100,6 +100,13 @@ def keep_complete(rows: DataFrame, keys: Sequence[str], part: str, required: Seq
     return with_group_summary(rows, keys, is_complete, spread_by=rows.columns, having="_complete").drop("_complete")
 
 
+def complete_variants(rows: DataFrame, keys: Sequence[str], part: str, required: Sequence[str]) -> DataFrame:
+    """The distinct rows, ``part`` aside, of the complete groups: what ``assemble_groups`` gives, without its lists."""
+    tokens_held = F.concat_ws("\n", *(F.when(has_token(part, token), token) for token in required))
+    variants = rows.groupBy(*rows.drop(part).columns).agg(tokens_held.alias(part))
+    return keep_complete(variants, keys, part, required).drop(part)
+
+
 def ordered_list(value: str, order: str) -> Column:
     """Aggregate: a group's values as an array sorted by ``order``. Use it only where that array is the result."""
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]
@@ -111,15 +118,15 @@ def assemble_groups(
     """Collapse each complete group into rows that list all its parts, and drop the incomplete groups.
 
     Repeated rows count once. A group whose rows disagree in other columns gives one row per variant, each with
-    the whole list in ``part`` and with the variant's least ``order``. Rows with a null key form no group.
+    the whole list in ``part`` and with the variant's least ``order``.
 
     Copies and incomplete groups are removed before anything is gathered, so no task holds a list that is not
     itself a value of the result.
     """
-    members = rows.dropna(subset=list(keys))
     attributes = [column for column in rows.columns if column not in (part, order)]
-    parts = _salted(distinct_first(members, order), attributes).select(*keys, part, order, F.expr("_salt AS _variant"))
+    # Each part remembers the salt of its variant, so that the finished list is sent to just those variants.
+    parts = _salted(distinct_first(rows, order), attributes).select(*keys, part, order, F.expr("_salt AS _variant"))
     complete = keep_complete(parts, keys, part, required).withColumnRenamed("_variant", "_salt")
     lists = _summary_per_salt(complete, keys, [F.array_join(ordered_list(part, order), separator).alias(part)], "true")
-    variants = _salted(distinct_first(members.drop(part), order), attributes)
+    variants = _salted(distinct_first(rows.drop(part), order), attributes)
     return join_on(variants, lists, [*keys, "_salt"], "inner").drop("_salt")

@@ -19,7 +19,7 @@ from tilewright import vocabulary
 from tilewright.functions import naming
 from tilewright.functions.predicates import has_both_constructs, holds, in_branch, is_published
 from tilewright.functions.text import strip_tokens, tsv_line
-from tilewright.operators.groups import assemble_groups, union_all
+from tilewright.operators.groups import assemble_groups, complete_variants, union_all
 from tilewright.operators.joins import enrich
 from tilewright.operators.ordering import number_rows
 from tilewright.operators.patterns import PatternList
@@ -142,10 +142,10 @@ class Selection:
         is_overview = holds(in_branch(*OVERVIEW_BRANCHES)) & F.expr("NOT is_denied")
         # The other images only have to take up their places, so they are sorted without their columns.
         placeholders = self._images.where(~is_overview).selectExpr(*self._scope, "seq", "genotype")
-        images = union_all([self._images.where(is_overview).drop("is_denied"), placeholders])
+        selected = union_all([self._images.where(is_overview).drop("is_denied"), placeholders])
         images, tile_sets = run_together(
-            images.sparkSession,
-            partial(number_rows, images, ["seq", "genotype"], "row_index", self._scope),
+            selected.sparkSession,
+            partial(number_rows, selected, ["seq", "genotype"], "row_index", self._scope),
             partial(number_rows, self._tile_sets, ["slide_code", "seq", "genotype"], "row_index", self._scope),
         )
         if self._scope:
@@ -156,6 +156,13 @@ class Selection:
         return annotate(ordered, year).selectExpr(*self._scope, *ARCHIVE_FIELDS)
 
 
+def count_branch_rows(selected: DataFrame, lookups: Lookups, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of branch rows per run and line, for callers that need no ``Selection``: no tiles are listed."""
+    eligible = eligible_images(selected.drop("seq", "doi"), lookups.reporters, lookups.denylist)
+    tile_sets = complete_variants(brain_tiles(eligible), [*scope, "slide_code"], "tile", vocabulary.REQUIRED_TILES)
+    return union_all([overview_rows(eligible), tile_sets]).groupBy(*scope, "publishing_name").count()
+
+
 def attach_constructs(rows: DataFrame, constructs: DataFrame) -> DataFrame:
     """Add the constructs of each row's line, and the ``status`` that follows from them.
 

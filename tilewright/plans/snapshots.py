@@ -45,10 +45,16 @@ def compare_values(current: DataFrame, previous: DataFrame, column: str = "doi")
 
 
 def nth_record(snapshot: DataFrame, place: int) -> DataFrame:
-    """The record at a place in source order, counted from 0; no row if the snapshot is shorter."""
+    """The record at a place in source order, counted from 0; no row if the snapshot is shorter.
+
+    The place is found from ``seq`` alone, so the other columns are read only where that record lies.
+    """
+    order = snapshot.select("seq")
     if place < _MAX_TOP_K:
-        return snapshot.orderBy("seq").offset(place).limit(1)
-    return number_rows(snapshot, ["seq"], "_place").where(f"_place = {place}").drop("_place")
+        wanted = order.orderBy("seq").offset(place).limit(1)
+    else:
+        wanted = number_rows(order, ["seq"], "place").where(f"place = {place}").drop("place")
+    return snapshot.where(F.col("seq") == wanted.scalar())
 
 
 def distinct_images(images: DataFrame) -> DataFrame:

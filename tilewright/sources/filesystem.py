@@ -7,8 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The characters that Spark percent-encodes in the name of a partition folder.
+# The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty text.
 _UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -22,9 +23,18 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _percent_encode(text: str) -> str:
+    return _UNSAFE_IN_NAMES.sub(lambda match: f"%{ord(match.group()):02X}", text)
+
+
 def escape_name(name: str) -> str:
-    """Make any text safe as one step of a path, in the way of Spark's partition folders."""
-    return _UNSAFE_IN_NAMES.sub(lambda match: f"%{ord(match.group()):02X}", name)
+    """Make any text safe as part of a file name: it can then neither leave its folder nor pass for a glob."""
+    return _percent_encode(name).replace("}", "%7D")
+
+
+def partition_folder(column: str, value: object) -> str:
+    """The name of the folder in which a partitioned write puts the rows with this value."""
+    return f"{column}={_percent_encode(str(value)) or _EMPTY_PARTITION}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:

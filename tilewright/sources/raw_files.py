@@ -15,7 +15,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.session import with_defaults
@@ -86,16 +86,17 @@ def explode_records(files: DataFrame) -> DataFrame:
     return numbered.repartition("file_name", F.expr(f"place DIV {_RECORDS_PER_CHUNK}"))
 
 
-def _name_in(uri: str) -> Column:
-    stored = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    original = F.try_url_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1)))
-    return F.coalesce(F.when(stored.startswith(_ESCAPED), original), stored).alias("file_name")
+def _name_in(uri: str) -> str:
+    """The SQL for the name that the file at a URI was delivered under."""
+    stored = f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
+    original = f"if(startswith({stored}, '{_ESCAPED}'), try_url_decode(substr({stored}, {len(_ESCAPED) + 1})), NULL)"
+    return f"coalesce({original}, {stored}) AS file_name"
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     listing = pa.table({"uri": pa.array(filesystem.listed_files(scan), pa.string())})
-    scanned = scan.selectExpr("_metadata.file_path AS uri").select(_name_in("uri"))
-    listed = scan.sparkSession.createDataFrame(listing).select(_name_in("uri"))
+    scanned = scan.selectExpr(_name_in("_metadata.file_path"))
+    listed = scan.sparkSession.createDataFrame(listing).selectExpr(_name_in("uri"))
     return listed.join(scanned, "file_name", "left_anti").withColumn("content", F.lit(b""))
 
 
@@ -107,7 +108,7 @@ def read_empty_files(spark: SparkSession, path: str) -> DataFrame:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Read one file, or all files of one folder, empty ones included."""
     scan = spark.read.format("binaryFile").load(path)
-    return scan.select(_name_in("_metadata.file_path"), "content").unionByName(_empty_files(scan))
+    return scan.selectExpr(_name_in("_metadata.file_path"), "content").unionByName(_empty_files(scan))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -118,7 +119,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     session = with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
     reader = session.readStream.format("binaryFile").schema(schema).options(**batch_limit(files_per_batch))
     # By default Spark ignores a file that is a week older than the newest, as one moved in from an archive may be.
-    return reader.option("maxFileAge", "36500d").load(folder).select(_name_in("_metadata.file_path"), "content")
+    return reader.option("maxFileAge", "36500d").load(folder).selectExpr(_name_in("_metadata.file_path"), "content")
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

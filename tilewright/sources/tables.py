@@ -26,6 +26,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write one table of a data folder, superseding its earlier edition."""
+    filesystem.supersede(rows.sparkSession, table_path(data_dir, name))
+    rows.write.parquet(table_path(data_dir, name))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimiser knows to have no rows, so that joins and unions with it cost nothing."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
