@@ -75,6 +75,7 @@ CATALOGUES = {
     "escapes.json": (
         b' {"images":\n[{"d\\u006fi": "\\ud83d\\udc1d\\n", "age": "", "line": "null", "ad": true, "ad": 2.5}]}\n'
     ),
+    "many.json": json.dumps({"images": [{"sampleId": n} for n in range(2100)]}).encode(),
     "no_images.json": b'{"images": []}',
     "no_bytes.json": b"",
     "cut.json": _DOCUMENT[:-2].encode(),

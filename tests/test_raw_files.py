@@ -10,13 +10,14 @@ import pytest
 
 from tests import plain_readers
 from tests.comparison import assert_matches_sql, rows, run_sql, values
-from tests.tables import read_output
+from tests.tables import read_output, table
 from tilewright.jobs.ingest import load_catalogues
 from tilewright.queries import files
 from tilewright.queries.curation import CURATED_RECORDS_SQL
 from tilewright.queries.defaults import packed_delimited
 from tilewright.queries.legacy import LEGACY_RECORDS_SQL
-from tilewright.sources.delimited import CONSTRUCTS, parse_delimited
+from tilewright.sources.catalogue_json import parse_catalogues
+from tilewright.sources.delimited import CONSTRUCTS, LISTING, parse_delimited
 
 
 def test_every_file_gets_its_status(spark, odd_dir):
@@ -27,6 +28,22 @@ def test_every_file_gets_its_status(spark, odd_dir):
     assert {status for status, _ in parsed.values()} == {"ok", "empty", "wrong_shape", "unreadable"}
 
 
+def test_a_catalogue_is_one_json_object_and_nothing_more(spark):
+    statuses = {
+        b'{"images": [{}]}\n': "ok",
+        b'{"images": [{"sampleId": %s, "tile": %s}]}' % (b"1" * 2000, b"[" * 1100 + b"]" * 1100): "ok",
+        b'{"images": [{"age": 1e999, "line": "\\ud800"}]}': "ok",
+        b'{"images": []}': "empty",
+        b'{"images": [{}]} x': "unreadable",
+        b'{"images": [{"age": NaN}]}': "unreadable",
+        b"[" * 100_000: "unreadable",
+        b'[{"images": [{}]}]': "wrong_shape",
+        b'{"images": [{}, null]}': "wrong_shape",
+    }
+    delivery = table(spark, "file_name string, content binary", [(str(n), text) for n, text in enumerate(statuses)])
+    assert [row.status for row in sorted(parse_catalogues(delivery).report().collect())] == list(statuses.values())
+
+
 def test_catalogues_load_whole_or_not_at_all(spark, odd_dir):
     assert rows(files.load_catalogue_files(spark, odd_dir)) == Counter(plain_readers.catalogue_rows(odd_dir))
 
@@ -48,6 +65,24 @@ def test_lookups_of_three_kinds_share_one_result(spark, odd_dir):
     )
 
 
+def test_a_listing_with_every_quirk(spark):
+    text = (
+        '\ufeff\n area ,extra,\tdoi,"gender",dbd,ad,publishing_name,filename\r\n'
+        'VNC,x,"d,1","NA",n/a,x"y, A1 ,"a\r\n\n""b""",surplus\n'
+        "\r\n"
+        "#short,,\\\n"
+        f',,,,,,,"{"x" * 200_000}"'
+    )
+    delivery = table(spark, "file_name string, content binary", [("quirks", text.encode()), ("latin", b"doi\n\xe9")])
+    parsed = parse_delimited(delivery, LISTING)
+    assert sorted(map(tuple, parsed.records().collect())) == [
+        ("quirks", 0, "d,1", 'a\r\n\n"b"', " A1 ", 'x"y', None, None, "VNC"),
+        ("quirks", 1, "\\", None, None, None, None, None, "#short"),
+        ("quirks", 2, None, "x" * 200_000, None, None, None, None, None),
+    ]
+    assert rows(parsed.bad_files()) == {("listing", "latin", "unreadable", 0): 1}
+
+
 def test_random_text_is_cut_into_the_same_fields(spark, tmp_path):
     rng = random.Random(0)
     header = "\t".join(plain_readers.HEADERS["constructs"]) + "\n"

@@ -57,11 +57,6 @@ def split_at(column: Column | str, separator: str) -> Column:
     return F.split(column, re.escape(separator))
 
 
-def trim_white_space(column: Column | str) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.regexp_replace(column, rf"\A{_WHITE_SPACE}|{_WHITE_SPACE}\z", "")
-
-
 def ascii_lower(column: Column | str) -> Column:
     """Lower-case the ASCII letters and leave all others alone."""
     return F.translate(column, ascii_uppercase, ascii_lowercase)

@@ -11,7 +11,8 @@ from tilewright.session import run_together
 from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
 from tilewright.sources.delimited import LAYOUTS, parse_delimited
 from tilewright.sources.inputs import catalogue_log
-from tilewright.sources.raw_files import WRONG_SHAPE, ParsedFiles, read_files
+from tilewright.sources.parsing import WRONG_SHAPE, ParsedFiles
+from tilewright.sources.raw_files import read_files
 from tilewright.sources.tables import write_table
 from tilewright.sources.tsv import write_tsv
 

@@ -6,23 +6,21 @@ findings. Long chains thus take few passes, and no task needs a whole component.
 """
 
 import heapq
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.operators.groups import first_per_key, with_group_summary
 from tilewright.operators.joins import join_on
+from tilewright.session import ship_with_tasks
 from tilewright.sources.scratch import checkpoint, tabulate
 
-# The task functions travel with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Bounds a task's memory: half a million edges at Spark's default Arrow batch size.
 _BATCHES_PER_CHUNK = 50

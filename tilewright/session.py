@@ -1,10 +1,11 @@
-"""The Spark session that the command line uses, and a way to overlap independent actions."""
+"""Starting Spark sessions, and handing work to them."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only make the jobs cheaper to run.
@@ -42,6 +43,11 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return copy
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Let a module's task functions travel with the jobs that use them, so executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -1,102 +1,68 @@
-"""JSON catalogues: plain or gzip-compressed documents whose ``images`` key lists the records."""
+"""JSON catalogues: plain or gzip-compressed documents whose ``images`` key lists the records.
+
+Spark's JSON source would accept a file with rubbish after its first value, fail the whole job on one damaged gzip
+file, and hold a document as a single row of many times its size.
+"""
 
 import gzip
-import sys
+import json
 import zlib
-from collections.abc import Iterator
+from typing import NoReturn
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.text import recode
 from tilewright.schema import CATALOGUE_FIELDS, text_schema
-from tilewright.sources.raw_files import UNREADABLE, WRONG_SHAPE, ParsedFiles, explode_records
+from tilewright.session import ship_with_tasks
+from tilewright.sources.parsing import UNREADABLE, WRONG_SHAPE, ParsedFiles, split_into_records
 from tilewright.vocabulary import JSON_KEYS
 
-# The task function travels with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 CATALOGUE = "catalogue"
 
 _KEY_OF = {column: JSON_KEYS.get(column, column) for column in CATALOGUE_FIELDS}
 _IMAGE_TYPE = f"struct<{text_schema(list(_KEY_OF.values()))}>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-_END_MARK = '{"tilewright_end":true}'
-_BATCH_BYTES = 32 * 2**20
 
 # JSON types by the first letters of Spark's name for them; all the others are numbers.
 _JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
 
 
-def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gunzip the ``.gz`` files, for which Spark SQL has no function. A damaged one loses its content."""
-    for batch in batches:
-        names, contents, size = [], [], 0
-        for row, (name, content) in enumerate(zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()), 1):
-            if name.endswith(".gz"):
-                try:
-                    content = gzip.decompress(content)
-                except (gzip.BadGzipFile, EOFError, zlib.error):
-                    content = b""
-            names.append(name)
-            contents.append(content)
-            size += len(content)
-            if size >= _BATCH_BYTES or row == batch.num_rows:
-                yield pa.record_batch([names, contents], schema=batch.schema)
-                names, contents, size = [], [], 0
-
-
-def _parse_whole(document_type: str) -> Column:
-    """Parse ``text`` followed by an end mark, as a list.
-
-    Spark stops reading at the end of the first JSON value. The list has exactly two items, the second being the
-    mark, only if the text is one complete value with nothing after it.
-    """
-    framed = F.concat(F.lit('{"tilewright_items":['), "text", F.lit(f",{_END_MARK}]}}"))
-    return F.from_json(framed, f"tilewright_items array<{document_type}>, error string", _STRICT_JSON)
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _image_elements(files: DataFrame, element_type: str) -> DataFrame:
-    unpacked = files.select("file_name", "content").mapInArrow(_decompress, "file_name string, content binary")
-    texts = unpacked.selectExpr("file_name", "try_validate_utf8(string(content)) AS text")
-    parsed = texts.withColumn("parsed", _parse_whole(f"struct<images array<{element_type}>, tilewright_end boolean>"))
-    images = F.expr("get(parsed.tilewright_items, 0).images")
-    is_whole = F.expr(
-        "parsed.error IS NULL AND size(parsed.tilewright_items) = 2 AND get(parsed.tilewright_items, 1).tilewright_end"
-    )
-    # Only a file that failed is parsed a second time, to tell broken JSON from sound JSON of another shape.
-    is_json = F.slice(_parse_whole("string")["tilewright_items"], 2, 2) == F.array(F.lit(_END_MARK))
-    problem = F.when(is_whole & F.forall(images, F.isnotnull), None).when(is_json, WRONG_SHAPE).otherwise(UNREADABLE)
-    return explode_records(parsed.select("file_name", problem.alias("problem"), images.alias("records")))
+def _open_catalogue(name: str, content: bytes) -> list | str:
+    try:
+        text = (gzip.decompress(content) if name.endswith(".gz") else content).decode()
+        document = json.loads(text, parse_constant=_refuse)
+    except (ValueError, RecursionError, gzip.BadGzipFile, EOFError, zlib.error):
+        return UNREADABLE
+    images = document.get("images") if isinstance(document, dict) else None
+    return images if isinstance(images, list) and all(isinstance(image, dict) for image in images) else WRONG_SHAPE
 
 
 def parse_catalogues(files: DataFrame) -> ParsedFiles:
-    """Read the images of each catalogue with a declared schema.
+    """Read the images of each catalogue with a declared schema. A bad file gives none, not even the readable ones.
 
     Absent keys give null and unknown keys are ignored. A value that is no string gives its JSON text, so a
     sample id written as a number keeps all its digits.
     """
     fields = [f"record.{key} AS {column}" for column, key in _KEY_OF.items()]
-    return ParsedFiles(CATALOGUE, _image_elements(files, _IMAGE_TYPE).selectExpr("* EXCEPT (record)", *fields))
+    records = split_into_records(files, _open_catalogue, _IMAGE_TYPE)
+    return ParsedFiles(CATALOGUE, records.selectExpr("* EXCEPT (record)", *fields))
 
 
 def key_census(files: DataFrame) -> DataFrame:
     """Count the images and files that hold each key with each JSON type, and say whether curation reads the key."""
-    elements = _image_elements(files, "map<string, variant>")
-    keyed = elements.selectExpr("file_name", "map_keys(record) AS keys", "map_entries(record) AS entries")
-    # Of a key that an image repeats, the last value counts, as it does when the image is loaded.
-    is_last = "NOT array_contains(slice(keys, i + 2, size(keys)), entry.key)"
-    last_entries = f"if(size(array_distinct(keys)) = size(keys), entries, filter(entries, (entry, i) -> {is_last}))"
     value_type = recode(F.expr("left(coalesce(schema_of_variant(value), 'VOID'), 4)"), _JSON_TYPES, default="number")
-    per_file = (
-        keyed.selectExpr("file_name", f"inline({last_entries}) AS (json_key, value)")
+    return (
+        split_into_records(files, _open_catalogue, "map<string, variant>")
+        .selectExpr("file_name", "explode(record) AS (json_key, value)")
         .groupBy("json_key", value_type.alias("value_type"), "file_name")
         .count()
-    )
-    return (
-        per_file.groupBy("json_key", "value_type")
+        .groupBy("json_key", "value_type")
         .agg(F.expr("sum(count) AS n_records"), F.expr("count(*) AS n_files"), F.expr("min(file_name) AS first_file"))
         .withColumn("is_read", F.col("json_key").isin(*_KEY_OF.values()))
     )

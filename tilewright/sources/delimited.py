@@ -1,23 +1,26 @@
 """CSV and TSV inputs, each read by its own header.
 
 Spark's CSV source binds the columns of all files by position and does not say where in its file a record stood.
-These files differ in column order and their record order matters, so they are cut up by expressions instead.
+These files differ in column order, and the order of their records shows in the results.
 """
 
+import csv
+import io
 from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tilewright.functions.text import trim_white_space
 from tilewright.schema import LISTING_FIELDS
-from tilewright.sources.raw_files import UNREADABLE, WRONG_SHAPE, ParsedFiles, explode_records
+from tilewright.session import ship_with_tasks
+from tilewright.sources.parsing import UNREADABLE, WRONG_SHAPE, ParsedFiles, split_into_records
 from tilewright.vocabulary import MISSING_FIELDS
 
+ship_with_tasks(__name__)
 
-@dataclass(frozen=True)
-class Layout:
+
+class Layout(NamedTuple):
     """One kind of delimited file. ``columns`` maps each required header name to the column it fills."""
 
     kind: str
@@ -37,58 +40,33 @@ CONSTRUCTS = Layout(
 )
 LAYOUTS = {layout.kind: layout for layout in (LISTING, REPORTERS, DENYLIST, CONSTRUCTS)}
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-
-
-def _field_pattern(separator: str) -> str:
-    return rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
-
-
-def _split_records(text: Column, separator: str) -> Column:
-    """The non-empty lines of a text, where a line end between quotes ends no line."""
-    field = _field_pattern(separator)
-    return F.regexp_extract_all(text, F.lit(rf"(?!\A\uFEFF|\r?\n|\z){field}(?:{separator}{field})*+"), 0)
-
-
-def _unquote(field: Column) -> Column:
-    quoted = rf'(?s)"({_INSIDE_QUOTES})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2))).otherwise(field)
+_MAX_FIELD_LENGTH = 2**31 - 1
 
 
-def _split_fields(record: Column | str, separator: str) -> Column:
-    separated_field = F.lit(f"{separator}({_field_pattern(separator)})")
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), separated_field), _unquote)
+def _open_delimited(layout: Layout, _name: str, content: bytes) -> list | str:
+    try:
+        text = content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return UNREADABLE
+    csv.field_size_limit(_MAX_FIELD_LENGTH)
+    lines = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=layout.separator))
+    header = [name.strip() if layout.padded_header else name for name in next(lines, [])]
+    if not set(layout.columns) <= set(header):
+        return WRONG_SHAPE
+    positions = [header.index(name) for name in layout.columns]
+    return [[line[position] if position < len(line) else None for position in positions] for line in lines]
 
 
 def parse_delimited(files: DataFrame, layout: Layout) -> ParsedFiles:
     """Read the layout's columns from each file, wherever its header puts them.
 
-    Values are never trimmed. Short records are filled with nulls, surplus fields are ignored, and every spelling
-    of a missing value gives null. A file that lacks a required column gives no records.
+    Empty lines are skipped and values are never trimmed. Short records are filled with nulls, surplus fields are
+    ignored, and every spelling of a missing value gives null. A file that lacks a required column gives no records.
     """
-    text = F.expr("try_validate_utf8(string(content))")
-    header = _split_fields(F.get("lines", 0), layout.separator)
-    if layout.padded_header:
-        header = F.transform(header, trim_white_space)
-    located = (
-        files.select("file_name", _split_records(text, layout.separator).alias("lines"))
-        .withColumn("header", header)
-        .withColumn("positions", F.array(*(F.array_position("header", name) for name in layout.columns)))
-    )
-    bodies = located.selectExpr(
-        "file_name",
-        "positions",
-        f"""CASE WHEN lines IS NULL THEN '{UNREADABLE}'
-                 WHEN header IS NULL OR array_contains(positions, 0) THEN '{WRONG_SHAPE}' END AS problem""",
-        "slice(lines, 2, size(lines)) AS records",
-    )
-    records = explode_records(bodies).withColumns(
-        {"fields": _split_fields("record", layout.separator), "missing": F.lit(list(MISSING_FIELDS))}
-    )
-    values = []
-    for index, column in enumerate(layout.columns.values()):
-        field = f"get(fields, int(positions[{index}]) - 1)"
-        values.append(f"if(array_contains(missing, {field}), NULL, {field}) AS {column}")
-    return ParsedFiles(layout.kind, records.selectExpr("file_name", "status", "n_records", "place", *values))
+    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_FIELDS)
+    fields = [
+        f"if(record[{index}] IN ({missing}), NULL, record[{index}]) AS {column}"
+        for index, column in enumerate(layout.columns.values())
+    ]
+    records = split_into_records(files, partial(_open_delimited, layout), "array<string>")
+    return ParsedFiles(layout.kind, records.selectExpr("* EXCEPT (record)", *fields))

@@ -9,7 +9,8 @@ from tilewright.operators.groups import union_all
 from tilewright.schema import CATALOGUE_FIELDS, text_schema
 from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
 from tilewright.sources.delimited import Layout, parse_delimited
-from tilewright.sources.raw_files import ParsedFiles, read_files
+from tilewright.sources.parsing import ParsedFiles
+from tilewright.sources.raw_files import read_files
 from tilewright.sources.stores import WriteLog
 from tilewright.sources.tables import is_table
 

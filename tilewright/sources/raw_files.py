@@ -1,89 +1,25 @@
-"""Raw files as a table of ``(file_name, content)``, and what the format readers share.
-
-A delivery is either a folder of files or such a table. A document cannot be cut before it is parsed, so one file
-is split into records by one task and may hold up to 2 GB; its records are spread over the cluster from there on.
-"""
+"""Raw files as a table of ``(file_name, content)``. A delivery is either a folder of files or such a table."""
 
 import re
-import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.session import with_defaults
+from tilewright.session import ship_with_tasks, with_defaults
 from tilewright.sources import filesystem
-from tilewright.sources.scratch import checkpoint
 from tilewright.sources.tables import batch_limit
 
-# The task function travels with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-UNREADABLE = "unreadable"
-WRONG_SHAPE = "wrong_shape"
-REPORT_SCHEMA = "kind string, file_name string, status string, n_records bigint"
+ship_with_tasks(__name__)
 
 # A name that Spark would hide, or a file system refuse, is unpacked percent-encoded behind this mark.
 _ESCAPED = "escaped~"
 _ORDINARY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
-_RECORDS_PER_CHUNK = 4096
-
-
-@dataclass(frozen=True)
-class ParsedFiles:
-    """Files of one kind after parsing: a row per record, and a row without ``place`` per file that has none."""
-
-    kind: str
-    rows: DataFrame
-
-    def saved(self) -> "ParsedFiles":
-        """The same files parsed once and for all, for callers that use both the records and the report."""
-        return ParsedFiles(self.kind, checkpoint(self.rows))
-
-    def records(self) -> DataFrame:
-        """The records, each with its ``file_name`` and its ``place`` in that file, counted from 0."""
-        return self.rows.where("place IS NOT NULL").drop("status", "n_records")
-
-    def in_source_order(self) -> DataFrame:
-        """The records with the sortable ``seq`` that the plans expect: by file name, then place."""
-        return self.records().withColumn("seq", F.struct("file_name", "place"))
-
-    def report(self) -> DataFrame:
-        """One row per file: whether it is ok, empty, of the wrong shape or unreadable, and its record count."""
-        one_per_file = self.rows.where("coalesce(place, 0) = 0")
-        return one_per_file.select(F.lit(self.kind).alias("kind"), "file_name", "status", "n_records")
-
-    def good_files(self) -> DataFrame:
-        """The report on the files that could be loaded, whether or not they hold records."""
-        return self.report().where(~F.col("status").isin(UNREADABLE, WRONG_SHAPE))
-
-    def bad_files(self) -> DataFrame:
-        """The report on the files that could not be loaded."""
-        return self.report().where(F.col("status").isin(UNREADABLE, WRONG_SHAPE))
-
-
-def explode_records(files: DataFrame) -> DataFrame:
-    """Turn a row per file, with an array ``records`` and a ``problem`` or null, into a row per ``record``.
-
-    A file with a problem gives no record at all, never the part that happened to be readable.
-    """
-    judged = files.withColumns(
-        {
-            "status": F.expr("coalesce(problem, if(size(records) = 0, 'empty', 'ok'))"),
-            "n_records": F.expr("bigint(if(problem IS NULL, size(records), 0))"),
-            "records": F.expr("if(problem IS NULL, records, NULL)"),
-        }
-    )
-    exploded = judged.selectExpr("* EXCEPT (problem, records)", "posexplode_outer(records) AS (place, record)")
-    numbered = exploded.withColumn("place", F.expr("bigint(place)"))
-    return numbered.repartition("file_name", F.expr(f"place DIV {_RECORDS_PER_CHUNK}"))
 
 
 def _name_in(uri: str) -> str:

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tilewright.functions.predicates import is_published
 from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
 from tilewright.sources.inputs import catalogue_log
-from tilewright.sources.raw_files import REPORT_SCHEMA, ParsedFiles, read_empty_files, stream_files
+from tilewright.sources.parsing import REPORT_SCHEMA, ParsedFiles
+from tilewright.sources.raw_files import read_empty_files, stream_files
 from tilewright.sources.stores import WriteLog
 from tilewright.streaming.sink import start_batches
 
