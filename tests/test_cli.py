@@ -92,7 +92,7 @@ def test_batch(spark, command, tmp_path):
     request = (1, "atlas", "d.1", "2020", "cur", datetime(2025, 7, 1, 23, tzinfo=timezone.utc))
     table(spark, REQUEST_SCHEMA, [request]).write.parquet(str(tmp_path / "requests"))
     command("batch", requests="requests", images="now.json.gz", **LOOKUPS)
-    assert len(read_output(tmp_path / "out" / "archived" / "dataset=atlas" / "run_date=2025-07-01")[1]) == 2
+    assert len(read_output(tmp_path / "out" / "archive" / "dataset=atlas" / "run_date=2025-07-01")[1]) == 2
 
 
 def test_a_loaded_table_compares_with_a_json_snapshot(command, tmp_path):

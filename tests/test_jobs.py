@@ -144,18 +144,19 @@ def test_a_restarted_batch_keeps_finished_runs_and_replaces_superseded_ones(spar
     later = [*first, (4, "a=b", "nothing", "2021", "cur", at(1, 23)), (5, "a=b", "e", "2022", "cur", at(2))]
     store = RunStore(spark, str(tmp_path))
     store.curate(table(spark, REQUEST_SCHEMA, first), catalogue, lookups(spark))
-    finished = tmp_path / "accepted" / "dataset=flank map%2Fé" / "run_date=2025-01-01"
+    finished = tmp_path / "records/status=accepted/dataset=flank map%2Fé/run_date=2025-01-01"
     pieces = names_in(finished)
     assert filenames(finished) == ["20x-Brain-1", "63x-Brain-1", "20x-VNC-1"]
+    assert read_output(tmp_path / "records/status=accepted/dataset=a%3Db/run_date=2025-01-01") == (HEADER, [])
     assert filenames(tmp_path / "invalid_requests") == ["3"]
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at(patch, batch, "add_tsv_partitions", "archived")
+        stop_at(patch, batch, "add_tsv_partitions", "/archive")
         store.curate(table(spark, REQUEST_SCHEMA, later), catalogue, lookups(spark))
     assert set(values(store.manifests.read(), "request_id")) == {1, 2}
     # What a task of a killed write leaves behind.
-    orphan = tmp_path / "quarantined/_temporary/0/task_0_0_m_0/dataset=a%3Db/run_date=2025-01-02"
-    shutil.copytree(tmp_path / "quarantined/dataset=a%3Db/run_date=2025-01-02", orphan)
+    orphan = tmp_path / "records/_temporary/0/task_0_0_m_0/status=quarantined/dataset=a%3Db/run_date=2025-01-02"
+    shutil.copytree(tmp_path / "records/status=quarantined/dataset=a%3Db/run_date=2025-01-02", orphan)
 
     store.curate(table(spark, REQUEST_SCHEMA, later), catalogue, lookups(spark), runs_per_wave=1)
     assert names_in(finished) == pieces
@@ -167,6 +168,19 @@ def test_a_restarted_batch_keeps_finished_runs_and_replaces_superseded_ones(spar
     }
 
 
+def test_a_run_in_a_batch_gets_the_files_that_it_gets_alone(spark, odd_dir, tmp_path, as_at_scale):
+    inputs = curation_inputs(spark, odd_dir)
+    requests = [(1, "a", MAIN_RUN.doi_pattern, MAIN_RUN.year, None, at(1)), (2, "b", "vx", "1999", None, at(1))]
+    RunStore(spark, str(tmp_path)).curate(table(spark, REQUEST_SCHEMA, requests), *inputs)
+    curate_dataset(MAIN_RUN, *inputs, str(tmp_path))
+    for batched, alone in [
+        ("records/status=accepted", "split_atlas_main_250701.tsv"),
+        ("records/status=quarantined", "split_missing_hemis_atlas_main_250701.tsv"),
+        ("archive", "allsplit_atlas_main_250701.tsv"),
+    ]:
+        assert read_output(tmp_path / batched / "dataset=a/run_date=2025-01-01") == read_output(tmp_path / alone)
+
+
 def test_no_record_is_released_twice(spark, tmp_path):
     catalogue = images(spark, *({"publishing_name": name, "sample_id": name} for name in ("A1", "B1", "C1")))
     tables = lookups(spark, constructs=[("A1", "a", "d"), ("A1", "a", "")])

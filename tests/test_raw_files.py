@@ -16,7 +16,7 @@ from tilewright.queries import files
 from tilewright.queries.curation import CURATED_RECORDS_SQL
 from tilewright.queries.defaults import packed_delimited
 from tilewright.queries.legacy import LEGACY_RECORDS_SQL
-from tilewright.sources.catalogue_json import parse_catalogues
+from tilewright.sources.catalogue_json import key_census, parse_catalogues
 from tilewright.sources.delimited import CONSTRUCTS, LISTING, parse_delimited
 
 
@@ -42,6 +42,7 @@ def test_a_catalogue_is_one_json_object_and_nothing_more(spark):
     }
     delivery = table(spark, "file_name string, content binary", [(str(n), text) for n, text in enumerate(statuses)])
     assert [row.status for row in sorted(parse_catalogues(delivery).report().collect())] == list(statuses.values())
+    assert set(values(key_census(delivery), "value_type")) == {"number", "array", "string"}
 
 
 def test_catalogues_load_whole_or_not_at_all(spark, odd_dir):

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WHOLE = "xxhash64(`{text}`)"
-_WITHOUT_CHARACTER = "xxhash64(concat(left(`{text}`, i - 1), substr(`{text}`, i + 1)))"
 _OWNERS_PER_BLOCK = 256
 
 
+def _deletions(rows: DataFrame, text: str, beyond_end: int = 0) -> DataFrame:
+    """Each row once per ``_position`` of its text, with a hash of the ``_rest`` without that character.
+
+    Position 0 and positions ``beyond_end`` delete nothing.
+    """
+    positions = rows.withColumn("_position", F.expr(f"explode(sequence(0, length(`{text}`) + {beyond_end}))"))
+    rest = f"concat(left(`{text}`, _position - 1), substr(`{text}`, _position + 1))"
+    return positions.withColumn("_rest", F.expr(f"xxhash64({rest})"))
+
+
 def within_one_edit(probes: DataFrame, probe_text: str, targets: DataFrame, target_text: str) -> DataFrame:
     """Pair distinct rows whose texts are equal or one inserted, deleted or replaced character apart.
 
@@ -15,16 +23,12 @@ def within_one_edit(probes: DataFrame, probe_text: str, targets: DataFrame, targ
     (that character's position). A probe asks for exactly the entries that a single edit could lead to. Every
     candidate is therefore a true match, and texts that merely share a long prefix never meet. Adds ``distance``.
     """
-    whole, shortened = (form.format(text=target_text) for form in (_WHOLE, _WITHOUT_CHARACTER))
-    filed = targets.selectExpr("*", f"explode(sequence(0, length(`{target_text}`))) AS i").selectExpr(
-        "* EXCEPT (i)", "i AS _position", f"if(i = 0, {whole}, {shortened}) AS _rest"
-    )
-    whole, shortened = (form.format(text=probe_text) for form in (_WHOLE, _WITHOUT_CHARACTER))
-    equal_or_longer, replaced, shorter = f"i, {whole}", f"i, {shortened}", f"0, {shortened}"
-    asked = probes.selectExpr("*", f"explode(sequence(0, length(`{probe_text}`) + 1)) AS i").selectExpr(
-        "* EXCEPT (i)", f"stack(3, {equal_or_longer}, {replaced}, {shorter}) AS (_position, _rest)"
+    same_length, shorter, longer = "_position, _rest", "0, _rest", f"_position, xxhash64(`{probe_text}`)"
+    asked = _deletions(probes, probe_text, beyond_end=1).selectExpr(
+        "* EXCEPT (_position, _rest)", f"stack(3, {same_length}, {shorter}, {longer}) AS (_position, _rest)"
     )
-    candidates = asked.join(filed, ["_position", "_rest"]).drop("_position", "_rest").distinct()
+    entry = ["_position", "_rest"]
+    candidates = asked.join(_deletions(targets, target_text), entry).drop(*entry).distinct()
     # Beyond its bound the distance is -1, which only a collision of hashes could bring about.
     distance = F.levenshtein(probe_text, target_text, 1).cast("bigint")
     return candidates.withColumn("distance", distance).where("distance >= 0")
@@ -40,8 +44,10 @@ def shared_item_counts(members: DataFrame, kind: str, item: str, owner: str) ->
     set, each of whose pairs is a row of the result. A large set is cut into blocks that different tasks pair up.
     """
     owner_sets = (
-        members.groupBy(kind, item)
-        .agg(F.expr(f"sort_array(collect_set(`{owner}`)) AS owners"))
+        members.select(kind, item, owner)
+        .distinct()
+        .groupBy(kind, item)
+        .agg(F.expr(f"sort_array(collect_list(`{owner}`)) AS owners"))
         .where("size(owners) > 1")
         .groupBy(kind, "owners")
         .count()

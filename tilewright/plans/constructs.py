@@ -74,6 +74,10 @@ def images_per_name(images: DataFrame) -> DataFrame:
     return images.groupBy("publishing_name").agg(F.expr("count(*) AS n_images"))
 
 
+def _with_plain_form(rows: DataFrame, column: str, name: str) -> DataFrame:
+    return rows.where(f"{column} RLIKE '[A-Za-z0-9]'").withColumn(name, plain_form(column))
+
+
 def suggest_symbols(images: DataFrame, constructs: DataFrame) -> DataFrame:
     """For each imaged name that the construct table lacks, every symbol spelt the same or one slip away.
 
@@ -81,9 +85,8 @@ def suggest_symbols(images: DataFrame, constructs: DataFrame) -> DataFrame:
     """
     symbols = constructs.select("symbol").distinct()
     unmatched = images_per_name(images).join(symbols, F.expr("publishing_name = symbol"), "left_anti")
-    names = unmatched.withColumn("plain_name", plain_form("publishing_name")).where("plain_name <> ''")
-    targets = symbols.withColumn("plain_symbol", plain_form("symbol")).where("plain_symbol <> ''")
-    close = within_one_edit(names, "plain_name", targets, "plain_symbol")
+    names = _with_plain_form(unmatched, "publishing_name", "plain_name")
+    close = within_one_edit(names, "plain_name", _with_plain_form(symbols, "symbol", "plain_symbol"), "plain_symbol")
     return close.select("publishing_name", "symbol", "distance", "n_images")
 
 

@@ -2,14 +2,22 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright import vocabulary
 from tilewright.functions.naming import tile_name
 from tilewright.functions.predicates import holds, in_branch, is_published
 from tilewright.functions.text import contains, names_where
-from tilewright.operators.groups import commonest, has_all_tokens, has_token, last_per_key, stack, with_group_summary
+from tilewright.operators.groups import (
+    commonest,
+    first_per_key,
+    has_all_tokens,
+    has_token,
+    last_per_key,
+    stack,
+    with_group_summary,
+)
 from tilewright.operators.joins import join_on
 from tilewright.operators.patterns import PatternList
 from tilewright.plans.curation import brain_tiles
@@ -45,6 +53,7 @@ def vocabulary_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def selection_funnel(images: DataFrame, denylist: PatternList) -> DataFrame:
     """Count each publication's images by what the main job would do with them; every image counts once."""
+    # Null for a tile, whose outcome is not settled until its whole slide has been seen.
     outcome = (
         F.when(F.isnull("doi"), "no_doi")
         .when(~holds(is_published()), "unpublished")
@@ -97,16 +106,15 @@ def preferred_cord_images(images: DataFrame) -> DataFrame:
 def incomplete_tile_sets(images: DataFrame) -> DataFrame:
     """The slides whose brain tiles cannot be assembled, with the tiles that each lacks."""
     missing = names_where({tile: ~has_token("tile", tile) for tile in REQUIRED_TILES}, vocabulary.TILE_SEPARATOR)
+    tiles = brain_tiles(images).select("slide_code", "tile", "publishing_name", "seq")
     return (
-        brain_tiles(images)
-        .groupBy("slide_code", "tile", "publishing_name")
-        .agg(F.expr("min(seq) AS seq"), F.expr("count(*) AS n"))
+        first_per_key(tiles, ["slide_code", "tile"], ["seq"], F.expr("count(*) AS n"))
         .groupBy("slide_code")
         .agg(
             F.expr("min_by(publishing_name, seq) AS publishing_name"),
             missing.alias("missing_tiles"),
             F.expr("sum(n) AS n_images"),
-            F.expr("count(DISTINCT tile) AS n_tiles"),
+            F.expr("count(*) AS n_tiles"),
         )
         .where("missing_tiles <> ''")
     )
@@ -129,29 +137,30 @@ def slide_conflicts(images: DataFrame) -> DataFrame:
     return usual.selectExpr("slide_code", "column_name", "n_values", "usual_value", "total - count AS n_deviating")
 
 
-def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each text column of the named snapshots, count its spellings of missing, its padding and its values."""
+def _weighted(snapshot: DataFrame) -> DataFrame:
+    """The text columns with a weight ``n`` of 1, and a row of no weight so that even an empty table is profiled."""
+    blank = snapshot.sparkSession.sql("SELECT 0 AS n")
+    return snapshot.selectExpr("1 AS n", *CATALOGUE_FIELDS).unionByName(blank, allowMissingColumns=True)
 
-    def weighted(table: DataFrame) -> DataFrame:
-        # A row of no weight gives every column its line, even if the table is empty.
-        blank = table.sparkSession.sql("SELECT 0 AS n")
-        return table.selectExpr("1 AS n", *CATALOGUE_FIELDS).unionByName(blank, allowMissingColumns=True)
 
-    def rows_where(condition):
-        return F.coalesce(F.sum(F.when(condition, F.expr("n"))), F.lit(0))
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.expr("n")).otherwise(0))
 
+
+def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each text column of the named snapshots, count its spellings of missing, its padding and its values."""
     values = (
-        stack({name: weighted(table) for name, table in tables.items()}, "source_table")
+        stack({name: _weighted(table) for name, table in tables.items()}, "source_table")
         .unpivot(["source_table", "n"], list(CATALOGUE_FIELDS), "column_name", "value")
         .groupBy("source_table", "column_name", "value")
         .agg(F.expr("sum(n) AS n"))
     )
     return values.groupBy("source_table", "column_name").agg(
         F.expr("sum(n) AS n_rows"),
-        rows_where(F.isnull("value")).alias("n_null"),
-        rows_where(F.expr("value = ''")).alias("n_empty"),
-        rows_where(F.col("value").isin(*vocabulary.PLACEHOLDERS)).alias("n_placeholder"),
-        rows_where(F.rlike("value", F.lit(r"\A[ \t]|[ \t]\z"))).alias("n_padded"),
+        _rows_where(F.isnull("value")).alias("n_null"),
+        _rows_where(F.expr("value = ''")).alias("n_empty"),
+        _rows_where(F.col("value").isin(*vocabulary.PLACEHOLDERS)).alias("n_placeholder"),
+        _rows_where(F.rlike("value", F.lit(r"\A[ \t]|[ \t]\z"))).alias("n_padded"),
         F.expr("count(value) AS n_distinct"),
         F.expr("bigint(max(length(value))) AS max_length"),
     )

@@ -57,7 +57,7 @@ def line_coverage(images: DataFrame) -> DataFrame:
 def publication_overlap(images: DataFrame) -> DataFrame:
     """The pairs of publications that share public lines or specimens; ``name_overlap`` is a Jaccard index."""
     published = images.where(is_published()).where("doi IS NOT NULL")
-    members = published.unpivot("doi", ["publishing_name", "sample_id"], "kind", "item").dropna().distinct()
+    members = published.unpivot("doi", ["publishing_name", "sample_id"], "kind", "item").dropna()
     shared = (
         shared_item_counts(members, "kind", "item", "doi")
         .groupBy(F.expr("first AS doi_a"), F.expr("second AS doi_b"))

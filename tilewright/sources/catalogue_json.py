@@ -43,6 +43,18 @@ def _open_catalogue(name: str, content: bytes) -> list | str:
     return images if isinstance(images, list) and all(isinstance(image, dict) for image in images) else WRONG_SHAPE
 
 
+def _as_text(value: object) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def _open_images(name: str, content: bytes) -> list | str:
+    """``_open_catalogue`` with only the declared keys and flat values, so that nothing else has to be shuffled."""
+    images, keys = _open_catalogue(name, content), _KEY_OF.values()
+    return images if isinstance(images, str) else [{key: _as_text(image.get(key)) for key in keys} for image in images]
+
+
 def parse_catalogues(files: DataFrame) -> ParsedFiles:
     """Read the images of each catalogue with a declared schema. A bad file gives none, not even the readable ones.
 
@@ -50,7 +62,7 @@ def parse_catalogues(files: DataFrame) -> ParsedFiles:
     sample id written as a number keeps all its digits.
     """
     fields = [f"record.{key} AS {column}" for column, key in _KEY_OF.items()]
-    records = split_into_records(files, _open_catalogue, _IMAGE_TYPE)
+    records = split_into_records(files, _open_images, _IMAGE_TYPE)
     return ParsedFiles(CATALOGUE, records.selectExpr("* EXCEPT (record)", *fields))
 
 

@@ -7,7 +7,6 @@ rows in the order they were given.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from tilewright.sources import filesystem
 from tilewright.sources.tables import empty_table
@@ -41,12 +40,13 @@ def write_tsv(rows: DataFrame, path: str) -> None:
 
 
 def add_tsv_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write an output per value of ``partition_by``, beside those that the folder holds already."""
+    """Write an output per value of ``partition_by``, beside those that the folder holds already.
+
+    The rows keep their order only if they are sorted by those columns first.
+    """
     # Spark would publish the finished pieces of a write that was killed along with those of this one.
     filesystem.supersede(rows.sparkSession, f"{path}/_temporary")
-    # Left to itself the writer would sort by the partition columns alone, and lose the order of the rows.
-    grouped = rows.sortWithinPartitions(*partition_by, F.monotonically_increasing_id())
-    _writer(grouped).partitionBy(*partition_by).mode("append").csv(path)
+    _writer(rows).partitionBy(*partition_by).mode("append").csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
