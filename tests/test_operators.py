@@ -87,20 +87,27 @@ def test_as_of_join_takes_the_last_event_not_after_the_probe(spark):
     )
 
 
-def test_salted_lookup_matches_null_and_multiplies_repeats(spark):
-    data, entries = keyed(300), [("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("unused", 5)]
+@pytest.mark.parametrize(("how", "miss"), [("left", [None]), ("inner", [])])
+def test_salted_lookup_matches_null_and_multiplies_repeats(spark, how, miss):
+    data = keyed(300)
+    entries = [(None, 3), ("unused", 5), *((key, n % 50) for key in ("hot", "a") for n in range(160))]
     joined = enrich(
-        table(spark, "key string, at bigint", data), table(spark, "key string, value int", entries), ["key"]
+        table(spark, "key string, at bigint", data).repartition(5),
+        table(spark, "key string, value int", entries).repartition(3),
+        ["key"],
+        how,
     )
     assert rows(joined) == Counter(
-        (key, at, value) for key, at in data for value in [v for k, v in entries if k == key] or [None]
+        (key, at, value) for key, at in data for value in [v for k, v in entries if k == key] or miss
     )
 
 
-def test_salted_lookup_spreads_a_hot_key(spark):
-    skewed = spark.range(0, 24_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS key")
-    joined = enrich(skewed, spark.range(-1, 24_000).selectExpr("id AS key", "id AS value"), ["key"])
-    per_task = values(joined.selectExpr("if(value IS NULL, -1, spark_partition_id()) AS task"), "task")
+@pytest.mark.parametrize("hot_side", ["rows", "lookup"])
+def test_salted_lookup_spreads_a_hot_key(spark, hot_side):
+    skewed = spark.range(0, 24_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS key", "id AS a")
+    even = spark.range(-1, 24_000, 2).selectExpr("id AS key", "id AS b")
+    joined = enrich(skewed, even, ["key"]) if hot_side == "rows" else enrich(even, skewed, ["key"])
+    per_task = values(joined.selectExpr("if(a + b IS NULL, -1, spark_partition_id()) AS task"), "task")
     assert per_task.total() == 24_000 and -1 not in per_task
     assert max(per_task.values()) < 6_000
 

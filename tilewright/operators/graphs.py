@@ -8,7 +8,7 @@ findings. Long chains thus take few passes, and no task needs a whole component.
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,7 @@ _BATCHES_PER_CHUNK = 50
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        yield pa.Table.from_batches(chunk)
+    return map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK))
 
 
 def _nominate_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # Keys beyond this many each hold under 1/64 of the rows; adaptive execution splits those if it has to.
 _MAX_SALTED_KEYS = 64
 _PIECES_PER_PARTITION = 4
+_MIN_PIECE_ROWS = 50
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,31 +29,40 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces to cut each key so that no piece outweighs a fraction of a shuffle partition."""
+def _pieces_needed(table: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces to cut each key's rows so that no piece outweighs a fraction of a shuffle partition."""
     fingerprint = F.xxhash64(*keys)
-    counts = rows.select(fingerprint.alias("key")).rollup("key").agg(F.expr("count(*) AS n"))
+    counts = table.select(fingerprint.alias("key")).rollup("key").agg(F.expr("count(*) AS n"))
+    # The rollup's total comes first.
     heaviest = counts.orderBy(F.desc("n"), F.asc_nulls_first("key")).limit(_MAX_SALTED_KEYS + 1).collect()
-    n_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = {row.key: math.ceil(n_pieces * row.n / heaviest[0].n) for row in heaviest[1:]}
-    hot = [F.when(fingerprint == key, n_salts) for key, n_salts in salts.items() if n_salts > 1]
+    n_pieces = _PIECES_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = max(heaviest[0].n / n_pieces if heaviest else 0, _MIN_PIECE_ROWS)
+    hot = [F.when(fingerprint == row.key, math.ceil(row.n / size)) for row in heaviest[1:] if row.n > size]
     return F.coalesce(*hot, F.lit(1))
 
 
+def _cut_and_copy(table: DataFrame, cut: str, n_pieces: Column, copy: str, n_copies: Column) -> DataFrame:
+    """Put each row in one of its own side's pieces, and copy it to meet each piece of the other side."""
+    # Unlike a random salt, the source partition is the same when a lost task is run again.
+    salted = table.withColumn(cut, F.spark_partition_id() % n_pieces)
+    return salted.withColumn(copy, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+
+
 def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach a stored lookup table to rows whose keys may be very uneven, null matching null.
+    """Attach a stored lookup table to rows, null matching null, however uneven the keys of either are.
 
-    A lookup within the broadcast threshold is broadcast. Beyond it, the keys of ``rows`` are counted, each hot
-    key is spread over several tasks, and only the lookup rows of hot keys are copied to meet it. ``how`` may be
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A lookup within the broadcast threshold is broadcast. Beyond it, the keys of both sides are counted, each hot
+    key is spread over several tasks, and only that key's rows of the other side are copied to meet it. ``how`` is
+    ``left`` or ``inner``.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    n_salts = _salts_needed(rows, keys)
-    # Unlike a random salt, the source partition is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    row_pieces, lookup_pieces = _pieces_needed(rows, keys), _pieces_needed(lookup, keys)
+    left = _cut_and_copy(rows, "_row_piece", row_pieces, "_lookup_piece", lookup_pieces)
+    right = _cut_and_copy(lookup, "_lookup_piece", lookup_pieces, "_row_piece", row_pieces)
+    joined = join_on(left, right.withColumn("_found", F.lit(True)), [*keys, "_row_piece", "_lookup_piece"], how)
+    # A key that the lookup cuts up has matches, so a copy that met an empty piece does not stand for a miss.
+    return joined.where(F.col("_found") | (lookup_pieces == 1)).drop("_row_piece", "_lookup_piece", "_found")
 
 
 def band_join(

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, reduce
-from itertools import islice
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -51,10 +51,8 @@ class PatternList:
         head = self._entries.take(self._page_size + 1)
         return sorted({row.pattern for row in head}) if len(head) <= self._page_size else None
 
-    def _pages(self) -> Iterator[list[str]]:
-        rows = self.patterns().toLocalIterator()
-        while page := [row.pattern for row in islice(rows, self._page_size)]:
-            yield page
+    def _pages(self) -> Iterator[Sequence[str]]:
+        return batched((row.pattern for row in self.patterns().toLocalIterator()), self._page_size)
 
     def patterns(self) -> DataFrame:
         """The usable entries, once each, in the column ``pattern``."""

@@ -11,7 +11,7 @@ _DENIED = sql.DENIED.format(images="images")
 
 
 def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sex and area values that the jobs cannot turn into terms."""
+    """The spellings of sex and area that have no term, and so leave records without one."""
     names = ("images", "image_files")
     return image_audit.vocabulary_violations(dict(zip(names, read_tables(spark, data_dir, *names))))
 
@@ -26,7 +26,7 @@ VOCABULARY_VIOLATIONS_SQL = " UNION ALL ".join(
 
 
 def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per publication, how many images the main job would keep and why it drops the others."""
+    """Where each publication's images end up in the main job, so that none disappears unexplained."""
     images, denylist = read_tables(spark, data_dir, "images", "denylist")
     return image_audit.selection_funnel(images, denylist_patterns(denylist))
 
@@ -48,7 +48,7 @@ SELECT doi, outcome, count(*) AS n_images FROM judged GROUP BY ALL"""
 
 
 def unrouted_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The public images that the main job drops silently, such as 40x brains and nerve cords not taken at 20x."""
+    """The public images that fit no branch, and how many slides are lost entirely because of that."""
     return image_audit.unrouted_images(read_table(spark, data_dir, "images"))
 
 
@@ -63,7 +63,7 @@ WHERE NOT is_routed GROUP BY ALL"""
 
 
 def preferred_vnc_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nerve cord image per specimen, preferring 63x over 20x."""
+    """The nerve cord image of the highest magnification for each line and slide."""
     return image_audit.preferred_cord_images(read_table(spark, data_dir, "images"))
 
 
@@ -75,7 +75,7 @@ QUALIFY row_number() OVER (PARTITION BY publishing_name, slide_code ORDER BY obj
 
 
 def incomplete_tile_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high-magnification brain slides that cannot be assembled, and the tiles that each still lacks."""
+    """What would still have to be imaged on each unfinished 63x slide for it to become a record."""
     return image_audit.incomplete_tile_sets(read_table(spark, data_dir, "images"))
 
 
@@ -91,7 +91,7 @@ FROM (
 
 
 def slide_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slides whose images disagree about the specimen, which makes one tile set yield several records."""
+    """The fields in which one slide's images contradict each other, with the value that is probably right."""
     return image_audit.slide_conflicts(read_table(spark, data_dir, "images"))
 
 
@@ -107,7 +107,7 @@ FROM tallies GROUP BY slide_code, column_name HAVING n_values > 1"""
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of both snapshots for spellings of missing, stray spaces and overlong values."""
+    """Counts of nulls, blanks, placeholders and padded values per column, to compare the snapshots' tidiness."""
     names = ("images", "images_prev")
     return image_audit.missing_value_profile(dict(zip(names, read_tables(spark, data_dir, *names))))
 
@@ -125,7 +125,7 @@ MISSING_VALUES_SQL = " UNION ALL ".join(
 
 
 def missing_construct_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the lines whose missing constructs hold back the most public images."""
+    """The curators' to-do list: lines without constructs, those that would free the most images first."""
     return lookup_audit.missing_construct_worklist(*read_tables(spark, data_dir, "images", "constructs"))
 
 
@@ -145,7 +145,7 @@ FROM demand LEFT JOIN supply ON symbol = publishing_name WHERE is_loadable IS NO
 
 
 def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated lookup keys, which silently multiply records, and the extra rows that each would cause."""
+    """The keys that stand more than once in a lookup, and how many surplus rows each adds to a run."""
     return lookup_audit.key_conflicts(*read_tables(spark, data_dir, "images", "reporters", "constructs"))
 
 
@@ -163,7 +163,7 @@ SELECT *, n_images * (n_rows - 1) AS n_extra_rows FROM repeated WHERE n_rows > 1
 
 
 def unmapped_effectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The permitted effectors that have no genotype, each of which blanks the whole comment of its records."""
+    """The effectors to add to the reporter table, since their records get no comment until then."""
     images, reporters, denylist = read_tables(spark, data_dir, "images", "reporters", "denylist")
     return lookup_audit.unmapped_effectors(images, reporters, denylist_patterns(denylist))
 
@@ -182,7 +182,7 @@ FROM used ANTI JOIN mapped ON reporter_code = effector"""
 
 
 def denylist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each denylist entry removes, exposing dead entries and those that others make needless."""
+    """How many images each denylist entry hits, and hits alone; an entry with none of the latter can go."""
     images, denylist = read_tables(spark, data_dir, "images", "denylist")
     return lookup_audit.denylist_impact(images, denylist_patterns(denylist))
 

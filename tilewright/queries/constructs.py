@@ -10,7 +10,7 @@ from tilewright.sources.tables import read_table, read_tables
 
 
 def apply_construct_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the construct table, merge the curators' corrections into it, and return the stored rows."""
+    """Store the construct table, let the latest fix of each line replace its rows, and return the result."""
     constructs, fixes = read_tables(spark, data_dir, "constructs", "construct_fixes")
     store = ConstructStore(spark, new_folder(spark, "constructs"))
     store.fill(constructs)
@@ -22,7 +22,7 @@ FIXED_CONSTRUCTS_SQL = f"SELECT * FROM {sql.FIXED_CONSTRUCTS}"
 
 
 def construct_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of each line's constructs as dated versions, so that any past state can be looked up."""
+    """Store the fix log as versions with a start and an end, to answer what a line's constructs were on any date."""
     return write_history(read_table(spark, data_dir, "construct_fixes"), new_folder(spark, "history"))
 
 
@@ -37,7 +37,7 @@ FROM starts WINDOW by_time AS (PARTITION BY symbol ORDER BY fixed_at, fix_id)"""
 
 
 def suggest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescue images held over a typing slip, by finding symbols spelt almost like their unmatched line name."""
+    """For each line name that the construct table lacks, the symbols that it is probably a misspelling of."""
     return plans.suggest_symbols(*read_tables(spark, data_dir, "images", "constructs"))
 
 
@@ -51,7 +51,7 @@ FROM names JOIN symbols ON levenshtein(a, b) <= 1 WHERE a <> '' AND b <> ''"""
 
 
 def suggest_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose each missing construct from the other lines that were built from the same stock."""
+    """A best guess at each missing construct: the one that most other lines of the same stock have."""
     return plans.suggest_constructs(*read_tables(spark, data_dir, "images", "constructs"))
 
 
@@ -75,7 +75,7 @@ SUGGESTED_CONSTRUCTS_SQL = " UNION ALL ".join(
 
 
 def same_construct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The construct pairs listed under several symbols, whose images show one and the same genetic combination."""
+    """The symbols that are made of the very same two constructs, and so may be one line under several names."""
     return plans.same_construct_lines(*read_tables(spark, data_dir, "constructs", "images"))
 
 
@@ -87,7 +87,7 @@ GROUP BY ad_construct, dbd_construct HAVING n_symbols > 1"""
 
 
 def construct_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the lines into families related through shared constructs, which can be checked independently."""
+    """Groups of lines that have no construct in common with any other group, to divide checking among curators."""
     return plans.construct_families(read_table(spark, data_dir, "constructs"))
 
 

@@ -20,7 +20,7 @@ from tilewright.vocabulary import BRANCHES
 
 
 def curate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the chosen publications' images into accepted and quarantined records, with archive and manifest."""
+    """Perform the standard run in full, and return the records that it wrote, each accepted or quarantined."""
     return curate.curate_dataset(MAIN_RUN, *curation_inputs(spark, data_dir), new_folder(spark, "curated"))
 
 
@@ -28,7 +28,7 @@ CURATED_RECORDS_SQL = f"{sql.curation()} SELECT {sql.RECORD}, status FROM record
 
 
 def archive_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the audit archive: every image behind a record, with its source and derived columns."""
+    """Write the standard run's archive, from which any record can be traced back to its source values."""
     return curate.archive_dataset(MAIN_RUN, *curation_inputs(spark, data_dir), new_folder(spark, "curated"))
 
 
@@ -37,7 +37,7 @@ SELECT row_index, {sql.IMAGE}, reporter_code, genotype, label, filename, part_of
 
 
 def export_curation_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the records as the loader expects them, and return the numbered lines of those files."""
+    """Write the standard run's two record files, and return them line by line as the loader will read them."""
     return curate.export_records(MAIN_RUN, *curation_inputs(spark, data_dir), new_folder(spark, "curated"))
 
 
@@ -89,7 +89,7 @@ ALL_RECORDS_SQL = f"{_WHOLE_RUN} SELECT {sql.RECORD}, status FROM records"
 
 
 def select_eligible_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chosen publications' public images, without stochastic effectors and with their genotypes."""
+    """The images that the standard run starts from: chosen by DOI, public, not denylisted, with genotypes."""
     images, reporters, denylist = read_tables(spark, data_dir, "images", "reporters", "denylist")
     selected = curation.select_publications(images, MAIN_RUN.doi_pattern)
     return curation.eligible_images(selected, reporters, curation.denylist_patterns(denylist))
@@ -111,7 +111,7 @@ UNION ALL SELECT seq, 'vnc_20x' FROM images WHERE {sql.VNC_20X}"""
 
 
 def assemble_tile_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse every complete set of high-magnification brain tiles into a row that lists its tiles."""
+    """What the 63x branch would make of the whole catalogue: a row with a tile list per complete slide and variant."""
     images = read_table(spark, data_dir, "images").selectExpr("seq", *IMAGE_FIELDS)
     return curation.assemble_tile_sets(images).selectExpr("seq AS first_seq", *IMAGE_FIELDS)
 
@@ -126,7 +126,7 @@ FROM (SELECT {sql.ATTRIBUTES}, min(seq) AS first_seq FROM tiles GROUP BY ALL) JO
 
 
 def annotate_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label, file name, comment, template and anatomy terms of every catalogue image."""
+    """A preview of the text fields that each image would get in a record, whether or not a run selects it."""
     rows = curation.attach_genotypes(*read_tables(spark, data_dir, "images", "reporters"))
     annotated = curation.annotate(rows, F.lit(MAIN_RUN.year))
     return annotated.select("seq", "label", "filename", "comment", "template", "part_of")

@@ -16,32 +16,32 @@ _LOOKUP_KEYS = {REPORTERS.kind: "reporter_code", DENYLIST.kind: "effector_patter
 
 
 def curate_dataset_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job from raw JSON catalogues and delimited lookups to written records, archive and manifest."""
+    """Perform the standard run on a delivery of raw files instead of tables."""
     paths = unpack_delivery(spark, data_dir, [CATALOGUE, REPORTERS.kind, DENYLIST.kind, CONSTRUCTS.kind])
     return curate_paths(spark, MAIN_RUN, *paths.values(), new_folder(spark, "curated"))
 
 
 def curate_legacy_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the older job from raw CSV listings and construct TSV files to written records and manifest."""
+    """Perform the standard run with the older job on a delivery of raw files instead of tables."""
     paths = unpack_delivery(spark, data_dir, [LISTING.kind, CONSTRUCTS.kind])
     records = curate_legacy_paths(spark, LEGACY_RUN, *paths.values(), new_folder(spark, "curated"))
     return records.select("seq.file_name", "seq.place", *LEGACY_RECORD_FIELDS, "status")
 
 
 def load_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load plain and compressed JSON catalogues into one table of images that keeps their source order."""
+    """Store the images of all sound JSON files as a table, each with its file and its place in it."""
     paths = unpack_delivery(spark, data_dir, [CATALOGUE])
     return ingest.load_catalogues(spark, paths[CATALOGUE], new_folder(spark, "loaded"))
 
 
 def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV listings with padded headers and differing column orders into one table."""
+    """Store the records of all listings as one table, however each file arranges its columns."""
     paths = unpack_delivery(spark, data_dir, [LISTING.kind])
     return ingest.load_delimited(spark, paths, new_folder(spark, "loaded"))[LISTING.kind]
 
 
 def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the reporter, denylist and construct files into a table each, and return their records together."""
+    """Store the reporter, denylist and construct files as a table each, and return their records together."""
     paths = unpack_delivery(spark, data_dir, list(_LOOKUP_KEYS))
     tables = ingest.load_delimited(spark, paths, new_folder(spark, "loaded"))
     keyed = {kind: table.withColumnRenamed(_LOOKUP_KEYS[kind], "lookup_key") for kind, table in tables.items()}
@@ -49,10 +49,10 @@ def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every raw file, before any run, whether it can be loaded and how many records it holds."""
+    """A verdict and a record count per raw file, so that a faulty delivery can be sent back before it is used."""
     return ingest.check_delivery(packed_catalogues(spark, data_dir), packed_delimited(spark, data_dir))
 
 
 def catalogue_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show drift in the JSON catalogues: which keys occur, with which types, and whether curation reads them."""
+    """The keys and value types that the JSON files really hold; a renamed key would otherwise just load as null."""
     return key_census(packed_catalogues(spark, data_dir))

@@ -23,7 +23,7 @@ _RECORDS = f"""(
 
 
 def curate_legacy_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the chosen publications' listed files into numbered records, accepted or quarantined."""
+    """Perform the standard run with the older job, and return its records with their numbered labels."""
     listing, constructs = read_tables(spark, data_dir, "image_files", "constructs")
     return curate_legacy(LEGACY_RUN, listing, constructs, new_folder(spark, "curated"))
 
@@ -41,7 +41,7 @@ NUMBERED_LABELS_SQL = f"SELECT seq, {_LABEL} AS label FROM image_files"
 
 
 def hold_unrecognised_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File apart the complete records that the knowledge base cannot take yet, and say why."""
+    """Run the older job, keeping records that would fail to load out of the accepted file, and say why for each."""
     listing, constructs = read_tables(spark, data_dir, "image_files", "constructs")
     return hold_unrecognised(LEGACY_RUN, listing, constructs, new_folder(spark, "curated"))
 
@@ -66,7 +66,7 @@ FROM checked"""
 
 
 def match_legacy_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each listed file to its catalogue image and its current file name."""
+    """For each listed file, the image behind it and that image's file name today, so old records can be renamed."""
     traced = match_files(*read_tables(spark, data_dir, "image_files", "images"))
     return traced.select("seq", "new_filename", "status", "image_seq", "current_name")
 

@@ -10,7 +10,7 @@ _NAMES_BY_STOCK = "SELECT DISTINCT publishing_name AS node, nullif(line, '') AS
 
 
 def line_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searchable synonyms of every line, from its prefixed stock name."""
+    """Every stock name with the synonyms that its records carry."""
     return plans.line_synonyms(read_table(spark, data_dir, "images"))
 
 
@@ -20,7 +20,7 @@ FROM (SELECT line, count(*) AS n_images FROM images GROUP BY line)"""
 
 
 def unknown_line_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock-name prefixes that the synonym rule does not know."""
+    """The beginnings of stock names that hold no known prefix: candidates for the list of prefixes."""
     return plans.unknown_prefixes(read_table(spark, data_dir, "images"))
 
 
@@ -31,7 +31,7 @@ FROM images WHERE NOT regexp_matches(line, 'GMR_|JRC_|BJD_|JHS_') GROUP BY ALL""
 
 
 def ambiguous_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synonyms that would lead a search to more than one published line."""
+    """The synonyms that several published names share, so that a search for them is not conclusive."""
     return plans.ambiguous_synonyms(read_table(spark, data_dir, "images"))
 
 
@@ -44,7 +44,7 @@ GROUP BY synonym HAVING n_names > 1"""
 
 
 def line_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the published names that denote one line, following renamed lines and shared stocks to any length."""
+    """Each published name with the group of names that shared stocks tie it to, however indirectly."""
     return plans.alias_groups(read_table(spark, data_dir, "images"))
 
 
@@ -54,7 +54,7 @@ FROM ({sql.components(_NAMES_BY_STOCK)})"""
 
 
 def nearest_resolved_alias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each name without usable constructs, the closest alias that has them: a lead for clearing the quarantine."""
+    """For each name that lacks constructs, the most closely tied name from which they might be copied."""
     return plans.nearest_resolved_alias(*read_tables(spark, data_dir, "images", "constructs"))
 
 

@@ -13,31 +13,31 @@ from tilewright.sources.tables import read_table, read_tables
 
 
 def predict_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell brain from nerve cord by other metadata, to recover images dropped for a missing or misspelt area."""
+    """The likely area of each image that the model did not learn from; those without a proper one enter no branch."""
     return predict_area(read_table(spark, data_dir, "images"), LEARN_BEFORE)
 
 
 def suggest_missing_doi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a publication for new images and for those that have none and so reach no dataset."""
+    """The likely publication of each image that the model did not learn from; without one no run selects it."""
     return suggest_doi(read_table(spark, data_dir, "images"), LEARN_BEFORE)
 
 
 def predict_tile_set_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from a slide's first tile whether its set will ever be complete, to forecast loadable records."""
+    """The chance that each recent 63x slide becomes a record, judged from its first tile alone."""
     return predict_completion(read_table(spark, data_dir, "images"), LEARN_BEFORE)
 
 
 def flag_stochastic_effectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every effector by how much it is imaged like the listed ones, to keep the denylist up to date."""
+    """A score per effector for being imaged like the denylisted ones; high unlisted ones may belong on the list."""
     images, denylist = read_tables(spark, data_dir, "images", "denylist")
     return score_effectors(images, denylist_patterns(denylist))
 
 
 def cluster_imaging_protocols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the few protocols behind free-text lens, mounting and age values, and harmonise their spellings."""
+    """Each way of writing lens, mounting and age, with its standard spelling and the protocol it is a variant of."""
     return cluster_protocols(read_table(spark, data_dir, "images"))
 
 
 def link_unparsed_legacy_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the listed files with ill-formed names to their likeliest image, learning from the well-named files."""
+    """A best guess at the image behind each listed file whose name cannot be parsed, with its confidence."""
     return link_unparsed_files(*read_tables(spark, data_dir, "image_files", "images"))

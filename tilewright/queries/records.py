@@ -28,7 +28,7 @@ def _accepted_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file names and labels that different accepted records share, before they overwrite each other."""
+    """The names under which the loader would meet more than one different record, and how those differ."""
     return plans.name_collisions(_accepted(spark, data_dir))
 
 
@@ -42,7 +42,7 @@ WHERE record_name <> '' GROUP BY name_kind, record_name HAVING n_variants > 1"""
 
 
 def flawed_accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that are accepted although a missing or odd source value left them blank or half filled."""
+    """The accepted records with an empty or degenerate field, which the quarantine does not catch."""
     return plans.flawed_records(_accepted(spark, data_dir))
 
 
@@ -61,7 +61,7 @@ FROM accepted GROUP BY {sql.RECORD} HAVING flaws <> ''"""
 
 
 def record_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfold the accepted records into one statement per construct, anatomy term, template and synonym."""
+    """The accepted records as (file name, relation, term) statements, ready for a graph or a search index."""
     return plans.record_terms(_accepted(spark, data_dir))
 
 
@@ -76,7 +76,7 @@ WHERE filename <> '' AND term <> ''"""
 
 
 def record_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write only the records that the knowledge base must load or retract after the new snapshot."""
+    """Write the smallest change that takes the knowledge base from the earlier snapshot's records to today's."""
     return write_delta(plans.record_delta(_accepted_in_both(spark, data_dir)), new_folder(spark, "delta"))
 
 
@@ -105,7 +105,7 @@ UNION ALL SELECT *, 'retired' FROM kept ANTI JOIN incoming USING (filename)"""
 
 
 def release_held_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revisit the quarantine with the construct fixes, and release the records that can now be loaded."""
+    """Apply the fixes to the standard run's quarantine, and deliver what they make loadable as a new file."""
     fixes = read_table(spark, data_dir, "construct_fixes")
     return release_held(MAIN_RUN, *curation_inputs(spark, data_dir), fixes, new_folder(spark, "curated"))
 

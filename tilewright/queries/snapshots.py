@@ -12,7 +12,7 @@ _SNAPSHOTS = ("images", "images_prev")
 
 
 def compare_snapshot_dois(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the publications of both snapshots, and show which came and went."""
+    """Each DOI's size and first appearance in both snapshots, and whether the newer one added, kept or lost it."""
     return compare_snapshots(spark, *(table_path(data_dir, name) for name in _SNAPSHOTS))
 
 
@@ -26,7 +26,7 @@ FROM ({_DOI_LIST.format("images")}) c FULL JOIN ({_DOI_LIST.format("images_prev"
 
 
 def snapshot_nth_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second record of each snapshot, to compare their contents side by side."""
+    """The second record of each snapshot: a quick look at whether both are laid out alike."""
     snapshots = zip(_SNAPSHOTS, read_tables(spark, data_dir, *_SNAPSHOTS))
     return stack({name: plans.nth_record(snapshot, 1) for name, snapshot in snapshots}, "source_table")
 
@@ -37,7 +37,7 @@ UNION ALL (SELECT 'images_prev', * FROM images_prev ORDER BY seq LIMIT 1 OFFSET
 
 
 def distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue without repeated images, renumbered without gaps."""
+    """One row per different image, in the order of first appearance, with how often it was repeated."""
     return plans.distinct_images(read_table(spark, data_dir, "images"))
 
 
@@ -48,7 +48,7 @@ FROM images GROUP BY {sql.IMAGE}"""
 
 
 def diff_snapshot_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show row by row what the current snapshot added, removed or repeats differently."""
+    """Every row that the two snapshots do not hold equally often."""
     return plans.diff_images(*read_tables(spark, data_dir, *_SNAPSHOTS))
 
 
@@ -60,7 +60,7 @@ GROUP BY doi, {sql.IMAGE} HAVING n_previous <> n_current"""
 
 
 def snapshot_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the corrections made to known images, such as a new DOI, a renamed line or a withdrawn release."""
+    """The old and the new value of each field that was edited in an image which both snapshots hold."""
     return plans.field_changes(*read_tables(spark, data_dir, *_SNAPSHOTS))
 
 

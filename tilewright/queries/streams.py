@@ -21,7 +21,7 @@ def _feed(spark: SparkSession, data_dir: str, name: str = "images") -> DataFrame
 
 
 def stream_curate_20x(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate overview images as they arrive, appending their records to the accepted and quarantine outputs."""
+    """The standard run's 20x records, made batch by batch from the image feed."""
     _, lookups = curation_inputs(spark, data_dir)
     records = OverviewRecords(spark, new_folder(spark, "overviews"))
     records.start(_feed(spark, data_dir), lookups, MAIN_RUN.doi_pattern, MAIN_RUN.year).awaitTermination()
@@ -32,7 +32,7 @@ OVERVIEW_RECORDS_SQL = f"{sql.curation()} SELECT seq, {sql.RECORD}, status FROM
 
 
 def stream_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder for JSON catalogues, append their images to a table and keep a tally per publication."""
+    """Load each JSON file of a watched folder once, and return the running counts per publication."""
     watched = unpack_delivery(spark, data_dir, [CATALOGUE])[CATALOGUE]
     watcher = CatalogueWatcher(spark, watched, new_folder(spark, "watched"))
     watcher.start().awaitTermination()
@@ -40,7 +40,7 @@ def stream_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_tile_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow slides as their tiles trickle in, and announce each one once its tile set is complete."""
+    """The table of complete 63x slides, kept up to date from the image feed."""
     slides = CompleteTileSets(spark, new_folder(spark, "tile-sets"))
     slides.start(_feed(spark, data_dir)).awaitTermination()
     return slides.read()
@@ -57,7 +57,7 @@ FROM growing GROUP BY slide_code HAVING completed_seq IS NOT NULL"""
 
 
 def stream_latest_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a catalogue without repeats from the image feed, upserting the newest version of every image."""
+    """The most recently captured row of every image, kept up to date from the image feed."""
     latest = LatestImages(spark, new_folder(spark, "latest"))
     latest.start(_feed(spark, data_dir)).awaitTermination()
     return latest.read()
@@ -70,7 +70,7 @@ QUALIFY row_number() OVER (
 
 
 def stream_held_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the backlog of lines held for missing constructs current while images and fixes both keep arriving."""
+    """The lines that still wait for constructs, kept up to date from the feeds of images and fixes."""
     backlog = HeldBacklog(spark, new_folder(spark, "backlog"))
     fixes, constructs = _feed(spark, data_dir, "construct_fixes"), read_table(spark, data_dir, "constructs")
     backlog.start(_feed(spark, data_dir), fixes, constructs).awaitTermination()
@@ -85,7 +85,7 @@ WHERE publishing_name IS NOT NULL AND {sql.PUBLISHED} GROUP BY ALL"""
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the image feed by day of capture: volume, public share and values that curation cannot use."""
+    """Counts of images and of their faults per day of capture, kept up to date from the image feed."""
     intake = DailyIntake(spark, new_folder(spark, "intake"))
     intake.start(_feed(spark, data_dir)).awaitTermination()
     return intake.read()
@@ -100,7 +100,7 @@ FROM images WHERE captured_at IS NOT NULL GROUP BY ALL"""
 
 
 def stream_brain_cord_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each specimen's brain overview with its nerve cord overviews, and show the brains left without one."""
+    """The 20x brain and cord images that belong together, matched from the image feed, and the brains still alone."""
     pairs = BrainCordPairs(spark, new_folder(spark, "pairs"))
     pairs.start(_feed(spark, data_dir)).awaitTermination()
     return pairs.read()

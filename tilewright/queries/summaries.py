@@ -13,7 +13,7 @@ from tilewright.sources.tables import read_table, read_tables
 
 
 def catalogue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue by publication, area and magnification, with subtotals and a grand total."""
+    """Counts of images, slides and lines at every level from the whole catalogue down to DOI, area and objective."""
     return summaries.catalogue_rollup(read_table(spark, data_dir, "images"))
 
 
@@ -25,7 +25,7 @@ FROM images GROUP BY ROLLUP (doi, area, objective)"""
 
 
 def line_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of usable imagery exist of every published line, and whether both sexes were imaged."""
+    """How many slides each line has in each branch, to see which images of it are still wanted."""
     return summaries.line_coverage(read_table(spark, data_dir, "images"))
 
 
@@ -44,7 +44,7 @@ WHERE {sql.PUBLISHED} AND publishing_name IS NOT NULL AND slide_code IS NOT NULL
 
 
 def publication_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publications that share lines or specimens, and so should be merged or checked for double loading."""
+    """How many lines and specimens each two publications have in common; shared ones would be loaded twice."""
     return summaries.publication_overlap(read_table(spark, data_dir, "images"))
 
 
@@ -60,7 +60,7 @@ FROM members a JOIN members b USING (kind, item) WHERE a.doi < b.doi GROUP BY a.
 
 
 def top_lines_per_publication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most imaged lines of every publication, with their share of its images."""
+    """The five lines with the most slides in each publication, and how much of it they make up."""
     return summaries.top_lines(read_table(spark, data_dir, "images"))
 
 
@@ -73,7 +73,7 @@ QUALIFY place <= 5"""
 
 
 def catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each publication's collection of slides grew month by month."""
+    """A gapless monthly series of new and accumulated slides for each publication."""
     return summaries.catalogue_growth(read_table(spark, data_dir, "images"))
 
 
@@ -90,7 +90,7 @@ FROM months LEFT JOIN slides USING (doi, month_start) GROUP BY doi, month_start"
 
 
 def protocol_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labs' habits as rules between publication, effector, mounting, age and sex."""
+    """Regularities such as 'this publication mounts in that medium', against which new metadata can be checked."""
     return habits.protocol_rules(read_table(spark, data_dir, "images"))
 
 
@@ -120,7 +120,7 @@ WHERE n_slides * 5 >= g.n * 4"""
 
 
 def unusual_metadata_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how untypical each image's metadata is for its publication, to point at likely entry errors."""
+    """A surprise score per image; the highest scores within a publication are the likeliest typing errors."""
     return habits.unusual_scores(read_table(spark, data_dir, "images"))
 
 
@@ -135,7 +135,7 @@ SELECT seq, sum(ln(1 / share)) AS score, first(name ORDER BY share, place) AS ra
 
 
 def approx_distinct_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each publication's specimens in each snapshot and in both, from small stored sketches."""
+    """Store a sketch of each snapshot's specimens, and estimate from those alone how many each and both hold."""
     names = ("images", "images_prev")
     stored = SpecimenSummaries(spark, new_folder(spark, "summaries"))
     snapshots = zip(names, read_tables(spark, data_dir, *names))
@@ -144,12 +144,12 @@ def approx_distinct_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_imaging_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long slides take from first to last image, to decide how long to wait for missing tiles."""
+    """Quantiles of the time over which a slide's images are taken; a slide older than that is unlikely to grow."""
     return sketches.imaging_spans(read_table(spark, data_dir, "images"))
 
 
 def screen_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the specimens that were surely never seen before, from a stored Bloom filter of the earlier snapshot."""
+    """Store a Bloom filter of the earlier snapshot's specimens, and tell by it which current ones must be new."""
     current, previous = read_tables(spark, data_dir, "images", "images_prev")
     stored = SpecimenSummaries(spark, new_folder(spark, "summaries"))
     stored.store_filter("images_prev", previous)
@@ -157,5 +157,5 @@ def screen_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable random sample of twenty slides from every publication, to be checked by eye."""
+    """Twenty slides of each publication for a spot check, the same ones every time."""
     return summaries.sample_slides(read_table(spark, data_dir, "images"))

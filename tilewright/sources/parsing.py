@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,9 +79,8 @@ def _chunks(opener: Opener, files: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _cut_files(opener: Opener, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = _chunks(opener, files)
-    while batch := list(islice(chunks, _CHUNKS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch)
+    for chunks in batched(_chunks(opener, files), _CHUNKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(chunks)
 
 
 def split_into_records(files: DataFrame, opener: Opener, record_type: str) -> DataFrame:

@@ -105,9 +105,9 @@ class UpsertTable:
         if base:
             rows = rows.unionByName(self._compacted.read(base))
         if only is not None:
-            rows = enrich(rows, only, only.columns, "left_semi")
+            rows = enrich(rows, only, only.columns, "inner")
         return last_per_key(rows, self._keys, self._order) if len(base) + len(changes) > 1 else rows
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it stands. ``only`` holds values of some key columns; other rows are then not even merged."""
+        """The table as it stands. ``only`` lists distinct values of key columns; other rows are not even merged."""
         return self._read_stored(only).drop("_batch")
