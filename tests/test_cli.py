@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 import yaml
 
-from tests.tables import FIX_SCHEMA, PLAIN_IMAGE, REQUEST_SCHEMA, read_output, stored_rows, table
+from tests.tables import FIX_SCHEMA, PLAIN_IMAGE, REQUEST_SCHEMA, images, read_output, stored_rows, table
 from tilewright import cli
 
 RUN = ["--doi", "d.1", "--dataset", "atlas", "--year", "2020", "--curator", "cur", "--run-date", "2025-07-01"]
@@ -35,7 +35,7 @@ def command(spark, tmp_path, monkeypatch, capsys):
 
     def run(*arguments: str, **files: str) -> str:
         cli.main([*arguments, *(f"--{option}={tmp_path / name}" for option, name in ({"out": "out"} | files).items())])
-        return capsys.readouterr().out
+        return "".join(capsys.readouterr())
 
     return run
 
@@ -66,10 +66,10 @@ def test_literal_dois_match_only_themselves(command, tmp_path):
 
 
 def test_a_wrong_file_is_reported(command, tmp_path):
-    assert command(*LEGACY, listing="listing.csv", constructs="denylist.tsv") == "quarantined\t1\n"
-    assert read_output(tmp_path / "out" / "bad_files_atlas_250701.tsv")[1] == [
-        ["constructs", "denylist.tsv", "wrong_shape", "0"]
-    ]
+    report = tmp_path / "out" / "bad_files_atlas_250701.tsv"
+    printed = command(*LEGACY, listing="listing.csv", constructs="denylist.tsv")
+    assert printed == f"quarantined\t1\nSome files could not be loaded; see {report}\n"
+    assert read_output(report)[1] == [["constructs", "denylist.tsv", "wrong_shape", "0"]]
 
 
 def test_release(spark, command, tmp_path):
@@ -91,7 +91,8 @@ def test_query(command, small_dir, tmp_path):
 def test_batch(spark, command, tmp_path):
     request = (1, "atlas", "d.1", "2020", "cur", datetime(2025, 7, 1, 23, tzinfo=timezone.utc))
     table(spark, REQUEST_SCHEMA, [request]).write.parquet(str(tmp_path / "requests"))
-    command("batch", requests="requests", images="now.json.gz", **LOOKUPS)
+    images(spark, {}, {"area": "VNC"}).write.partitionBy("area").parquet(str(tmp_path / "by_area"))
+    command("batch", requests="requests", images="by_area", **LOOKUPS)
     assert len(read_output(tmp_path / "out" / "archive" / "dataset=atlas" / "run_date=2025-07-01")[1]) == 2
 
 

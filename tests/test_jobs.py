@@ -153,14 +153,14 @@ def test_a_restarted_batch_keeps_finished_runs_and_replaces_superseded_ones(spar
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_at(patch, batch, "add_tsv_partitions", "/archive")
         store.curate(table(spark, REQUEST_SCHEMA, later), catalogue, lookups(spark))
-    assert set(values(store.manifests.read(), "request_id")) == {1, 2}
+    assert set(values(store.manifests(), "request_id")) == {1}
     # What a task of a killed write leaves behind.
     orphan = tmp_path / "records/_temporary/0/task_0_0_m_0/status=quarantined/dataset=a%3Db/run_date=2025-01-02"
     shutil.copytree(tmp_path / "records/status=quarantined/dataset=a%3Db/run_date=2025-01-02", orphan)
 
     store.curate(table(spark, REQUEST_SCHEMA, later), catalogue, lookups(spark), runs_per_wave=1)
     assert names_in(finished) == pieces
-    counts = rows(store.manifests.read(), "request_id", "n_accepted", "n_quarantined")
+    counts = rows(store.manifests(), "request_id", "n_accepted", "n_quarantined")
     assert counts == Counter([(1, 3, 0), (4, 0, 0), (5, 0, 1)])
     assert rows(store.records(), "dataset", "run_date", "status") == {
         ("flank map/é", date(2025, 1, 1), "accepted"): 3,

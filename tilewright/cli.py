@@ -2,6 +2,7 @@
 
 import argparse
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -11,13 +12,15 @@ from tilewright.jobs.batch import RunStore
 from tilewright.jobs.curate import curate_paths, open_inputs
 from tilewright.jobs.ingest import load_catalogues
 from tilewright.jobs.legacy import curate_legacy_paths
-from tilewright.jobs.outputs import Run
+from tilewright.jobs.outputs import Run, RunOutputs
 from tilewright.jobs.release import release_held
 from tilewright.jobs.snapshots import compare_snapshots
 from tilewright.operators.patterns import exactly
 from tilewright.session import build_session
+from tilewright.sources import filesystem
 from tilewright.sources.tables import write_table
 from tilewright.sources.tsv import write_tsv
+from tilewright.vocabulary import BAD_FILES_NAME
 
 _HELP = {
     "doi": "regular expression for the DOIs to curate; | joins several",
@@ -47,6 +50,13 @@ def _print_counts(rows: DataFrame) -> None:
         print(status, count, sep="\t")
 
 
+def _report_run(outputs: RunOutputs, records: DataFrame) -> None:
+    _print_counts(records)
+    bad_files = outputs.path(BAD_FILES_NAME)
+    if filesystem.exists(outputs.spark, bad_files):
+        print(f"Some files could not be loaded; see {bad_files}", file=sys.stderr)
+
+
 def _run(args: argparse.Namespace, template: str | None = None) -> Run:
     doi_pattern = exactly(args.doi.split("|")) if args.literal else args.doi
     return Run(doi_pattern, args.dataset, args.year, args.curator, args.run_date, template)
@@ -55,13 +65,15 @@ def _run(args: argparse.Namespace, template: str | None = None) -> Run:
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate one dataset from the catalogue."""
     run = _run(args)
-    _print_counts(curate_paths(spark, run, args.images, args.reporters, args.denylist, args.constructs, args.out))
+    records = curate_paths(spark, run, args.images, args.reporters, args.denylist, args.constructs, args.out)
+    _report_run(RunOutputs(spark, args.out, run), records)
 
 
 def _legacy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate one dataset from a listing of aligned image files."""
     run = _run(args, args.template)
-    _print_counts(curate_legacy_paths(spark, run, args.listing, args.constructs, args.out))
+    records = curate_legacy_paths(spark, run, args.listing, args.constructs, args.out)
+    _report_run(RunOutputs(spark, args.out, run), records)
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> None:

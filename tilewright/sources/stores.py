@@ -49,6 +49,8 @@ class WriteLog:
         number = self.next_number() if number is None else number
         path = f"{self._folder}/{number:012d}-{uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        if not filesystem.exists(self._spark, f"{path}/_SUCCESS"):
+            raise OSError(f"the output committer left no _SUCCESS in {path}, so the write would never be read")
         return self._load([path])
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:

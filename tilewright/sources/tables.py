@@ -39,7 +39,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds Parquet rather than raw files, going by the names in it."""
-    return path.rstrip("/").endswith(".parquet") or bool(filesystem.glob(spark, f"{path}/*.parquet"))
+    pieces_or_partitions = f"{path}/{{*.parquet,*=*/*.parquet,*=*/*=*}}"
+    return path.rstrip("/").endswith(".parquet") or bool(filesystem.glob(spark, pieces_or_partitions))
 
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
