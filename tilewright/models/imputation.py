@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.predicates import holds
 from tilewright.operators.groups import commonest
-from tilewright.operators.joins import join_on
+from tilewright.operators.joins import enrich
 from tilewright.sources.scratch import tabulate
 from tilewright.vocabulary import AREAS
 
@@ -45,7 +45,7 @@ def impute(rows: DataFrame, is_training: Column, label: str, contexts: Sequence[
     scored = rows.where(~holds(is_training)).drop(label)
     for index, context in enumerate(contexts):
         of_context = rules.where(f"context = '{','.join(sorted(context))}'")
-        scored = join_on(scored, of_context.selectExpr(*context, f"rule AS rule_{index}"), context)
+        scored = enrich(scored, of_context.selectExpr(*context, f"rule AS rule_{index}"), context)
     surest = F.array_max(F.array(*(f"rule_{index}" for index in range(len(contexts)))))
     guessed = scored.withColumn("rule", F.coalesce(surest, overall)).where("rule IS NOT NULL")
     return guessed.select("seq", "rule.guess", "rule.confidence")

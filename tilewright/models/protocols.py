@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tilewright.operators.graphs import connected_components
 from tilewright.operators.groups import commonest, last_per_key
-from tilewright.operators.joins import join_on
+from tilewright.operators.joins import enrich, join_on
 from tilewright.sources.scratch import checkpoint
 from tilewright.vocabulary import PLACEHOLDERS
 
@@ -41,7 +41,7 @@ def harmonise_spellings(counts: DataFrame, min_images: int) -> DataFrame:
         {name: f"common_{name}" for name in ("tokens", "value", "total")}
     )
     jaccard = "size(array_intersect(tokens, common_tokens)) / size(array_union(tokens, common_tokens))"
-    compared = join_on(forms, common, ["field", "numbers"]).withColumn("similarity", F.expr(jaccard))
+    compared = enrich(forms, common, ["field", "numbers"]).withColumn("similarity", F.expr(jaccard))
     adopts = f"total < {min_images} AND common_value IS NOT NULL AND similarity >= {_MIN_SIMILARITY}"
     chosen = last_per_key(compared, ["field", "tokens"], ["similarity", "common_total", "common_value"]).selectExpr(
         "field", "tokens", f"if({adopts}, common_value, value) AS harmonised"

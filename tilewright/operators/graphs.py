@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.operators.groups import first_per_key, with_group_summary
-from tilewright.operators.joins import join_on
+from tilewright.operators.joins import enrich, join_on
 from tilewright.session import ship_with_tasks
 from tilewright.sources.scratch import checkpoint, tabulate
 
@@ -56,15 +56,15 @@ def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
     """
     ranked = edges.selectExpr("a", "b", f"xxhash64({depth}, a) AS a_priority", f"xxhash64({depth}, b) AS b_priority")
     nominated = ranked.mapInArrow(_nominate_parents, "node string, root string, priority bigint")
-    parents = checkpoint(first_per_key(nominated, ["node"], ["priority", "root"]).drop("priority"))
+    parents = tabulate(first_per_key(nominated, ["node"], ["priority", "root"]).drop("priority"))
     for end in ("a", "b"):
-        edges = join_on(edges, parents.toDF(end, f"{end}_root"), [end])
+        edges = enrich(edges, parents.toDF(end, f"{end}_root"), [end])
     between = edges.where("a_root <> b_root").selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b")
     contracted = checkpoint(between.distinct())
     if contracted.isEmpty():
         return parents
     above = _roots(contracted, depth + 1).toDF("root", "top")
-    return checkpoint(join_on(parents, above, ["root"]).selectExpr("node", "coalesce(top, root) AS root"))
+    return tabulate(enrich(parents, above, ["root"]).selectExpr("node", "coalesce(top, root) AS root"))
 
 
 def _component_ids(members: DataFrame) -> DataFrame:
@@ -118,13 +118,13 @@ def _spread(edges: DataFrame, paths: DataFrame) -> DataFrame:
     while True:
         labelled = edges
         for end in ("a", "b"):
-            labelled = join_on(labelled, paths.toDF(end, f"{end}_hops", f"{end}_source"), [end])
+            labelled = enrich(labelled, paths.toDF(end, f"{end}_hops", f"{end}_source"), [end])
         schema = "vertex string, hops bigint, source string, root string"
         improved = checkpoint(labelled.orderBy("root", "a", "b").mapInArrow(_shorten_paths, schema))
         if improved.isEmpty():
             return paths
         paths = tabulate(first_per_key(paths.unionByName(improved.drop("root")), ["vertex"], ["hops", "source"]))
-        edges = checkpoint(join_on(edges, improved.select("root").distinct(), ["root"], "left_semi"))
+        edges = checkpoint(enrich(edges, improved.select("root").distinct(), ["root"], "inner"))
 
 
 def nearest_source(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def nearest_source(members: DataFrame, sources: DataFrame) -> DataFrame:
     Ties go to the least source. Both are null where no source can be reached. A null link connects nothing.
     """
     marks = sources.selectExpr("node", "true AS is_source").distinct()
-    tagged = checkpoint(join_on(members.select("node", "link").distinct(), marks, ["node"]))
+    tagged = checkpoint(enrich(members.select("node", "link").distinct(), marks, ["node"]))
     seekers = tagged.where("is_source IS NULL").drop("is_source")
 
     # Nodes and links alike become vertices, told apart by a first letter, so that one link is two hops.
@@ -145,6 +145,6 @@ def nearest_source(members: DataFrame, sources: DataFrame) -> DataFrame:
         .groupBy(F.expr("concat('l', link) AS vertex"))
         .agg(F.expr("1L AS hops"), F.expr("min(node) AS source"))
     )
-    reached = _spread(edges, starts).where("startswith(vertex, 'n')")
+    reached = _spread(checkpoint(edges), tabulate(starts)).where("startswith(vertex, 'n')")
     nearest = reached.selectExpr("substr(vertex, 2) AS node", "source", "hops DIV 2 AS distance")
     return seekers.select("node").distinct().join(nearest, "node", "left")

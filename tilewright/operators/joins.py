@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.sources.scratch import tabulate
+
 # Keys beyond this many each hold under 1/64 of the rows; adaptive execution splits those if it has to.
 _MAX_SALTED_KEYS = 64
 _PIECES_PER_PARTITION = 4
@@ -49,12 +51,15 @@ def _cut_and_copy(table: DataFrame, cut: str, n_pieces: Column, copy: str, n_cop
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach a stored lookup table to rows, null matching null, however uneven the keys of either are.
+    """Attach a lookup table to rows, null matching null, however uneven the keys of either are.
 
     A lookup within the broadcast threshold is broadcast. Beyond it, the keys of both sides are counted, each hot
     key is spread over several tasks, and only that key's rows of the other side are copied to meet it. ``how`` is
     ``left`` or ``inner``.
     """
+    if not fits_broadcast(lookup):
+        # The planner overrates a filtered or derived table. Stored, it has a true size and is computed only once.
+        lookup = tabulate(lookup)
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
     row_pieces, lookup_pieces = _pieces_needed(rows, keys), _pieces_needed(lookup, keys)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.operators.groups import first_per_key, with_group_summary
-from tilewright.operators.joins import join_on
+from tilewright.operators.joins import enrich, join_on
 from tilewright.sources.scratch import checkpoint, tabulate
 
 RULE_COLUMNS = ("doi", "effector", "mounting_protocol", "age", "gender")
@@ -56,7 +56,7 @@ def unusual_scores(images: DataFrame) -> DataFrame:
     odds = tabulate(totalled.selectExpr("doi", "name", "value", "total / count AS odds"))
     for column in SCORED_COLUMNS:
         of_column = odds.where(f"name = '{column}'").selectExpr("doi", f"value AS {column}", f"odds AS {column}_odds")
-        rows = join_on(rows, of_column, ["doi", column])
+        rows = enrich(rows, of_column, ["doi", column])
     score = " + ".join(f"ln({column}_odds)" for column in SCORED_COLUMNS)
     longest = f"greatest({', '.join(f'{column}_odds' for column in SCORED_COLUMNS)})"
     rarest = " ".join(f"WHEN {column}_odds THEN '{column}'" for column in SCORED_COLUMNS)
