@@ -1,4 +1,4 @@
-"""The commands, on files as a curator would hand them over."""
+"""The commands, on files as a curator would hand them over. Their content is made up for the tests."""
 
 import gzip
 import json

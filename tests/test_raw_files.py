@@ -1,4 +1,4 @@
-"""Reading raw files, against Python's own parsers and on deliberately damaged files."""
+"""Reading raw files, against Python's own parsers and on damaged files that are made up for the tests."""
 
 import json
 import random

@@ -81,6 +81,20 @@ def test_image_stream(spark, odd_dir, feed, tmp_path, job_class, statement):
     assert_matches_sql(job.read(), statement, odd_dir)
 
 
+def test_a_running_stream_takes_a_backlog_in_bounded_batches(spark, odd_dir, feed, tmp_path):
+    for piece in range(N_PIECES):
+        feed.deliver(piece)
+    job = DailyIntake(spark, str(tmp_path))
+    query = job.start(stream_table(spark, str(tmp_path / "feed" / "images"), files_per_batch=1), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == N_PIECES
+    assert_matches_sql(job.read(), streams.DAILY_INTAKE_SQL, odd_dir)
+
+
 def test_overview_records(spark, odd_dir, feed, tmp_path):
     job = OverviewRecords(spark, str(tmp_path))
     _, lookups = curation_inputs(spark, odd_dir)

@@ -8,7 +8,7 @@ findings. Long chains thus take few passes, and no task needs a whole component.
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -110,21 +110,24 @@ def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _spread(edges: DataFrame, paths: DataFrame) -> DataFrame:
-    """Extend the paths ``(vertex, hops, source)`` along the edges ``(a, b, root)`` until none can be bettered.
+    """Extend one-hop paths ``(vertex, hops, source)`` along the edges ``(a, b, root)`` until none can be bettered.
 
     Sorting by component brings a small one into a single task and cuts a large one evenly. A component leaves
-    the work as soon as a pass finds nothing new in it.
+    the work as soon as a pass finds nothing new in it, and an edge once it has handed on a path that is final.
     """
-    while True:
+    # Every pass makes the paths of at least one more hop final.
+    for final_hops in count(1):
         labelled = edges
         for end in ("a", "b"):
             labelled = enrich(labelled, paths.toDF(end, f"{end}_hops", f"{end}_source"), [end])
         schema = "vertex string, hops bigint, source string, root string"
         improved = checkpoint(labelled.orderBy("root", "a", "b").mapInArrow(_shorten_paths, schema))
         if improved.isEmpty():
-            return paths
+            break
         paths = tabulate(first_per_key(paths.unionByName(improved.drop("root")), ["vertex"], ["hops", "source"]))
-        edges = checkpoint(enrich(edges, improved.select("root").distinct(), ["root"], "inner"))
+        unspent = labelled.where(f"(least(a_hops, b_hops) <= {final_hops}) IS NOT TRUE").select("a", "b", "root")
+        edges = checkpoint(enrich(unspent, improved.select("root").distinct(), ["root"], "inner"))
+    return paths
 
 
 def nearest_source(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def nearest_source(members: DataFrame, sources: DataFrame) -> DataFrame:
     seekers = tagged.where("is_source IS NULL").drop("is_source")
 
     # Nodes and links alike become vertices, told apart by a first letter, so that one link is two hops.
-    edges = join_on(seekers.where("link IS NOT NULL"), _component_ids(seekers), ["node"]).selectExpr(
+    edges = enrich(seekers.where("link IS NOT NULL"), _component_ids(seekers), ["node"]).selectExpr(
         "concat('n', node) AS a", "concat('l', link) AS b", "coalesce(root, node) AS root"
     )
     starts = (

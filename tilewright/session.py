@@ -9,16 +9,18 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only make the jobs cheaper to run.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the catalogue, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,20 +29,27 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def _fill_unset(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("tilewright").config(map=RECOMMENDED_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session. ``settings`` go before all of the above, and the cluster's own before the SQL defaults."""
+    builder = SparkSession.builder.appName("tilewright").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return _fill_unset(builder.getOrCreate(), SQL_DEFAULTS)
 
 
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of a session that also has those of ``settings`` which its owner has not set."""
     copy = spark.newSession()
     inherited = copy.conf.getAll
-    for key, value in {**settings, **spark.conf.getAll}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
             copy.conf.set(key, value)
-    return copy
+    return _fill_unset(copy, settings)
 
 
 def ship_with_tasks(module_name: str) -> None:
