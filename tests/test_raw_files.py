@@ -92,7 +92,9 @@ def test_random_text_is_cut_into_the_same_fields(spark, tmp_path):
     packed = {"file_name": [str(n) for n in range(len(texts))], "kind": ["constructs"] * len(texts), "file_text": texts}
     pq.write_table(pa.table(packed), tmp_path / "delimited_files.parquet")
     parsed = parse_delimited(packed_delimited(spark, str(tmp_path)), CONSTRUCTS)
+    columns = "file_name, place, lookup_key AS symbol, ad_construct, dbd_construct"
     assert rows(parsed.records()) == Counter(plain_readers.delimited_rows(str(tmp_path), "constructs"))
+    assert_matches_sql(parsed.records(), f"SELECT {columns} FROM ({files.LOOKUP_RECORDS_SQL})", str(tmp_path))
 
 
 def test_the_census_counts_each_key_by_type(spark, odd_dir):

@@ -34,8 +34,11 @@ def _carries(
 ) -> DataFrame:
     """Per group and block, ``_carry``: the combined ``summary`` of the group's earlier blocks, or with -1 its later.
 
-    Only one group can reach across the border of a block, so there is at most one row per shuffle partition.
+    Only the group of a block's first row can reach across the border before it. Both broadcasts therefore have at
+    most one row per shuffle partition.
     """
+    if keys:
+        blocks = join_on(blocks, F.broadcast(blocks.where("_row = 0 AND _block > 0").select(*keys)), keys, "left_semi")
     summaries = blocks.groupBy(*keys, "_block").agg(summary.alias("_carry"))
     carried = summaries.withColumn("_carry", combine("_carry").over(_leading_up(keys, f"{sign} * _block")))
     return F.broadcast(carried.where("_carry IS NOT NULL"))

@@ -6,26 +6,27 @@ from pyspark.sql import functions as F
 from tilewright import vocabulary
 from tilewright.functions.text import contains, names_where, split_at
 from tilewright.operators.groups import first_per_key
+from tilewright.operators.joins import enrich
 from tilewright.plans.curation import Lookups, Selection, make_records, select_publications, with_status
 from tilewright.plans.snapshots import both_snapshots
 from tilewright.schema import CATALOGUE_FIELDS, CONSTRUCT_FIELDS, RECORD_FIELDS
 
 _CONTENT_FIELDS = RECORD_FIELDS[1:]
-
-
-def _distinct_records(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy(*RECORD_FIELDS).agg(F.expr("count(*) AS n_records"))
+_NAME_KEYS = ("name_kind", "record_name")
 
 
 def name_collisions(accepted: DataFrame) -> DataFrame:
     """The file names and labels that different records share, with the fields in which those records differ."""
     names = "stack(2, 'filename', filename, 'label', label) AS (name_kind, record_name)"
     differing = names_where({field: F.expr(f"min({field}) <> max({field})") for field in RECORD_FIELDS})
+    named = accepted.selectExpr("*", names).where("record_name <> ''")
+    # Most names occur once. Finding the others first keeps the long fields of the rest out of the aggregations.
+    repeated = named.groupBy(*_NAME_KEYS).count().where("count > 1").drop("count")
     return (
-        _distinct_records(accepted)
-        .selectExpr("*", names)
-        .where("record_name <> ''")
-        .groupBy("name_kind", "record_name")
+        enrich(named, repeated, _NAME_KEYS, "inner")
+        .groupBy(*_NAME_KEYS, *RECORD_FIELDS)
+        .agg(F.expr("count(*) AS n_records"))
+        .groupBy(*_NAME_KEYS)
         .agg(
             F.expr("sum(n_records) AS n_records"), F.expr("count(*) AS n_variants"), differing.alias("differing_fields")
         )

@@ -6,6 +6,7 @@ from tilewright.jobs import ingest
 from tilewright.jobs.curate import curate_paths
 from tilewright.jobs.legacy import curate_legacy_paths
 from tilewright.operators.groups import stack
+from tilewright.queries import sql_parts as sql
 from tilewright.queries.defaults import LEGACY_RUN, MAIN_RUN, packed_catalogues, packed_delimited, unpack_delivery
 from tilewright.schema import CONSTRUCT_FIELDS, LEGACY_RECORD_FIELDS
 from tilewright.sources.catalogue_json import CATALOGUE, key_census
@@ -14,6 +15,16 @@ from tilewright.sources.scratch import new_folder
 
 _LOOKUP_KEYS = {REPORTERS.kind: "reporter_code", DENYLIST.kind: "effector_pattern", CONSTRUCTS.kind: "symbol"}
 
+_LISTING_HEADER = ("doi", "filename", "publishing_name", "ad", "dbd", "gender", "area")
+_LISTED = sql.delimited_records("listing", ",", {name: name for name in _LISTING_HEADER}, padded_header=True)
+_REPORTERS = sql.delimited_records("reporters", ",", {"Reporter Code": "lookup_key", "JRC Genotype": "genotype"})
+_DENIED = sql.delimited_records("denylist", "\t", {"Effector": "lookup_key"})
+_CONSTRUCTS = sql.delimited_records(
+    "constructs",
+    "\t",
+    {"#FL combination symbol": "symbol", "AD:construct": "ad_construct", "DBD:construct": "dbd_construct"},
+)
+
 
 def curate_dataset_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the standard run on a delivery of raw files instead of tables."""
@@ -28,6 +39,11 @@ def curate_legacy_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("seq.file_name", "seq.place", *LEGACY_RECORD_FIELDS, "status")
 
 
+LEGACY_RECORDS_FROM_FILES_SQL = f"""
+SELECT seq.file_name, seq.place, * EXCLUDE (seq, publishing_name)
+FROM {sql.legacy_curation(f"(SELECT *, struct_pack(file_name, place) AS seq FROM {_LISTED})", _CONSTRUCTS)}"""
+
+
 def load_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the images of all sound JSON files as a table, each with its file and its place in it."""
     paths = unpack_delivery(spark, data_dir, [CATALOGUE])
@@ -40,6 +56,9 @@ def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_delimited(spark, paths, new_folder(spark, "loaded"))[LISTING.kind]
 
 
+LISTING_RECORDS_SQL = f"SELECT * FROM {_LISTED}"
+
+
 def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reporter, denylist and construct files as a table each, and return their records together."""
     paths = unpack_delivery(spark, data_dir, list(_LOOKUP_KEYS))
@@ -48,6 +67,13 @@ def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(keyed, "kind").select("file_name", "place", "kind", "lookup_key", "genotype", *CONSTRUCT_FIELDS)
 
 
+LOOKUP_RECORDS_SQL = f"""
+SELECT file_name, place, kind, lookup_key, genotype, ad_construct, dbd_construct FROM (
+    SELECT 'reporters' AS kind, * FROM {_REPORTERS}
+    UNION ALL BY NAME SELECT 'denylist' AS kind, * FROM {_DENIED}
+    UNION ALL BY NAME SELECT 'constructs' AS kind, symbol AS lookup_key, * FROM {_CONSTRUCTS})"""
+
+
 def check_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict and a record count per raw file, so that a faulty delivery can be sent back before it is used."""
     return ingest.check_delivery(packed_catalogues(spark, data_dir), packed_delimited(spark, data_dir))

@@ -9,17 +9,7 @@ from tilewright.queries.defaults import LEGACY_RUN
 from tilewright.sources.scratch import new_folder
 from tilewright.sources.tables import read_table, read_tables
 
-_STEM = "'JRC_' || publishing_name || '_' || area || '_2025_'"
-_LABEL = f"{_STEM} || '_' || row_number() OVER (PARTITION BY {_STEM} ORDER BY seq)"
-_RECORDS = f"""(
-    SELECT seq, coalesce(filename, '') AS filename, coalesce(label, '') AS label,
-        coalesce(ad_construct, '') AS ad_construct, coalesce(dbd_construct, '') AS dbd_construct,
-        CASE gender WHEN 'Female' THEN 'female organism|' WHEN 'Male' THEN 'male organism|' ELSE 'nan' END
-            || CASE area WHEN 'Brain' THEN 'adult brain' WHEN 'VNC' THEN 'thoracico-abdominal ganglion' ELSE '' END
-            AS part_of,
-        if({sql.LOADABLE}, 'accepted', 'quarantined') AS status, publishing_name
-    FROM (SELECT *, {_LABEL} AS label FROM image_files WHERE {sql.CHOSEN})
-    LEFT JOIN constructs ON publishing_name IS NOT DISTINCT FROM symbol)"""
+_RECORDS = sql.legacy_curation("image_files", "constructs")
 
 
 def curate_legacy_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +27,7 @@ def number_listing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_labels(listing, LEGACY_RUN.year).select("seq", "label")
 
 
-NUMBERED_LABELS_SQL = f"SELECT seq, {_LABEL} AS label FROM image_files"
+NUMBERED_LABELS_SQL = f"SELECT seq, {sql.LEGACY_LABEL} AS label FROM image_files"
 
 
 def hold_unrecognised_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,9 @@ ANNOTATIONS = """
         || ''', mounting protocol: ''' || mounting_protocol || ''', slide_code: ''' || slide_code
         || ''', age: ''' || age || '''' AS comment"""
 
+_LEGACY_STEM = "'JRC_' || publishing_name || '_' || area || '_2025_'"
+LEGACY_LABEL = f"{_LEGACY_STEM} || '_' || row_number() OVER (PARTITION BY {_LEGACY_STEM} ORDER BY seq)"
+
 
 def chosen_from(table: str, condition: str = CHOSEN) -> str:
     """The images of a table that the standard run selects, as ``curation`` takes them."""
@@ -91,6 +94,44 @@ records AS (
 accepted AS (SELECT run, {RECORD} FROM records WHERE status = 'accepted')"""
 
 
+def legacy_curation(listing: str, constructs: str) -> str:
+    """The older job's records, with their ``seq`` and line name, as a subquery."""
+    return f"""(
+    SELECT seq, coalesce(filename, '') AS filename, coalesce(label, '') AS label,
+        coalesce(ad_construct, '') AS ad_construct, coalesce(dbd_construct, '') AS dbd_construct,
+        CASE gender WHEN 'Female' THEN 'female organism|' WHEN 'Male' THEN 'male organism|' ELSE 'nan' END
+            || CASE area WHEN 'Brain' THEN 'adult brain' WHEN 'VNC' THEN 'thoracico-abdominal ganglion' ELSE '' END
+            AS part_of,
+        if({LOADABLE}, 'accepted', 'quarantined') AS status, publishing_name
+    FROM (SELECT *, {LEGACY_LABEL} AS label FROM {listing} WHERE {CHOSEN})
+    LEFT JOIN {constructs} ON publishing_name IS NOT DISTINCT FROM symbol)"""
+
+
+def delimited_records(kind: str, separator: str, columns: dict[str, str], padded_header: bool = False) -> str:
+    """The records in the delimited files of one kind, as a subquery. ``columns`` maps header names to columns."""
+    quoted = '"((?:[^"]|"")*)"?'
+    field = rf"(?:{quoted})?[^{separator}\r\n]*"
+    name = r"regexp_replace(name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')" if padded_header else "name"
+    values = ", ".join(f"filled[list_position(header, '{heading}')] AS {column}" for heading, column in columns.items())
+    return f"""(
+    WITH lines AS (
+        SELECT file_name, unnest(found) AS line, generate_subscripts(found, 1) - 2 AS place FROM (
+            SELECT file_name, list_filter(
+                regexp_extract_all(file_text, '{field}(?:{separator}{field})*'), lambda line: line <> '') AS found
+            FROM delimited_files WHERE kind = '{kind}')),
+    split AS (
+        SELECT file_name, place, list_transform(regexp_extract_all('{separator}' || line, '{separator}({field})', 1),
+            lambda f: replace(regexp_extract(f, '^{quoted}', 1), '""', '"') || regexp_replace(f, '^{quoted}', '')
+        ) AS fields FROM lines)
+    SELECT file_name, place, {values} FROM (
+        SELECT *, list_transform(first(fields) OVER (PARTITION BY file_name ORDER BY place), lambda name: {name})
+                AS header,
+            list_transform(fields, lambda f: if(f IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'NULL', 'null'),
+                NULL, f)) AS filled
+        FROM split)
+    WHERE place >= 0 AND list_has_all(header, {list(columns)}))"""
+
+
 def components(members: str) -> str:
     """Each ``node`` of the rows ``(node, link)``, with the least node connected to it and how many those are."""
     return f"""
