@@ -71,29 +71,28 @@ def test_a_listing_with_every_quirk(spark):
         '\ufeff\n area ,extra,\tdoi,"gender",dbd,ad,publishing_name,filename\r\n'
         'VNC,x,"d,1","NA",n/a,x"y, A1 ,"a\r\n\n""b""",surplus\n'
         "\r\n"
-        "#short,,\\\n"
+        "#sh\rort,,\\\n"
         f',,,,,,,"{"x" * 200_000}"'
     )
     delivery = table(spark, "file_name string, content binary", [("quirks", text.encode()), ("latin", b"doi\n\xe9")])
     parsed = parse_delimited(delivery, LISTING)
     assert sorted(map(tuple, parsed.records().collect())) == [
         ("quirks", 0, "d,1", 'a\r\n\n"b"', " A1 ", 'x"y', None, None, "VNC"),
-        ("quirks", 1, "\\", None, None, None, None, None, "#short"),
+        ("quirks", 1, "\\", None, None, None, None, None, "#sh\rort"),
         ("quirks", 2, None, "x" * 200_000, None, None, None, None, None),
     ]
     assert rows(parsed.bad_files()) == {("listing", "latin", "unreadable", 0): 1}
 
 
-def test_random_text_is_cut_into_the_same_fields(spark, tmp_path):
+def test_random_text_is_cut_into_the_fields_that_sql_finds(spark, tmp_path):
     rng = random.Random(0)
     header = "\t".join(plain_readers.HEADERS["constructs"]) + "\n"
-    pieces = ["a", "é", " ", "\t", "\t", '"', '"', "\n", "\r\n", "NA", "\\"]
+    pieces = ["a", "é", " ", "\t", "\t", '"', '"', "\n", "\r\n", "\r", "NA", "\\"]
     texts = [header + "".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(1500)]
     packed = {"file_name": [str(n) for n in range(len(texts))], "kind": ["constructs"] * len(texts), "file_text": texts}
     pq.write_table(pa.table(packed), tmp_path / "delimited_files.parquet")
     parsed = parse_delimited(packed_delimited(spark, str(tmp_path)), CONSTRUCTS)
     columns = "file_name, place, lookup_key AS symbol, ad_construct, dbd_construct"
-    assert rows(parsed.records()) == Counter(plain_readers.delimited_rows(str(tmp_path), "constructs"))
     assert_matches_sql(parsed.records(), f"SELECT {columns} FROM ({files.LOOKUP_RECORDS_SQL})", str(tmp_path))
 
 

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.session import run_together
 from tilewright.sources.scratch import tabulate
 
 # Keys beyond this many each hold under 1/64 of the rows; adaptive execution splits those if it has to.
@@ -62,7 +64,8 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
         lookup = tabulate(lookup)
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    row_pieces, lookup_pieces = _pieces_needed(rows, keys), _pieces_needed(lookup, keys)
+    counts = (partial(_pieces_needed, side, keys) for side in (rows, lookup))
+    row_pieces, lookup_pieces = run_together(rows.sparkSession, *counts)
     left = _cut_and_copy(rows, "_row_piece", row_pieces, "_lookup_piece", lookup_pieces)
     right = _cut_and_copy(lookup, "_lookup_piece", lookup_pieces, "_row_piece", row_pieces)
     joined = join_on(left, right.withColumn("_found", F.lit(True)), [*keys, "_row_piece", "_lookup_piece"], how)

@@ -110,14 +110,15 @@ def legacy_curation(listing: str, constructs: str) -> str:
 def delimited_records(kind: str, separator: str, columns: dict[str, str], padded_header: bool = False) -> str:
     """The records in the delimited files of one kind, as a subquery. ``columns`` maps header names to columns."""
     quoted = '"((?:[^"]|"")*)"?'
-    field = rf"(?:{quoted})?[^{separator}\r\n]*"
+    field = rf"(?:{quoted})?[^{separator}\n]*"
+    # The fields are lazy here, so that the CR of a CRLF is left to the line end.
+    line = rf"({field}?(?:{separator}{field}?)*)(?:\r?\n|$)"
     name = r"regexp_replace(name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')" if padded_header else "name"
     values = ", ".join(f"filled[list_position(header, '{heading}')] AS {column}" for heading, column in columns.items())
     return f"""(
     WITH lines AS (
         SELECT file_name, unnest(found) AS line, generate_subscripts(found, 1) - 2 AS place FROM (
-            SELECT file_name, list_filter(
-                regexp_extract_all(file_text, '{field}(?:{separator}{field})*'), lambda line: line <> '') AS found
+            SELECT file_name, list_filter(regexp_extract_all(file_text, '{line}', 1), lambda line: line <> '') AS found
             FROM delimited_files WHERE kind = '{kind}')),
     split AS (
         SELECT file_name, place, list_transform(regexp_extract_all('{separator}' || line, '{separator}({field})', 1),

@@ -6,7 +6,8 @@ These files differ in column order, and the order of their records shows in the
 
 import csv
 import io
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -42,14 +43,24 @@ LAYOUTS = {layout.kind: layout for layout in (LISTING, REPORTERS, DENYLIST, CONS
 
 _MAX_FIELD_LENGTH = 2**31 - 1
 
+# Half of a surrogate pair, which no decoded text can hold.
+_STAND_IN = "\ud800"
+
+
+def _lines(text: str, separator: str) -> Iterator[list[str]]:
+    """The fields of each non-empty line. Only LF and CRLF end a line, so a lone CR is hidden from the reader."""
+    text, n_hidden = re.subn(r"\r(?!\n)", _STAND_IN, text)
+    csv.field_size_limit(_MAX_FIELD_LENGTH)
+    for line in filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator)):
+        yield [field.replace(_STAND_IN, "\r") for field in line] if n_hidden else line
+
 
 def _open_delimited(layout: Layout, _name: str, content: bytes) -> list | str:
     try:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError:
         return UNREADABLE
-    csv.field_size_limit(_MAX_FIELD_LENGTH)
-    lines = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=layout.separator))
+    lines = _lines(text, layout.separator)
     header = [name.strip() if layout.padded_header else name for name in next(lines, [])]
     if not set(layout.columns) <= set(header):
         return WRONG_SHAPE
