@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.predicates import holds
-from tilewright.functions.text import contains
+from tilewright.functions.text import contains, names_where
 from tilewright.operators.joins import join_on
 
 # A group's salts are kept as the bits of one long.
@@ -70,6 +70,11 @@ def has_all_tokens(part: Column | str, tokens: Sequence[str]) -> Column:
     return reduce(and_, (has_token(part, token) for token in tokens))
 
 
+def tokens_held(part: Column | str, tokens: Sequence[str]) -> Column:
+    """Aggregate: one short part that contains the same tokens as all of a group's parts, and so can stand for them."""
+    return names_where({token: has_token(part, token) for token in tokens}, separator="\n")
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     columns = ", ".join(f"`{column}`" for column in spread_by)
     return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({columns}), {_N_SALTS}))"))
@@ -102,8 +107,7 @@ def keep_complete(rows: DataFrame, keys: Sequence[str], part: str, required: Seq
 
 def complete_variants(rows: DataFrame, keys: Sequence[str], part: str, required: Sequence[str]) -> DataFrame:
     """The distinct rows, ``part`` aside, of the complete groups: what ``assemble_groups`` gives, without its lists."""
-    tokens_held = F.concat_ws("\n", *(F.when(has_token(part, token), token) for token in required))
-    variants = rows.groupBy(*rows.drop(part).columns).agg(tokens_held.alias(part))
+    variants = rows.groupBy(*rows.drop(part).columns).agg(tokens_held(part, required).alias(part))
     return keep_complete(variants, keys, part, required).drop(part)
 
 

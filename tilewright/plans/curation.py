@@ -164,11 +164,11 @@ def count_branch_rows(selected: DataFrame, lookups: Lookups, scope: Sequence[str
 
 
 def attach_constructs(rows: DataFrame, constructs: DataFrame) -> DataFrame:
-    """Add the constructs of each row's line, and the ``status`` that follows from them.
+    """Add the columns of ``constructs`` for each row's line, and the ``status`` that follows from them.
 
     A line listed several times repeats the row. The stock codes ``ad`` and ``dbd`` never stand in for constructs.
     """
-    by_name = construct_rows(constructs).withColumnRenamed("symbol", "publishing_name")
+    by_name = constructs.withColumnRenamed("symbol", "publishing_name")
     status = F.when(has_both_constructs(), vocabulary.ACCEPTED).otherwise(vocabulary.QUARANTINED)
     return enrich(rows, by_name, ["publishing_name"]).withColumn("status", status)
 

@@ -14,8 +14,10 @@ from tilewright.operators.groups import (
     first_per_key,
     has_all_tokens,
     has_token,
+    keep_complete,
     last_per_key,
     stack,
+    tokens_held,
     with_group_summary,
 )
 from tilewright.operators.joins import join_on
@@ -103,16 +105,20 @@ def preferred_cord_images(images: DataFrame) -> DataFrame:
     return last_per_key(candidates, ["publishing_name", "slide_code"], ["objective", "seq"], n_candidates)
 
 
+def _missing_tiles(tile: str) -> Column:
+    """Aggregate: the required tiles that no value of the column ``tile`` holds, as a list in text."""
+    return names_where({token: ~has_token(tile, token) for token in REQUIRED_TILES}, vocabulary.TILE_SEPARATOR)
+
+
 def incomplete_tile_sets(images: DataFrame) -> DataFrame:
     """The slides whose brain tiles cannot be assembled, with the tiles that each lacks."""
-    missing = names_where({tile: ~has_token("tile", tile) for tile in REQUIRED_TILES}, vocabulary.TILE_SEPARATOR)
     tiles = brain_tiles(images).select("slide_code", "tile", "publishing_name", "seq")
     return (
         first_per_key(tiles, ["slide_code", "tile"], ["seq"], F.expr("count(*) AS n"))
         .groupBy("slide_code")
         .agg(
             F.expr("min_by(publishing_name, seq) AS publishing_name"),
-            missing.alias("missing_tiles"),
+            _missing_tiles("tile").alias("missing_tiles"),
             F.expr("sum(n) AS n_images"),
             F.expr("count(*) AS n_tiles"),
         )
@@ -120,6 +126,21 @@ def incomplete_tile_sets(images: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_tile_sets(images: DataFrame) -> DataFrame:
+    """The slides that are incomplete within a publication although the catalogue holds every tile they need.
+
+    Their ``missing_tiles`` are not public or lie under another DOI, so a correction would do, and no new imaging.
+    """
+    public = brain_tiles(images).withColumn("public_tile", F.when(is_published(), F.col("tile")))
+    per_doi = public.groupBy("doi", "slide_code").agg(
+        _missing_tiles("public_tile").alias("missing_tiles"),
+        F.expr("count(public_tile) AS n_images"),
+        tokens_held("tile", REQUIRED_TILES).alias("held"),
+    )
+    imaged_in_full = keep_complete(per_doi, ["slide_code"], "held", REQUIRED_TILES)
+    return imaged_in_full.where("doi IS NOT NULL AND n_images > 0 AND missing_tiles <> ''").drop("held")
+
+
 def slide_conflicts(images: DataFrame) -> DataFrame:
     """One row per slide and specimen column in which its images disagree, with the value that most of them hold."""
     tally = F.expr("sum(count) AS count"), F.expr("min(seq) AS seq")

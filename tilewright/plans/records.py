@@ -7,6 +7,7 @@ from tilewright import vocabulary
 from tilewright.functions.text import contains, names_where, split_at
 from tilewright.operators.groups import first_per_key
 from tilewright.operators.joins import enrich
+from tilewright.plans.constructs import apply_fixes
 from tilewright.plans.curation import Lookups, Selection, make_records, select_publications, with_status
 from tilewright.plans.snapshots import both_snapshots
 from tilewright.schema import CATALOGUE_FIELDS, CONSTRUCT_FIELDS, RECORD_FIELDS
@@ -64,8 +65,20 @@ def accepted_in_both(
     return with_status(records, vocabulary.ACCEPTED).selectExpr("is_current", *RECORD_FIELDS)
 
 
+def accepted_around_fixes(
+    images: DataFrame, lookups: Lookups, fixes: DataFrame, doi_pattern: str, year: str
+) -> DataFrame:
+    """The accepted records of the lines that have fixes, once without and once with them (``is_current``)."""
+    fixed_lines = fixes.select("symbol").dropna().distinct()
+    before = lookups.constructs.join(fixed_lines, "symbol", "left_semi")
+    constructs = both_snapshots(apply_fixes(before, fixes), before, ["symbol", *CONSTRUCT_FIELDS])
+    rows = Selection(select_publications(images, doi_pattern), lookups).branch_rows()
+    records = make_records(rows, constructs, F.lit(year))
+    return with_status(records, vocabulary.ACCEPTED).selectExpr("is_current", *RECORD_FIELDS)
+
+
 def record_delta(accepted: DataFrame) -> DataFrame:
-    """Of two snapshots' records, those to ``load`` and to ``retract``; a changed record gives one of each."""
+    """Of earlier and current records, those to ``load`` and to ``retract``; a changed record gives one of each."""
     return (
         accepted.groupBy(*RECORD_FIELDS)
         .agg(F.expr("bool_or(is_current) AS is_now"), F.expr("bool_or(NOT is_current) AS was_before"))

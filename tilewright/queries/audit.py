@@ -8,6 +8,8 @@ from tilewright.queries import sql_parts as sql
 from tilewright.sources.tables import read_table, read_tables
 
 _DENIED = sql.DENIED.format(images="images")
+_MISSING_TILES = """array_to_string(list_filter(['left_dorsal', 'right_dorsal', 'ventral', 'null'],
+    lambda token: NOT contains(tiles, token)), ', ')"""
 
 
 def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +82,25 @@ def incomplete_tile_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCOMPLETE_TILE_SETS_SQL = f"""
-SELECT slide_code, publishing_name,
-    array_to_string(list_filter(['left_dorsal', 'right_dorsal', 'ventral', 'null'],
-        lambda token: NOT contains(tiles, token)), ', ') AS missing_tiles,
-    n_images, n_tiles
+SELECT slide_code, publishing_name, {_MISSING_TILES} AS missing_tiles, n_images, n_tiles
 FROM (
     SELECT slide_code, first(publishing_name ORDER BY seq) AS publishing_name, string_agg(tile, ' ') AS tiles,
         count(*) AS n_images, count(DISTINCT tile) AS n_tiles
     FROM {sql.TILES} GROUP BY slide_code HAVING NOT {sql.COMPLETE})"""
 
 
+def recoverable_tile_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 63x slides that a publication loses only because some tiles are not public or carry another DOI."""
+    return image_audit.recoverable_tile_sets(read_table(spark, data_dir, "images"))
+
+
+RECOVERABLE_TILE_SETS_SQL = f"""
+SELECT doi, slide_code, {_MISSING_TILES} AS missing_tiles, n_images
+FROM (SELECT doi, slide_code, string_agg(tile, ' ') AS tiles, count(*) AS n_images FROM {sql.TILES}
+      WHERE doi IS NOT NULL AND {sql.PUBLISHED} GROUP BY doi, slide_code HAVING NOT {sql.COMPLETE})
+SEMI JOIN (SELECT slide_code FROM {sql.TILES} GROUP BY slide_code HAVING {sql.COMPLETE}) USING (slide_code)"""
+
+
 def slide_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in which one slide's images contradict each other, with the value that is probably right."""
     return image_audit.slide_conflicts(read_table(spark, data_dir, "images"))

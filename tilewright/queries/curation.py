@@ -59,7 +59,7 @@ FROM (SELECT file_name FROM lines UNION SELECT 'split_atlas_main_250701.tsv')"""
 def rerun_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate on two days, redo the second day with fixed constructs and fewer DOIs, and read back what is stored."""
     images, lookups = curation_inputs(spark, data_dir)
-    fixed = apply_fixes(lookups.constructs, read_table(spark, data_dir, "construct_fixes"))
+    fixed = apply_fixes(lookups.constructs, read_table(spark, data_dir, "construct_fixes")).drop("fix_id")
     day_before = replace(MAIN_RUN, run_date=MAIN_RUN.run_date - timedelta(days=1))
     narrowed = replace(MAIN_RUN, doi_pattern="10.0000/vx.2")
     folder = new_folder(spark, "curated")

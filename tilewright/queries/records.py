@@ -15,6 +15,9 @@ from tilewright.vocabulary import ACCEPTED
 _BOTH_RUNS = f"""{sql.curation(f"{sql.chosen_from('images')} UNION ALL {sql.chosen_from('images_prev')}")},
 later AS (SELECT {sql.RECORD} FROM accepted WHERE run = 'images'),
 earlier AS (SELECT {sql.RECORD} FROM accepted WHERE run = 'images_prev')"""
+_DELTA = """
+SELECT *, 'load' AS change_kind FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT *, 'retract' FROM (FROM earlier EXCEPT FROM later)"""
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +83,21 @@ def record_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_delta(plans.record_delta(_accepted_in_both(spark, data_dir)), new_folder(spark, "delta"))
 
 
-RECORD_DELTA_SQL = f"""{_BOTH_RUNS}
-SELECT *, 'load' AS change_kind FROM (FROM later EXCEPT FROM earlier)
-UNION ALL SELECT *, 'retract' FROM (FROM earlier EXCEPT FROM later)"""
+RECORD_DELTA_SQL = f"{_BOTH_RUNS} {_DELTA}"
+
+
+def record_delta_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what the fixes change in the knowledge base, including the loaded records that they make wrong."""
+    fixes = read_table(spark, data_dir, "construct_fixes")
+    images, lookups = curation_inputs(spark, data_dir)
+    accepted = plans.accepted_around_fixes(images, lookups, fixes, MAIN_RUN.doi_pattern, MAIN_RUN.year)
+    return write_delta(plans.record_delta(accepted), new_folder(spark, "delta"))
+
+
+DELTA_AFTER_FIXES_SQL = f"""
+WITH earlier AS ({sql.curation()} SELECT {sql.RECORD} FROM accepted),
+later AS ({sql.curation(constructs=sql.FIXED_CONSTRUCTS)} SELECT {sql.RECORD} FROM accepted)
+{_DELTA}"""
 
 
 def merge_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
