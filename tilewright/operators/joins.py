@@ -45,11 +45,8 @@ def _pieces_needed(table: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(*hot, F.lit(1))
 
 
-def _cut_and_copy(table: DataFrame, cut: str, n_pieces: Column, copy: str, n_copies: Column) -> DataFrame:
-    """Put each row in one of its own side's pieces, and copy it to meet each piece of the other side."""
-    # Unlike a random salt, the source partition is the same when a lost task is run again.
-    salted = table.withColumn(cut, F.spark_partition_id() % n_pieces)
-    return salted.withColumn(copy, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+def _each_of(n_pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_pieces - 1))
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -66,8 +63,12 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
         return join_on(rows, F.broadcast(lookup), keys, how)
     counts = (partial(_pieces_needed, side, keys) for side in (rows, lookup))
     row_pieces, lookup_pieces = run_together(rows.sparkSession, *counts)
-    left = _cut_and_copy(rows, "_row_piece", row_pieces, "_lookup_piece", lookup_pieces)
-    right = _cut_and_copy(lookup, "_lookup_piece", lookup_pieces, "_row_piece", row_pieces)
+    # Unlike random ones, these salts are the same when a lost task is run again: a row keeps its source partition,
+    # and a row of the stored lookup also its place in it.
+    left = rows.withColumn("_row_piece", F.spark_partition_id() % row_pieces)
+    right = lookup.withColumn("_lookup_piece", F.monotonically_increasing_id() % lookup_pieces)
+    left = left.withColumn("_lookup_piece", _each_of(lookup_pieces))
+    right = right.withColumn("_row_piece", _each_of(row_pieces))
     joined = join_on(left, right.withColumn("_found", F.lit(True)), [*keys, "_row_piece", "_lookup_piece"], how)
     # A key that the lookup cuts up has matches, so a copy that met an empty piece does not stand for a miss.
     return joined.where(F.col("_found") | (lookup_pieces == 1)).drop("_row_piece", "_lookup_piece", "_found")
