@@ -102,6 +102,12 @@ def test_salted_lookup_matches_null_and_multiplies_repeats(spark, how, miss):
     )
 
 
+def test_a_miss_is_not_taken_for_a_hot_key_with_its_null_elsewhere(spark):
+    lookup = table(spark, "a string, b string, value int", [("x", None, n) for n in range(200)])
+    joined = enrich(table(spark, "a string, b string", [(None, "x")]), lookup, ["a", "b"])
+    assert rows(joined) == {(None, "x", None): 1}
+
+
 @pytest.mark.parametrize("hot_side", ["rows", "lookup"])
 def test_salted_lookup_spreads_a_hot_key(spark, hot_side):
     skewed = spark.range(0, 24_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS key", "id AS a")

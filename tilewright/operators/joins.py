@@ -35,7 +35,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _pieces_needed(table: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces to cut each key's rows so that no piece outweighs a fraction of a shuffle partition."""
-    fingerprint = F.xxhash64(*keys)
+    # The hash skips nulls, so it is told where they stand.
+    fingerprint = F.xxhash64(*keys, *map(F.isnull, keys))
     counts = table.select(fingerprint.alias("key")).rollup("key").agg(F.expr("count(*) AS n"))
     # The rollup's total comes first.
     heaviest = counts.orderBy(F.desc("n"), F.asc_nulls_first("key")).limit(_MAX_SALTED_KEYS + 1).collect()
@@ -66,7 +67,7 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     # Unlike random ones, these salts are the same when a lost task is run again: a row keeps its source partition,
     # and a row of the stored lookup also its place in it.
     left = rows.withColumn("_row_piece", F.spark_partition_id() % row_pieces)
-    right = lookup.withColumn("_lookup_piece", F.monotonically_increasing_id() % lookup_pieces)
+    right = lookup.withColumn("_lookup_piece", F.pmod(F.hash(F.monotonically_increasing_id()), lookup_pieces))
     left = left.withColumn("_lookup_piece", _each_of(lookup_pieces))
     right = right.withColumn("_row_piece", _each_of(row_pieces))
     joined = join_on(left, right.withColumn("_found", F.lit(True)), [*keys, "_row_piece", "_lookup_piece"], how)
