@@ -1,5 +1,6 @@
 """Vectorised steps that the operators' tasks share: ragged arrays, words, hashes and bit counts."""
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -74,13 +75,33 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), offsets_of(is_word)[offsets_of(list_lengths(pieces))]
 
 
+def row_bytes(rows: np.ndarray) -> pa.Array:
+    """Each element of an array, or each row of a matrix, as one binary value."""
+    width = pa.binary(math.prod(rows.shape[1:]) * rows.itemsize)
+    return pa.Array.from_buffers(width, len(rows), [None, pa.py_buffer(rows.ravel().view(np.uint8))])
+
+
 def first_equal(rows: np.ndarray) -> np.ndarray:
-    """For each row of a matrix, the index of the first row that equals it."""
-    rows = np.ascontiguousarray(rows)
-    width = pa.binary(rows.shape[1] * rows.itemsize)
-    codes = pa.Array.from_buffers(width, len(rows), [None, pa.py_buffer(rows.ravel())]).dictionary_encode().indices
+    """For each element or row, the index of the first one that equals it."""
+    codes = row_bytes(rows).dictionary_encode().indices.to_numpy()
     # Codes are given out in order of first appearance.
-    return run_bounds(np.maximum.accumulate(codes.to_numpy()))[codes.to_numpy()]
+    return run_bounds(np.maximum.accumulate(codes))[codes]
+
+
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Whether each value occurs in a sorted array."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
+def cut_ranges(starts: np.ndarray, lengths: np.ndarray, limit: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    """Cut ranges into pieces no longer than ``limit``: the index of each piece's range, its start and its length."""
+    n_pieces = -(-lengths // limit)
+    owners = np.repeat(np.arange(len(starts)), n_pieces)
+    limits = np.broadcast_to(limit, starts.shape)[owners]
+    skipped = ranges(np.zeros_like(starts), n_pieces) * limits
+    return owners, starts[owners] + skipped, np.minimum(lengths[owners] - skipped, limits)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

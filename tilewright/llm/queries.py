@@ -5,12 +5,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.llm import language_id, mixing, secret_scan, sentence_pieces, simhash
+from tilewright.llm import (
+    cap_filters,
+    language_id,
+    mixing,
+    multi_index,
+    prefix_doubling,
+    secret_scan,
+    sentence_pieces,
+    simhash,
+    suffix_trees,
+)
 from tilewright.sources.tables import read_table
 
 # Repeats over the sources in code point order.
 SOURCE_WEIGHTS = (1, 2, 3)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+QUERY_ID_STEP = 20
+N_NEIGHBOURS = 20
+
+_N_REMOVED = "aggregate(removed, 0L, (n, span) -> n + span.stop - span.start) AS n_removed"
 
 
 def piece_model(folder: str | None = None) -> sentence_pieces.PieceModel:
@@ -66,3 +80,28 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed(base)}, 256) AS base_sha256",
         f"{listed('found')} AS spans",
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty other vectors of largest inner product that the multi-index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return multi_index.build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBOURS)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates under its label, the least id of its group, and whether it is kept."""
+    return cap_filters.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes repeat earlier ones, in how many runs, and a digest of the others."""
+    return prefix_doubling.remove_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "length AS n_bytes", _N_REMOVED, "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat earlier passages, and a digest of the others."""
+    return suffix_trees.remove_repeated_words(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "length AS n_words", _N_REMOVED, "sha2(kept, 256) AS kept_sha256"
+    )
