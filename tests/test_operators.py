@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows, values
+from tests.sessions import settings
 from tests.tables import table
 from tilewright.operators.graphs import connected_components, nearest_source
 from tilewright.operators.groups import with_group_summary
@@ -118,6 +119,28 @@ def test_salted_lookup_spreads_a_hot_key(spark, hot_side):
     assert max(per_task.values()) < 6_000
 
 
+def test_a_hot_key_is_spread_even_if_one_partition_holds_all_of_it(spark):
+    clustered = spark.range(0, 24_000, numPartitions=2).selectExpr("if(id < 12000, -1, id) AS key", "id AS a")
+    joined = enrich(clustered, spark.range(-1, 24_000).selectExpr("id AS key", "id AS b"), ["key"])
+    assert max(values(joined.selectExpr("b * 0 + spark_partition_id() AS task"), "task").values()) < 8_000
+
+
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, capsys):
+    spark.range(300_000).selectExpr("'k' AS key", "repeat('v', 100) AS value").write.parquet(str(tmp_path / "lookup"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = enrich(table(spark, "key string", [("k",)]), spark.read.parquet(str(tmp_path / "lookup")), ["key"])
+        joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_large_group_is_spread_over_more_tasks_on_a_larger_cluster(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "160"}):
+        crowd = spark.range(0, 5_000, numPartitions=1).selectExpr("id", "id DIV 5000 AS key")
+        sized = with_group_summary(crowd, ["key"], F.expr("count(*) AS n"), spread_by=["id"])
+        tasks = rows(sized.selectExpr("n", "spark_partition_id()"))
+    assert tasks.total() == 5_000 and {n for n, _ in tasks} == {5_000} and len(tasks) > 64
+
+
 def test_a_group_summary_reaches_every_row_without_gathering_the_group(spark):
     skewed = spark.range(24_000).selectExpr("id", "CASE WHEN id % 2 = 1 THEN least(id, 23997) END AS key")
     sized = with_group_summary(skewed, ["key"], F.expr("count(*) AS n"), spread_by=["id"], having="n > 1")

@@ -11,8 +11,8 @@ from tilewright.functions.predicates import holds
 from tilewright.functions.text import contains, names_where
 from tilewright.operators.joins import join_on
 
-# A group's salts are kept as the bits of one long.
-_N_SALTS = 64
+# Up to this many salts, those of a group are kept as the bits of one long.
+_MIN_SALTS = 64
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -75,15 +75,23 @@ def tokens_held(part: Column | str, tokens: Sequence[str]) -> Column:
     return names_where({token: has_token(part, token) for token in tokens}, separator="\n")
 
 
+def _n_salts(rows: DataFrame) -> int:
+    """Enough for one group to use the whole cluster."""
+    return max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     columns = ", ".join(f"`{column}`" for column in spread_by)
-    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({columns}), {_N_SALTS}))"))
+    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({columns}), {_n_salts(rows)}))"))
 
 
 def _summary_per_salt(salted: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], having: str) -> DataFrame:
     """Each group's aggregates, copied to just those salts that occur among its rows."""
+    if _n_salts(salted) > _MIN_SALTS:
+        summary = salted.groupBy(*keys).agg(*aggregates).where(having)
+        return join_on(salted.select(*keys, "_salt").distinct(), summary, keys, "inner")
     summary = salted.groupBy(*keys).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")).where(having)
-    copies = summary.withColumn("_salt", F.expr(f"explode(sequence(0, {_N_SALTS - 1}))"))
+    copies = summary.withColumn("_salt", F.expr(f"explode(sequence(0, {_MIN_SALTS - 1}))"))
     return copies.where("getbit(_salts, _salt) = 1").drop("_salts")
 
 
@@ -125,12 +133,16 @@ def assemble_groups(
     the whole list in ``part`` and with the variant's least ``order``.
 
     Copies and incomplete groups are removed before anything is gathered, so no task holds a list that is not
-    itself a value of the result.
+    itself a value of the result. The lists are made from narrow rows, in which a variant is 128 bits of hash.
     """
     attributes = [column for column in rows.columns if column not in (part, order)]
+    # The hash skips nulls, so it is told where they stand.
+    hashed = ", ".join(f"`{column}`, isnull(`{column}`)" for column in attributes)
+    variant = [f"xxhash64({half}, {hashed}) AS _variant_{half}" for half in (0, 1)]
     # Each part remembers the salt of its variant, so that the finished list is sent to just those variants.
-    parts = _salted(distinct_first(rows, order), attributes).select(*keys, part, order, F.expr("_salt AS _variant"))
-    complete = keep_complete(parts, keys, part, required).withColumnRenamed("_variant", "_salt")
-    lists = _summary_per_salt(complete, keys, [F.array_join(ordered_list(part, order), separator).alias(part)], "true")
+    narrow = _salted(rows, attributes).selectExpr(*keys, part, order, "_salt AS _variant_salt", *variant)
+    complete = keep_complete(distinct_first(narrow, order), keys, part, required)
+    listed = F.array_join(ordered_list(part, order), separator).alias(part)
+    lists = _summary_per_salt(complete.withColumnRenamed("_variant_salt", "_salt"), keys, [listed], "true")
     variants = _salted(distinct_first(rows.drop(part), order), attributes)
     return join_on(variants, lists, [*keys, "_salt"], "inner").drop("_salt")

@@ -1,11 +1,13 @@
 """Joins in which null matches null and no key, however common, ends up in one task."""
 
 import math
+import re
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tilewright.session import run_together
 from tilewright.sources.scratch import tabulate
@@ -14,6 +16,10 @@ from tilewright.sources.scratch import tabulate
 _MAX_SALTED_KEYS = 64
 _PIECES_PER_PARTITION = 4
 _MIN_PIECE_ROWS = 50
+# What a hash table needs for an entry, and a row for a field, besides their contents.
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
+_COSTLY_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Window|Sort|Repartition|\w*(Arrow|Python|Pandas))", re.MULTILINE)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,10 +33,36 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(table: DataFrame) -> bool:
+    """Whether the planner's size, which for Parquet is the compressed one, is within the broadcast threshold."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(table)
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether the rows, counted and measured unpacked, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    if not _looks_small(table):
+        return False
+    sizes = [str(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0L)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"{_BYTES_PER_FIELD} * coalesce(octet_length(string(`{field.name}`)), 0L)")
+    ((n_bytes,),) = table.coalesce(1).selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
+    return n_bytes <= _broadcast_limit(table)
+
+
+def _computed_once(table: DataFrame) -> DataFrame:
+    """The table, stored first unless reading it again costs only a scan."""
+    return tabulate(table) if _COSTLY_STEP.search(table._jdf.queryExecution().optimizedPlan().toString()) else table
+
+
+def _content_hash(table: DataFrame) -> Column:
+    return F.xxhash64(*(f"`{column}`" for column, kind in table.dtypes if not re.search("map<|variant", kind)))
 
 
 def _pieces_needed(table: DataFrame, keys: Sequence[str]) -> Column:
@@ -53,24 +85,28 @@ def _each_of(n_pieces: Column) -> Column:
 def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach a lookup table to rows, null matching null, however uneven the keys of either are.
 
-    A lookup within the broadcast threshold is broadcast. Beyond it, the keys of both sides are counted, each hot
-    key is spread over several tasks, and only that key's rows of the other side are copied to meet it. ``how`` is
-    ``left`` or ``inner``.
+    A lookup whose measured size is within the broadcast threshold is broadcast, and no other. Beyond it, the keys of
+    both sides are counted, each hot key is spread over several tasks, and only that key's rows of the other side are
+    copied to meet it. ``how`` is ``left`` or ``inner``.
     """
-    if not fits_broadcast(lookup):
-        # The planner overrates a filtered or derived table. Stored, it has a true size and is computed only once.
-        lookup = tabulate(lookup)
-    if fits_broadcast(lookup):
+    if _is_small(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    # The planner overrates a filtered or derived table. Stored, it has a true size and is computed only once.
+    lookup = tabulate(lookup)
+    if _is_small(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
+    rows = _computed_once(rows)
     counts = (partial(_pieces_needed, side, keys) for side in (rows, lookup))
     row_pieces, lookup_pieces = run_together(rows.sparkSession, *counts)
-    # Unlike random ones, these salts are the same when a lost task is run again: a row keeps its source partition,
-    # and a row of the stored lookup also its place in it.
-    left = rows.withColumn("_row_piece", F.spark_partition_id() % row_pieces)
+    # Unlike random ones, these salts are the same when a lost task is run again: a row keeps its content and its
+    # source partition, and a row of the stored lookup its place.
+    left = rows.withColumn("_row_piece", F.pmod(_content_hash(rows).bitwiseXOR(F.spark_partition_id()), row_pieces))
     right = lookup.withColumn("_lookup_piece", F.pmod(F.hash(F.monotonically_increasing_id()), lookup_pieces))
     left = left.withColumn("_lookup_piece", _each_of(lookup_pieces))
     right = right.withColumn("_row_piece", _each_of(row_pieces))
-    joined = join_on(left, right.withColumn("_found", F.lit(True)), [*keys, "_row_piece", "_lookup_piece"], how)
+    # Without the hint the planner would broadcast either side by its compressed size.
+    right = right.withColumn("_found", F.lit(True)).hint("merge")
+    joined = join_on(left, right, [*keys, "_row_piece", "_lookup_piece"], how)
     # A key that the lookup cuts up has matches, so a copy that met an empty piece does not stand for a miss.
     return joined.where(F.col("_found") | (lookup_pieces == 1)).drop("_row_piece", "_lookup_piece", "_found")
 
