@@ -15,7 +15,7 @@ from tilewright.models.completion import predict_completion
 from tilewright.models.effectors import score_effectors
 from tilewright.models.imputation import predict_area, suggest_doi
 from tilewright.models.linkage import link_unparsed_files
-from tilewright.models.protocols import cluster_protocols
+from tilewright.models.protocols import cluster_protocols, harmonise_spellings
 from tilewright.plans.curation import denylist_patterns
 from tilewright.queries import models
 from tilewright.queries.defaults import LEARN_BEFORE
@@ -113,12 +113,20 @@ def test_protocols_are_found_behind_their_spellings(spark):
     }
     fields = ("objective_name", "mounting_protocol", "age")
     catalogue = images(spark, *(dict(zip(fields, texts)) for texts, (n, _, _) in written.items() for _ in range(n)))
-    assert rows(cluster_protocols(catalogue, one_in=10)) == Counter(
+    assert rows(cluster_protocols(catalogue)) == Counter(
         (*texts, n, *harmonised, protocol, {oil: 34, dry: 23}[protocol])
         for texts, (n, harmonised, protocol) in written.items()
     )
 
 
+@pytest.mark.parametrize("n_unrelated", [1, 1_000_000])
+def test_a_small_lab_is_harmonised_however_much_else_there_is(spark, n_unrelated):
+    counts = {"Agar pad": 200, "agar pad, warm": 15, "agar pad warm still": 1, "agar block": 30, "Resin": n_unrelated}
+    spellings = table(spark, "field string, value string, count bigint", [("f", *entry) for entry in counts.items()])
+    changed = harmonise_spellings(spellings).where("value <> harmonised")
+    assert set(rows(changed, "value", "harmonised")) == {("agar pad, warm", "Agar pad"), ("agar pad warm still", "Agar pad")}
+
+
 def test_every_image_gets_one_of_few_protocols(spark, odd_dir):
     clustered = models.cluster_imaging_protocols(spark, odd_dir).collect()
     assert sum(row.n_images for row in clustered) == len(stored_rows(odd_dir, "images"))

@@ -1,14 +1,14 @@
 """Discovering the few imaging protocols behind the free-text lens, mounting and age values.
 
-First each rare spelling is harmonised with the common spelling that it resembles. Then the combinations of
-harmonised values are clustered by mode seeking, which needs no number of clusters to be chosen.
+First each spelling is harmonised with a far more used spelling that it resembles, if there is one. Then the
+combinations of harmonised values are clustered by mode seeking, which needs no number of clusters to be chosen.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.operators.graphs import connected_components
-from tilewright.operators.groups import commonest, last_per_key
+from tilewright.operators.groups import commonest, last_per_key, with_group_summary
 from tilewright.operators.joins import enrich, join_on
 from tilewright.sources.scratch import checkpoint
 from tilewright.vocabulary import PLACEHOLDERS
@@ -27,26 +27,42 @@ def _tokens(value: str) -> Column:
     return F.regexp_extract_all(F.regexp_replace(meant, _TRAILING_ZEROS, "$1"), F.lit(_TOKEN), 0)
 
 
-def harmonise_spellings(counts: DataFrame, min_images: int) -> DataFrame:
-    """Map each ``(field, value, count)`` to its ``harmonised`` spelling; null for the spellings of missing.
+def _similar_forms(forms: DataFrame, dominance: int) -> DataFrame:
+    """Pair each form with the similar ones that dominate it, whose columns are prefixed ``major_``.
 
-    Values with the same tokens are one form, written as the commonest of them is. A form with fewer than
-    ``min_images`` images takes the most similar common form that shares half their tokens and all its numbers.
+    Similar forms must share one of their rarest tokens (prefix filtering), so no common word makes forms meet.
     """
-    spellings = checkpoint(counts.withColumn("tokens", _tokens("value")).where("size(tokens) > 0"))
-    forms = commonest(spellings, ["field", "tokens"], "value").selectExpr(
-        "field", "tokens", "value", "total", r"filter(tokens, token -> token NOT RLIKE r'\p{L}') AS numbers"
-    )
-    common = forms.where(f"total >= {min_images}").withColumnsRenamed(
-        {name: f"common_{name}" for name in ("tokens", "value", "total")}
+    numbers = r"filter(tokens, token -> token NOT RLIKE r'\p{L}') AS numbers"
+    words = forms.selectExpr("field", "tokens", "value", "total", numbers, "explode(array_distinct(tokens)) AS token")
+    keys = ["field", "numbers", "token"]
+    counted = with_group_summary(words, keys, F.expr("count(*) AS n_forms"), spread_by=["value"])
+    rarity = F.row_number().over(Window.partitionBy("field", "tokens").orderBy("n_forms", "token"))
+    is_needed = f"rarity <= 1 + size(array_distinct(tokens)) * (1 - {_MIN_SIMILARITY}) AND n_forms > 1"
+    entries = checkpoint(counted.withColumn("rarity", rarity).where(is_needed).drop("rarity", "n_forms"))
+    majors = entries.where(f"total >= {dominance}").withColumnsRenamed(
+        {name: f"major_{name}" for name in ("tokens", "value", "total")}
     )
-    jaccard = "size(array_intersect(tokens, common_tokens)) / size(array_union(tokens, common_tokens))"
-    compared = enrich(forms, common, ["field", "numbers"]).withColumn("similarity", F.expr(jaccard))
-    adopts = f"total < {min_images} AND common_value IS NOT NULL AND similarity >= {_MIN_SIMILARITY}"
-    chosen = last_per_key(compared, ["field", "tokens"], ["similarity", "common_total", "common_value"]).selectExpr(
-        "field", "tokens", f"if({adopts}, common_value, value) AS harmonised"
-    )
-    return join_on(spellings, chosen, ["field", "tokens"]).select("field", "value", "harmonised")
+    pairs = enrich(entries, majors, keys, "inner").where(f"major_total >= {dominance} * total AND major_total > total")
+    jaccard = "size(array_intersect(tokens, major_tokens)) / size(array_union(tokens, major_tokens))"
+    return pairs.withColumn("similarity", F.expr(jaccard)).where(f"similarity >= {_MIN_SIMILARITY}")
+
+
+def harmonise_spellings(counts: DataFrame, dominance: int = 10) -> DataFrame:
+    """Map each ``(field, value, count)`` to its ``harmonised`` spelling; the spellings of missing are left out.
+
+    Values with the same tokens are one form, written as the commonest of them is. Forms are similar if they share half
+    their tokens and all their numbers. A form takes the most similar one that has ``dominance`` times its count and
+    does not give way itself. Only those two counts matter, so unrelated values never change the outcome.
+    """
+    spellings = checkpoint(counts.withColumn("tokens", _tokens("value")).where("size(tokens) > 0"))
+    forms = checkpoint(commonest(spellings, ["field", "tokens"], "value"))
+    pairs = checkpoint(_similar_forms(forms, dominance))
+    giving_way = pairs.selectExpr("field", "tokens AS major_tokens").distinct()
+    offers = join_on(pairs, giving_way, ["field", "major_tokens"], "left_anti")
+    best = last_per_key(offers, ["field", "tokens"], ["similarity", "major_total", "major_value"])
+    chosen = join_on(forms, best.select("field", "tokens", "major_value"), ["field", "tokens"])
+    named = chosen.selectExpr("field", "tokens", "coalesce(major_value, value) AS harmonised")
+    return join_on(spellings, named, ["field", "tokens"]).select("field", "value", "harmonised")
 
 
 def _seek_modes(settings: DataFrame) -> DataFrame:
@@ -65,17 +81,16 @@ def _seek_modes(settings: DataFrame) -> DataFrame:
     return connected_components(steps.selectExpr("node", "explode(array(node, leader)) AS link")).drop("size")
 
 
-def cluster_protocols(images: DataFrame, one_in: int = 200) -> DataFrame:
+def cluster_protocols(images: DataFrame, dominance: int = 10) -> DataFrame:
     """One row per combination of lens, mounting and age as written, with its harmonised values and its protocol.
 
-    A spelling is common if one image in ``one_in`` has it, so each rare one is compared with at most that many.
+    A spelling gives way to a similar one that ``dominance`` times as many images have.
     ``protocol`` names a cluster by its most used harmonised values, and ``n_protocol_images`` counts its images.
     """
     written = checkpoint(images.groupBy(*PROTOCOL_FIELDS).agg(F.expr("count(*) AS n_images")))
-    n_images = written.agg(F.expr("coalesce(sum(n_images), 0)")).first()[0]
     values = written.unpivot("n_images", list(PROTOCOL_FIELDS), "field", "value")
     counts = values.groupBy("field", "value").agg(F.expr("sum(n_images) AS count"))
-    spellings = checkpoint(harmonise_spellings(counts, n_images // one_in + 1))
+    spellings = checkpoint(harmonise_spellings(counts, dominance))
     for field, harmonised in zip(PROTOCOL_FIELDS, _HARMONISED):
         written = join_on(written, spellings.where(f"field = '{field}'").drop("field").toDF(field, harmonised), [field])
     combinations = checkpoint(written.withColumn("node", F.to_json(F.array(*_HARMONISED))))
