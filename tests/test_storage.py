@@ -10,7 +10,7 @@ from tests.comparison import rows
 from tests.tables import read_output, table
 from tilewright.functions.text import tsv_line
 from tilewright.sources.scratch import new_folder, shared_folder
-from tilewright.sources.stores import UpsertTable, WriteLog
+from tilewright.sources.stores import History, UpsertTable, WriteLog, near_values
 from tilewright.sources.tsv import read_tsv, write_tsv
 
 
@@ -51,6 +51,18 @@ def test_upserts_read_the_same_through_compaction(spark, tmp_path):
     assert len(list((tmp_path / "compacted").iterdir())) == 2
 
 
+def test_a_few_keys_read_a_small_part_of_a_long_history(spark, tmp_path):
+    history = History(spark, str(tmp_path), "key bigint, batch int", cluster_by="key", fan_in=3)
+    for batch in [*range(9), 8, *range(9, 22)]:
+        history.append(spark.range(20_000, numPartitions=1).selectExpr("id AS key", f"{batch} AS batch"), batch)
+    near = near_values(table(spark, "key bigint", [(5,), (15_000,)]), "key")
+    found = history.read(before=21, select=lambda stored: stored.where(near))
+    assert sorted(found.collect()) == list(product([5, 15_000], range(21)))
+    assert len({path.split("/")[-2] for path in found.inputFiles()}) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 21 * 20_000 / 20
+
+
 def test_scratch_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "work")
 

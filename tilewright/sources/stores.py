@@ -4,10 +4,12 @@ A write counts once Spark has marked it with ``_SUCCESS``, and is never touched
 therefore leaves the table as it was, and readers never see a mix of old and new.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.operators.groups import last_per_key
@@ -15,6 +17,10 @@ from tilewright.operators.joins import enrich
 from tilewright.sources import filesystem
 from tilewright.sources.tables import empty_table
 
+_MAX_KEY_RANGES = 64
+# Parquet can skip no less than a page.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": 2000}
+
 
 class WriteLog:
     """Numbered writes under one folder: the batches of an append-only table, or the versions of a replaced one.
@@ -27,11 +33,23 @@ class WriteLog:
         self._folder = folder
         self._schema = schema
 
-    def _finished(self) -> dict[int, str]:
-        names = sorted(marker.split("/")[-2] for marker in filesystem.glob(self._spark, f"{self._folder}/*/_SUCCESS"))
+    def _finished(self, prefix: str = "") -> dict[int, str]:
+        markers = filesystem.glob(self._spark, f"{self._folder}/{prefix}*/_SUCCESS")
+        names = sorted(marker.split("/")[-2] for marker in markers)
         return {int(name.partition("-")[0]): f"{self._folder}/{name}" for name in names}
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def find(self, number: int) -> str | None:
+        """Where a finished write lies, without looking into the others."""
+        return self._finished(f"{number:012d}-").get(number)
+
+    def last_number(self, before: int | None = None) -> int | None:
+        """The number of the last finished write, optionally the last below ``before``."""
+        if before is not None and (before <= 0 or self.find(before - 1)):
+            return before - 1 if before > 0 else None
+        return max(self.numbers(before), default=None)
+
+    def load(self, paths: Sequence[str]) -> DataFrame:
+        """The rows at paths that ``find`` gave."""
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -48,27 +66,93 @@ class WriteLog:
         """Store ``rows`` under ``number``, by default the next one, and return them as stored."""
         number = self.next_number() if number is None else number
         path = f"{self._folder}/{number:012d}-{uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
         if not filesystem.exists(self._spark, f"{path}/_SUCCESS"):
             raise OSError(f"the output committer left no _SUCCESS in {path}, so the write would never be read")
-        return self._load([path])
+        return self.load([path])
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given writes together, by default of all."""
         finished = self._finished()
-        return self._load([finished[number] for number in (finished if numbers is None else numbers)])
+        return self.load([finished[number] for number in (finished if numbers is None else numbers)])
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last write, optionally the last below ``before``; none if there is no such write."""
-        return self.read(self.numbers(before)[-1:])
+        number = self.last_number(before)
+        return self.load([] if number is None else [self.find(number)])
+
+
+def near_values(rows: DataFrame, column: str) -> Column:
+    """A test of a few ranges, which a Parquet scan can apply, that every value of a column in ``rows`` passes."""
+    parts = rows.select(column).dropna().distinct().repartitionByRange(_MAX_KEY_RANGES, column)
+    ends = parts.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ends), F.isnull(column))
+
+
+class History:
+    """Numbered batches of rows, kept so that neither adding a small batch nor looking a few keys up reads them all.
+
+    Every ``fan_in`` batches are also written as one run, every ``fan_in`` such runs as a longer one, and so on. A row
+    is thus rewritten, and a read opens runs, only in proportion to the logarithm of the number of batches. Rows are
+    sorted by ``cluster_by``, so a filter on it skips most of a run. ``merge`` may reduce the rows of a new run.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        cluster_by: str,
+        fan_in: int = 8,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._batches = WriteLog(spark, f"{folder}/changes", schema)
+        self._runs = WriteLog(spark, f"{folder}/compacted", schema)
+        self._cluster_by = cluster_by
+        self._fan_in = fan_in
+        self._merge = merge
+
+    def _span(self, last: int) -> int:
+        """How many batch numbers the run that ends with ``last`` covers."""
+        span = 1
+        while (last + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
+
+    def _cover(self, before: int | None, first: int = 0) -> list[str]:
+        """The fewest writes that hold the batches from ``first`` on. A run that a stop left out is read by batch."""
+        paths = []
+        while (last := self._batches.last_number(before)) is not None and last >= first:
+            run = self._runs.find(last) if self._span(last) > 1 else None
+            paths.append(run or self._batches.find(last))
+            before = last + 1 - self._span(last) if run else last
+        return paths
+
+    def next_number(self) -> int:
+        """The number that follows the stored batches, starting from 1."""
+        return self._batches.next_number()
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, and return its rows as stored."""
+        stored = self._batches.write(rows.sortWithinPartitions(self._cluster_by), batch)
+        if self._span(batch) > 1 and not self._runs.find(batch):
+            covered = self._batches.load(self._cover(batch + 1, first=batch + 1 - self._span(batch)))
+            self._runs.write(self._merge(covered).orderBy(self._cluster_by), batch)
+        return stored
+
+    def read(self, before: int | None = None, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The merged rows of all batches, or of those below ``before``. ``select`` narrows them before they merge."""
+        paths = self._cover(before)
+        rows = self._batches.load(paths)
+        rows = select(rows) if select and paths else rows
+        return self._merge(rows) if len(paths) > 1 else rows
 
 
 class UpsertTable:
     """A table with one row per key, changed by numbered batches of new rows.
 
-    An upsert writes only the rows it brings. Reading takes each key's greatest row by the columns ``newest_by``,
-    and then by batch. Every ``compact_every`` batches the table is also written whole, so that a read never merges
-    more than that many.
+    An upsert writes only the rows it brings, into a ``History`` that is sorted by the first key and compacted every
+    ``compact_every`` batches. Reading takes each key's greatest row by the columns ``newest_by``, and then by batch.
     """
 
     def __init__(
@@ -78,38 +162,28 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
-        compact_every: int = 16,
+        compact_every: int = 8,
     ):
-        stored_schema = f"{schema}, _batch bigint"
-        self._changes = WriteLog(spark, f"{folder}/changes", stored_schema)
-        self._compacted = WriteLog(spark, f"{folder}/compacted", stored_schema)
-        self._keys = keys
-        self._order = [*newest_by, "_batch"]
-        self._compact_every = compact_every
-
-    def _live_writes(self) -> tuple[list[int], list[int]]:
-        """The last compacted write, if any, and the changes since."""
-        base = self._compacted.numbers()[-1:]
-        return base, [number for number in self._changes.numbers() if not base or number > base[0]]
+        def newest(rows: DataFrame) -> DataFrame:
+            return last_per_key(rows, keys, [*newest_by, "_batch"])
+
+        self._first_key = keys[0]
+        self._history = History(spark, folder, f"{schema}, _batch bigint", keys[0], compact_every, newest)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
-        batch = self._changes.next_number() if batch is None else batch
-        stored = self._changes.write(rows.withColumn("_batch", F.expr(f"{batch}L")), batch)
-        _, changes = self._live_writes()
-        if len(changes) >= self._compact_every:
-            self._compacted.write(self._read_stored(), changes[-1])
-        return stored.drop("_batch")
-
-    def _read_stored(self, only: DataFrame | None = None) -> DataFrame:
-        base, changes = self._live_writes()
-        rows = self._changes.read(changes)
-        if base:
-            rows = rows.unionByName(self._compacted.read(base))
-        if only is not None:
-            rows = enrich(rows, only, only.columns, "inner")
-        return last_per_key(rows, self._keys, self._order) if len(base) + len(changes) > 1 else rows
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it stands. ``only`` lists distinct values of key columns; other rows are not even merged."""
-        return self._read_stored(only).drop("_batch")
+        batch = self._history.next_number() if batch is None else batch
+        return self._history.append(rows.withColumn("_batch", F.expr(f"{batch}L")), batch).drop("_batch")
+
+    def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The table as it stands, or stood ``before`` a batch.
+
+        ``only`` lists distinct values of key columns. Other rows are not merged, and if the first key is among those
+        columns, most are not even read.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            near = rows.where(near_values(only, self._first_key)) if self._first_key in only.columns else rows
+            return enrich(near, only, only.columns, "inner")
+
+        return self._history.read(before, None if only is None else wanted).drop("_batch")

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilewright.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, whole_seconds
 from tilewright.operators.joins import band_join
-from tilewright.sources.stores import WriteLog
+from tilewright.sources.stores import History, WriteLog, near_values
 from tilewright.streaming.sink import start_batches
 from tilewright.vocabulary import AREAS, BRAIN, BRAIN_OVERVIEW, CORD
 
 _MAX_GAP_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
-_OVERVIEW_SCHEMA = "seq bigint, sample_id string, area string, micros bigint"
+_OVERVIEW_SCHEMA = "seq bigint, sample_id string, area string, micros bigint, day bigint"
 _PAIR_SCHEMA = "brain_seq bigint, cord_seq bigint, sample_id string, gap_seconds bigint"
 
 
@@ -33,17 +33,18 @@ class BrainCordPairs:
     """The brain and cord overviews of one specimen that were captured at most a day apart.
 
     A partner may arrive any time later, so a stream-to-stream join could never let go of its state. Each batch is
-    instead joined with a narrow table of the overviews before it.
+    instead joined with a narrow history of the overviews before it, of which it reads only the days around its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._overviews = WriteLog(spark, f"{folder}/overviews", _OVERVIEW_SCHEMA)
+        self._overviews = History(spark, f"{folder}/overviews", _OVERVIEW_SCHEMA, cluster_by="day")
         self._pairs = WriteLog(spark, f"{folder}/pairs", _PAIR_SCHEMA)
 
     def _store(self, overviews: DataFrame, batch: int) -> None:
-        earlier = self._overviews.read(self._overviews.numbers(before=batch))
-        new = self._overviews.write(overviews, batch)
+        new = self._overviews.append(overviews.withColumn("day", F.expr(f"micros DIV {_MAX_GAP_MICROS}")), batch)
+        days = new.selectExpr("explode(sequence(day - 1, day + 1)) AS day")
+        earlier = self._overviews.read(batch, select=lambda rows: rows.where(near_values(days, "day")))
         formed = _pair(_brains(new), _cords(earlier.union(new))).union(_pair(_brains(earlier), _cords(new)))
         self._pairs.write(formed, batch)
 
