@@ -42,13 +42,15 @@ def impute(rows: DataFrame, is_training: Column, label: str, contexts: Sequence[
     """
     rules = tabulate(_learn_rules(rows.where(is_training), label, contexts))
     overall = rules.where("context = ''").select("rule").scalar()
-    scored = rows.where(~holds(is_training)).drop(label)
+    asked, columns = rows.where(~holds(is_training)), sorted({column for context in contexts for column in context})
+    scored = asked.select(*columns).distinct()
     for index, context in enumerate(contexts):
         of_context = rules.where(f"context = '{','.join(sorted(context))}'")
         scored = enrich(scored, of_context.selectExpr(*context, f"rule AS rule_{index}"), context)
     surest = F.array_max(F.array(*(f"rule_{index}" for index in range(len(contexts)))))
     guessed = scored.withColumn("rule", F.coalesce(surest, overall)).where("rule IS NOT NULL")
-    return guessed.select("seq", "rule.guess", "rule.confidence")
+    guesses = guessed.select(*columns, "rule.guess", "rule.confidence")
+    return enrich(asked.select("seq", *columns), guesses, columns, "inner").select("seq", "guess", "confidence")
 
 
 def predict_area(images: DataFrame, learn_before: datetime) -> DataFrame:

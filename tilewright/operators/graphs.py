@@ -5,13 +5,12 @@ task first settles what it can among the edges it holds, as a partial aggregate
 findings. Long chains thus take few passes, and no task needs a whole component.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ ship_with_tasks(__name__)
 
 # Bounds a task's memory: half a million edges at Spark's default Arrow batch size.
 _BATCHES_PER_CHUNK = 50
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -89,24 +89,30 @@ def connected_components(members: DataFrame) -> DataFrame:
 def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spread the known ``(hops, source)`` along a chunk of edges, and report the vertices that this improves."""
     for edges in _chunks(batches):
-        neighbours, known, root_of = defaultdict(list), {}, {}
-        for edge in edges.to_pylist():
-            for end, other in (("a", "b"), ("b", "a")):
-                neighbours[edge[end]].append(edge[other])
-                root_of[edge[end]] = edge["root"]
-                if edge[f"{end}_hops"] is not None:
-                    known[edge[end]] = (edge[f"{end}_hops"], edge[f"{end}_source"])
-        frontier = sorted((*path, vertex) for vertex, path in known.items())
-        improved = []
-        while frontier:
-            hops, source, vertex = heapq.heappop(frontier)
-            if vertex in neighbours:
-                if known.get(vertex) != (hops, source):
-                    improved.append({"vertex": vertex, "hops": hops, "source": source, "root": root_of[vertex]})
-                for neighbour in neighbours.pop(vertex):
-                    heapq.heappush(frontier, (hops + 1, source, neighbour))
-        if improved:
-            yield pa.RecordBatch.from_pylist(improved)
+        ends, hops, sources = (
+            pa.concat_arrays(edges[f"a{suffix}"].chunks + edges[f"b{suffix}"].chunks)
+            for suffix in ("", "_hops", "_source")
+        )
+        vertices, names = ends.dictionary_encode(), sources.unique().drop_null().sort()
+        tails = vertices.indices.to_numpy()
+        by_tail = np.argsort(tails)
+        heads, degrees = np.roll(tails, len(edges))[by_tail], np.bincount(tails)
+        first_edges = np.cumsum(degrees) - degrees
+        # A path is one number that sorts by hops and then by source.
+        known = np.full(len(degrees), _UNREACHED)
+        known[tails] = pc.add(pc.multiply(hops, len(names)), pc.index_in(sources, names)).fill_null(_UNREACHED)
+        paths, frontier = known.copy(), np.flatnonzero(known != _UNREACHED)
+        while len(frontier):
+            fan = degrees[frontier]
+            reached = heads[np.repeat(first_edges[frontier] - np.cumsum(fan) + fan, fan) + np.arange(fan.sum())]
+            offers = np.repeat(paths[frontier] + len(names), fan)
+            frontier = np.unique(reached[offers < paths[reached]])
+            np.minimum.at(paths, reached, offers)
+        if len(improved := np.flatnonzero(paths < known)):
+            roots = edges["root"].combine_chunks().take(by_tail[first_edges[improved]] % len(edges))
+            n_hops, source = np.divmod(paths[improved], len(names))
+            columns = vertices.dictionary.take(improved), n_hops, names.take(source), roots
+            yield pa.record_batch(list(columns), ["vertex", "hops", "source", "root"])
 
 
 def _spread(edges: DataFrame, paths: DataFrame) -> DataFrame:

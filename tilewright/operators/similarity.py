@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.operators.groups import with_group_summary
+from tilewright.sources.scratch import checkpoint
+
 _OWNERS_PER_BLOCK = 256
 
 
@@ -40,29 +43,29 @@ def shared_item_counts(members: DataFrame, kind: str, item: str, owner: str) ->
     ``members`` says which owner has which item. The result has the columns ``first``, ``second``, ``kind`` and
     ``n_shared``, with ``first`` before ``second``.
 
-    Pairs are never formed per row or per item. Items with the same owners are first merged into one weighted
-    set, each of whose pairs is a row of the result. A large set is cut into blocks that different tasks pair up.
+    Pairs are never formed per row. An item's owners are hashed into small blocks before they are gathered, and
+    different tasks pair the blocks up. Equal pairs of blocks, as of items with the same owners, are merged first.
     """
-    owner_sets = (
-        members.select(kind, item, owner)
-        .distinct()
-        .groupBy(kind, item)
-        .agg(F.expr(f"sort_array(collect_list(`{owner}`)) AS owners"))
-        .where("size(owners) > 1")
-        .groupBy(kind, "owners")
-        .count()
+    owned = members.select(kind, item, owner).distinct()
+    sized = with_group_summary(owned, [kind, item], F.expr("count(*) AS n"), spread_by=[owner], having="n > 1")
+    n_blocks = f"ceil(n / {_OWNERS_PER_BLOCK})"
+    placed = sized.selectExpr("*", f"{n_blocks} AS n_blocks", f"pmod(xxhash64(`{owner}`), {n_blocks}) AS block")
+    gathered = F.expr(f"sort_array(collect_list(`{owner}`)) AS owners")
+    blocks = checkpoint(placed.groupBy(kind, item, "n_blocks", "block").agg(gathered))
+    lower = blocks.where("block + 1 < n_blocks").selectExpr(
+        kind, item, "block AS i", "explode(sequence(block + 1, n_blocks - 1)) AS j", "owners AS ones"
     )
-    size = _OWNERS_PER_BLOCK
-    block_pairs = (
-        owner_sets.selectExpr("*", f"explode(sequence(1, size(owners), {size})) AS i")
-        .selectExpr("*", f"explode(sequence(i, size(owners), {size})) AS j")
-        .selectExpr(kind, "count", f"slice(owners, i, {size}) AS firsts", f"slice(owners, j, {size}) AS seconds")
-        .repartition("firsts", "seconds")
+    upper = blocks.where("block > 0").selectExpr(
+        kind, item, "explode(sequence(0, block - 1)) AS i", "block AS j", "owners AS others"
     )
+    across = lower.join(upper, [kind, item, "i", "j"]).selectExpr(kind, "ones", "others", "true AS is_across")
     return (
-        block_pairs.selectExpr(kind, "count", "explode(firsts) AS first", "seconds")
-        .selectExpr(kind, "count", "first", "explode(seconds) AS second")
-        .where("first < second")
-        .groupBy("first", "second", kind)
+        across.union(blocks.selectExpr(kind, "owners", "owners", "false"))
+        .groupBy(kind, "ones", "others", "is_across")
+        .count()
+        .selectExpr(kind, "count", "is_across", "explode(ones) AS one", "others")
+        .selectExpr(kind, "count", "is_across", "one", "explode(others) AS other")
+        .where("is_across OR one < other")
+        .groupBy(F.expr("least(one, other) AS first"), F.expr("greatest(one, other) AS second"), kind)
         .agg(F.expr("sum(count) AS n_shared"))
     )

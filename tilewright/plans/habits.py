@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tilewright.operators.groups import first_per_key, with_group_summary
 from tilewright.operators.joins import enrich, join_on
-from tilewright.sources.scratch import checkpoint, tabulate
+from tilewright.sources.scratch import checkpoint
 
 RULE_COLUMNS = ("doi", "effector", "mounting_protocol", "age", "gender")
 SCORED_COLUMNS = ("gender", "area", "age", "effector", "objective_name", "mounting_protocol")
@@ -49,15 +49,19 @@ def protocol_rules(images: DataFrame, min_slides: int = 5, one_in: int = 500, mi
 
 
 def unusual_scores(images: DataFrame) -> DataFrame:
-    """Score how surprising each image's metadata is within its publication, in nats, and name its rarest column."""
-    rows = images.where("doi IS NOT NULL").select("seq", "doi", *SCORED_COLUMNS)
-    counts = rows.unpivot("doi", list(SCORED_COLUMNS), "name", "value").groupBy("doi", "name", "value").count()
-    totalled = with_group_summary(counts, ["doi", "name"], F.expr("sum(count) AS total"), spread_by=["value"])
-    odds = tabulate(totalled.selectExpr("doi", "name", "value", "total / count AS odds"))
-    for column in SCORED_COLUMNS:
-        of_column = odds.where(f"name = '{column}'").selectExpr("doi", f"value AS {column}", f"odds AS {column}_odds")
-        rows = enrich(rows, of_column, ["doi", column])
-    score = " + ".join(f"ln({column}_odds)" for column in SCORED_COLUMNS)
-    longest = f"greatest({', '.join(f'{column}_odds' for column in SCORED_COLUMNS)})"
-    rarest = " ".join(f"WHEN {column}_odds THEN '{column}'" for column in SCORED_COLUMNS)
-    return rows.selectExpr("seq", f"{score} AS score", f"CASE {longest} {rarest} END AS rarest_column")
+    """Score how surprising each image's metadata is within its publication, in nats, and name its rarest column.
+
+    Each distinct combination of values is scored once, and the images meet their scores in a single join.
+    """
+    rows = images.where("doi IS NOT NULL").select("seq", "doi", F.array(*SCORED_COLUMNS).alias("combination"))
+    combinations = checkpoint(rows.groupBy("doi", "combination").count())
+    sized = with_group_summary(combinations, ["doi"], F.expr("sum(count) AS total"), spread_by=["combination"])
+    values = sized.selectExpr("*", "posexplode(combination) AS (column_no, value)")
+    counts = combinations.selectExpr("doi", "count", "posexplode(combination) AS (column_no, value)")
+    keys = ["doi", "column_no", "value"]
+    shared = enrich(values, counts.groupBy(*keys).agg(F.expr("sum(count) AS n_alike")), keys, "inner")
+    # Summed in a fixed order, so that the rounding is the same in every run.
+    score = "aggregate(sort_array(collect_list(ln(total / n_alike))), 0D, (so_far, nats) -> so_far + nats) AS score"
+    rarest = F.lit(list(SCORED_COLUMNS))[F.expr("min_by(column_no, struct(n_alike, column_no))")].alias("rarest_column")
+    scores = shared.groupBy("doi", "combination").agg(F.expr(score), rarest)
+    return enrich(rows, scores, ["doi", "combination"], "inner").select("seq", "score", "rarest_column")
