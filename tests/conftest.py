@@ -27,14 +27,20 @@ def as_at_scale(spark) -> Iterator[None]:
         yield
 
 
+def _data_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name).resolve())
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").resolve())
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01").resolve())
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
