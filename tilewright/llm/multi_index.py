@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tilewright.llm.arrays import list_lengths, offsets_of, ranges, run_bounds, scramble
 from tilewright.llm.frames import store
+from tilewright.llm.sampling import hash_sample
 from tilewright.llm.vectors import exact_dots, is_usable, matrix
 from tilewright.operators.ordering import top_per_key
 
@@ -189,7 +190,7 @@ class MultiIndex:
 
     def _budget(self, queries: DataFrame, k: int, recall: float, n_trials: int) -> int:
         """The least number of entries to visit at which trial queries meet ``recall`` of their true neighbours."""
-        trials = queries.orderBy(F.xxhash64("vec_id", "query_hash")).limit(n_trials).toArrow()
+        trials = hash_sample(queries, n_trials).toArrow()
         if not len(trials):
             return k + 1
         (trials,), dimension = trials.combine_chunks().to_batches(), self.dimension
@@ -235,7 +236,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384, shard_rows: int =
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     usable = usable.where(F.size("vector") == dimension)
-    sample = matrix(usable.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()["vector"], dimension)
+    drawn = hash_sample(usable.select("vector"), sample_rows).withColumn("draw", F.xxhash64("vector")).toArrow()
+    sample = matrix(drawn.sort_by("draw")["vector"], dimension)
     n_centroids = min(math.ceil(math.sqrt(n_rows / _ENTRIES_PER_CELL)), MAX_CENTROIDS)
     books = [_k_means(half, n_centroids) if n_rows else half for half in _halves(sample)]
     cells = usable.mapInArrow(lambda rows: (pa.record_batch({"cell": _cells(r["vector"], books)}) for r in rows), "cell bigint")
