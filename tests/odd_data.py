@@ -72,6 +72,9 @@ _DOCUMENT = json.dumps(
 CATALOGUES = {
     "plain.json": _DOCUMENT.encode(),
     "_hidden/é [1]+%20:.json.gz": gzip.compress(_DOCUMENT.encode()),
+    f"{'图' * 30}.json": _DOCUMENT.encode(),
+    f"_{'长' * 120}.json": _DOCUMENT.encode(),
+    "stray.parquet": b"PAR1",
     "escapes.json": (
         b' {"images":\n[{"d\\u006fi": "\\ud83d\\udc1d\\n", "age": "", "line": "null", "ad": true, "ad": 2.5}]}\n'
     ),
@@ -170,6 +173,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "image_files": [{**row, "filename": rng.choice(filenames)} for row in rng.sample(current, 150)],
         "constructs": [_construct(rng) for _ in range(14)],
         "construct_fixes": fixes + fixes[:5],
+        "known_constructs": [{"entry_id": -n, "construct": name} for n, name in enumerate(CONSTRUCTS[1:] * 2, 1)],
         "reporters": [
             {"reporter_code": code, "genotype": genotype}
             for code, genotype in [

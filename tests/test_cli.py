@@ -65,6 +65,21 @@ def test_literal_dois_match_only_themselves(command, tmp_path):
     assert [record[0] for record in accepted] == ["w(21).4", "d.1"]
 
 
+def test_legacy_holds_unknown_constructs_and_counts_its_warnings(command, tmp_path):
+    (tmp_path / "known.tsv").write_text("construct\na\n")
+    (tmp_path / "odd.csv").write_text("doi,filename,publishing_name,ad,dbd,gender,area\nd.1,f,A1,,,Male,VNC\nd.1,g,B1\n")
+    printed = command(*LEGACY, listing="odd.csv", constructs="constructs.tsv", **{"known-constructs": "known.tsv"})
+    warnings = tmp_path / "out" / "warnings_atlas_250701.tsv"
+    assert printed == f"unrecognised\t1\nSexes and areas without a term: 2; see {warnings}\n"
+    assert [record[0] for record in read_output(tmp_path / "out" / "split_atlas_unrec_250701.tsv")[1]] == ["f"]
+
+
+def test_release_reports_a_wrong_file(spark, command, tmp_path):
+    table(spark, FIX_SCHEMA, []).write.parquet(str(tmp_path / "fixes"))
+    printed = command("release", *RUN, images="listing.csv", fixes="fixes", **LOOKUPS)
+    assert printed == f"Some files could not be loaded; see {tmp_path}/out/release_bad_files_atlas_250701.tsv\n"
+
+
 def test_a_wrong_file_is_reported(command, tmp_path):
     report = tmp_path / "out" / "bad_files_atlas_250701.tsv"
     printed = command(*LEGACY, listing="listing.csv", constructs="denylist.tsv")
@@ -102,3 +117,6 @@ def test_a_loaded_table_compares_with_a_json_snapshot(command, tmp_path):
     assert read_output(tmp_path / "out" / "publications.tsv")[1] == [
         ["draft", "0", "1", "", "1", "removed"], ["d.1", "2", "1", "1", "2", "kept"]
     ]
+    assert ["sampleId", "string", "7000000000000000001", "number", "7000000000000000001"] in read_output(
+        tmp_path / "out" / "records.tsv"
+    )[1]

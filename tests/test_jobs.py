@@ -105,7 +105,7 @@ def test_a_run_writes_its_outputs_and_a_rerun_leaves_no_stale_quarantine(spark,
 
 def test_an_empty_run_writes_headers_and_its_name_cannot_leave_the_folder(spark, tmp_path):
     run = replace(RUN, doi_pattern="nothing", dataset="../a: b", curator=None)
-    assert curate_dataset(run, images(spark, {}), lookups(spark), str(tmp_path / "out")).isEmpty()
+    assert curate_dataset(run, images(spark, {}), lookups(spark), str(tmp_path / "out")).records.isEmpty()
     stem = "..%2Fa%3A b_250701"
     assert names_in(tmp_path) == {"out"}
     assert names_in(tmp_path / "out") == {f"split_{stem}.tsv", f"allsplit_{stem}.tsv", f"split_{stem}.yaml"}
@@ -196,6 +196,43 @@ def test_no_record_is_released_twice(spark, tmp_path):
     assert releases == [["20x-Brain-B1"], ["20x-Brain-C1"]]
 
 
+def test_every_record_lies_in_one_live_output_after_a_rerun_between_releases(spark, tmp_path):
+    named = [{"publishing_name": name, "sample_id": str(n)} for n, name in enumerate(["A1", "B1", "C1", "B1", "B1"])]
+    fixes = [(1, "B1", "a", "d", False, at(1)), (2, "B1", "a", "d", True, at(2))]
+
+    def release(catalogue, n_fixes: int) -> dict[str, list[str]]:
+        release_held(RUN, catalogue, lookups(spark), table(spark, FIX_SCHEMA, fixes[:n_fixes]), str(tmp_path))
+        return {path.name: [name[-1] for name in filenames(path)] for path in tmp_path.glob("split_*.tsv")}
+
+    for catalogue in (images(spark, *named[:3]), images(spark, *named, named[-1])):
+        curate_dataset(RUN, catalogue, lookups(spark), str(tmp_path))
+        live = release(catalogue, 1)
+    assert live == {
+        "split_atlas_250701.tsv": ["0"],
+        "split_atlas_release1_250701.tsv": ["1", "3", "4", "4"],
+        "split_missing_hemis_atlas_250701.tsv": ["2"],
+    }
+    assert release(catalogue, 2) == live
+    with pytest.raises(ValueError, match="inputs of its run"):
+        release(images(spark, *named[:2]), 1)
+
+
+def test_a_run_warns_once_per_row_and_column_and_a_rerun_leaves_no_stale_warning(spark, tmp_path):
+    twice = lookups(spark, constructs=[("A1", "a", "d"), ("A1", "", "d")])
+    doubly_odd = {"gender": None, "area": "Brain ", "publishing_name": None}
+    dropped = [{"gender": "x", "doi": "e"}, {"gender": "x", "effector": "flip"}, {"area": "brain"}]
+    catalogue = images(spark, {}, *tiles("t", gender="male"), doubly_odd, doubly_odd, *dropped)
+    curated = curate_dataset(RUN, catalogue, twice, str(tmp_path))
+    assert rows(curated.warnings) == {
+        ("gender", "male", "63x-Brain-1", "JRC_A1_Brain_2020_t_63x", "adult brain", True): 1,
+        ("gender", None, "20x-Brain -1", "", "", False): 2,
+        ("area", "Brain ", "20x-Brain -1", "", "", False): 2,
+    }
+    assert curated.n_warnings == len(read_output(tmp_path / "warnings_atlas_250701.tsv")[1]) == 5
+    assert curate_dataset(RUN, images(spark, {}), twice, str(tmp_path)).n_warnings == 0
+    assert "warnings_atlas_250701.tsv" not in names_in(tmp_path)
+
+
 def test_fixes_give_the_same_table_in_any_order_and_a_failed_merge_changes_nothing(spark, tmp_path):
     constructs = [("A", "a", "d"), ("A", "b", "d"), ("B", "a", "d"), ("C", "a", "d"), ("C", "a", "d"), (None, "a", "d")]
     newer = [(2, "A", "new", None, False, at(2)), (3, "B", "a", "d", True, at(2)), (4, None, "x", "x", False, at(2))]

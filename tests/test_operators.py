@@ -176,6 +176,16 @@ def test_pattern_lists_of_any_length_match_alike(spark, page_size):
     assert values(patterns.exclude(subjects, "text"), "text") == Counter(["FLIP", "abcd", "", None])
 
 
+def test_ten_times_the_patterns_take_no_more_jobs(spark):
+    subjects, n_jobs = spark.range(500).selectExpr("string(id) AS text"), []
+    for n_patterns in (201, 2000):
+        spark.sparkContext.setJobGroup(f"patterns-{n_patterns}", "")
+        patterns = PatternList(spark.range(n_patterns).selectExpr("concat('^', id, '$') AS entry"), "entry")
+        assert len(patterns.match_values(subjects, "text").collect()) == min(n_patterns, 500)
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"patterns-{n_patterns}")))
+    assert n_jobs[1] <= n_jobs[0]
+
+
 def test_an_empty_pattern_list_matches_nothing(spark):
     patterns = PatternList(table(spark, "entry string", []), "entry")
     subjects = table(spark, "text string", [("a",), (None,)])

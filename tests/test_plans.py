@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from tests.sessions import settings
 from tilewright.operators.joins import join_on
+from tilewright.plans.curation import select_publications
 from tilewright.queries import audit, constructs, curation, legacy, requests, summaries
+from tilewright.sources.tables import read_table
 
 
 def plan_of(result: DataFrame, capsys) -> str:
@@ -22,6 +24,11 @@ def test_selection_is_one_scan_without_a_shuffle(spark, small_dir, capsys):
     assert not re.search(r"\bExchange\b", plan)
 
 
+def test_exact_dois_are_tested_by_the_scan(spark, small_dir, capsys):
+    selected = select_publications(read_table(spark, small_dir, "images"), ("a", "b"))
+    assert "In(doi, [a,b])" in plan_of(selected, capsys)
+
+
 @pytest.mark.parametrize(
     "query", [summaries.top_lines_per_publication, summaries.review_sample], ids=lambda q: q.__name__
 )

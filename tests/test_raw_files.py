@@ -1,5 +1,6 @@
 """Reading raw files, against Python's own parsers and on damaged files that are made up for the tests."""
 
+import gzip
 import json
 import random
 from collections import Counter, defaultdict
@@ -10,14 +11,26 @@ import pytest
 
 from tests import plain_readers
 from tests.comparison import assert_matches_sql, rows, run_sql, values
+from tests.sessions import settings
 from tests.tables import read_output, table
 from tilewright.jobs.ingest import load_catalogues
+from tilewright.jobs.snapshots import review_snapshots
 from tilewright.queries import files
 from tilewright.queries.curation import CURATED_RECORDS_SQL
 from tilewright.queries.defaults import packed_delimited
 from tilewright.queries.legacy import LEGACY_RECORDS_SQL
 from tilewright.sources.catalogue_json import key_census, parse_catalogues
 from tilewright.sources.delimited import CONSTRUCTS, LISTING, parse_delimited
+from tilewright.sources.inputs import open_images
+from tilewright.sources.parsing import RANGE_BYTES_SETTING
+from tilewright.sources.raw_files import list_files
+
+
+def deliver(folder, contents: dict[str, str | bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
 
 
 def test_every_file_gets_its_status(spark, odd_dir):
@@ -152,3 +165,104 @@ def test_loading_again_adds_only_new_and_repaired_files(spark, tmp_path):
     loaded = load_catalogues(spark, str(delivery), str(folder))
     assert values(loaded, "file_name") == {"a b+%41.json": 2, "later.json": 2}
     assert read_output(folder / "bad_files" / "catalogue")[1] == []
+
+
+def test_values_keep_their_text_however_long_or_deep(spark, tmp_path):
+    numbers = ["1.50", "1e3", "-0", "2123456789012345678.0", "1E400", "7" * 5000, "[" * 50_000 + "]" * 50_000]
+    written = {text: text for text in numbers} | {
+        '{ "z": [1.0, true, null], "é": "\\u00e9\\/\\n", "a": {}, "a": [] }': '{"a":[],"z":[1.0,true,null],"é":"é/\\n"}',
+        "false": "false",
+        '"1.50"': "1.50",
+    }
+    images = ",".join(f'{{"age": {text}}}' for text in written)
+    document = f'{{"note": {numbers[-1]}, "images": [{images}], "count": {numbers[-2]}}}'
+    loaded = parse_catalogues(list_files(spark, deliver(tmp_path, {"a.json": document}))).records()
+    assert sorted(rows(loaded, "place", "age")) == list(enumerate(written.values()))
+
+
+def test_every_delivered_file_is_loaded_or_reported(spark, tmp_path):
+    document = '{"images": [{}]}'
+    names = ["a.json", "_b.json", ".c.json", "sub/a.json", "day=1/d:e.json"]
+    snapshot = open_images(spark, deliver(tmp_path, dict.fromkeys(names, document) | {"x.parquet": "PAR1", "_SUCCESS": ""}))
+    assert values(snapshot.rows, "file_name") == Counter(names)
+    assert rows(snapshot.bad_files, "file_name", "status") == {("x.parquet", "unreadable"): 1}
+    assert open_images(spark, f"raw::{tmp_path}/x.parquet").bad_files.count() == 1
+
+
+def test_catalogues_read_the_same_in_small_ranges(spark, tmp_path):
+    # Texts and nested lists that look like the border between two images.
+    traps = ["plain", 'é},{"doi": "no"},{', [{"a": 1}, {"doi": "no"}, {}] * 9, "\\", "},{" * 60]
+    images = [{"doi": str(n), "note": traps[n % 5]} for n in range(40)]
+    whole, listed = json.dumps({"images": images}), json.dumps(images)
+    good = {
+        "plain.json": whole,
+        "indented.json": json.dumps({"before": images, "images": images, "after": images}, indent=1),
+        "repeated.json": f'{{"images": {listed[:-1]}, 7], "images": {listed}}}',
+        "packed.json.gz": gzip.compress(whole.encode()),
+    }
+    bad = {
+        "cut.json": (whole[:-1], "unreadable"),
+        "trailing.json": (f"{whole},{whole}", "unreadable"),
+        "middle.json": (whole.replace('"20"', "2 0"), "unreadable"),
+        "misfit.json": (f'{{"images": {listed[:-1]}, null]}}', "wrong_shape"),
+        "other.json": (json.dumps({"pictures": images}), "wrong_shape"),
+        "emptied.json": (f'{{"images": {listed}, "images": []}}', "empty"),
+    }
+    folder = deliver(tmp_path, good | {name: content for name, (content, _) in bad.items()})
+    with settings(spark, {RANGE_BYTES_SETTING: "150"}):
+        parsed = parse_catalogues(list_files(spark, folder))
+    assert rows(parsed.records(), "file_name", "place", "doi") == Counter((f, n, str(n)) for f in good for n in range(40))
+    statuses = [(name, "ok", 40) for name in good] + [(name, status, 0) for name, (_, status) in bad.items()]
+    assert rows(parsed.report(), "file_name", "status", "n_records") == Counter(statuses)
+
+
+def test_delimited_files_read_the_same_in_small_ranges(spark, tmp_path):
+    rng = random.Random(1)
+    header = "\n" * 30 + "\t".join(plain_readers.HEADERS["constructs"]) + '\t"more\ncolumns"\n'
+    pieces = ["a", "é", "\t", "\t", '"', "\n", "\n", "\r\n", "\r", "\ufeff"]
+    texts = {f"{n}.tsv": (header + "".join(rng.choices(pieces, k=rng.randrange(150)))).encode() for n in range(100)}
+    texts |= {"damaged.tsv": header.encode() + b"a\tb\n" * 50 + b"\xff", "blank.tsv": b"\n" * 99}
+    whole = parse_delimited(table(spark, "file_name string, content binary", texts.items()), CONSTRUCTS)
+    with settings(spark, {RANGE_BYTES_SETTING: "17"}):
+        ranged = parse_delimited(list_files(spark, deliver(tmp_path, texts)), CONSTRUCTS)
+    assert rows(ranged.rows) == rows(whole.rows)
+    assert rows(ranged.bad_files(), "status") == {("unreadable",): 1, ("wrong_shape",): 1}
+
+
+def test_a_large_file_is_parsed_by_several_tasks_and_adds_nothing_if_its_end_is_damaged(spark, tmp_path):
+    document = json.dumps({"images": [{"doi": str(n)} for n in range(30_000)]})
+    folder = deliver(tmp_path, {"large.json": document, "cut.json.gz": gzip.compress(document.encode())[:-3]})
+    with settings(spark, {RANGE_BYTES_SETTING: "50000"}):
+        loaded = parse_catalogues(list_files(spark, folder)).records()
+    assert rows(loaded, "file_name", "place", "doi") == Counter(("large.json", n, str(n)) for n in range(30_000))
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_a_review_shows_whole_records_and_warns_of_bad_files(spark, tmp_path, caplog):
+    second = '{"images": [{"doi": "d", "n": 1.50, "tags": {"b": [], "a": null}, "Doi": null}, {"late": true}]}'
+    current = {"B.json": '{"images": [{"first": 1}]}', "a.json.gz": gzip.compress(second.encode()), "0.json": "{"}
+    snapshots = deliver(tmp_path / "now", current), deliver(tmp_path / "then", {"a.json": '{"images": [{"doi": "x"}]}'})
+    review = review_snapshots(spark, *snapshots, str(tmp_path))
+    assert list(map(tuple, review.records.collect())) == [
+        ("Doi", "null", None, None, None),
+        ("doi", "string", "d", "absent", None),
+        ("first", "absent", None, None, None),
+        ("late", "absent", None, None, None),
+        ("n", "number", "1.50", None, None),
+        ("tags", "object", '{"a":null,"b":[]}', None, None),
+    ]
+    assert len(read_output(tmp_path / "records.tsv")[1]) == 6
+    assert review.bad_file_reports == [str(tmp_path / "bad_files_current.tsv")] and "incomplete" in caplog.text
+    assert read_output(tmp_path / "bad_files_current.tsv")[1] == [["catalogue", "0.json", "unreadable", "0"]]
+
+
+def test_the_review_of_a_delivery_lists_every_key(spark, odd_dir):
+    keys = {key for _, images in plain_readers.catalogues(odd_dir).values() for image in images for key in image}
+    reviewed = files.review_snapshot_files(spark, odd_dir)
+    assert values(reviewed, "json_key") == Counter(keys)
+    dois = [[row[2] for row in plain_readers.catalogue_rows(odd_dir) if row[0].endswith(".gz") == gz] for gz in (True, False)]
+    assert rows(reviewed.where("json_key = 'doi'"), "current_value", "previous_value") == {(dois[0][1], dois[1][1]): 1}
+
+
+def test_both_jobs_warn_of_their_own_rows(spark, odd_dir, parsed_dir):
+    assert_matches_sql(files.run_term_warnings(spark, odd_dir), files.TERM_WARNINGS_OF_TABLES_SQL, parsed_dir)

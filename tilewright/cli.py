@@ -12,15 +12,14 @@ from tilewright.jobs.batch import RunStore
 from tilewright.jobs.curate import curate_paths, open_inputs
 from tilewright.jobs.ingest import load_catalogues
 from tilewright.jobs.legacy import curate_legacy_paths
-from tilewright.jobs.outputs import Run, RunOutputs
+from tilewright.jobs.outputs import Curated, Run, RunOutputs
 from tilewright.jobs.release import release_held
-from tilewright.jobs.snapshots import compare_snapshots
-from tilewright.operators.patterns import exactly
+from tilewright.jobs.snapshots import review_snapshots
 from tilewright.session import build_session
 from tilewright.sources import filesystem
 from tilewright.sources.tables import write_table
 from tilewright.sources.tsv import write_tsv
-from tilewright.vocabulary import BAD_FILES_NAME
+from tilewright.vocabulary import BAD_FILES_NAME, RELEASE_BAD_FILES_NAME, WARNINGS_NAME
 
 _HELP = {
     "doi": "regular expression for the DOIs to curate; | joins several",
@@ -33,6 +32,7 @@ _HELP = {
     "reporters": "genotypes of the effectors: a Parquet table or CSV",
     "denylist": "stochastic effectors: a Parquet table or TSV",
     "constructs": "constructs of the lines: a Parquet table or TSV",
+    "known_constructs": "hold back records of other constructs than these: a Parquet table or TSV with 'construct'",
     "fixes": "Parquet table of corrections to the constructs",
     "data": "folder of Parquet tables",
     "requests": "Parquet table of requested runs",
@@ -50,36 +50,45 @@ def _print_counts(rows: DataFrame) -> None:
         print(status, count, sep="\t")
 
 
-def _report_run(outputs: RunOutputs, records: DataFrame) -> None:
-    _print_counts(records)
-    bad_files = outputs.path(BAD_FILES_NAME)
-    if filesystem.exists(outputs.spark, bad_files):
-        print(f"Some files could not be loaded; see {bad_files}", file=sys.stderr)
+def _mention_bad_files(spark: SparkSession, report: str) -> None:
+    if filesystem.exists(spark, report):
+        print(f"Some files could not be loaded; see {report}", file=sys.stderr)
+
+
+def _report_run(outputs: RunOutputs, curated: Curated) -> None:
+    _print_counts(curated.records)
+    _mention_bad_files(outputs.spark, outputs.path(BAD_FILES_NAME))
+    if curated.n_warnings:
+        print(f"Sexes and areas without a term: {curated.n_warnings}; see {outputs.path(WARNINGS_NAME)}", file=sys.stderr)
 
 
 def _run(args: argparse.Namespace, template: str | None = None) -> Run:
-    doi_pattern = exactly(args.doi.split("|")) if args.literal else args.doi
+    doi_pattern = tuple(args.doi.split("|")) if args.literal else args.doi
     return Run(doi_pattern, args.dataset, args.year, args.curator, args.run_date, template)
 
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate one dataset from the catalogue."""
     run = _run(args)
-    records = curate_paths(spark, run, args.images, args.reporters, args.denylist, args.constructs, args.out)
-    _report_run(RunOutputs(spark, args.out, run), records)
+    curated = curate_paths(spark, run, args.images, args.reporters, args.denylist, args.constructs, args.out)
+    _report_run(RunOutputs(spark, args.out, run), curated)
 
 
 def _legacy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate one dataset from a listing of aligned image files."""
     run = _run(args, args.template)
-    records = curate_legacy_paths(spark, run, args.listing, args.constructs, args.out)
-    _report_run(RunOutputs(spark, args.out, run), records)
+    curated = curate_legacy_paths(spark, run, args.listing, args.constructs, args.out, args.known_constructs)
+    _report_run(RunOutputs(spark, args.out, run), curated)
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> None:
     """Release the records of an earlier curate command that fixes make loadable; repeat that command's options."""
-    images, lookups, _ = open_inputs(spark, args.images, args.reporters, args.denylist, args.constructs)
-    _print_counts(release_held(_run(args), images, lookups, spark.read.parquet(args.fixes), args.out))
+    run = _run(args)
+    images, lookups, bad_files = open_inputs(spark, args.images, args.reporters, args.denylist, args.constructs, run)
+    try:
+        _print_counts(release_held(run, images, lookups, spark.read.parquet(args.fixes), args.out, bad_files))
+    finally:
+        _mention_bad_files(spark, RunOutputs(spark, args.out, run).path(RELEASE_BAD_FILES_NAME))
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,10 +100,8 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the publications of two snapshots, and which of them came and went."""
-    compared = compare_snapshots(spark, args.current, args.previous)
-    write_tsv(compared.orderBy("place_current", "place_previous"), f"{args.out}/publications.tsv")
-    _print_counts(compared)
+    """List the publications that came and went between two snapshots, and show a record of each side by side."""
+    _print_counts(review_snapshots(spark, args.current, args.previous, args.out, args.place).publications)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
             today = datetime.now(timezone.utc).date()
             command.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
             command.add_argument("--literal", action="store_true", help="take --doi as exact DOIs, joined by |")
+    commands.choices["legacy"].add_argument("--known-constructs", help=_HELP["known_constructs"])
+    commands.choices["compare"].add_argument("--place", type=int, default=1, help="of the records to show, from 0")
     commands.choices["query"].add_argument("query", type=_find_query, help="for example audit.selection_funnel")
     return parser
 

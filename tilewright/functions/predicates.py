@@ -20,6 +20,11 @@ def is_published() -> Column:
     return contains("published_externally", PUBLISHED_MARK)
 
 
+def is_chosen(dois: str | tuple[str, ...]) -> Column:
+    """Whether an image's DOI matches a regular expression anywhere, or is exactly one of a tuple, as a scan can test."""
+    return F.rlike("doi", F.lit(dois)) if isinstance(dois, str) else F.col("doi").isin(*dois)
+
+
 def in_branch(*branches: Branch) -> Column:
     """Whether an image belongs to any of the branches. Tests are by substring, so it can belong to several."""
     return reduce(or_, (contains("area", branch.area) & contains("objective", branch.objective) for branch in branches))

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright import vocabulary
+from tilewright.functions.predicates import is_chosen
 from tilewright.functions.text import tsv_line
-from tilewright.jobs.outputs import Run, RunOutputs
+from tilewright.jobs.outputs import Curated, Run, RunOutputs
 from tilewright.operators.ordering import number_sorted
-from tilewright.plans.curation import Lookups, Selection, make_sorted_records, select_publications
+from tilewright.plans.curation import (
+    Lookups,
+    Selection,
+    annotate,
+    make_sorted_records,
+    select_publications,
+    term_warnings,
+)
 from tilewright.schema import RECORD_FIELDS
 from tilewright.session import run_together
 from tilewright.sources.delimited import CONSTRUCTS, DENYLIST, REPORTERS
@@ -16,8 +24,8 @@ from tilewright.sources.scratch import checkpoint
 from tilewright.sources.tsv import header_line
 
 
-def _select(run: Run, images: DataFrame, lookups: Lookups) -> Selection:
-    return Selection(select_publications(images, run.doi_pattern), lookups)
+def _select(run: Run, images: DataFrame, lookups: Lookups, for_archive: bool = True) -> Selection:
+    return Selection(select_publications(images, run.doi_pattern), lookups, for_archive=for_archive)
 
 
 def _sorted_records(run: Run, selection: Selection, lookups: Lookups) -> DataFrame:
@@ -27,9 +35,9 @@ def _sorted_records(run: Run, selection: Selection, lookups: Lookups) -> DataFra
 
 def curate_dataset(
     run: Run, images: DataFrame, lookups: Lookups, folder: str, bad_files: DataFrame | None = None
-) -> DataFrame:
-    """Write a dataset's accepted records, quarantine and archive, then its manifest, and return the records."""
-    outputs = RunOutputs(images.sparkSession, folder, run)
+) -> Curated:
+    """Write a dataset's accepted records, quarantine, archive and warnings, and then its manifest."""
+    outputs, year = RunOutputs(images.sparkSession, folder, run), F.lit(run.year)
     selection = _select(run, images, lookups)
 
     def write_records() -> DataFrame:
@@ -37,23 +45,27 @@ def curate_dataset(
         outputs.write_records(ordered, RECORD_FIELDS)
         return ordered
 
-    def write_audit_trail() -> None:
-        outputs.write(selection.archive_rows(F.lit(run.year)), vocabulary.ARCHIVE_NAME)
-        if bad_files is not None:
-            outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME)
-
     with outputs.new_edition():
-        written, _ = run_together(outputs.spark, write_records, write_audit_trail)
-    return written
+        records, warnings, *_ = run_together(
+            outputs.spark,
+            write_records,
+            lambda: outputs.write_warnings(term_warnings(annotate(selection.branch_rows(), year), lookups.constructs)),
+            lambda: outputs.write(selection.archive_rows(year), vocabulary.ARCHIVE_NAME),
+            lambda: outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME),
+        )
+    return Curated(records, *warnings)
 
 
 def open_inputs(
-    spark: SparkSession, images: str, reporters: str, denylist: str, constructs: str
+    spark: SparkSession, images: str, reporters: str, denylist: str, constructs: str, run: Run | None = None
 ) -> tuple[DataFrame, Lookups, DataFrame | None]:
-    """The images and lookups at four paths of tables or raw files, and the report on the bad ones of those files."""
+    """The images and lookups at four paths of tables or raw files, and the report on the bad ones of those files.
+
+    If they are for just one ``run``, the images of other publications may be left out.
+    """
     catalogue, *tables = inputs = run_together(
         spark,
-        lambda: open_images(spark, images),
+        lambda: open_images(spark, images, is_chosen(run.doi_pattern) if run else None),
         lambda: open_delimited(spark, reporters, REPORTERS),
         lambda: open_delimited(spark, denylist, DENYLIST),
         lambda: open_delimited(spark, constructs, CONSTRUCTS),
@@ -63,15 +75,15 @@ def open_inputs(
 
 def curate_paths(
     spark: SparkSession, run: Run, images: str, reporters: str, denylist: str, constructs: str, folder: str
-) -> DataFrame:
+) -> Curated:
     """``curate_dataset`` on inputs given as paths of tables or raw files. Bad files are reported and passed over."""
-    catalogue, lookups, bad_files = open_inputs(spark, images, reporters, denylist, constructs)
+    catalogue, lookups, bad_files = open_inputs(spark, images, reporters, denylist, constructs, run)
     return curate_dataset(run, catalogue, lookups, folder, bad_files)
 
 
 def archive_dataset(run: Run, images: DataFrame, lookups: Lookups, folder: str) -> DataFrame:
     """Write only a dataset's audit archive, and return its rows."""
-    archive = checkpoint(_select(run, images, lookups).archive_rows(F.lit(run.year)))
+    archive = _select(run, images, lookups).archive_rows(F.lit(run.year))
     RunOutputs(images.sparkSession, folder, run).write(archive, vocabulary.ARCHIVE_NAME)
     return archive
 
@@ -79,7 +91,8 @@ def archive_dataset(run: Run, images: DataFrame, lookups: Lookups, folder: str)
 def export_records(run: Run, images: DataFrame, lookups: Lookups, folder: str) -> DataFrame:
     """Write only a dataset's two record outputs, and return their lines, numbered from the header's 0."""
     outputs = RunOutputs(images.sparkSession, folder, run)
-    numbered = number_sorted(_sorted_records(run, _select(run, images, lookups), lookups), "number", start=1)
+    selection = _select(run, images, lookups, for_archive=False)
+    numbered = number_sorted(_sorted_records(run, selection, lookups), "number", start=1)
 
     is_accepted = f"status = '{vocabulary.ACCEPTED}'"
     (n_accepted, n_records), _ = run_together(

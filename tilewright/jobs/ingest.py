@@ -12,7 +12,7 @@ from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
 from tilewright.sources.delimited import LAYOUTS, parse_delimited
 from tilewright.sources.inputs import catalogue_log
 from tilewright.sources.parsing import WRONG_SHAPE, ParsedFiles
-from tilewright.sources.raw_files import read_files
+from tilewright.sources.raw_files import list_files
 from tilewright.sources.tables import write_table
 from tilewright.sources.tsv import write_tsv
 
@@ -24,7 +24,7 @@ def load_catalogues(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """
     log = catalogue_log(spark, folder)
     loaded = ParsedFiles(CATALOGUE, log.read()).good_files()
-    added = log.write(parse_catalogues(read_files(spark, path).join(loaded, "file_name", "left_anti")).rows)
+    added = log.write(parse_catalogues(list_files(spark, path).join(loaded, "file_name", "left_anti")).rows)
     write_tsv(ParsedFiles(CATALOGUE, added).bad_files(), f"{folder}/bad_files/{CATALOGUE}")
     return ParsedFiles(CATALOGUE, log.read()).records()
 
@@ -33,7 +33,7 @@ def load_delimited(spark: SparkSession, paths: Mapping[str, str], folder: str) -
     """Convert the CSV or TSV files of each kind in ``paths`` into the table of that name in ``folder``."""
 
     def load(kind: str, path: str) -> DataFrame:
-        parsed = parse_delimited(read_files(spark, path), LAYOUTS[kind]).saved()
+        parsed = parse_delimited(list_files(spark, path), LAYOUTS[kind])
         run_together(
             spark,
             lambda: write_table(parsed.records(), folder, kind),
@@ -49,9 +49,13 @@ def check_delivery(catalogues: DataFrame, delimited: DataFrame) -> DataFrame:
 
     Both tables hold ``file_name`` and ``content``; ``delimited`` also names each file's ``kind``.
     """
-    reports = [parse_catalogues(catalogues).report()]
-    for kind, layout in LAYOUTS.items():
-        reports.append(parse_delimited(delimited.where(f"kind = '{kind}'"), layout).report())
+    no_records = F.lit(False)
+    parsed = run_together(
+        catalogues.sparkSession,
+        partial(parse_catalogues, catalogues, no_records),
+        *(partial(parse_delimited, delimited.where(f"kind = '{kind}'"), LAYOUTS[kind], no_records) for kind in LAYOUTS),
+    )
+    reports = [files.report() for files in parsed]
     unknown = delimited.where(~F.col("kind").isin(*LAYOUTS))
     reports.append(unknown.selectExpr("kind", "file_name", f"'{WRONG_SHAPE}' AS status", "0L AS n_records"))
     return union_all(reports)

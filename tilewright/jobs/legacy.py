@@ -1,63 +1,103 @@
 """Running the older job for one dataset."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright import vocabulary
-from tilewright.jobs.outputs import Run, RunOutputs
-from tilewright.plans.curation import with_status
-from tilewright.plans.legacy import curate_listing, find_unrecognised
+from tilewright.functions.predicates import is_chosen
+from tilewright.jobs.outputs import Curated, Run, RunOutputs
+from tilewright.plans.curation import construct_rows, term_warnings, with_status
+from tilewright.plans.legacy import find_unrecognised, make_legacy_records, name_files
 from tilewright.schema import LEGACY_RECORD_FIELDS
 from tilewright.session import run_together
-from tilewright.sources.delimited import CONSTRUCTS, LISTING
+from tilewright.sources.delimited import CONSTRUCTS, KNOWN_CONSTRUCTS, LISTING
 from tilewright.sources.inputs import all_bad_files, open_delimited
 from tilewright.sources.scratch import checkpoint
 
 
-def _ordered_records(run: Run, listing: DataFrame, constructs: DataFrame) -> DataFrame:
-    records = curate_listing(listing, constructs, run.doi_pattern, run.year)
-    return checkpoint(records.orderBy("status", "seq", *LEGACY_RECORD_FIELDS))
+def _run(
+    outputs: RunOutputs,
+    listing: DataFrame,
+    constructs: DataFrame,
+    bad_files: DataFrame | None,
+    deliver: Callable[[DataFrame], DataFrame],
+) -> Curated:
+    """One edition, whose sorted records ``deliver`` writes and turns into the result."""
+    constructs = construct_rows(constructs)
+    named = name_files(listing, outputs.run.doi_pattern, outputs.run.year)
+
+    def write_records() -> DataFrame:
+        return deliver(checkpoint(make_legacy_records(named, constructs).orderBy("status", "seq", *LEGACY_RECORD_FIELDS)))
+
+    with outputs.new_edition():
+        records, warnings, _ = run_together(
+            outputs.spark,
+            write_records,
+            lambda: outputs.write_warnings(term_warnings(named, constructs)),
+            lambda: outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME),
+        )
+    return Curated(records, *warnings)
 
 
 def curate_legacy(
     run: Run, listing: DataFrame, constructs: DataFrame, folder: str, bad_files: DataFrame | None = None
-) -> DataFrame:
-    """Write a listing's accepted records and quarantine, then the manifest, and return the records."""
+) -> Curated:
+    """Write a listing's accepted records, quarantine and warnings, and then the manifest."""
     outputs = RunOutputs(listing.sparkSession, folder, run)
-    records = _ordered_records(run, listing, constructs)
-    with outputs.new_edition():
-        outputs.write_records(records, LEGACY_RECORD_FIELDS)
-        if bad_files is not None:
-            outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME)
-    return records.drop("publishing_name")
 
+    def deliver(records: DataFrame) -> DataFrame:
+        outputs.write_records(records, LEGACY_RECORD_FIELDS)
+        return records.drop("publishing_name")
 
-def curate_legacy_paths(spark: SparkSession, run: Run, listing: str, constructs: str, folder: str) -> DataFrame:
-    """``curate_legacy`` on inputs given as paths of tables or raw files. Bad files are reported and passed over."""
-    files, lookup = run_together(
-        spark, lambda: open_delimited(spark, listing, LISTING), lambda: open_delimited(spark, constructs, CONSTRUCTS)
-    )
-    return curate_legacy(run, files.rows, lookup.rows, folder, all_bad_files([files, lookup]))
+    return _run(outputs, listing, constructs, bad_files, deliver)
 
 
 def hold_unrecognised(
-    run: Run, listing: DataFrame, constructs: DataFrame, folder: str, known_constructs: DataFrame | None = None
-) -> DataFrame:
+    run: Run,
+    listing: DataFrame,
+    constructs: DataFrame,
+    folder: str,
+    known_constructs: DataFrame | None = None,
+    bad_files: DataFrame | None = None,
+) -> Curated:
     """``curate_legacy``, with the complete records that the knowledge base cannot take yet filed apart.
 
-    Returns the complete records, each ``ready`` or ``unrecognised``; see ``find_unrecognised`` for the reasons.
+    Its result has the complete records, each ``ready`` or ``unrecognised``; see ``find_unrecognised`` for the reasons.
     """
     outputs = RunOutputs(listing.sparkSession, folder, run)
-    records = _ordered_records(run, listing, constructs)
-    checked = checkpoint(find_unrecognised(records, constructs, known_constructs).orderBy("seq", *LEGACY_RECORD_FIELDS))
-    ready, held, quarantined = (
-        with_status(rows, status).select(*LEGACY_RECORD_FIELDS)
-        for rows, status in ((checked, "ready"), (checked, "unrecognised"), (records, vocabulary.QUARANTINED))
-    )
-    with outputs.new_edition():
+
+    def deliver(records: DataFrame) -> DataFrame:
+        found = find_unrecognised(records, constructs, known_constructs)
+        checked = checkpoint(found.orderBy("seq", *LEGACY_RECORD_FIELDS))
+        ready, held, quarantined = (
+            with_status(rows, status).select(*LEGACY_RECORD_FIELDS)
+            for rows, status in ((checked, "ready"), (checked, "unrecognised"), (records, vocabulary.QUARANTINED))
+        )
         run_together(
             outputs.spark,
             lambda: outputs.write(ready, vocabulary.ACCEPTED_NAME),
             lambda: outputs.write_if_any(held, vocabulary.UNRECOGNISED_NAME),
             lambda: outputs.write_if_any(quarantined, vocabulary.QUARANTINE_NAME),
         )
-    return checked
+        return checked
+
+    return _run(outputs, listing, constructs, bad_files, deliver)
+
+
+def curate_legacy_paths(
+    spark: SparkSession, run: Run, listing: str, constructs: str, folder: str, known_constructs: str | None = None
+) -> Curated:
+    """``curate_legacy``, or with ``known_constructs`` ``hold_unrecognised``, on paths of tables or raw files.
+
+    Bad files are reported and passed over.
+    """
+    files, lookup = inputs = run_together(
+        spark,
+        lambda: open_delimited(spark, listing, LISTING, is_chosen(run.doi_pattern)),
+        lambda: open_delimited(spark, constructs, CONSTRUCTS),
+    )
+    if known_constructs is None:
+        return curate_legacy(run, files.rows, lookup.rows, folder, all_bad_files(inputs))
+    known = open_delimited(spark, known_constructs, KNOWN_CONSTRUCTS)
+    return hold_unrecognised(run, files.rows, lookup.rows, folder, known.rows, all_bad_files([*inputs, known]))

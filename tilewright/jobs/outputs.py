@@ -5,15 +5,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright import vocabulary
 from tilewright.operators.groups import stack
 from tilewright.plans.curation import with_status
-from tilewright.schema import text_schema
+from tilewright.schema import RECORD_FIELDS, text_schema
 from tilewright.session import run_together
 from tilewright.sources import filesystem
+from tilewright.sources.scratch import checkpoint
+from tilewright.sources.stores import WriteLog
 from tilewright.sources.tsv import read_tsv, write_tsv
 
 _RUN_OUTPUTS = (
@@ -23,14 +26,19 @@ _RUN_OUTPUTS = (
     vocabulary.ARCHIVE_NAME,
     vocabulary.UNRECOGNISED_NAME,
     vocabulary.BAD_FILES_NAME,
+    vocabulary.RELEASE_BAD_FILES_NAME,
+    vocabulary.WARNINGS_NAME,
 )
 
 
 @dataclass(frozen=True)
 class Run:
-    """One curation of one dataset. ``template`` is for the older job, which names it per run and not per record."""
+    """One curation of one dataset, chosen by a regular expression or a tuple of exact DOIs.
 
-    doi_pattern: str
+    ``template`` is for the older job, which names it per run and not per record.
+    """
+
+    doi_pattern: str | tuple[str, ...]
     dataset: str
     year: str
     curator: str | None
@@ -46,6 +54,14 @@ class Run:
         return "".join(f"{key}: {json.dumps(value, ensure_ascii=False)}\n" for key, value in entries.items())
 
 
+class Curated(NamedTuple):
+    """What a finished run gives its caller: its records, and its warnings of sexes and areas without a term."""
+
+    records: DataFrame
+    warnings: DataFrame
+    n_warnings: int
+
+
 @dataclass(frozen=True)
 class RunOutputs:
     """A run's outputs in a folder. Their names hold dataset and day, so a rerun replaces its own and no others."""
@@ -63,14 +79,23 @@ class RunOutputs:
         """Where one output lies."""
         return f"{self.folder}/{self.name(name_format, **more)}"
 
+    def release_log(self) -> WriteLog:
+        """The records that were released from this edition's quarantine, by the number of their release file."""
+        return WriteLog(self.spark, self.path(vocabulary.RELEASE_LOG_NAME), text_schema(["publishing_name", *RECORD_FIELDS]))
+
     @contextmanager
     def new_edition(self) -> Iterator[None]:
         """Supersede what an earlier run of the day left, and write the manifest once the block has succeeded.
 
-        The manifest is the first to go and the last to come, so it always marks a finished run.
+        The manifest is the first to go and the last to come, so it always marks a finished run. Releases go with the
+        quarantine that they were made from, since the new one holds their records again.
         """
         for name_format in _RUN_OUTPUTS:
             filesystem.supersede(self.spark, self.path(name_format))
+        # A release that was stopped may have left one file more than the log knows.
+        for number in range(1, self.release_log().next_number() + 1):
+            filesystem.supersede(self.spark, self.path(vocabulary.RELEASE_NAME, number=number))
+        filesystem.supersede(self.spark, self.path(vocabulary.RELEASE_LOG_NAME))
         yield
         filesystem.write_text(self.spark, self.path(vocabulary.MANIFEST_NAME), self.run.manifest())
 
@@ -78,13 +103,20 @@ class RunOutputs:
         """Write an output, as a bare header if it has no rows."""
         write_tsv(rows, self.path(name_format))
 
-    def write_if_any(self, rows: DataFrame, name_format: str) -> None:
+    def write_if_any(self, rows: DataFrame | None, name_format: str) -> None:
         """Write an output only if it has rows; an earlier edition is superseded either way."""
-        if rows.isEmpty():
+        if rows is None or rows.isEmpty():
             filesystem.supersede(self.spark, self.path(name_format))
         else:
             self.write(rows, name_format)
 
+    def write_warnings(self, warnings: DataFrame) -> tuple[DataFrame, int]:
+        """Write the warnings of a new edition, if there are any, and return them with their number."""
+        saved = checkpoint(warnings)
+        if n_warnings := saved.count():
+            self.write(saved, vocabulary.WARNINGS_NAME)
+        return saved, n_warnings
+
     def write_records(self, ordered: DataFrame, fields: Sequence[str]) -> None:
         """Write the accepted and the quarantined records, which the caller has sorted and checkpointed."""
         records = ordered.selectExpr(*fields, "status")

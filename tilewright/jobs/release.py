@@ -9,12 +9,14 @@ from tilewright.jobs.outputs import Run, RunOutputs
 from tilewright.operators.joins import enrich, join_on
 from tilewright.plans.constructs import apply_fixes
 from tilewright.plans.curation import Lookups, Selection, make_sorted_records, select_publications, with_status
-from tilewright.schema import RECORD_FIELDS
+from tilewright.schema import CONSTRUCT_FIELDS, RECORD_FIELDS
 from tilewright.session import run_together
 from tilewright.sources.scratch import checkpoint, tabulate
-from tilewright.sources.stores import WriteLog
 from tilewright.sources.tsv import write_tsv
 
+# What a record takes from its image, and so keeps through any fix.
+_IMAGE_FIELDS = tuple(field for field in RECORD_FIELDS if field not in CONSTRUCT_FIELDS)
+
 
 def _first_outcomes(constructs: DataFrame) -> DataFrame:
     """Whether the run accepted any, and whether it accepted all, of each listed line's records."""
@@ -31,40 +33,49 @@ def _constructs_of_quarantine(constructs: DataFrame, fixes: DataFrame) -> DataFr
     return held.unionByName(join_on(constructs.where(~has_both_constructs()), loaded, ["symbol"], "left_semi"))
 
 
-def _revisit(run: Run, images: DataFrame, lookups: Lookups, fixes: DataFrame, released: DataFrame) -> DataFrame:
-    """The run's quarantined records made anew, in file order, with ``is_held`` and ``was_released`` for their line."""
+def _revisit(run: Run, images: DataFrame, lookups: Lookups, fixes: DataFrame) -> DataFrame:
+    """The run's quarantined records made anew, in file order, with ``is_held`` for their line."""
     selection, constructs = run_together(
         images.sparkSession,
-        lambda: Selection(select_publications(images, run.doi_pattern), lookups),
+        lambda: Selection(select_publications(images, run.doi_pattern), lookups, for_archive=False),
         lambda: tabulate(_constructs_of_quarantine(lookups.constructs, fixes)),
     )
     outcomes = _first_outcomes(lookups.constructs).withColumnRenamed("symbol", "publishing_name")
     quarantined = enrich(selection.branch_rows(), outcomes, ["publishing_name"]).where("all_accepted IS NOT TRUE")
-    marked = join_on(quarantined, released.withColumn("was_released", F.lit(True)), ["publishing_name"])
-    return make_sorted_records(marked, constructs, F.lit(run.year)).selectExpr(
-        "publishing_name", *RECORD_FIELDS, "status", "any_accepted IS NOT TRUE AS is_held", "was_released"
+    return make_sorted_records(quarantined, constructs, F.lit(run.year)).selectExpr(
+        "publishing_name", *RECORD_FIELDS, "status", "any_accepted IS NOT TRUE AS is_held"
     )
 
 
-def release_held(run: Run, images: DataFrame, lookups: Lookups, fixes: DataFrame, folder: str) -> DataFrame:
+def _check_nothing_is_lost(outputs: RunOutputs, records: DataFrame) -> None:
+    stored = with_status(outputs.read_records(RECORD_FIELDS), vocabulary.QUARANTINED)
+    if not stored.join(records, list(_IMAGE_FIELDS), "left_anti").isEmpty():
+        raise ValueError("the quarantine holds records that these inputs do not give; pass the inputs of its run")
+
+
+def release_held(
+    run: Run, images: DataFrame, lookups: Lookups, fixes: DataFrame, folder: str, bad_files: DataFrame | None = None
+) -> DataFrame:
     """Release the quarantined records of a run that ``fixes`` make loadable; the other arguments are the run's own.
 
     A line is held if none of its records was accepted. Newly released records go into a numbered release file and
-    leave the quarantine. A log of released lines, written last, keeps any later call from releasing them again.
+    then into a log, which keeps later calls from releasing or quarantining them again, whatever fixes follow. Only
+    then do they leave the quarantine. Inputs that no longer give all quarantined records are refused.
     Returns the records of all held lines, each ``released`` or still ``held``.
     """
     outputs = RunOutputs(images.sparkSession, folder, run)
-    log = WriteLog(outputs.spark, outputs.path(vocabulary.RELEASE_LOG_NAME), "publishing_name string")
-    records = checkpoint(_revisit(run, images, lookups, fixes, log.read()))
-    fresh = with_status(records, vocabulary.ACCEPTED).where("was_released IS NULL")
-    remaining = with_status(records, vocabulary.QUARANTINED).selectExpr(*RECORD_FIELDS)
-
-    def release() -> None:
-        if not fresh.isEmpty():
-            number = log.next_number()
-            write_tsv(fresh.selectExpr(*RECORD_FIELDS), outputs.path(vocabulary.RELEASE_NAME, number=number))
-            log.write(fresh.select("publishing_name").distinct(), number)
-
-    run_together(outputs.spark, release, lambda: outputs.write_if_any(remaining, vocabulary.QUARANTINE_NAME))
+    outputs.write_if_any(bad_files, vocabulary.RELEASE_BAD_FILES_NAME)
+    log = outputs.release_log()
+    records = checkpoint(_revisit(run, images, lookups, fixes).withColumn("order", F.monotonically_increasing_id()))
+    _check_nothing_is_lost(outputs, records)
+    waiting = join_on(records, log.read(), ["publishing_name", *_IMAGE_FIELDS], "left_anti")
+    waiting = checkpoint(waiting.orderBy("order"))
+    fresh = with_status(waiting, vocabulary.ACCEPTED).select("publishing_name", *RECORD_FIELDS)
+    if not fresh.isEmpty():
+        number = log.next_number()
+        write_tsv(fresh.drop("publishing_name"), outputs.path(vocabulary.RELEASE_NAME, number=number))
+        log.write(fresh, number)
+    remaining = with_status(waiting, vocabulary.QUARANTINED).select(*RECORD_FIELDS)
+    outputs.write_if_any(remaining, vocabulary.QUARANTINE_NAME)
     status = f"if(status = '{vocabulary.ACCEPTED}', 'released', 'held') AS status"
     return records.where("is_held").selectExpr("publishing_name", *RECORD_FIELDS, status)

@@ -1,22 +1,60 @@
 """Reviewing a new snapshot of the catalogue against an earlier one."""
 
+import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.operators.membership import FILTER_SCHEMA, build_filter
 from tilewright.plans import sketches
-from tilewright.plans.snapshots import compare_values
+from tilewright.plans.snapshots import compare_values, records_side_by_side
 from tilewright.session import run_together
 from tilewright.sources import filesystem
-from tilewright.sources.inputs import open_images
+from tilewright.sources.inputs import Input, open_whole_images
+from tilewright.sources.scratch import checkpoint
 from tilewright.sources.stores import WriteLog
+from tilewright.sources.tsv import write_tsv
 
 
-def compare_snapshots(spark: SparkSession, current: str, previous: str, column: str = "doi") -> DataFrame:
-    """Compare the values of a column in two snapshots, each a table or plain or compressed JSON catalogues."""
-    snapshots = run_together(spark, *(partial(open_images, spark, path) for path in (current, previous)))
-    return compare_values(*(snapshot.rows for snapshot in snapshots), column)
+class Review(NamedTuple):
+    """The two tables of a review, and the reports on bad files that it wrote. If there are any, it is incomplete."""
+
+    publications: DataFrame
+    records: DataFrame
+    bad_file_reports: list[str]
+
+
+def review_snapshots(spark: SparkSession, current: str, previous: str, folder: str, place: int = 1) -> Review:
+    """Write the publications of two snapshots, and the record at one ``place`` of each side by side.
+
+    A snapshot is a table, or plain or compressed JSON catalogues. Its bad files are passed over and reported, with a
+    warning, since their publications would otherwise seem to have come or gone.
+    """
+    snapshots = run_together(spark, *(partial(open_whole_images, spark, path) for path in (current, previous)))
+    images = [snapshot.rows for snapshot in snapshots]
+
+    def write(table: DataFrame, name: str, *order: str) -> DataFrame:
+        saved = checkpoint(table.orderBy(*order))
+        write_tsv(saved, f"{folder}/{name}.tsv")
+        return saved
+
+    def report(side: str, snapshot: Input) -> str | None:
+        path = f"{folder}/bad_files_{side}.tsv"
+        filesystem.supersede(spark, path)
+        if snapshot.bad_files is None or snapshot.bad_files.isEmpty():
+            return None
+        write_tsv(snapshot.bad_files, path)
+        logging.getLogger(__name__).warning("The review is incomplete: some files could not be loaded; see %s", path)
+        return path
+
+    publications, records, *reports = run_together(
+        spark,
+        lambda: write(compare_values(*images), "publications", "place_current", "place_previous"),
+        lambda: write(records_side_by_side(*images, place), "records", "json_key"),
+        *(partial(report, *named) for named in zip(("current", "previous"), snapshots)),
+    )
+    return Review(publications, records, [path for path in reports if path])
 
 
 class SpecimenSummaries:

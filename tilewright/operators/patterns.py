@@ -1,26 +1,21 @@
 """Matching a column against a table of regular expressions, without a nested-loop join."""
 
+import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property, reduce
-from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.predicates import holds, is_valid_regex
-from tilewright.operators.groups import union_all
 from tilewright.operators.joins import enrich
-from tilewright.sources.scratch import checkpoint, tabulate
+from tilewright.sources.scratch import tabulate
 
 # Entries made of these characters mean the same as plain text, which is much faster to search for.
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ -]+")
-
-
-def exactly(values: Iterable[str]) -> str:
-    """A regular expression that matches these values and no others, whatever dots and brackets they hold."""
-    return rf"\A(?:{'|'.join(map(re.escape, values))})\z"
+_VALUES_PER_BLOCK = 10_000
 
 
 def _matches_any(column: str, patterns: Sequence[str]) -> Column:
@@ -30,15 +25,37 @@ def _matches_any(column: str, patterns: Sequence[str]) -> Column:
 
 
 def _explode_matches(values: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
-    matching = F.filter(F.lit(list(patterns)).cast("array<string>"), lambda pattern: F.rlike(column, pattern))
-    return values.withColumn("pattern", F.explode(matching))
+    matching = F.array(*(F.when(F.rlike(column, F.lit(pattern)), pattern) for pattern in patterns))
+    return values.withColumn("pattern", F.explode(matching.cast("array<string>"))).where("pattern IS NOT NULL")
+
+
+def _blocks(rows: DataFrame, block_rows: int, name: str) -> tuple[DataFrame, int]:
+    """The rows hashed into arrays ``{name}s`` of about ``block_rows``, numbered by ``{name}_block``, and how many."""
+    saved = tabulate(rows)
+    n_blocks = max(1, math.ceil(saved.count() / block_rows))
+    numbered = saved.selectExpr(f"pmod(xxhash64(*), {n_blocks}) AS {name}_block", f"struct(*) AS {name}")
+    return numbered.groupBy(f"{name}_block").agg(F.collect_list(name).alias(f"{name}s")), n_blocks
+
+
+def _match_in_blocks(values: DataFrame, column: str, patterns: DataFrame, page_size: int) -> DataFrame:
+    """Any pattern may match any value, so each block of patterns meets each block of values, in a task of its own."""
+    pages, n_pages = _blocks(patterns, page_size, "pattern")
+    blocks, n_blocks = _blocks(values, _VALUES_PER_BLOCK, "row")
+    tile = ["pattern_block", "row_block"]
+    n_tasks = min(n_pages * n_blocks, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pages = pages.withColumn("row_block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))")).repartition(n_tasks, *tile)
+    blocks = blocks.withColumn("pattern_block", F.expr(f"explode(sequence(0L, {n_pages - 1}))")).repartition(n_tasks, *tile)
+    tiles = pages.join(blocks.hint("merge"), tile)
+    # Unlike rlike, regexp_instr keeps its last pattern compiled, and the pattern changes only in the outer loop.
+    tried = tiles.selectExpr("inline(patterns)", "rows").selectExpr("inline(rows)", "pattern")
+    return tried.where(F.regexp_instr(column, F.col("pattern")) > 0)
 
 
 class PatternList:
     """The regular expressions in one column of a table. Null, invalid and repeated entries are ignored.
 
-    A pattern matches anywhere in a value, case-sensitive, and never matches null. The patterns become part of
-    the query, at most ``page_size`` at a time: a longer list is applied page by page to the distinct values.
+    A pattern matches anywhere in a value, case-sensitive, and never matches null. Up to ``page_size`` patterns
+    become part of the query. A longer list stays a table, and meets the distinct values block by block.
     """
 
     def __init__(self, table: DataFrame, column: str, page_size: int = 200):
@@ -49,11 +66,10 @@ class PatternList:
     def _only_page(self) -> list[str] | None:
         """All the patterns if they fit on one page."""
         head = self._entries.take(self._page_size + 1)
+        if len(head) > self._page_size:
+            head = self.patterns().take(self._page_size + 1)
         return sorted({row.pattern for row in head}) if len(head) <= self._page_size else None
 
-    def _pages(self) -> Iterator[Sequence[str]]:
-        return batched((row.pattern for row in self.patterns().toLocalIterator()), self._page_size)
-
     def patterns(self) -> DataFrame:
         """The usable entries, once each, in the column ``pattern``."""
         return self._entries.distinct()
@@ -62,8 +78,7 @@ class PatternList:
         """One row per row of ``values`` and ``pattern`` that matches it; for a table with each value once."""
         if self._only_page is not None:
             return _explode_matches(values, column, self._only_page)
-        saved = checkpoint(values)
-        return union_all(checkpoint(_explode_matches(saved, column, page)) for page in self._pages())
+        return _match_in_blocks(values, column, self.patterns(), self._page_size)
 
     def match_rows(self, rows: DataFrame, column: str) -> DataFrame:
         """One row per row and ``pattern`` that matches it. Each distinct value is tested only once."""

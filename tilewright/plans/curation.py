@@ -17,15 +17,22 @@ from pyspark.sql import functions as F
 
 from tilewright import vocabulary
 from tilewright.functions import naming
-from tilewright.functions.predicates import has_both_constructs, holds, in_branch, is_published
+from tilewright.functions.predicates import has_both_constructs, holds, in_branch, is_chosen, is_published
 from tilewright.functions.text import strip_tokens, tsv_line
 from tilewright.operators.groups import assemble_groups, complete_variants, union_all
 from tilewright.operators.joins import enrich
 from tilewright.operators.ordering import number_rows
 from tilewright.operators.patterns import PatternList
-from tilewright.schema import ARCHIVE_FIELDS, CATALOGUE_FIELDS, CONSTRUCT_FIELDS, RECORD_FIELDS, select_required
+from tilewright.schema import (
+    ARCHIVE_FIELDS,
+    CATALOGUE_FIELDS,
+    CONSTRUCT_FIELDS,
+    RECORD_FIELDS,
+    WARNING_FIELDS,
+    select_required,
+)
 from tilewright.session import run_together
-from tilewright.sources.scratch import checkpoint
+from tilewright.sources.scratch import checkpoint, tabulate
 from tilewright.vocabulary import BRAIN_OVERVIEW, BRAIN_TILES, CORD_OVERVIEW, OVERVIEW_BRANCHES, Branch
 
 
@@ -60,9 +67,9 @@ def published_images(images: DataFrame) -> DataFrame:
     return select_required(images, "images", ["seq", *CATALOGUE_FIELDS]).where(is_published())
 
 
-def select_publications(images: DataFrame, doi_pattern: str) -> DataFrame:
-    """The public images whose DOI matches a regular expression anywhere; ``|`` joins several publications."""
-    return published_images(images).where(F.rlike("doi", F.lit(doi_pattern)))
+def select_publications(images: DataFrame, doi_pattern: str | tuple[str, ...]) -> DataFrame:
+    """The public images whose DOI ``is_chosen``; in a regular expression, ``|`` joins several publications."""
+    return published_images(images).where(is_chosen(doi_pattern))
 
 
 def attach_genotypes(images: DataFrame, reporters: DataFrame) -> DataFrame:
@@ -119,19 +126,30 @@ def annotate(rows: DataFrame, year: Column) -> DataFrame:
 
 
 class Selection:
-    """The selected images of a run, read from the catalogue once, and the tile sets among them."""
+    """The selected images of a run, read from the catalogue once, and the tile sets among them.
 
-    def __init__(self, selected: DataFrame, lookups: Lookups, scope: Sequence[str] = ()):
+    They are stored in columns and by the branches that they enter, so each later step reads only its own. Images that
+    enter none are stored only ``for_archive``, and then only with what gives them a place in its numbering.
+    """
+
+    def __init__(self, selected: DataFrame, lookups: Lookups, scope: Sequence[str] = (), for_archive: bool = True):
         flagged = lookups.denylist.flag(selected.drop("doi"), "effector", "is_denied")
+        enters = {"in_overviews": in_branch(*OVERVIEW_BRANCHES), "in_tiles": in_branch(BRAIN_TILES)}
+        routed = flagged.withColumns({name: (holds(test) & ~F.col("is_denied")).cast("int") for name, test in enters.items()})
+        is_used = "in_overviews + in_tiles > 0"
+        images = attach_genotypes((routed if for_archive else routed.where(is_used)).drop("is_denied"), lookups.reporters)
+        placing = (*scope, "seq", "genotype", *enters)
+        columns = (name if name in placing else f"if({is_used}, {name}, NULL) AS {name}" for name in images.columns)
         self._scope = scope
-        self._images = checkpoint(attach_genotypes(flagged, lookups.reporters))
-        self._eligible = self._images.where("NOT is_denied").drop("is_denied")
-        tile_sets = assemble_tile_sets(self._eligible, scope)
+        self._for_archive = for_archive
+        self._images = tabulate(images.selectExpr(*columns), partition_by=list(enters))
+        self._overviews = self._images.where("in_overviews = 1").drop(*enters)
+        tile_sets = assemble_tile_sets(self._images.where("in_tiles = 1").drop(*enters), scope)
         self._tile_sets = checkpoint(tile_sets.withColumn("branch", F.lit(BRAIN_TILES.rank)))
 
     def branch_rows(self) -> DataFrame:
         """The overview images and the complete tile sets."""
-        return overview_rows(self._eligible).unionByName(self._tile_sets)
+        return overview_rows(self._overviews).unionByName(self._tile_sets)
 
     def archive_rows(self, year: Column) -> DataFrame:
         """The audit archive in file order: each branch row with its source and derived columns, nulls kept.
@@ -139,10 +157,10 @@ class Selection:
         The ``row_index`` of an overview is its place among all selected images, so gaps show where images were
         dropped or went into tile sets. Tile sets are numbered among themselves, by slide.
         """
-        is_overview = holds(in_branch(*OVERVIEW_BRANCHES)) & F.expr("NOT is_denied")
-        # The other images only have to take up their places, so they are sorted without their columns.
-        placeholders = self._images.where(~is_overview).selectExpr(*self._scope, "seq", "genotype")
-        selected = union_all([self._images.where(is_overview).drop("is_denied"), placeholders])
+        if not self._for_archive:
+            raise ValueError("the selection was not made for an archive")
+        placeholders = self._images.where("in_overviews = 0").selectExpr(*self._scope, "seq", "genotype")
+        selected = union_all([self._overviews, placeholders])
         images, tile_sets = run_together(
             selected.sparkSession,
             partial(number_rows, selected, ["seq", "genotype"], "row_index", self._scope),
@@ -173,6 +191,24 @@ def attach_constructs(rows: DataFrame, constructs: DataFrame) -> DataFrame:
     return enrich(rows, by_name, ["publishing_name"]).withColumn("status", status)
 
 
+def term_warnings(named: DataFrame, constructs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row for each sex or area without a term among a run's rows, before constructs are attached to them.
+
+    It names the row's records by their ``filename``, ``label`` and ``part_of``, and says whether any ``is_accepted``.
+    """
+    is_unknown = {column: ~holds(F.col(column).isin(*known)) for column, known in vocabulary.KNOWN_VALUES.items()}
+    faults = [
+        F.when(unknown, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("bad_value")))
+        for column, unknown in is_unknown.items()
+    ]
+    names = ["filename", "label", "part_of"]
+    warned = named.where(F.greatest(*is_unknown.values())).fillna("", subset=names)
+    warnings = warned.select(*scope, "publishing_name", *names, F.inline(F.array_compact(F.array(*faults))))
+    loadable = constructs.where(has_both_constructs()).selectExpr("symbol AS publishing_name", "true AS is_accepted")
+    judged = enrich(warnings, loadable.distinct(), ["publishing_name"]).withColumn("is_accepted", holds("is_accepted"))
+    return judged.select(*scope, *WARNING_FIELDS)
+
+
 def _fill_fields(rows: DataFrame, year: Column) -> DataFrame:
     """Derive the record fields. They are long, so this comes after the shuffles that can do without them."""
     return annotate(rows, year).withColumn("synonyms", naming.synonyms()).fillna("", subset=list(RECORD_FIELDS))
@@ -196,7 +232,7 @@ def make_sorted_records(rows: DataFrame, constructs: DataFrame, year: Column, sc
 
 def curate(images: DataFrame, lookups: Lookups, doi_pattern: str, year: str) -> DataFrame:
     """The records of the publications that ``doi_pattern`` selects, each with its ``status``."""
-    rows = Selection(select_publications(images, doi_pattern), lookups).branch_rows()
+    rows = Selection(select_publications(images, doi_pattern), lookups, for_archive=False).branch_rows()
     return make_records(rows, lookups.constructs, F.lit(year)).selectExpr(*RECORD_FIELDS, "status")
 
 

@@ -24,9 +24,7 @@ from tilewright.operators.joins import join_on
 from tilewright.operators.patterns import PatternList
 from tilewright.plans.curation import brain_tiles
 from tilewright.schema import CATALOGUE_FIELDS
-from tilewright.vocabulary import BRAIN_TILES, REQUIRED_TILES
-
-_VOCABULARIES = {"gender": vocabulary.SEXES, "area": vocabulary.AREAS}
+from tilewright.vocabulary import BRAIN_TILES, KNOWN_VALUES, REQUIRED_TILES
 
 # What all images of one slide should agree in, as they show one specimen.
 SPECIMEN_FIELDS = (
@@ -44,9 +42,9 @@ SPECIMEN_FIELDS = (
 
 def vocabulary_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The sexes and areas in the named tables that have no term, null included, with their count and first row."""
-    rows = stack({name: table.select("seq", *_VOCABULARIES) for name, table in tables.items()}, "source_table")
-    values = rows.unpivot(["source_table", "seq"], list(_VOCABULARIES), "column_name", "bad_value")
-    for column, known in _VOCABULARIES.items():
+    rows = stack({name: table.select("seq", *KNOWN_VALUES) for name, table in tables.items()}, "source_table")
+    values = rows.unpivot(["source_table", "seq"], list(KNOWN_VALUES), "column_name", "bad_value")
+    for column, known in KNOWN_VALUES.items():
         values = values.where(F.expr(f"column_name <> '{column}'") | ~holds(F.col("bad_value").isin(*known)))
     return values.groupBy("source_table", "column_name", "bad_value").agg(
         F.expr("count(*) AS n_rows"), F.expr("min(seq) AS first_seq")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tilewright import vocabulary
 from tilewright.functions import naming
-from tilewright.functions.predicates import has_both_constructs
+from tilewright.functions.predicates import has_both_constructs, is_chosen
 from tilewright.functions.text import extract, fill_template, names_where
 from tilewright.operators.groups import first_per_key
 from tilewright.operators.joins import enrich, join_on
@@ -29,13 +29,21 @@ def number_labels(listing: DataFrame, year: str) -> DataFrame:
     return numbered.withColumn("label", label).drop("stem", "number")
 
 
+def name_files(listing: DataFrame, doi_pattern: str | tuple[str, ...], year: str) -> DataFrame:
+    """The listed files that ``doi_pattern`` selects, with their ``label`` and ``part_of``."""
+    selected = select_required(listing, "listing", ["seq", *LISTING_FIELDS]).where(is_chosen(doi_pattern))
+    return number_labels(selected.drop("doi", "ad", "dbd"), year).withColumn("part_of", naming.legacy_part_of())
+
+
+def make_legacy_records(named: DataFrame, constructs: DataFrame) -> DataFrame:
+    """The records of named files, with ``seq``, line name and ``status``."""
+    records = attach_constructs(named, construct_rows(constructs)).fillna("", subset=list(LEGACY_RECORD_FIELDS))
+    return records.selectExpr("seq", "publishing_name", *LEGACY_RECORD_FIELDS, "status")
+
+
 def curate_listing(listing: DataFrame, constructs: DataFrame, doi_pattern: str, year: str) -> DataFrame:
-    """The records of the listed files that ``doi_pattern`` selects, with ``seq``, line name and ``status``."""
-    constructs = construct_rows(constructs)
-    selected = select_required(listing, "listing", ["seq", *LISTING_FIELDS]).where(F.rlike("doi", F.lit(doi_pattern)))
-    records = attach_constructs(number_labels(selected.drop("doi", "ad", "dbd"), year), constructs)
-    complete = records.withColumn("part_of", naming.legacy_part_of()).fillna("", subset=list(LEGACY_RECORD_FIELDS))
-    return complete.selectExpr("seq", "publishing_name", *LEGACY_RECORD_FIELDS, "status")
+    """The records of the listed files that ``doi_pattern`` selects."""
+    return make_legacy_records(name_files(listing, doi_pattern, year), constructs)
 
 
 def find_unrecognised(

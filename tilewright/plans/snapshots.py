@@ -57,6 +57,25 @@ def nth_record(snapshot: DataFrame, place: int) -> DataFrame:
     return snapshot.where(F.col("seq") == wanted.scalar())
 
 
+def records_side_by_side(current: DataFrame, previous: DataFrame, place: int) -> DataFrame:
+    """One row per key among the ``members`` of either snapshot, with its type and value in each one's shown record.
+
+    The type is ``absent`` if only the snapshot's other records have the key, and null if none has.
+    """
+
+    def members(snapshot: DataFrame) -> DataFrame:
+        keys = snapshot.selectExpr("explode(members.json_key) AS json_key")
+        return nth_record(snapshot, place).selectExpr("inline(members)").unionByName(keys, allowMissingColumns=True)
+
+    both = both_snapshots(members(current), members(previous), ["json_key", "value_type", "value"])
+    columns = []
+    for side, is_own in (("current", "is_current"), ("previous", "NOT is_current")):
+        absent = f"if(bool_or({is_own}), 'absent', NULL)"
+        columns.append(f"coalesce(max(value_type) FILTER (WHERE {is_own}), {absent}) AS {side}_type")
+        columns.append(f"max(value) FILTER (WHERE {is_own}) AS {side}_value")
+    return both.distinct().groupBy("json_key").agg(*map(F.expr, columns))
+
+
 def distinct_images(images: DataFrame) -> DataFrame:
     """Each image once, as it first occurred, with its gapless ``place`` and how often and widely it was repeated."""
     per_doi = images.groupBy(*CATALOGUE_FIELDS).agg(F.expr("min(seq) AS seq"), F.expr("count(*) AS n"))

@@ -21,7 +21,7 @@ from tilewright.vocabulary import BRANCHES
 
 def curate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the standard run in full, and return the records that it wrote, each accepted or quarantined."""
-    return curate.curate_dataset(MAIN_RUN, *curation_inputs(spark, data_dir), new_folder(spark, "curated"))
+    return curate.curate_dataset(MAIN_RUN, *curation_inputs(spark, data_dir), new_folder(spark, "curated")).records
 
 
 CURATED_RECORDS_SQL = f"{sql.curation()} SELECT {sql.RECORD}, status FROM records"

@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tilewright.jobs import ingest
 from tilewright.jobs.curate import curate_paths
 from tilewright.jobs.legacy import curate_legacy_paths
+from tilewright.jobs.outputs import Curated
+from tilewright.jobs.snapshots import review_snapshots
 from tilewright.operators.groups import stack
 from tilewright.queries import sql_parts as sql
 from tilewright.queries.defaults import LEGACY_RUN, MAIN_RUN, packed_catalogues, packed_delimited, unpack_delivery
 from tilewright.schema import CONSTRUCT_FIELDS, LEGACY_RECORD_FIELDS
+from tilewright.session import run_together
 from tilewright.sources.catalogue_json import CATALOGUE, key_census
 from tilewright.sources.delimited import CONSTRUCTS, DENYLIST, LISTING, REPORTERS
+from tilewright.sources.raw_files import unpack_files
 from tilewright.sources.scratch import new_folder
 
 _LOOKUP_KEYS = {REPORTERS.kind: "reporter_code", DENYLIST.kind: "effector_pattern", CONSTRUCTS.kind: "symbol"}
@@ -26,17 +30,25 @@ _CONSTRUCTS = sql.delimited_records(
 )
 
 
+def _main_run(spark: SparkSession, data_dir: str) -> Curated:
+    paths = unpack_delivery(spark, data_dir, [CATALOGUE, REPORTERS.kind, DENYLIST.kind, CONSTRUCTS.kind])
+    return curate_paths(spark, MAIN_RUN, *(f"raw::{path}" for path in paths.values()), new_folder(spark, "curated"))
+
+
+def _legacy_run(spark: SparkSession, data_dir: str) -> Curated:
+    paths = unpack_delivery(spark, data_dir, [LISTING.kind, CONSTRUCTS.kind])
+    listing, constructs = (f"raw::{path}" for path in paths.values())
+    return curate_legacy_paths(spark, LEGACY_RUN, listing, constructs, new_folder(spark, "curated"))
+
+
 def curate_dataset_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the standard run on a delivery of raw files instead of tables."""
-    paths = unpack_delivery(spark, data_dir, [CATALOGUE, REPORTERS.kind, DENYLIST.kind, CONSTRUCTS.kind])
-    return curate_paths(spark, MAIN_RUN, *paths.values(), new_folder(spark, "curated"))
+    return _main_run(spark, data_dir).records
 
 
 def curate_legacy_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the standard run with the older job on a delivery of raw files instead of tables."""
-    paths = unpack_delivery(spark, data_dir, [LISTING.kind, CONSTRUCTS.kind])
-    records = curate_legacy_paths(spark, LEGACY_RUN, *paths.values(), new_folder(spark, "curated"))
-    return records.select("seq.file_name", "seq.place", *LEGACY_RECORD_FIELDS, "status")
+    return _legacy_run(spark, data_dir).records.select("seq.file_name", "seq.place", *LEGACY_RECORD_FIELDS, "status")
 
 
 LEGACY_RECORDS_FROM_FILES_SQL = f"""
@@ -82,3 +94,37 @@ def check_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the JSON files really hold; a renamed key would otherwise just load as null."""
     return key_census(packed_catalogues(spark, data_dir))
+
+
+def run_term_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perform both jobs on the raw files, and return their warnings of sexes and areas that give no term."""
+    main, legacy = run_together(spark, lambda: _main_run(spark, data_dir), lambda: _legacy_run(spark, data_dir))
+    return stack({"main": main.warnings, "legacy": legacy.warnings}, "job")
+
+
+# On tables that hold what the files do.
+TERM_WARNINGS_OF_TABLES_SQL = f"""{sql.curation()},
+checked AS (
+    SELECT 'main' AS job, gender, area, coalesce(filename, '') AS filename, coalesce(label, '') AS label, part_of,
+        EXISTS (FROM constructs WHERE symbol IS NOT DISTINCT FROM publishing_name AND {sql.LOADABLE}) AS is_accepted
+    FROM branch_rows
+    UNION ALL
+    SELECT 'legacy', gender, area, made.filename, label, part_of, bool_or(status = 'accepted')
+    FROM {sql.legacy_curation("image_files", "constructs")} made JOIN image_files USING (seq)
+    GROUP BY seq, gender, area, made.filename, label, part_of)
+SELECT job, 'gender' AS column_name, gender AS bad_value, filename, label, part_of, is_accepted
+FROM checked WHERE coalesce(gender, '') NOT IN ('Female', 'Male')
+UNION ALL
+SELECT job, 'area', area, filename, label, part_of, is_accepted
+FROM checked WHERE coalesce(area, '') NOT IN ('Brain', 'VNC')"""
+
+
+def review_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review the compressed catalogues against the plain ones, and return the second record of each, key by key."""
+    catalogues, folder = packed_catalogues(spark, data_dir), new_folder(spark, "review")
+    run_together(
+        spark,
+        lambda: unpack_files(catalogues.where("endswith(file_name, '.gz')"), f"{folder}/current"),
+        lambda: unpack_files(catalogues.where("NOT endswith(file_name, '.gz')"), f"{folder}/previous"),
+    )
+    return review_snapshots(spark, f"raw::{folder}/current", f"raw::{folder}/previous", folder).records

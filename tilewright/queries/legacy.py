@@ -15,7 +15,7 @@ _RECORDS = sql.legacy_curation("image_files", "constructs")
 def curate_legacy_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the standard run with the older job, and return its records with their numbered labels."""
     listing, constructs = read_tables(spark, data_dir, "image_files", "constructs")
-    return curate_legacy(LEGACY_RUN, listing, constructs, new_folder(spark, "curated"))
+    return curate_legacy(LEGACY_RUN, listing, constructs, new_folder(spark, "curated")).records
 
 
 LEGACY_RECORDS_SQL = f"SELECT * EXCLUDE (publishing_name) FROM {_RECORDS}"
@@ -32,11 +32,10 @@ NUMBERED_LABELS_SQL = f"SELECT seq, {sql.LEGACY_LABEL} AS label FROM image_files
 
 def hold_unrecognised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the older job, keeping records that would fail to load out of the accepted file, and say why for each."""
-    listing, constructs = read_tables(spark, data_dir, "image_files", "constructs")
-    return hold_unrecognised(LEGACY_RUN, listing, constructs, new_folder(spark, "curated"))
+    listing, constructs, known = read_tables(spark, data_dir, "image_files", "constructs", "known_constructs")
+    return hold_unrecognised(LEGACY_RUN, listing, constructs, new_folder(spark, "curated"), known).records
 
 
-_WELL_FORMED = r"'[A-Za-z]+\{[^{}]+\}\S*'"
 UNRECOGNISED_RECORDS_SQL = f"""
 WITH pairs AS (
     SELECT symbol, count(DISTINCT (ad_construct, dbd_construct)) AS n_pairs
@@ -45,8 +44,8 @@ checked AS (
     SELECT *, concat_ws(',',
         if(filename = '', 'filename', NULL),
         if(label = '', 'label', NULL),
-        if(regexp_full_match(ad_construct, {_WELL_FORMED}), NULL, 'ad_construct'),
-        if(regexp_full_match(dbd_construct, {_WELL_FORMED}), NULL, 'dbd_construct'),
+        if(ad_construct IN (SELECT construct FROM known_constructs), NULL, 'ad_construct'),
+        if(dbd_construct IN (SELECT construct FROM known_constructs), NULL, 'dbd_construct'),
         if(part_of LIKE '%|_%', NULL, 'part_of'),
         if(n_pairs > 1, 'ambiguous_line', NULL)) AS reasons
     FROM {_RECORDS} JOIN pairs ON publishing_name IS NOT DISTINCT FROM symbol WHERE status = 'accepted')

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilewright.jobs.curate import curate_dataset
 from tilewright.jobs.release import release_held
 from tilewright.jobs.upkeep import RecordStore, write_delta
 from tilewright.plans import records as plans
@@ -120,9 +121,10 @@ UNION ALL SELECT *, 'retired' FROM kept ANTI JOIN incoming USING (filename)"""
 
 
 def release_held_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the fixes to the standard run's quarantine, and deliver what they make loadable as a new file."""
-    fixes = read_table(spark, data_dir, "construct_fixes")
-    return release_held(MAIN_RUN, *curation_inputs(spark, data_dir), fixes, new_folder(spark, "curated"))
+    """Perform the standard run, apply the fixes to its quarantine, and deliver what they make loadable."""
+    inputs, folder = curation_inputs(spark, data_dir), new_folder(spark, "curated")
+    curate_dataset(MAIN_RUN, *inputs, folder)
+    return release_held(MAIN_RUN, *inputs, read_table(spark, data_dir, "construct_fixes"), folder)
 
 
 RELEASED_RECORDS_SQL = f"""

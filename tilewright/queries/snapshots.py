@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewright.jobs.snapshots import compare_snapshots
 from tilewright.operators.groups import stack
 from tilewright.plans import snapshots as plans
 from tilewright.queries import sql_parts as sql
-from tilewright.sources.tables import read_table, read_tables, table_path
+from tilewright.sources.tables import read_table, read_tables
 
 _SNAPSHOTS = ("images", "images_prev")
 
 
 def compare_snapshot_dois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each DOI's size and first appearance in both snapshots, and whether the newer one added, kept or lost it."""
-    return compare_snapshots(spark, *(table_path(data_dir, name) for name in _SNAPSHOTS))
+    return plans.compare_values(*read_tables(spark, data_dir, *_SNAPSHOTS))
 
 
 _DOI_LIST = "SELECT doi, count(*) AS n, row_number() OVER (ORDER BY min(seq)) AS place FROM {} GROUP BY doi"

@@ -31,6 +31,7 @@ LISTING_FIELDS = ("doi", "filename", "publishing_name", "ad", "dbd", "gender", "
 CONSTRUCT_FIELDS = ("ad_construct", "dbd_construct")
 LEGACY_RECORD_FIELDS = ("filename", "label", *CONSTRUCT_FIELDS, "part_of")
 RECORD_FIELDS = (*LEGACY_RECORD_FIELDS, "template", "synonyms", "comment")
+WARNING_FIELDS = ("column_name", "bad_value", "filename", "label", "part_of", "is_accepted")
 ARCHIVE_FIELDS = (
     "row_index",
     *IMAGE_FIELDS,

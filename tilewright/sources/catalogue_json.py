@@ -1,21 +1,21 @@
 """JSON catalogues: plain or gzip-compressed documents whose ``images`` key lists the records.
 
 Spark's JSON source would accept a file with rubbish after its first value, fail the whole job on one damaged gzip
-file, and hold a document as a single row of many times its size.
+file, and hold a document as a single row in a single task.
 """
 
-import gzip
-import json
-import zlib
-from typing import NoReturn
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.text import recode
 from tilewright.schema import CATALOGUE_FIELDS, text_schema
 from tilewright.session import ship_with_tasks
-from tilewright.sources.parsing import UNREADABLE, WRONG_SHAPE, ParsedFiles, split_into_records
+from tilewright.sources.json_stream import Cursor, Literal, json_text
+from tilewright.sources.parsing import Format, Mark, ParsedFiles, Piece, parse_files
 from tilewright.vocabulary import JSON_KEYS
 
 ship_with_tasks(__name__)
@@ -23,56 +23,92 @@ ship_with_tasks(__name__)
 CATALOGUE = "catalogue"
 
 _KEY_OF = {column: JSON_KEYS.get(column, column) for column in CATALOGUE_FIELDS}
-_IMAGE_TYPE = f"struct<{text_schema(list(_KEY_OF.values()))}>"
-
-# JSON types by the first letters of Spark's name for them; all the others are numbers.
-_JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
+_BETWEEN_IMAGES = re.compile(rb"\}\s{0,256},(?=\s{0,256}\{)")
+_JSON_TYPES = {str: "string", Literal: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+_MEMBERS = "members array<struct<json_key: string, value_type: string, value: string>>"
+
+
+def _read_images(piece: Piece) -> Iterator[dict | Mark]:
+    """A piece that does not begin its file begins within the list of images, and one that does not end it ends there."""
+    cursor, in_list = Cursor(piece.text()), piece.start > 0
+    if in_list or cursor.accept("{"):
+        in_document = in_list or not cursor.accept("}")
+    else:
+        cursor.walk(keep=False)
+        in_document = False
+    while in_document:
+        if not in_list:
+            if cursor.key() != "images":
+                cursor.walk(keep=False)
+            elif cursor.accept("["):
+                yield Mark.BEGIN
+                in_list = not cursor.accept("]")
+            else:
+                cursor.walk(keep=False)
+                yield from (Mark.BEGIN, Mark.MISFIT)
+        while in_list:
+            image = cursor.value()
+            yield image if isinstance(image, dict) else Mark.MISFIT
+            in_list = cursor.goes_on("]")
+            if in_list and piece.stop is not None and not cursor.peek():
+                return
+        in_document = cursor.goes_on("}")
+    cursor.expect("")
+
+
+def _as_texts(values: list) -> pa.Array:
+    """Strings and nulls as they are, and other values as their JSON text. Half a surrogate pair becomes '?'."""
+    try:
+        return pa.array(values, pa.string())
+    except (pa.ArrowTypeError, UnicodeEncodeError):
+        texts = (value if value is None or isinstance(value, str) else json_text(value) for value in values)
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
 
 
-def _refuse(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
+def _declared_columns(images: Sequence[dict]) -> list[pa.Array]:
+    return [_as_texts([image.get(key) for image in images]) for key in _KEY_OF.values()]
 
 
-def _open_catalogue(name: str, content: bytes) -> list | str:
-    try:
-        text = (gzip.decompress(content) if name.endswith(".gz") else content).decode()
-        document = json.loads(text, parse_constant=_refuse)
-    except (ValueError, RecursionError, gzip.BadGzipFile, EOFError, zlib.error):
-        return UNREADABLE
-    images = document.get("images") if isinstance(document, dict) else None
-    return images if isinstance(images, list) and all(isinstance(image, dict) for image in images) else WRONG_SHAPE
+def _all_members(images: Sequence[dict]) -> list[pa.Array]:
+    keys, values = [key for image in images for key in image], [value for image in images for value in image.values()]
+    fields = map(_as_texts, (keys, [_JSON_TYPES[type(value)] for value in values], values))
+    members = pa.StructArray.from_arrays(list(fields), ["json_key", "value_type", "value"])
+    dois = _as_texts([image.get("doi") for image in images])
+    return [dois, pa.ListArray.from_arrays(np.cumsum([0, *map(len, images)]), members)]
 
 
-def _as_text(value: object) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+def parse_catalogues(files: DataFrame, keep: Column | None = None) -> ParsedFiles:
+    """Read the images of each catalogue with a declared schema. A bad file gives none, not even the readable ones.
 
+    Absent keys give null and unknown keys are ignored; of a repeated key the last counts. A value that is no string
+    gives its JSON text, with numbers as they are written.
+    """
+    form = Format(CATALOGUE, _BETWEEN_IMAGES, _read_images, _declared_columns, text_schema(CATALOGUE_FIELDS))
+    return parse_files(files, form, keep)
 
-def _open_images(name: str, content: bytes) -> list | str:
-    """``_open_catalogue`` with only the declared keys and flat values, so that nothing else has to be shuffled."""
-    images, keys = _open_catalogue(name, content), _KEY_OF.values()
-    return images if isinstance(images, str) else [{key: _as_text(image.get(key)) for key in keys} for image in images]
 
+def parse_members(files: DataFrame) -> ParsedFiles:
+    """Read each image's ``doi`` and all its ``members``, declared or not, as ``(json_key, value_type, value)``."""
+    return parse_files(files, Format(CATALOGUE, _BETWEEN_IMAGES, _read_images, _all_members, f"doi string, {_MEMBERS}"))
 
-def parse_catalogues(files: DataFrame) -> ParsedFiles:
-    """Read the images of each catalogue with a declared schema. A bad file gives none, not even the readable ones.
 
-    Absent keys give null and unknown keys are ignored. A value that is no string gives its JSON text, so a
-    sample id written as a number keeps all its digits.
-    """
-    fields = [f"record.{key} AS {column}" for column, key in _KEY_OF.items()]
-    records = split_into_records(files, _open_images, _IMAGE_TYPE)
-    return ParsedFiles(CATALOGUE, records.selectExpr("* EXCEPT (record)", *fields))
+def with_members(images: DataFrame) -> DataFrame:
+    """Give the images of a table the ``members`` that they would have in a catalogue."""
+    members = (
+        f"struct('{key}' AS json_key, nvl2({column}, 'string', 'null') AS value_type, {column} AS value)"
+        for column, key in _KEY_OF.items()
+        if column in images.columns
+    )
+    return images.withColumn("members", F.expr(f"array({', '.join(members)})"))
 
 
 def key_census(files: DataFrame) -> DataFrame:
     """Count the images and files that hold each key with each JSON type, and say whether curation reads the key."""
-    value_type = recode(F.expr("left(coalesce(schema_of_variant(value), 'VOID'), 4)"), _JSON_TYPES, default="number")
     return (
-        split_into_records(files, _open_catalogue, "map<string, variant>")
-        .selectExpr("file_name", "explode(record) AS (json_key, value)")
-        .groupBy("json_key", value_type.alias("value_type"), "file_name")
+        parse_members(files)
+        .records()
+        .selectExpr("file_name", "inline(arrays_zip(members.json_key, members.value_type)) AS (json_key, value_type)")
+        .groupBy("json_key", "value_type", "file_name")
         .count()
         .groupBy("json_key", "value_type")
         .agg(F.expr("sum(count) AS n_records"), F.expr("count(*) AS n_files"), F.expr("min(file_name) AS first_file"))

@@ -5,17 +5,19 @@ These files differ in column order, and the order of their records shows in the
 """
 
 import csv
-import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 
-from tilewright.schema import LISTING_FIELDS
+from tilewright.schema import LISTING_FIELDS, text_schema
 from tilewright.session import ship_with_tasks
-from tilewright.sources.parsing import UNREADABLE, WRONG_SHAPE, ParsedFiles, split_into_records
+from tilewright.sources.parsing import Format, Mark, ParsedFiles, Piece, Unfinished, parse_files
 from tilewright.vocabulary import MISSING_FIELDS
 
 ship_with_tasks(__name__)
@@ -40,44 +42,62 @@ CONSTRUCTS = Layout(
     {"#FL combination symbol": "symbol", "AD:construct": "ad_construct", "DBD:construct": "dbd_construct"},
 )
 LAYOUTS = {layout.kind: layout for layout in (LISTING, REPORTERS, DENYLIST, CONSTRUCTS)}
+# Comes from the knowledge base rather than with a delivery.
+KNOWN_CONSTRUCTS = Layout("known_constructs", "\t", {"construct": "construct"})
 
 _MAX_FIELD_LENGTH = 2**31 - 1
+_LINE_END = re.compile(rb"\n")
+_LONE_CR = re.compile(r"\r(?!\n)")
 
 # Half of a surrogate pair, which no decoded text can hold.
 _STAND_IN = "\ud800"
 
 
-def _lines(text: str, separator: str) -> Iterator[list[str]]:
+def _lines(piece: Piece, separator: str) -> Iterator[list[str]]:
     """The fields of each non-empty line. Only LF and CRLF end a line, so a lone CR is hidden from the reader."""
-    text, n_hidden = re.subn(r"\r(?!\n)", _STAND_IN, text)
-    csv.field_size_limit(_MAX_FIELD_LENGTH)
-    for line in filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator)):
-        yield [field.replace(_STAND_IN, "\r") for field in line] if n_hidden else line
-
+    has_hidden = has_run_out = False
 
-def _open_delimited(layout: Layout, _name: str, content: bytes) -> list | str:
-    try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return UNREADABLE
-    lines = _lines(text, layout.separator)
-    header = [name.strip() if layout.padded_header else name for name in next(lines, [])]
-    if not set(layout.columns) <= set(header):
-        return WRONG_SHAPE
-    positions = [header.index(name) for name in layout.columns]
-    return [[line[position] if position < len(line) else None for position in positions] for line in lines]
+    def feed() -> Iterator[str]:
+        nonlocal has_hidden, has_run_out
+        for line in piece.text("utf-8" if piece.start else "utf-8-sig"):
+            if line.count("\r") > line.endswith("\r\n"):
+                line, has_hidden = _LONE_CR.sub(_STAND_IN, line), True
+            yield line
+        has_run_out = True
 
-
-def parse_delimited(files: DataFrame, layout: Layout) -> ParsedFiles:
+    csv.field_size_limit(_MAX_FIELD_LENGTH)
+    for fields in filter(None, csv.reader(feed(), delimiter=separator)):
+        # The reader looks beyond a line only while a quote is open.
+        if has_run_out and piece.stop is not None:
+            raise Unfinished("a quoted field goes on")
+        yield [field.replace(_STAND_IN, "\r") for field in fields] if has_hidden else fields
+
+
+def _read_records(layout: Layout, piece: Piece) -> Iterator[list[str] | Mark]:
+    lines = _lines(piece, layout.separator)
+    header = next(_lines(replace(piece, start=0, stop=None), layout.separator) if piece.start else lines, [])
+    if not header and not piece.start and piece.stop is not None:
+        raise Unfinished("the header is still to come")
+    names = [name.strip() if layout.padded_header else name for name in header]
+    if set(layout.columns) <= set(names):
+        if not piece.start:
+            yield Mark.BEGIN
+        positions = [names.index(name) for name in layout.columns]
+        yield from ([line[position] if position < len(line) else "" for position in positions] for line in lines)
+    else:
+        yield from (Mark.MISFIT for _ in lines)
+
+
+def _columns(records: Sequence[list[str]]) -> list[pa.Array]:
+    columns = (pa.array(values, pa.string()) for values in zip(*records))
+    return [pc.if_else(pc.is_in(column, pa.array(MISSING_FIELDS)), None, column) for column in columns]
+
+
+def parse_delimited(files: DataFrame, layout: Layout, keep: Column | None = None) -> ParsedFiles:
     """Read the layout's columns from each file, wherever its header puts them.
 
     Empty lines are skipped and values are never trimmed. Short records are filled with nulls, surplus fields are
     ignored, and every spelling of a missing value gives null. A file that lacks a required column gives no records.
     """
-    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_FIELDS)
-    fields = [
-        f"if(record[{index}] IN ({missing}), NULL, record[{index}]) AS {column}"
-        for index, column in enumerate(layout.columns.values())
-    ]
-    records = split_into_records(files, partial(_open_delimited, layout), "array<string>")
-    return ParsedFiles(layout.kind, records.selectExpr("* EXCEPT (record)", *fields))
+    schema = text_schema(list(layout.columns.values()))
+    return parse_files(files, Format(layout.kind, _LINE_END, partial(_read_records, layout), _columns, schema), keep)

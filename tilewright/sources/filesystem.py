@@ -5,7 +5,8 @@ import re
 from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
 
 # The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty text.
 _UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -61,10 +62,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The URIs of the files behind a scan: ``DataFrame.inputFiles`` in one call to the JVM, not one per file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\r\n", scan._jdf.inputFiles()).split()
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern. Hadoop gives up at a name with a colon, which Spark never writes."""
+    filesystem, location = _resolve(spark, pattern)
+    try:
+        return bool(filesystem.globStatus(location))
+    except IllegalArgumentException:
+        return False
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, so that it means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,16 +1,20 @@
-"""Opening a job's inputs, each of which may be a Parquet table or raw files."""
+"""Opening a job's inputs, each of which may be a Parquet table or raw files.
 
-from collections.abc import Iterable
+Which it is shows in the names of the files, unless the path is written ``parquet::path`` or ``raw::path``.
+"""
+
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tilewright.operators.groups import union_all
 from tilewright.schema import CATALOGUE_FIELDS, text_schema
-from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
+from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues, parse_members, with_members
 from tilewright.sources.delimited import Layout, parse_delimited
 from tilewright.sources.parsing import ParsedFiles
-from tilewright.sources.raw_files import read_files
+from tilewright.sources.raw_files import list_files
 from tilewright.sources.stores import WriteLog
 from tilewright.sources.tables import is_table
 
@@ -28,26 +32,40 @@ def catalogue_log(spark: SparkSession, folder: str) -> WriteLog:
     return WriteLog(spark, f"{folder}/images", schema)
 
 
-def _from_files(parsed: ParsedFiles) -> Input:
-    saved = parsed.saved()
-    return Input(saved.in_source_order(), saved.bad_files())
+def _open(spark: SparkSession, path: str, parse: Callable[[DataFrame], ParsedFiles]) -> Input:
+    location = path.removeprefix("parquet::").removeprefix("raw::")
+    if path.startswith("parquet::") or location == path and is_table(spark, path):
+        return Input(spark.read.parquet(location))
+    parsed = parse(list_files(spark, location))
+    return Input(parsed.in_source_order(), parsed.bad_files())
+
+
+def _open_snapshot(spark: SparkSession, path: str, parse: Callable[[DataFrame], ParsedFiles]) -> Input:
+    log = catalogue_log(spark, path)
+    if "::" in path or not log.numbers():
+        return _open(spark, path, parse)
+    loaded = ParsedFiles(CATALOGUE, log.read())
+    still_bad = loaded.bad_files().distinct().join(loaded.good_files(), ["kind", "file_name"], "left_anti")
+    return Input(loaded.in_source_order(), still_bad)
+
+
+def open_images(spark: SparkSession, path: str, needed: Column | None = None) -> Input:
+    """Open a snapshot: a Parquet table, a folder that catalogues were loaded into, or plain or gzipped JSON.
+
+    Images that are not ``needed`` may be left out, which spares storing them after parsing.
+    """
+    return _open_snapshot(spark, path, partial(parse_catalogues, keep=needed))
 
 
-def open_images(spark: SparkSession, path: str) -> Input:
-    """Open a snapshot: a Parquet table, a folder that catalogues were loaded into, or plain or gzipped JSON."""
-    if is_table(spark, path):
-        return Input(spark.read.parquet(path))
-    loaded = catalogue_log(spark, path)
-    if loaded.numbers():
-        return Input(ParsedFiles(CATALOGUE, loaded.read()).in_source_order())
-    return _from_files(parse_catalogues(read_files(spark, path)))
+def open_whole_images(spark: SparkSession, path: str) -> Input:
+    """Open a snapshot for its ``seq``, ``doi`` and ``members``, among which are the keys that curation ignores."""
+    snapshot = _open_snapshot(spark, path, parse_members)
+    return snapshot if "members" in snapshot.rows.columns else snapshot._replace(rows=with_members(snapshot.rows))
 
 
-def open_delimited(spark: SparkSession, path: str, layout: Layout) -> Input:
+def open_delimited(spark: SparkSession, path: str, layout: Layout, needed: Column | None = None) -> Input:
     """Open a listing or lookup: a Parquet table, or CSV or TSV files of the given layout."""
-    if is_table(spark, path):
-        return Input(spark.read.parquet(path))
-    return _from_files(parse_delimited(read_files(spark, path), layout))
+    return _open(spark, path, partial(parse_delimited, layout=layout, keep=needed))
 
 
 def all_bad_files(inputs: Iterable[Input]) -> DataFrame | None:

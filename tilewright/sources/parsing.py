@@ -1,51 +1,103 @@
-"""From raw files to records, for formats in which a file can only be judged as a whole.
+"""From raw files of any size to records, for formats in which a file can only be judged as a whole.
 
-One task opens a file and cuts its records into chunks. From there on Spark spreads the chunks over the cluster and
-types them by a declared schema, so a large file is never one large row, and occupies one task only briefly.
+A plain file is cut into byte ranges that tasks parse side by side, each as a stream. A task cannot know what came
+before its range, so it guesses that a record begins at the first place that looks like a border between two. The task
+before it proves the guess by ending exactly there. Where it does not, as within a quoted field, the two pieces are
+merged and parsed again. A compressed file is one piece.
+
+Every piece leaves its records and a summary. From the summaries Spark works out each file's status and where each
+piece's records stand in it, and then keeps only the records of the sound files.
 """
 
-import json
+import gzip
+import io
+import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from enum import Enum
 from functools import partial
-from itertools import batched
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tilewright.operators.groups import union_all
+from tilewright.operators.joins import enrich
 from tilewright.session import ship_with_tasks
-from tilewright.sources.scratch import checkpoint
+from tilewright.sources.raw_files import locate
+from tilewright.sources.scratch import tabulate
 
 ship_with_tasks(__name__)
 
 UNREADABLE = "unreadable"
 WRONG_SHAPE = "wrong_shape"
+SKIPPED = "skipped"
 REPORT_SCHEMA = "kind string, file_name string, status string, n_records bigint"
 
-# Takes a file's name and content. Gives its records, or else the status that says what is wrong with it.
-Opener = Callable[[str, bytes], list | str]
+# The session setting that says how many bytes of a plain file one task parses at a time.
+RANGE_BYTES_SETTING = "spark.tilewright.rangeBytes"
 
+_RANGE_BYTES = 2**25
 _IS_BAD = f"status IN ('{UNREADABLE}', '{WRONG_SHAPE}')"
-_CHUNK_SCHEMA = "file_name string, status string, n_records bigint, first_place bigint, chunk string"
-_RECORDS_PER_CHUNK = 1024
-_CHUNKS_PER_BATCH = 32
+_PIECE = ("file_name", "start", "stop")
+_SUMMARY = (
+    "struct<path: string, size: bigint, n_read: bigint, n_stored: bigint, first_kept: bigint, last_misfit: bigint, "
+    "is_broken: boolean, is_unfinished: boolean>"
+)
+_ROWS_PER_BATCH = 4096
+_READ_BYTES = 2**20
+_MAX_BORDER_BYTES = 1024
+
+
+class Unfinished(ValueError):
+    """A piece ends in the middle of something."""
+
 
-# A chunk is known to be sound, so Spark's limits against hostile JSON must not turn it into null.
-_CHUNK_OPTIONS = {"mode": "FAILFAST", "maxNumLen": "1000000", "maxNestingDepth": "1000000"}
+class Mark(Enum):
+    """What a reader can give besides records: the file's records ``BEGIN`` here, or here stands a ``MISFIT``."""
+
+    BEGIN = 1
+    MISFIT = 2
+
+
+@dataclass(frozen=True)
+class Piece:
+    """The bytes of an open file from one border to another."""
+
+    file: pa.NativeFile
+    is_compressed: bool
+    start: int
+    stop: int | None
+
+    def text(self, encoding: str = "utf-8") -> io.TextIOWrapper:
+        """The piece as a stream whose lines end in a line feed."""
+        n_bytes = (self.file.size() if self.stop is None else self.stop) - self.start
+        stream = io.BufferedReader(self.file.get_stream(self.start, n_bytes), min(n_bytes + 1, _READ_BYTES))
+        return io.TextIOWrapper(gzip.GzipFile(fileobj=stream) if self.is_compressed else stream, encoding, newline="\n")
+
+
+class Format(NamedTuple):
+    """One kind of file. A record may begin where ``border`` ends; ``to_columns`` turns records into ``schema``."""
+
+    kind: str
+    border: re.Pattern[bytes]
+    read: Callable[[Piece], Iterator]
+    to_columns: Callable[[list], list[pa.Array]]
+    schema: str
 
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """Files of one kind after parsing: a row per record, and a row without ``place`` per file that has none."""
+    """Files of one kind after parsing: a row per record, and a row without ``place`` per file."""
 
     kind: str
     rows: DataFrame
 
-    def saved(self) -> "ParsedFiles":
-        """The same files parsed once and for all, for callers that use both the records and the report."""
-        return ParsedFiles(self.kind, checkpoint(self.rows))
-
     def records(self) -> DataFrame:
         """The records, each with its ``file_name`` and its ``place`` in that file, counted from 0."""
         return self.rows.where("place IS NOT NULL").drop("status", "n_records")
@@ -56,7 +108,7 @@ class ParsedFiles:
 
     def report(self) -> DataFrame:
         """One row per file: whether it is ok, empty, of the wrong shape or unreadable, and its record count."""
-        one_per_file = self.rows.where("coalesce(place, 0) = 0")
+        one_per_file = self.rows.where("status IS NOT NULL AND coalesce(place, 0) = 0")
         return one_per_file.selectExpr(f"'{self.kind}' AS kind", "file_name", "status", "n_records")
 
     def good_files(self) -> DataFrame:
@@ -68,27 +120,144 @@ class ParsedFiles:
         return self.report().where(_IS_BAD)
 
 
-def _chunks(opener: Opener, files: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in files:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            opened = opener(name, content.as_py())
-            status, records = (opened, []) if isinstance(opened, str) else ("ok" if opened else "empty", opened)
-            file = {"file_name": name, "status": status, "n_records": len(records)}
-            for first in range(0, max(len(records), 1), _RECORDS_PER_CHUNK):
-                yield file | {"first_place": first, "chunk": json.dumps(records[first : first + _RECORDS_PER_CHUNK])}
+def _border_after(file: pa.NativeFile, border: re.Pattern[bytes], start: int, stop: int) -> int | None:
+    """Where the first border that begins in a range of bytes ends."""
+    for at in range(start, stop, _READ_BYTES):
+        n_bytes = min(_READ_BYTES, stop - at)
+        found = border.search(file.read_at(min(n_bytes + _MAX_BORDER_BYTES, file.size() - at), at))
+        if found and found.start() < n_bytes:
+            return at + found.end()
+    return None
 
 
-def _cut_files(opener: Opener, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunks in batched(_chunks(opener, files), _CHUNKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(chunks)
+def _read_range(form: Format, task: dict) -> Iterator:
+    """What lies between the first border in a range and the first one after it."""
+    if task["path"] is None:
+        file = pa.BufferReader(task["content"])
+    else:
+        store, path = locate(task["path"])
+        file = store.open_input_file(path)
+    with file:
+        start = task["start"] and _border_after(file, form.border, task["start"], task["stop"])
+        if start is not None:
+            stop = _border_after(file, form.border, task["stop"], task["size"])
+            yield from form.read(Piece(file, task["file_name"].endswith(".gz"), start, stop))
 
 
-def split_into_records(files: DataFrame, opener: Opener, record_type: str) -> DataFrame:
-    """The rows of ``ParsedFiles``, with each record still in one column ``record`` of the given type."""
-    chunks = files.select("file_name", "content").mapInArrow(partial(_cut_files, opener), _CHUNK_SCHEMA)
-    records = F.from_json("chunk", f"array<{record_type}>", _CHUNK_OPTIONS)
-    return (
-        chunks.repartition("file_name", "first_place")
-        .select("*", F.posexplode_outer(records).alias("i", "record"))
-        .selectExpr("file_name", "status", "n_records", "first_place + i AS place", "record")
+def _parse_ranges(form: Format, schema: pa.Schema, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows: list[tuple] = []
+    summaries: list[dict] = []
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        if rows:
+            *places, records = zip(*rows)
+            yield pa.record_batch([*places, [None] * len(rows), *form.to_columns(records)], schema=schema)
+        yield pa.RecordBatch.from_pylist(summaries, schema)
+        rows.clear()
+        summaries.clear()
+
+    for task in (task for batch in tasks for task in batch.to_pylist()):
+        piece, summary, n_read = tuple(task[key] for key in _PIECE), {"is_broken": False, "is_unfinished": False}, 0
+        n_flushed, first_own = 0, len(rows)
+        try:
+            for item in _read_range(form, task):
+                if item is Mark.BEGIN:
+                    summary["first_kept"] = n_read
+                    continue
+                if item is Mark.MISFIT:
+                    summary["last_misfit"] = n_read
+                else:
+                    rows.append((*piece, n_read, item))
+                n_read += 1
+                if len(rows) == _ROWS_PER_BATCH:
+                    n_flushed, first_own = n_flushed + len(rows) - first_own, 0
+                    yield from flush()
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
+            may_go_on = isinstance(fault, Unfinished) and task["stop"] < task["size"]
+            summary["is_unfinished" if may_go_on else "is_broken"] = True
+        if summary["is_broken"] or summary.get("last_misfit", -1) >= summary.get("first_kept", 0):
+            del rows[first_own:]
+        summary |= {"path": task["path"], "size": task["size"], "n_read": n_read}
+        summary["n_stored"] = n_flushed + len(rows) - first_own
+        summaries.append(dict(zip(_PIECE, piece), summary=summary))
+        if len(summaries) == _ROWS_PER_BATCH:
+            yield from flush()
+    yield from flush()
+
+
+def _ranges(files: DataFrame) -> DataFrame:
+    """One row per task: plain files in ranges, compressed and packed ones whole."""
+    if "content" in files.columns:
+        whole = "0L AS start", "bigint(length(content)) AS stop", "bigint(length(content)) AS size"
+        return files.selectExpr("file_name", "string(NULL) AS path", "content", *whole)
+    range_bytes = int(files.sparkSession.conf.get(RANGE_BYTES_SETTING, str(_RANGE_BYTES)))
+    step = f"if(endswith(file_name, '.gz'), greatest(size, 1), {range_bytes}L)"
+    starts = files.selectExpr("file_name", "path", "size", f"explode(sequence(0L, greatest(size - 1, 0), {step})) AS start")
+    return starts.withColumn("stop", F.expr(f"least(start + {step}, size)"))
+
+
+def _parse(ranges: DataFrame, form: Format, keep: Column | None) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The records and summaries of some ranges, and how many pieces are ``unfinished`` or else ``unsettled``."""
+    schema = f"file_name string, start bigint, stop bigint, place bigint, summary {_SUMMARY}, {form.schema}"
+    parse = partial(_parse_ranges, form, to_arrow_schema(StructType.fromDDL(schema)))
+    parsed = ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism).mapInArrow(parse, schema)
+    # The stored records of such a piece are just those of its file, and know their places.
+    settled = """start = 0 AND stop = summary.size AND (summary.n_stored = 0
+                 OR summary.first_kept = 0 AND summary.last_misfit IS NULL AND NOT summary.is_broken)"""
+    counts = F.expr("count_if(summary.is_unfinished) AS unfinished"), F.expr(f"count(summary) - count_if({settled}) AS unsettled")
+    seen = Observation()
+    stored = tabulate((parsed if keep is None else parsed.where(F.isnotnull("summary") | keep)).observe(seen, *counts))
+    records = stored.where("place IS NOT NULL").drop("summary")
+    return records, stored.where("place IS NULL").select(*_PIECE, "summary.*"), seen.get
+
+
+def _merge_unfinished(pieces: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+    """Join each unfinished piece with the next ``reach``: the pieces that stay, and the ranges to parse again."""
+    in_file = Window.partitionBy("file_name").orderBy("start")
+    is_swallowed = F.max("is_unfinished").over(in_file.rowsBetween(-reach, -1)).eqNullSafe(True)
+    marked = pieces.withColumn("is_swallowed", is_swallowed)
+    runs = marked.withColumn("run", F.count_if(~F.col("is_swallowed")).over(in_file))
+    merged = runs.where("is_swallowed OR is_unfinished").groupBy("file_name", "path", "size", "run")
+    staying = marked.where("NOT (is_swallowed OR is_unfinished)").drop("is_swallowed")
+    return staying, merged.agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
+
+
+def _verdicts(pieces: DataFrame, are_whole_files: bool) -> DataFrame:
+    """Give each piece its file's ``status`` and ``n_records``, and the ``shift`` from its places to the file's."""
+
+    def in_file(aggregate: str, value: str) -> str:
+        return value if are_whole_files else f"{aggregate}({value}) OVER (PARTITION BY file_name)"
+
+    before = "0" if are_whole_files else "sum(n_read) OVER (PARTITION BY file_name ORDER BY start) - n_read"
+    totals = pieces.withColumn("before", F.expr(before)).selectExpr(
+        *_PIECE,
+        "before",
+        f"{in_file('max', 'is_broken')} AS is_broken",
+        f"{in_file('max', 'before + first_kept')} AS first_kept",
+        f"{in_file('max', 'before + last_misfit')} AS last_misfit",
+        f"{in_file('sum', 'n_read')} AS n_read",
     )
+    status = f"""CASE WHEN is_broken THEN '{UNREADABLE}'
+                      WHEN first_kept IS NULL OR last_misfit >= first_kept THEN '{WRONG_SHAPE}'
+                      WHEN n_read = first_kept THEN 'empty' ELSE 'ok' END"""
+    return totals.withColumn("status", F.expr(status)).selectExpr(
+        *_PIECE, "status", "if(status = 'ok', n_read - first_kept, 0) AS n_records", "before - first_kept AS shift"
+    )
+
+
+def parse_files(files: DataFrame, form: Format, keep: Column | None = None) -> ParsedFiles:
+    """Parse a delivery, once, into the shared folder. Records that fail ``keep`` are counted but not stored."""
+    records, pieces, counts = _parse(_ranges(files), form, keep)
+    is_settled = not counts["unsettled"]
+    for attempt in count():
+        if not counts["unfinished"]:
+            break
+        staying, merged = _merge_unfinished(pieces, reach=4**attempt)
+        more_records, more_pieces, counts = _parse(merged, form, keep)
+        records, pieces = records.union(more_records), tabulate(staying.union(more_pieces))
+    verdicts = _verdicts(pieces, is_settled)
+    if not is_settled:
+        sound = enrich(records, verdicts.where("status = 'ok'").select(*_PIECE, "shift"), _PIECE, "inner")
+        records = sound.withColumn("place", F.expr("place + shift")).where("place >= 0").drop("shift")
+    report = verdicts.where("start = 0").select("file_name", "status", "n_records")
+    return ParsedFiles(form.kind, union_all([report, records.drop("start", "stop")]))

@@ -1,14 +1,20 @@
-"""Raw files as a table of ``(file_name, content)``. A delivery is either a folder of files or such a table."""
+"""Deliveries of raw files, as a table with one row per file.
 
+A row has the ``file_name`` and either the ``path`` and ``size`` of a file, which tasks then open themselves, or the
+``content`` of one that comes packed in a table.
+"""
+
+import posixpath
 import re
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote, urlsplit
+from itertools import batched
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.session import ship_with_tasks, with_defaults
@@ -17,64 +23,97 @@ from tilewright.sources.tables import batch_limit
 
 ship_with_tasks(__name__)
 
-# A name that Spark would hide, or a file system refuse, is unpacked percent-encoded behind this mark.
+# A name that a file system would refuse, or Spark's stream hide, is unpacked percent-encoded behind this mark.
 _ESCAPED = "escaped~"
-_ORDINARY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+_NEEDS_ESCAPING = re.compile(rf"\A(\Z|[._]|{_ESCAPED})|[\x00-\x1f/:=\\]|\._COPYING_\Z")
+_ENCODED = re.compile(r"[\x00-\x1f/:=\\%+._]")
+_MAX_NAME_BYTES = 255
+# What Hadoop leaves beside the files that it writes; no part of a delivery.
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc")
+_FILES_PER_BATCH = 10_000
+
 
+def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a full path as Hadoop spells it, and the path within it."""
+    scheme, authority, inner = re.fullmatch(r"(?s)([a-z0-9]+):(?://([^/]*))?(.*)", path).groups()
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), inner
+    return arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority or ''}{quote(inner)}")
 
-def _name_in(uri: str) -> str:
-    """The SQL for the name that the file at a URI was delivered under."""
-    stored = f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
-    original = f"if(startswith({stored}, '{_ESCAPED}'), try_url_decode(substr({stored}, {len(_ESCAPED) + 1})), NULL)"
-    return f"coalesce({original}, {stored}) AS file_name"
 
+def _delivered_name(stored: Column) -> Column:
+    escaped = F.replace(F.substr(stored, F.lit(len(_ESCAPED) + 1)), F.lit("/"))
+    return F.coalesce(F.when(stored.startswith(_ESCAPED), F.try_url_decode(escaped)), stored).alias("file_name")
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    listing = pa.table({"uri": pa.array(filesystem.listed_files(scan), pa.string())})
-    scanned = scan.selectExpr(_name_in("_metadata.file_path"))
-    listed = scan.sparkSession.createDataFrame(listing).selectExpr(_name_in("uri"))
-    return listed.join(scanned, "file_name", "left_anti").withColumn("content", F.lit(b""))
 
+def _list(root: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, inner = locate(root)
+    top = store.get_file_info(inner)
+    entries = [top] if top.is_file else store.get_file_info(arrow_fs.FileSelector(inner, recursive=True))
+    files = (
+        {"stored": (below := entry.path[len(inner) :])[1:] or entry.base_name, "path": root + below, "size": entry.size}
+        for entry in entries
+        if entry.is_file and not _MARKER.fullmatch(entry.base_name)
+    )
+    return map(pa.RecordBatch.from_pylist, batched(files, _FILES_PER_BATCH))
 
-def read_empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of no bytes in a folder, which Spark lists but leaves out of every scan."""
-    return _empty_files(spark.read.format("binaryFile").load(path))
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(path)
+    list_root = partial(_list, filesystem.qualify(spark, path))
+    listed = spark.range(1, numPartitions=1).mapInArrow(list_root, "stored string, path string, size bigint")
+    return listed.select(_delivered_name(F.col("stored")), "*")
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read one file, or all files of one folder, empty ones included."""
-    scan = spark.read.format("binaryFile").load(path)
-    return scan.selectExpr(_name_in("_metadata.file_path"), "content").unionByName(_empty_files(scan))
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or all files in and below a folder, hidden and empty ones too, named by their path within it."""
+    return _listing(spark, path).drop("stored")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder, reading each file once as it appears. Empty files give no row."""
+    """Follow a folder and those below it, listing each file once as it appears, but for the ``unstreamed_files``."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     # Spark looks up a batch's files with one task each unless it is told otherwise.
     n_tasks = str(spark.sparkContext.defaultParallelism)
     session = with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
     reader = session.readStream.format("binaryFile").schema(schema).options(**batch_limit(files_per_batch))
     # By default Spark ignores a file that is a week older than the newest, as one moved in from an archive may be.
-    return reader.option("maxFileAge", "36500d").load(folder).selectExpr(_name_in("_metadata.file_path"), "content")
+    arrivals = reader.options(maxFileAge="36500d", recursiveFileLookup=True).load(folder)
+    stored = F.substr("path", F.lit(len(filesystem.qualify(spark, folder)) + 2))
+    return arrivals.select(_delivered_name(stored), "path", F.col("length").alias("size"))
+
+
+def unstreamed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark hands to no stream: those without bytes, and those whose name or folder it takes as hidden."""
+    return _listing(spark, folder).where(r"size = 0 OR stored RLIKE r'(^|/)[._]|\._COPYING_$'").drop("stored")
+
+
+def _stored_name(name: str) -> str:
+    if len(name.encode()) <= _MAX_NAME_BYTES and not _NEEDS_ESCAPING.search(name):
+        return name
+    escaped = _ESCAPED + _ENCODED.sub(lambda match: f"%{ord(match.group()):02X}", name)
+    # A long name becomes a path of folders; a character takes four bytes at most.
+    return "/".join(map("".join, batched(escaped, _MAX_NAME_BYTES // 4)))
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if urlsplit(folder).scheme in ("", "file"):
-        target, root = arrow_fs.LocalFileSystem(), re.sub("^file:(//)?", "", folder)
-    else:
-        target, root = arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+    store, root = locate(folder)
+    store.create_dir(f"{root}.drafts")
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            stored_name = name if _ORDINARY_NAME.fullmatch(name) else _ESCAPED + quote(name, safe="")
-            # Readers skip hidden names, so neither a watcher nor a retried task meets half a file.
-            draft = f"{root}/.{uuid4().hex}"
-            with target.open_output_stream(draft, compression=None) as stream:
+        for name, content in zip(map(_stored_name, batch["file_name"].to_pylist()), batch["content"]):
+            # Neither a watcher nor a retried task may meet half a file.
+            draft = f"{root}.drafts/{uuid4().hex}"
+            with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
-            target.move(draft, f"{root}/{stored_name}")
+            if "/" in name:
+                store.create_dir(f"{root}/{posixpath.dirname(name)}")
+            store.move(draft, f"{root}/{name}")
         yield batch.select(["file_name"])
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``(file_name, content)`` out as the files of a shared folder, from the executors."""
     filesystem.make_folder(files.sparkSession, folder)
-    files.mapInArrow(partial(_write_files, folder), "file_name string").write.format("noop").mode("append").save()
+    write = partial(_write_files, filesystem.qualify(files.sparkSession, folder))
+    files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

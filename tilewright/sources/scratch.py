@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor never loses them."""
 
 import tempfile
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -33,13 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def tabulate(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+def tabulate(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, with a folder for each value of the columns ``partition_by``.
 
     Unlike a checkpoint, a table tells the planner its true size. A join can then broadcast it if it is
     small, without first shuffling the other side to find out.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)

@@ -38,9 +38,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds Parquet rather than raw files, going by the names in it."""
+    """Whether ``path`` holds Parquet, going by the names in it. Among raw files, a Parquet file is only a stray."""
     pieces_or_partitions = f"{path}/{{*.parquet,*=*/*.parquet,*=*/*=*}}"
-    return path.rstrip("/").endswith(".parquet") or bool(filesystem.glob(spark, pieces_or_partitions))
+    raw_files = f"{path}/[^._]*.{{json,gz,csv,tsv}}"
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return filesystem.any_match(spark, pieces_or_partitions) and not filesystem.any_match(spark, raw_files)
 
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tilewright.functions.predicates import is_published
 from tilewright.sources.catalogue_json import CATALOGUE, parse_catalogues
 from tilewright.sources.inputs import catalogue_log
-from tilewright.sources.parsing import REPORT_SCHEMA, ParsedFiles
-from tilewright.sources.raw_files import read_empty_files, stream_files
+from tilewright.sources.parsing import REPORT_SCHEMA, SKIPPED, UNREADABLE, ParsedFiles
+from tilewright.sources.raw_files import stream_files, unstreamed_files
 from tilewright.sources.stores import WriteLog
 from tilewright.streaming.sink import start_batches
 
@@ -49,9 +49,10 @@ class CatalogueWatcher:
         return ParsedFiles(CATALOGUE, self._images.read()).records()
 
     def bad_files(self) -> DataFrame:
-        """The files that could not be loaded, including the empty ones in the folder, which no batch ever holds."""
-        empty = parse_catalogues(read_empty_files(self._spark, self._watched))
-        return self._bad_files.read().unionByName(empty.bad_files())
+        """The files that could not be loaded. Hidden ones, as a file still being written may be, are ``skipped``."""
+        status = f"if(size = 0, '{UNREADABLE}', '{SKIPPED}')"
+        unseen = unstreamed_files(self._spark, self._watched).selectExpr(f"'{CATALOGUE}'", "file_name", status, "0L")
+        return self._bad_files.read().union(unseen)
 
     def read(self) -> DataFrame:
         """The images, public images and files of each publication, and the last of those files by name."""

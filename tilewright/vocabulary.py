@@ -7,6 +7,7 @@ BRAIN = "Brain"
 CORD = "VNC"
 AREAS = (BRAIN, CORD)
 SEXES = ("Female", "Male")
+KNOWN_VALUES = {"gender": SEXES, "area": AREAS}
 
 # An image is public if its flag holds this text.
 PUBLISHED_MARK = "1"
@@ -70,6 +71,8 @@ UNRECOGNISED_NAME = "split_{dataset}_unrec_{date_stamp}.tsv"
 RELEASE_NAME = "split_{dataset}_release{number}_{date_stamp}.tsv"
 RELEASE_LOG_NAME = "releases_{dataset}_{date_stamp}"
 BAD_FILES_NAME = "bad_files_{dataset}_{date_stamp}.tsv"
+RELEASE_BAD_FILES_NAME = "release_bad_files_{dataset}_{date_stamp}.tsv"
+WARNINGS_NAME = "warnings_{dataset}_{date_stamp}.tsv"
 
 # Columns that go by another name in the JSON catalogues, and in the headers of the output files.
 JSON_KEYS = {"sample_id": "sampleId", "objective_name": "objectiveName"}
