@@ -12,7 +12,7 @@ from tests.comparison import rows, values
 from tests.sessions import settings
 from tests.tables import table
 from tilewright.operators.graphs import connected_components, nearest_source
-from tilewright.operators.groups import with_group_summary
+from tilewright.operators.groups import assemble_groups, with_group_summary
 from tilewright.operators.joins import band_join, enrich
 from tilewright.operators.membership import build_filter, probe_filter
 from tilewright.operators.ordering import as_of_join, number_rows, top_per_key, with_nearest
@@ -148,6 +148,24 @@ def test_a_group_summary_reaches_every_row_without_gathering_the_group(spark):
     assert max(values(sized.selectExpr("spark_partition_id() AS task"), "task").values()) < 4_000
 
 
+@pytest.mark.parametrize("max_gathered_rows", [20, 1000])
+def test_ordinary_and_crowded_groups_are_assembled_alike(spark, max_gathered_rows):
+    rng = random.Random(0)
+    groups = ["hot"] * 100 + ["lacking"] * 40 + [None] * 15 + [str(rng.randrange(30)) for _ in range(120)]
+    data = [
+        (key, *rng.choice([("x", None), (None, "x")]), rng.choice("ac" if key == "lacking" else "abc"), at)
+        for key, at in zip(groups, rng.sample(range(1000), len(groups)))
+    ]
+    firsts = {}
+    for *row, at in sorted(data, key=lambda row: row[-1]):
+        firsts.setdefault(tuple(row), at)
+    lists = {key: "+".join(row[-1] for row in firsts if row[0] == key) for key in groups}
+    variants = {row[:3]: at for row, at in reversed(firsts.items()) if {"a", "b"} <= set(lists[row[0]])}
+    given = table(spark, "key string, p string, q string, part string, at bigint", data)
+    assembled = assemble_groups(given, ["key"], "part", ["a", "b"], "at", "+", max_gathered_rows)
+    assert rows(assembled) == Counter((*variant, at, lists[variant[0]]) for variant, at in variants.items())
+
+
 @pytest.mark.parametrize("reach", [0, 7])
 def test_band_join_pairs_exactly_the_rows_within_reach(spark, reach):
     left, right = ([(key, at // 10) for key, at in keyed(150, seed)] for seed in (0, 1))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.predicates import holds
 from tilewright.functions.text import contains, names_where
-from tilewright.operators.joins import join_on
+from tilewright.operators.joins import enrich, join_on
 
 # Up to this many salts, those of a group are kept as the bits of one long.
 _MIN_SALTS = 64
+# A group of more rows than this is not gathered in one task.
+_MAX_GATHERED_ROWS = 10_000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -124,13 +126,29 @@ def ordered_list(value: str, order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
 
-def assemble_groups(
+def _assemble_gathered(
     rows: DataFrame, keys: Sequence[str], part: str, required: Sequence[str], order: str, separator: str
 ) -> DataFrame:
-    """Collapse each complete group into rows that list all its parts, and drop the incomplete groups.
-
-    Repeated rows count once. A group whose rows disagree in other columns gives one row per variant, each with
-    the whole list in ``part`` and with the variant's least ``order``.
+    """``assemble_groups`` for groups of bounded size: one shuffle by group serves all three aggregations."""
+    attributes = [column for column in rows.columns if column not in (part, order)]
+    variants = (
+        distinct_first(rows.repartition(*keys), order)
+        .groupBy(*attributes)
+        .agg(F.min(order).alias(order), F.collect_list(F.struct(order, part)).alias("_parts"))
+    )
+    groups = variants.groupBy(*keys).agg(
+        F.collect_list(F.struct(*attributes, order)).alias("_variants"),
+        F.sort_array(F.flatten(F.collect_list("_parts")))[part].alias(part),
+    )
+    is_complete = reduce(and_, (contains(F.array_join(part, "\n"), token) for token in required))
+    listed = groups.where(is_complete).withColumn(part, F.array_join(part, separator))
+    return listed.select(F.inline("_variants"), part)
+
+
+def _assemble_spread(
+    rows: DataFrame, keys: Sequence[str], part: str, required: Sequence[str], order: str, separator: str
+) -> DataFrame:
+    """``assemble_groups`` for groups of any size.
 
     Copies and incomplete groups are removed before anything is gathered, so no task holds a list that is not
     itself a value of the result. The lists are made from narrow rows, in which a variant is 128 bits of hash.
@@ -146,3 +164,28 @@ def assemble_groups(
     lists = _summary_per_salt(complete.withColumnRenamed("_variant_salt", "_salt"), keys, [listed], "true")
     variants = _salted(distinct_first(rows.drop(part), order), attributes)
     return join_on(variants, lists, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def assemble_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    part: str,
+    required: Sequence[str],
+    order: str,
+    separator: str,
+    max_gathered_rows: int = _MAX_GATHERED_ROWS,
+) -> DataFrame:
+    """Collapse each complete group into rows that list all its parts, and drop the incomplete groups.
+
+    Repeated rows count once. A group whose rows disagree in other columns gives one row per variant, each with
+    the whole list in ``part`` and with the variant's least ``order``.
+
+    The keys are counted first. Ordinary groups then cost a single shuffle, and only crowded ones are spread out.
+    """
+    rule = keys, part, required, order, separator
+    crowded = rows.groupBy(*keys).agg(F.expr(f"count(*) > {max_gathered_rows} AS _crowded")).where("_crowded")
+    if crowded.isEmpty():
+        return _assemble_gathered(rows, *rule)
+    marked = enrich(rows, crowded, keys)
+    ordinary, large = (marked.where(test).drop("_crowded") for test in ("_crowded IS NULL", "_crowded"))
+    return _assemble_gathered(ordinary, *rule).unionByName(_assemble_spread(large, *rule))
