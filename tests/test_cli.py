@@ -67,7 +67,7 @@ def test_literal_dois_match_only_themselves(command, tmp_path):
 
 def test_legacy_holds_unknown_constructs_and_counts_its_warnings(command, tmp_path):
     (tmp_path / "known.tsv").write_text("construct\na\n")
-    (tmp_path / "odd.csv").write_text("doi,filename,publishing_name,ad,dbd,gender,area\nd.1,f,A1,,,Male,VNC\nd.1,g,B1\n")
+    (tmp_path / "odd.csv").write_text((tmp_path / "listing.csv").read_text() + "d.1,g,B1\n")
     printed = command(*LEGACY, listing="odd.csv", constructs="constructs.tsv", **{"known-constructs": "known.tsv"})
     warnings = tmp_path / "out" / "warnings_atlas_250701.tsv"
     assert printed == f"unrecognised\t1\nSexes and areas without a term: 2; see {warnings}\n"

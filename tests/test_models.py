@@ -124,7 +124,7 @@ def test_a_small_lab_is_harmonised_however_much_else_there_is(spark, n_unrelated
     counts = {"Agar pad": 200, "agar pad, warm": 15, "agar pad warm still": 1, "agar block": 30, "Resin": n_unrelated}
     spellings = table(spark, "field string, value string, count bigint", [("f", *entry) for entry in counts.items()])
     changed = harmonise_spellings(spellings).where("value <> harmonised")
-    assert set(rows(changed, "value", "harmonised")) == {("agar pad, warm", "Agar pad"), ("agar pad warm still", "Agar pad")}
+    assert set(rows(changed, "value", "harmonised")) == {(value, "Agar pad") for value in counts if "warm" in value}
 
 
 def test_every_image_gets_one_of_few_protocols(spark, odd_dir):

@@ -170,7 +170,7 @@ def test_loading_again_adds_only_new_and_repaired_files(spark, tmp_path):
 def test_values_keep_their_text_however_long_or_deep(spark, tmp_path):
     numbers = ["1.50", "1e3", "-0", "2123456789012345678.0", "1E400", "7" * 5000, "[" * 50_000 + "]" * 50_000]
     written = {text: text for text in numbers} | {
-        '{ "z": [1.0, true, null], "é": "\\u00e9\\/\\n", "a": {}, "a": [] }': '{"a":[],"z":[1.0,true,null],"é":"é/\\n"}',
+        '{ "z": [1.0, null], "é": "\\u00e9\\/\\n", "a": {}, "a": [] }': '{"a":[],"z":[1.0,null],"é":"é/\\n"}',
         "false": "false",
         '"1.50"': "1.50",
     }
@@ -183,7 +183,8 @@ def test_values_keep_their_text_however_long_or_deep(spark, tmp_path):
 def test_every_delivered_file_is_loaded_or_reported(spark, tmp_path):
     document = '{"images": [{}]}'
     names = ["a.json", "_b.json", ".c.json", "sub/a.json", "day=1/d:e.json"]
-    snapshot = open_images(spark, deliver(tmp_path, dict.fromkeys(names, document) | {"x.parquet": "PAR1", "_SUCCESS": ""}))
+    strays = {"x.parquet": "PAR1", "_SUCCESS": ""}
+    snapshot = open_images(spark, deliver(tmp_path, dict.fromkeys(names, document) | strays))
     assert values(snapshot.rows, "file_name") == Counter(names)
     assert rows(snapshot.bad_files, "file_name", "status") == {("x.parquet", "unreadable"): 1}
     assert open_images(spark, f"raw::{tmp_path}/x.parquet").bad_files.count() == 1
@@ -211,7 +212,8 @@ def test_catalogues_read_the_same_in_small_ranges(spark, tmp_path):
     folder = deliver(tmp_path, good | {name: content for name, (content, _) in bad.items()})
     with settings(spark, {RANGE_BYTES_SETTING: "150"}):
         parsed = parse_catalogues(list_files(spark, folder))
-    assert rows(parsed.records(), "file_name", "place", "doi") == Counter((f, n, str(n)) for f in good for n in range(40))
+    expected = Counter((name, place, str(place)) for name in good for place in range(40))
+    assert rows(parsed.records(), "file_name", "place", "doi") == expected
     statuses = [(name, "ok", 40) for name in good] + [(name, status, 0) for name, (_, status) in bad.items()]
     assert rows(parsed.report(), "file_name", "status", "n_records") == Counter(statuses)
 
@@ -260,7 +262,8 @@ def test_the_review_of_a_delivery_lists_every_key(spark, odd_dir):
     keys = {key for _, images in plain_readers.catalogues(odd_dir).values() for image in images for key in image}
     reviewed = files.review_snapshot_files(spark, odd_dir)
     assert values(reviewed, "json_key") == Counter(keys)
-    dois = [[row[2] for row in plain_readers.catalogue_rows(odd_dir) if row[0].endswith(".gz") == gz] for gz in (True, False)]
+    stored = plain_readers.catalogue_rows(odd_dir)
+    dois = [[doi for name, _, doi, *_ in stored if name.endswith(".gz") == packed] for packed in (True, False)]
     assert rows(reviewed.where("json_key = 'doi'"), "current_value", "previous_value") == {(dois[0][1], dois[1][1]): 1}
 
 

@@ -82,7 +82,8 @@ def test_unrouted_images(report):
 
 
 def test_preferred_vnc_images(report):
-    changes = [*each("objective", "63x", "63x", "120x", None), {"objective": "99x", **HIDDEN}, {"publishing_name": None}]
+    changes = each("objective", "63x", "63x", "120x", None)
+    changes += [{"objective": "99x", **HIDDEN}, {"publishing_name": None}]
     assert report(audit.preferred_vnc_images, images=[{"area": "VNC", **change} for change in changes]) == Counter(
         [("A1", "s1", 1, "63x", "1", "whole", 3), (None, "s1", 5, "20x", "1", "whole", 1)]
     )
@@ -100,13 +101,15 @@ def test_slide_attribute_conflicts(report):
 
 
 def test_missing_value_profile(report):
-    profile = report(audit.missing_value_profile, images=each("age", None, "", "NA", "na", "é😀\t", " a"), images_prev=[])
+    images = each("age", None, "", "NA", "na", "é😀\t", " a")
+    profile = report(audit.missing_value_profile, images=images, images_prev=[])
     assert len(profile) == 32
     assert {("images", "age", 6, 1, 1, 1, 2, 5, 3), ("images_prev", "age", 0, 0, 0, 0, 0, 0, None)} <= set(profile)
 
 
 def test_missing_construct_worklist(report):
-    listed = [("a", "", "x"), ("b", None, "NOT_IN_FB"), ("d", "x", None), ("s", "x", ""), ("s", "", "x"), ("ok", "x", "x")]
+    listed = [("a", "", "x"), ("b", None, "NOT_IN_FB"), ("d", "x", None), ("ok", "x", "x")]
+    listed += [("s", "x", ""), ("s", "", "x")]
     images = [*each("publishing_name", "a", "b", "d", "s", "ok", "z", None), {"publishing_name": "z", "doi": "e"}]
     assert report(audit.missing_construct_worklist, images=images, constructs=listed) == Counter(
         [("z", "no_row", 2, 2, 1), ("a", "ad", 1, 1, 2), ("b", "both", 1, 1, 3), ("d", "dbd", 1, 1, 4)]

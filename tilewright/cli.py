@@ -59,7 +59,8 @@ def _report_run(outputs: RunOutputs, curated: Curated) -> None:
     _print_counts(curated.records)
     _mention_bad_files(outputs.spark, outputs.path(BAD_FILES_NAME))
     if curated.n_warnings:
-        print(f"Sexes and areas without a term: {curated.n_warnings}; see {outputs.path(WARNINGS_NAME)}", file=sys.stderr)
+        report = outputs.path(WARNINGS_NAME)
+        print(f"Sexes and areas without a term: {curated.n_warnings}; see {report}", file=sys.stderr)
 
 
 def _run(args: argparse.Namespace, template: str | None = None) -> Run:

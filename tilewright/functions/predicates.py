@@ -21,7 +21,7 @@ def is_published() -> Column:
 
 
 def is_chosen(dois: str | tuple[str, ...]) -> Column:
-    """Whether an image's DOI matches a regular expression anywhere, or is exactly one of a tuple, as a scan can test."""
+    """Whether an image's DOI matches a regular expression anywhere, or is exactly one of a tuple."""
     return F.rlike("doi", F.lit(dois)) if isinstance(dois, str) else F.col("doi").isin(*dois)
 
 

@@ -28,7 +28,8 @@ def _run(
     named = name_files(listing, outputs.run.doi_pattern, outputs.run.year)
 
     def write_records() -> DataFrame:
-        return deliver(checkpoint(make_legacy_records(named, constructs).orderBy("status", "seq", *LEGACY_RECORD_FIELDS)))
+        records = make_legacy_records(named, constructs)
+        return deliver(checkpoint(records.orderBy("status", "seq", *LEGACY_RECORD_FIELDS)))
 
     with outputs.new_edition():
         records, warnings, _ = run_together(

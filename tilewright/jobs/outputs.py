@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tilewright import vocabulary
 from tilewright.operators.groups import stack
@@ -81,7 +82,8 @@ class RunOutputs:
 
     def release_log(self) -> WriteLog:
         """The records that were released from this edition's quarantine, by the number of their release file."""
-        return WriteLog(self.spark, self.path(vocabulary.RELEASE_LOG_NAME), text_schema(["publishing_name", *RECORD_FIELDS]))
+        schema = text_schema(["publishing_name", *RECORD_FIELDS])
+        return WriteLog(self.spark, self.path(vocabulary.RELEASE_LOG_NAME), schema)
 
     @contextmanager
     def new_edition(self) -> Iterator[None]:
@@ -112,8 +114,9 @@ class RunOutputs:
 
     def write_warnings(self, warnings: DataFrame) -> tuple[DataFrame, int]:
         """Write the warnings of a new edition, if there are any, and return them with their number."""
-        saved = checkpoint(warnings)
-        if n_warnings := saved.count():
+        seen = Observation()
+        saved = checkpoint(warnings.observe(seen, F.expr("count(*) AS n")))
+        if n_warnings := seen.get["n"]:
             self.write(saved, vocabulary.WARNINGS_NAME)
         return saved, n_warnings
 

@@ -43,9 +43,9 @@ def _match_in_blocks(values: DataFrame, column: str, patterns: DataFrame, page_s
     blocks, n_blocks = _blocks(values, _VALUES_PER_BLOCK, "row")
     tile = ["pattern_block", "row_block"]
     n_tasks = min(n_pages * n_blocks, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    pages = pages.withColumn("row_block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))")).repartition(n_tasks, *tile)
-    blocks = blocks.withColumn("pattern_block", F.expr(f"explode(sequence(0L, {n_pages - 1}))")).repartition(n_tasks, *tile)
-    tiles = pages.join(blocks.hint("merge"), tile)
+    pages = pages.withColumn("row_block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
+    blocks = blocks.withColumn("pattern_block", F.expr(f"explode(sequence(0L, {n_pages - 1}))"))
+    tiles = pages.repartition(n_tasks, *tile).join(blocks.repartition(n_tasks, *tile).hint("merge"), tile)
     # Unlike rlike, regexp_instr keeps its last pattern compiled, and the pattern changes only in the outer loop.
     tried = tiles.selectExpr("inline(patterns)", "rows").selectExpr("inline(rows)", "pattern")
     return tried.where(F.regexp_instr(column, F.col("pattern")) > 0)

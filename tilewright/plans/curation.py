@@ -134,10 +134,10 @@ class Selection:
 
     def __init__(self, selected: DataFrame, lookups: Lookups, scope: Sequence[str] = (), for_archive: bool = True):
         flagged = lookups.denylist.flag(selected.drop("doi"), "effector", "is_denied")
-        enters = {"in_overviews": in_branch(*OVERVIEW_BRANCHES), "in_tiles": in_branch(BRAIN_TILES)}
-        routed = flagged.withColumns({name: (holds(test) & ~F.col("is_denied")).cast("int") for name, test in enters.items()})
-        is_used = "in_overviews + in_tiles > 0"
-        images = attach_genotypes((routed if for_archive else routed.where(is_used)).drop("is_denied"), lookups.reporters)
+        tests = {"in_overviews": in_branch(*OVERVIEW_BRANCHES), "in_tiles": in_branch(BRAIN_TILES)}
+        enters = {name: (holds(test) & ~F.col("is_denied")).cast("int") for name, test in tests.items()}
+        routed, is_used = flagged.withColumns(enters).drop("is_denied"), "in_overviews + in_tiles > 0"
+        images = attach_genotypes(routed if for_archive else routed.where(is_used), lookups.reporters)
         placing = (*scope, "seq", "genotype", *enters)
         columns = (name if name in placing else f"if({is_used}, {name}, NULL) AS {name}" for name in images.columns)
         self._scope = scope

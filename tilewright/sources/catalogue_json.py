@@ -29,7 +29,7 @@ _MEMBERS = "members array<struct<json_key: string, value_type: string, value: st
 
 
 def _read_images(piece: Piece) -> Iterator[dict | Mark]:
-    """A piece that does not begin its file begins within the list of images, and one that does not end it ends there."""
+    """The images of a piece. Where it borders on another piece, it is within the list of images."""
     cursor, in_list = Cursor(piece.text()), piece.start > 0
     if in_list or cursor.accept("{"):
         in_document = in_list or not cursor.accept("}")

@@ -56,6 +56,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just made for itself removed when the application ends."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, location = _resolve(spark, pattern)

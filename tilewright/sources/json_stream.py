@@ -28,7 +28,7 @@ def _closer(container: list | dict) -> str:
 
 
 class Cursor:
-    """A place in a JSON text. Its methods raise ``Unfinished`` where the text runs out, else ``ValueError`` on faults."""
+    """A place in a JSON text. A fault raises ``ValueError``, which is ``Unfinished`` if the text runs out."""
 
     def __init__(self, text: TextIO):
         self._text, self._buffer, self._at = text, "", 0

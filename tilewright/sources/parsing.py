@@ -144,45 +144,62 @@ def _read_range(form: Format, task: dict) -> Iterator:
             yield from form.read(Piece(file, task["file_name"].endswith(".gz"), start, stop))
 
 
-def _parse_ranges(form: Format, schema: pa.Schema, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows: list[tuple] = []
-    summaries: list[dict] = []
+@dataclass
+class _Summary:
+    """What a piece held. ``first_kept`` and ``last_misfit`` are places among its ``n_read`` records."""
+
+    path: str | None
+    size: int
+    n_read: int = 0
+    n_stored: int = 0
+    first_kept: int | None = None
+    last_misfit: int | None = None
+    is_broken: bool = False
+    is_unfinished: bool = False
+
+
+def _placed_records(form: Format, task: dict, summary: _Summary) -> Iterator[list[tuple]]:
+    """A range's records in lots, noting the rest in ``summary``. A small file that proves bad gives none."""
+    piece, lot = [task[key] for key in _PIECE], []
+    try:
+        for item in _read_range(form, task):
+            if item is Mark.BEGIN:
+                summary.first_kept, summary.last_misfit = summary.n_read, None
+                continue
+            if item is Mark.MISFIT:
+                summary.last_misfit = summary.n_read
+            else:
+                lot.append((*piece, summary.n_read, item))
+            summary.n_read += 1
+            if len(lot) == _ROWS_PER_BATCH:
+                yield lot
+                lot = []
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
+        summary.is_unfinished = isinstance(fault, Unfinished) and task["stop"] < task["size"]
+        summary.is_broken = not summary.is_unfinished
+    else:
+        yield lot if summary.last_misfit is None else []
 
-    def flush() -> Iterator[pa.RecordBatch]:
+
+def _parse_ranges(form: Format, schema: pa.Schema, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        *places, records = zip(*rows)
+        return pa.record_batch([*places, [None] * len(rows), *form.to_columns(records)], schema=schema)
+
+    for batch in tasks:
+        rows, summaries = [], []
+        for task in batch.to_pylist():
+            summary = _Summary(task["path"], task["size"])
+            for lot in _placed_records(form, task, summary):
+                summary.n_stored += len(lot)
+                rows += lot
+                if len(rows) >= _ROWS_PER_BATCH:
+                    yield as_batch(rows)
+                    rows = []
+            summaries.append({key: task[key] for key in _PIECE} | {"summary": vars(summary)})
         if rows:
-            *places, records = zip(*rows)
-            yield pa.record_batch([*places, [None] * len(rows), *form.to_columns(records)], schema=schema)
+            yield as_batch(rows)
         yield pa.RecordBatch.from_pylist(summaries, schema)
-        rows.clear()
-        summaries.clear()
-
-    for task in (task for batch in tasks for task in batch.to_pylist()):
-        piece, summary, n_read = tuple(task[key] for key in _PIECE), {"is_broken": False, "is_unfinished": False}, 0
-        n_flushed, first_own = 0, len(rows)
-        try:
-            for item in _read_range(form, task):
-                if item is Mark.BEGIN:
-                    summary["first_kept"] = n_read
-                    continue
-                if item is Mark.MISFIT:
-                    summary["last_misfit"] = n_read
-                else:
-                    rows.append((*piece, n_read, item))
-                n_read += 1
-                if len(rows) == _ROWS_PER_BATCH:
-                    n_flushed, first_own = n_flushed + len(rows) - first_own, 0
-                    yield from flush()
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
-            may_go_on = isinstance(fault, Unfinished) and task["stop"] < task["size"]
-            summary["is_unfinished" if may_go_on else "is_broken"] = True
-        if summary["is_broken"] or summary.get("last_misfit", -1) >= summary.get("first_kept", 0):
-            del rows[first_own:]
-        summary |= {"path": task["path"], "size": task["size"], "n_read": n_read}
-        summary["n_stored"] = n_flushed + len(rows) - first_own
-        summaries.append(dict(zip(_PIECE, piece), summary=summary))
-        if len(summaries) == _ROWS_PER_BATCH:
-            yield from flush()
-    yield from flush()
 
 
 def _ranges(files: DataFrame) -> DataFrame:
@@ -192,7 +209,7 @@ def _ranges(files: DataFrame) -> DataFrame:
         return files.selectExpr("file_name", "string(NULL) AS path", "content", *whole)
     range_bytes = int(files.sparkSession.conf.get(RANGE_BYTES_SETTING, str(_RANGE_BYTES)))
     step = f"if(endswith(file_name, '.gz'), greatest(size, 1), {range_bytes}L)"
-    starts = files.selectExpr("file_name", "path", "size", f"explode(sequence(0L, greatest(size - 1, 0), {step})) AS start")
+    starts = files.withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {step}))"))
     return starts.withColumn("stop", F.expr(f"least(start + {step}, size)"))
 
 
@@ -204,9 +221,9 @@ def _parse(ranges: DataFrame, form: Format, keep: Column | None) -> tuple[DataFr
     # The stored records of such a piece are just those of its file, and know their places.
     settled = """start = 0 AND stop = summary.size AND (summary.n_stored = 0
                  OR summary.first_kept = 0 AND summary.last_misfit IS NULL AND NOT summary.is_broken)"""
-    counts = F.expr("count_if(summary.is_unfinished) AS unfinished"), F.expr(f"count(summary) - count_if({settled}) AS unsettled")
-    seen = Observation()
-    stored = tabulate((parsed if keep is None else parsed.where(F.isnotnull("summary") | keep)).observe(seen, *counts))
+    counts = "count_if(summary.is_unfinished) AS unfinished", f"count(summary) - count_if({settled}) AS unsettled"
+    kept, seen = parsed if keep is None else parsed.where(F.isnotnull("summary") | keep), Observation()
+    stored = tabulate(kept.observe(seen, *map(F.expr, counts)))
     records = stored.where("place IS NOT NULL").drop("summary")
     return records, stored.where("place IS NULL").select(*_PIECE, "summary.*"), seen.get
 

@@ -85,7 +85,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def unstreamed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark hands to no stream: those without bytes, and those whose name or folder it takes as hidden."""
+    """The files that Spark hands to no stream: the empty ones, and those with a hidden name or folder."""
     return _listing(spark, folder).where(r"size = 0 OR stored RLIKE r'(^|/)[._]|\._COPYING_$'").drop("stored")
 
 

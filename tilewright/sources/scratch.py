@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilewright.sources import filesystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -38,9 +40,10 @@ def tabulate(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, with a folder for each value of the columns ``partition_by``.
 
     Unlike a checkpoint, a table tells the planner its true size. A join can then broadcast it if it is
-    small, without first shuffling the other side to find out.
+    small, without first shuffling the other side to find out. The table lasts as long as the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path, partitionBy=list(partition_by))
+    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -39,6 +39,11 @@ def write_tsv(rows: DataFrame, path: str) -> None:
     _writer(rows).csv(path)
 
 
+def write_header(spark: SparkSession, columns: Sequence[str], path: str) -> None:
+    """Write a new output that is known to have no rows, without starting a job."""
+    filesystem.write_text(spark, f"{path}/part-00000.tsv", f"{header_line(columns)}\n")
+
+
 def add_tsv_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write an output per value of ``partition_by``, beside those that the folder holds already.
 
