@@ -29,7 +29,7 @@ def check_neighbours(found: list, vectors: dict[int, list[float]], query_ids: li
     assert sorted(answers) == query_ids
     n_true = 0
     for query_id, answer in answers.items():
-        exact = sorted((-dot(vectors[query_id], vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id)
+        exact = sorted((-dot(vectors[query_id], vectors[vec_id]), vec_id) for vec_id in vectors.keys() - {query_id})
         given = [(-row.score, row.vec_id) for row in answer]
         assert [row.rank for row in answer] == list(range(1, k + 1))
         assert given == sorted(set(given) & set(exact))

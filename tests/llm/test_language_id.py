@@ -45,7 +45,8 @@ def test_the_sample_depends_on_neither_order_nor_repeats_and_ties_go_to_the_firs
     rng = random.Random(1)
     labelled = [(i, text, lang) for i in range(30) for text in [prose(rng, 20)] for lang in ("zz", "aa")]
     once = fit_filters(documents(spark, labelled, 1), texts_per_language=5)
-    assert (once.masks == fit_filters(documents(spark, labelled[::-1] + labelled[:9]), texts_per_language=5).masks).all()
+    again = fit_filters(documents(spark, labelled[::-1] + labelled[:9]), texts_per_language=5)
+    assert (once.masks == again.masks).all()
     assert predictions(spark, once, ["takama"])[0][0] == "aa"
 
 
@@ -55,7 +56,8 @@ def test_a_full_filter_gains_nothing_from_false_positives_among_many_languages(s
     def script(number: int, n_letters: int) -> str:
         return "".join(chr(0x4E00 + 100 * number + rng.randrange(3 if number else 60)) for _ in range(n_letters))
 
-    filters = fit_filters(documents(spark, [(i, script(i, 3000 if i else 1500), f"l{i:02}") for i in range(11)]), slot_bits=12)
+    labelled = [(i, script(i, 3000 if i else 1500), f"l{i:02}") for i in range(11)]
+    filters = fit_filters(documents(spark, labelled), slot_bits=12)
     assert filters.false_positive_rates[0] > 0.5
     *known, unknown = predictions(spark, filters, [script(i, 2000) for i in range(1, 12)])
     assert [lang for lang, _ in known] == [f"l{i:02}" for i in range(1, 11)]

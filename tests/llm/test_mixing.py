@@ -43,7 +43,8 @@ def uneven_sources() -> list[tuple]:
     rng = random.Random(0)
     sources = ["hot"] * 300 + ["B"] * 80 + ["é"] * 3 + ["😀"] * 40 + ["￮"] * 30 + [None] * 60 + [""] * 2
     records = [(i, prose(rng, rng.randint(1, 60)), None, source) for i, source in enumerate(sources)]
-    odd = [(None, text, None, "B") for text in ODD_TEXTS] + [(7, None, None, "blank"), (8, prose(rng, 30_000), None, "hot")]
+    odd = [(None, text, None, "B") for text in ODD_TEXTS]
+    odd += [(7, None, None, "blank"), (8, prose(rng, 30_000), None, "hot")]
     return records + odd + [records[0]] * 100
 
 

@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark):
     assert ids["language_id"] == Counter(record[0] for record in [*clean, *copies, leaky])
     assert ids["simhash_near_dedup"] == Counter(record[0] for record in [*clean, leaky])
     texts = {record[0]: record[1].replace("hunter22", "<SECRET>") for record in [*clean, leaky]}
-    assert {row.doc_id: (row.text, row.n_chars) for row in results["secret_scan"]} == {k: (t, len(t)) for k, t in texts.items()}
+    assert {row.doc_id: row.text for row in results["secret_scan"]} == texts
+    assert all(row.n_chars == len(row.text) for row in results["secret_scan"])
     assert all(row.text == texts[row.doc_id] for row in results["source_mix"]) and max(ids["source_mix"].values()) == 3
     assert ids["sentencepiece"] == ids["source_mix"]
     assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in results["sentencepiece"])

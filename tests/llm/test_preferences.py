@@ -8,11 +8,12 @@ from tests.llm.corpora import with_clashing_columns
 from tests.tables import table
 from tilewright.llm.preferences import ChatTemplate, format_preferences
 
+TURN_SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 TERSE = ChatTemplate("<", ":", ">", "|", trained_roles=("bot",))
 
 
 def turns(spark, records):
-    return with_clashing_columns(table(spark, "conv_id bigint, turn bigint, role string, text string", records).repartition(3))
+    return with_clashing_columns(table(spark, TURN_SCHEMA, records).repartition(3))
 
 
 def test_the_default_template_masks_only_what_the_assistant_says(spark):
@@ -35,7 +36,7 @@ def test_odd_pairs(spark):
         5: ([(0, "me", "a"), (0, "me", "a")], [(0, "me", "b"), (0, "me", "a")]),
         None: ([(0, "me", long), (1, "bot", "<bot:")], [(0, "me", long)]),
     }
-    sides = (turns(spark, [(conv_id, *turn) for conv_id, pair in pairs.items() for turn in pair[side]]) for side in (0, 1))
+    sides = (turns(spark, [(key, *turn) for key, pair in pairs.items() for turn in pair[side]]) for side in (0, 1))
     assert set(rows(format_preferences(*sides, TERSE))) == {
         (1, 0, 2, "<me:a>|<bot:b>|", "", "", (), ()),
         (2, 0, 0, "", "<bot:a>|", "", ((5, 7),), ()),
@@ -49,13 +50,17 @@ def test_odd_pairs(spark):
 def test_the_parts_of_long_conversations_add_up_to_the_whole(spark, as_at_scale):
     rng = random.Random(0)
     chosen = {conv_id: [f"t{i}" for i in range(rng.randint(1, 20) if conv_id else 200)] for conv_id in range(30)}
-    rejected = {key: [text if rng.random() < 0.9 else "no" for text in texts][: rng.randint(1, 300)] for key, texts in chosen.items()}
-    sides = [[(key, 3 * i, "bot", text) for key in side for i, text in enumerate(side[key])] for side in (chosen, rejected)]
+    rejected = {
+        key: [text if rng.random() < 0.9 else "no" for text in texts[: rng.randint(1, 300)]]
+        for key, texts in chosen.items()
+    }
+    sides = [[(key, 3 * i, "bot", t) for key in side for i, t in enumerate(side[key])] for side in (chosen, rejected)]
     found = sorted(format_preferences(*(turns(spark, side) for side in sides), TERSE, turns_per_part=4).collect())
     assert max(row.n_prompt_turns + len(row.chosen_mask) for row in found) == 4
     for key in chosen:
         n = len(commonprefix([chosen[key], rejected[key]]))
-        for column, texts in (("prompt", chosen[key][:n]), ("chosen", chosen[key][n:]), ("rejected", rejected[key][n:])):
+        expected = {"prompt": chosen[key][:n], "chosen": chosen[key][n:], "rejected": rejected[key][n:]}
+        for column, texts in expected.items():
             assert "".join(row[column] for row in found if row.conv_id == key) == "".join(f"<bot:{t}>|" for t in texts)
 
 

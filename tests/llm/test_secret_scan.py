@@ -50,7 +50,8 @@ def scan(spark, model, texts) -> list[list]:
 
 def test_base_spans_of_tricky_and_long_texts(spark, model):
     rng = random.Random(1)
-    bits = ["token", "API_key", "paſſwd", "PassWord", "=", ": ", "'", '"', " ", "\n", "😀", "é", "AKIA", "0123456789AB", "abcdef012345", "x"]
+    bits = ["token", "API_key", "paſſwd", "PassWord", "=", ": ", "'", '"', " ", "\n", "😀", "é"]
+    bits += ["AKIA", "0123456789AB", "abcdef012345", "x"]
     texts = [*ODD_TEXTS, "token=token:abcdefgh", "a" * 24, "é secret=abcdef " * 5000, "f" * 300_000]
     texts += ["".join(rng.choices(bits, k=60)) for _ in range(400)]
     for text, spans in zip(texts, scan(spark, model, texts)):
@@ -81,7 +82,8 @@ def test_redaction_masks_overlapping_secrets_once_and_leaves_the_rest(spark, mod
 
 
 def test_without_samples_of_both_classes_only_the_patterns_count(spark):
-    one_sided = fit_randomness(table(spark, "sample string, is_random boolean", [("a1", True), (None, False), ("b", None)]))
+    samples = [("a1", True), (None, False), ("b", None)]
+    one_sided = fit_randomness(table(spark, "sample string, is_random boolean", samples))
     assert [len(spans) for spans in scan(spark, one_sided, ["q8Zr2LxV0pT7mKc94YwHs1Nd", "secret=abcdef"])] == [0, 1]
     empty = documents(spark, [])
     assert redact_secrets(empty, fit_to_corpus(empty)).collect() == []

@@ -76,5 +76,6 @@ def test_the_digests_of_the_stored_documents(spark, small_dir, library):
 
     encoded = {row["doc_id"]: library.encode(row["text"]) for row in stored_rows(small_dir, "documents")}
     assert rows(queries.piece_digests(spark, small_dir)) == Counter(
-        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for doc_id, ids in encoded.items()
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        for doc_id, ids in encoded.items()
     )

@@ -1,7 +1,7 @@
 """Vectorised steps that the operators' tasks share: ragged arrays, words, hashes and bit counts."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -38,6 +38,11 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(offsets_of(sizes)[:-1] // limit).tolist()))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``n_rows``."""
+    return (batch[at : at + n_rows] for batch in batches for at in range(0, len(batch), n_rows))
+
+
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """``portions`` of whole texts by their bytes."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, limit)

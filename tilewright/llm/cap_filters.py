@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.llm.arrays import list_lengths, offsets_of, run_bounds, scramble
+from tilewright.llm.arrays import list_lengths, offsets_of, run_bounds, scramble, small_batches
 from tilewright.llm.components import component_roots, unite
 from tilewright.llm.frames import into_tiles, store, whole_groups
 from tilewright.llm.vectors import exact_dots, is_usable, matrix
@@ -75,7 +75,7 @@ class ProductCode:
         return cls(rotation, books, height, math.sqrt((1 - min_cosine**2) / (n_blocks * width)) + 1e-9)
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """List-decode: every (row, filter) that passes. A choice is dropped once the best rest cannot lift it enough."""
+        """List-decode: every (row, filter) that passes. A choice is dropped once no later codewords can save it."""
         blocks = np.split(units @ self.rotation, len(self.books), axis=1)
         scores = [block @ book.T for block, book in zip(blocks, self.books)]
         best = [score.max(axis=1) for score in scores]
@@ -97,13 +97,14 @@ def draw_codes(dimension: int, n_filters: int, min_cosine: float, miss_rate: flo
     b = min_cosine * a + math.sqrt(1 - min_cosine**2) * _unit(other - a * exact_dots(a, other)[:, None])
     shared = np.intersect1d(*(filters * _TRIAL_PAIRS + rows for rows, filters in map(trial.decode, (a, b))))
     missed = 1 - (len(np.unique(shared % _TRIAL_PAIRS)) + 1) / (_TRIAL_PAIRS + 2)
-    return [ProductCode.draw(dimension, n_filters, min_cosine, rng) for _ in range(math.ceil(math.log(miss_rate, missed)))]
+    n_codes = math.ceil(math.log(miss_rate, missed))
+    return [ProductCode.draw(dimension, n_filters, min_cosine, rng) for _ in range(n_codes)]
 
 
 def _list_filters(batches: Iterator[pa.RecordBatch], **code_parameters) -> Iterator[pa.RecordBatch]:
     # Every task draws the same codes from the seed.
     codes: dict[int, list[ProductCode]] = {}
-    for batch in (whole[at : at + _VECTORS_AT_ONCE] for whole in batches for at in range(0, len(whole), _VECTORS_AT_ONCE)):
+    for batch in small_batches(batches, _VECTORS_AT_ONCE):
         dimensions = list_lengths(batch["vector"])
         for dimension in np.unique(dimensions).tolist():
             alike = batch.filter(dimensions == dimension)
@@ -146,7 +147,8 @@ def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa
     keys = ["scope", "filter", "tile"]
     for batch in whole_groups(batches, keys):
         nodes, copies, filters = (batch[name].to_numpy() for name in ("node", "copies", "filter"))
-        values, offsets = batch["vector"].flatten().to_numpy().astype(np.float64), offsets_of(list_lengths(batch["vector"]))
+        values = batch["vector"].flatten().to_numpy().astype(np.float64)
+        offsets = offsets_of(list_lengths(batch["vector"]))
         second, found = batch["second"].to_numpy(zero_copy_only=False), []
         for a, b in pairwise(run_bounds(*(batch[key].to_numpy() for key in keys)).tolist()):
             links = _close(values[offsets[a] : offsets[b]].reshape(b - a, -1), second[a:b], min_cosine)
@@ -162,14 +164,16 @@ def _link(nodes: DataFrame, min_cosine: float, miss_rate: float, tile_rows: int,
     (largest,) = nodes.groupBy("scope").count().agg(F.max("count")).first()
     n_filters = _FILTERS_PER_VECTOR * (largest or 1)
     list_filters = partial(_list_filters, n_filters=n_filters, min_cosine=min_cosine, miss_rate=miss_rate, seed=seed)
-    passed = store(nodes.select("scope", "node", "vector").mapInArrow(list_filters, "scope bigint, node bigint, filter bigint"))
+    vectors = nodes.select("scope", "node", "vector")
+    passed = store(vectors.mapInArrow(list_filters, "scope bigint, node bigint, filter bigint"))
     # Most filters pass a single vector. They are dropped while the rows are still narrow.
     seats = into_tiles(passed, ["scope", "filter"], "node", tile_rows)
     per_node = seats.groupBy("node").agg(F.collect_list(F.struct("filter", "tile", "second")).alias("seats"))
     listed = per_node.withColumn("filters", F.expr("array_distinct(seats.filter)")).join(nodes, "node")
     seated = listed.selectExpr("scope", "inline(seats)", "node", "copies", "vector", "filters")
     in_order = seated.repartition("scope", "filter", "tile").sortWithinPartitions("scope", "filter", "tile", "node")
-    return store(in_order.mapInArrow(partial(_verify, min_cosine=min_cosine), "node bigint, root bigint, n_links bigint"))
+    verify = partial(_verify, min_cosine=min_cosine)
+    return store(in_order.mapInArrow(verify, "node bigint, root bigint, n_links bigint"))
 
 
 def near_duplicate_vectors(
@@ -185,6 +189,8 @@ def near_duplicate_vectors(
     Vectors of different lengths never link. Repeated rows link with each other. A row with a null id links like any
     other and is never kept. Other columns are ignored; an empty table gives no rows.
     """
+    if not 0 < min_cosine < 1:
+        raise ValueError("the least cosine must lie strictly between 0 and 1")
     # Equal vectors of one label, however many, are one node. They are recognised by 128 bits of hash.
     digest = F.struct(F.xxhash64("label", "embedding").alias("a"), F.xxhash64("embedding", "label").alias("b"))
     takes_part = F.col("label").isNotNull() & is_usable("embedding")

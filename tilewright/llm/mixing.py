@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilewright.llm.expressions import let
 from tilewright.llm.frames import attach_rows, store, whole_row_key
 from tilewright.operators.joins import join_on
 
@@ -77,7 +78,7 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
             return state(so_far["population"] - source["n"], so_far["wanted"] - n, F.array_append(so_far["taken"], n))
 
         luck = F.xxhash64(F.lit(seed), shard, width, source["source_no"])
-        return F.transform(F.array(hypergeometric(so_far["population"], source["n"], so_far["wanted"], luck)), advance)[0]
+        return let(hypergeometric(so_far["population"], source["n"], so_far["wanted"], luck), advance)
 
     def child(first_shard: Column, n_shards: Column, holdings: Column) -> Column:
         kept = F.filter(holdings, lambda source: source["n"] > 0)
@@ -139,11 +140,11 @@ def _drawn_blocks(members: DataFrame, seed: int) -> DataFrame:
     # Running totals in two levels, so that no window holds more than a sliver of a large source.
     stratum, in_stratum = ["source_no", "epoch", "stratum"], ["ticket", "block"]
     totals = permuted.groupBy(*stratum).agg(F.sum("words").alias("words"), F.count("*").alias("n"))
-    before = totals.select(*stratum, *(_sum_before(c, stratum[:1], stratum[1:]).alias(f"{c}_before") for c in ("words", "n")))
+    running = (_sum_before(name, stratum[:1], stratum[1:]).alias(f"{name}_before") for name in ("words", "n"))
+    placed = permuted.join(totals.select(*stratum, *running), stratum)
     draw = F.col("n_before") + _sum_before(F.lit(1), stratum, in_stratum)
     room = F.expr("bigint(round(target)) - words_before") - _sum_before("words", stratum, in_stratum)
-    placed = permuted.join(before, stratum).select("source_no", "block", "epoch", draw.alias("draw"), room.alias("room"))
-    return placed.where("room > 0")
+    return placed.select("source_no", "block", "epoch", draw.alias("draw"), room.alias("room")).where("room > 0")
 
 
 @dataclass(frozen=True)
@@ -193,8 +194,8 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``share`` times the words of ``docs`` (``doc_id``, ``text``, ``source``), shared by ``weights``.
 
-    ``weights`` maps sources to weights, 0 if absent, or is a sequence that repeats over the sources in code point order,
-    null last. No source gives more than ``max_epochs`` times its size; the excess is shared among the others.
+    ``weights`` maps sources to weights, 0 if absent, or is a sequence that repeats over the sources in code point
+    order, null last. No source gives more than ``max_epochs`` times its size; the excess is shared among the others.
 
     A null source is a source. Null and blank texts have size 0 and are never drawn. Null ids, repeated ids and repeated
     rows are documents like any other, and other columns are carried along. An empty table gives an empty mix. The plan

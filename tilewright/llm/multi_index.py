@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.llm.arrays import list_lengths, offsets_of, ranges, run_bounds, scramble
+from tilewright.llm.arrays import list_lengths, offsets_of, ranges, run_bounds, scramble, small_batches
 from tilewright.llm.frames import store
 from tilewright.llm.sampling import hash_sample
 from tilewright.llm.vectors import exact_dots, is_usable, matrix
@@ -37,8 +37,12 @@ _FOUND = "query_id bigint, query_hash bigint, vec_id bigint, cell bigint, score
 Codebooks = list[np.ndarray]
 
 
-def _halves(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors, 2, axis=1)
+def _halves(vectors: pa.Array, dimension: int) -> list[np.ndarray]:
+    return np.array_split(matrix(vectors, dimension), 2, axis=1)
+
+
+def _dimension(books: Codebooks) -> int:
+    return sum(book.shape[1] for book in books)
 
 
 def _nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -57,12 +61,12 @@ def _k_means(points: np.ndarray, k: int) -> np.ndarray:
 
 
 def _cells(vectors: pa.Array, books: Codebooks) -> np.ndarray:
-    first, second = map(_nearest_centroids, _halves(matrix(vectors, sum(book.shape[1] for book in books))), books)
+    first, second = map(_nearest_centroids, _halves(vectors, _dimension(books)), books)
     return first * len(books[1]) + second
 
 
-def _distances(queries: np.ndarray, books: Codebooks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return zip(*(-half @ book.T for half, book in zip(_halves(queries), books)))
+def _distances(queries: pa.Array, books: Codebooks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return zip(*(-half @ book.T for half, book in zip(_halves(queries, _dimension(books)), books)))
 
 
 def traverse(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
@@ -79,6 +83,10 @@ def traverse(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(frontier, (first[i + 1] + second[0], i + 1, 0))
 
 
+def _list_cells(batches: Iterator[pa.RecordBatch], books: Codebooks) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"cell": _cells(batch["vector"], books)}) for batch in batches)
+
+
 def _place(
     batches: Iterator[pa.RecordBatch], books: Codebooks, sizes: Broadcast, shard_rows: int
 ) -> Iterator[pa.RecordBatch]:
@@ -95,9 +103,9 @@ def _probe(
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard that it must visit, with its cells there."""
     offsets, size_of = offsets_of(sizes.value), sizes.value.tolist()
-    for batch in (whole[at : at + _QUERIES_AT_ONCE] for whole in batches for at in range(0, len(whole), _QUERIES_AT_ONCE)):
+    for batch in small_batches(batches, _QUERIES_AT_ONCE):
         visited, ends = [], []
-        for first, second in _distances(matrix(batch["vector"], sum(book.shape[1] for book in books)), books):
+        for first, second in _distances(batch["vector"], books):
             left = budget
             for cell in traverse(first, second):
                 if size_of[cell]:
@@ -153,6 +161,12 @@ class _Entries:
         return pa.record_batch(columns, ["query_id", "query_hash", "vec_id", "cell", "score"])
 
 
+def _scan(
+    batches: Iterator[pa.RecordBatch], queries: pa.RecordBatch, dimension: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    return (_Entries(batch, dimension).nearest(queries, k) for batch in batches)
+
+
 def _rerank(batches: Iterator[pa.RecordBatch], dimension: int, k: int) -> Iterator[pa.RecordBatch]:
     """Each shard's entries arrive first and are held. Its queries, however many, stream past them."""
     held, held_shard = [], None
@@ -165,8 +179,8 @@ def _rerank(batches: Iterator[pa.RecordBatch], dimension: int, k: int) -> Iterat
                 held.append(batch[start:stop])
             elif held:
                 entries = _Entries(pa.concat_batches(held), dimension)
-                for at in range(start, stop, _QUERIES_AT_ONCE):
-                    yield entries.nearest(batch[at : min(at + _QUERIES_AT_ONCE, stop)], k)
+                for queries in small_batches([batch[start:stop]], _QUERIES_AT_ONCE):
+                    yield entries.nearest(queries, k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -193,11 +207,11 @@ class MultiIndex:
         trials = hash_sample(queries, n_trials).toArrow()
         if not len(trials):
             return k + 1
-        (trials,), dimension = trials.combine_chunks().to_batches(), self.dimension
-        scanned = self.entries.mapInArrow(lambda rows: (_Entries(r, dimension).nearest(trials, k) for r in rows), _FOUND)
-        truth = _best_of_each(scanned, k).toArrow()
+        (trials,) = trials.combine_chunks().to_batches()
+        scan = partial(_scan, queries=trials, dimension=self.dimension, k=k)
+        truth = _best_of_each(self.entries.mapInArrow(scan, _FOUND), k).toArrow()
         hashes, cells, met_before = truth["query_hash"].to_numpy(), truth["cell"].to_numpy(), [[0]]
-        distances = _distances(matrix(trials["vector"], dimension), self.books)
+        distances = _distances(trials["vector"], self.books)
         for query_hash, (first, second) in dict(zip(trials["query_hash"].to_pylist(), distances)).items():
             sums = np.add.outer(first, second).ravel()
             order = np.argsort(sums)
@@ -237,10 +251,10 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384, shard_rows: int =
     dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     usable = usable.where(F.size("vector") == dimension)
     drawn = hash_sample(usable.select("vector"), sample_rows).withColumn("draw", F.xxhash64("vector")).toArrow()
-    sample = matrix(drawn.sort_by("draw")["vector"], dimension)
+    halves = _halves(drawn.sort_by("draw")["vector"], dimension)
     n_centroids = min(math.ceil(math.sqrt(n_rows / _ENTRIES_PER_CELL)), MAX_CENTROIDS)
-    books = [_k_means(half, n_centroids) if n_rows else half for half in _halves(sample)]
-    cells = usable.mapInArrow(lambda rows: (pa.record_batch({"cell": _cells(r["vector"], books)}) for r in rows), "cell bigint")
+    books = [_k_means(half, n_centroids) if n_rows else half for half in halves]
+    cells = usable.mapInArrow(partial(_list_cells, books=books), "cell bigint")
     # At most MAX_CENTROIDS squared counts.
     counts, sizes = cells.groupBy("cell").count().toArrow(), np.zeros(len(books[0]) * len(books[1]), np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()

@@ -46,10 +46,14 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance)["spans"]
 
 
+CHATML = ChatTemplate()
+
+
 def _side_by_side(turns: DataFrame) -> DataFrame:
     """Per conversation and part: the turns of both sides in order, and how many they begin with alike."""
     in_order = "sort_array(collect_list(struct(turn IS NULL, turn, role, text)) FILTER (WHERE side = '{}'))".format
-    sides = (F.expr(f"transform({in_order(side)}, t -> struct(t.role AS role, t.text AS text)) AS {side}") for side in _SIDES)
+    said = "t -> struct(t.role AS role, t.text AS text)"
+    sides = (F.expr(f"transform({in_order(side)}, {said}) AS {side}") for side in _SIDES)
     first_difference = "array_position(array_append(zip_with(chosen, rejected, (c, r) -> c <=> r), false), false)"
     return turns.groupBy("conv_id", "part").agg(*sides).withColumn("n_common", F.expr(f"int({first_difference}) - 1"))
 
@@ -64,14 +68,14 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Pair the conversations of two tables ``(conv_id, turn, role, text)`` by id, and render what they share once.
 
     Each row has ``conv_id``, ``part``, ``n_prompt_turns``, the ``prompt`` of the longest common run of first turns, the
-    ``chosen`` and ``rejected`` rest, and a ``chosen_mask`` and ``rejected_mask`` into those. The prompt is never trained
-    on. A pair is one row, part 0, unless a side has over ``turns_per_part`` turns; then nothing is cut, but each of its
-    three texts is the concatenation of that column over the parts.
+    ``chosen`` and ``rejected`` rest, and a ``chosen_mask`` and ``rejected_mask`` into those. The prompt is never
+    trained on. A pair is one row, part 0, unless a side has over ``turns_per_part`` turns; then nothing is lost, but
+    each of its three texts is the concatenation of that column over the parts.
 
     Turns are ordered by ``turn``, nulls last, then by role and text, and are compared by role and text alone. A null
     role or text is empty, a repeated row is a repeated turn, and null is an id like any other. Equal sides give empty

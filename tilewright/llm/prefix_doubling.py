@@ -75,7 +75,9 @@ def _sample_anchors(batches: Iterator[pa.RecordBatch], seed: int, task_positions
         yield pa.record_batch({"key": np.repeat(anchors, n_seeds)[sampled]})
 
 
-def _send_seeds(batches: Iterator[pa.RecordBatch], seed: int, heavy: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_seeds(
+    batches: Iterator[pa.RecordBatch], seed: int, heavy: Broadcast, buckets: int
+) -> Iterator[pa.RecordBatch]:
     piece_type = _piece_type(seed)
     width = piece_type["text"].itemsize
     for base, symbols, offsets in each_block(batches, BYTES.dtype):
@@ -100,7 +102,8 @@ def _rank_seeds(pieces: np.ndarray, seed: int) -> pa.Table:
     positions, owners = ranges(pieces["position"], n_seeds), np.repeat(np.arange(len(pieces)), n_seeds)
     ranks = positions - pieces["twin"][owners]
     spelt = np.flatnonzero(ranks == positions)
-    seeds = sliding_window_view(pieces["text"], seed, axis=1)[owners[spelt], (positions - pieces["position"][owners])[spelt]]
+    within = positions - pieces["position"][owners]
+    seeds = sliding_window_view(pieces["text"], seed, axis=1)[owners[spelt], within[spelt]]
     ranks[spelt] = positions[spelt[first_equal(seeds)]]
     return _as_runs(positions, ranks)
 
@@ -108,7 +111,8 @@ def _rank_seeds(pieces: np.ndarray, seed: int) -> pa.Table:
 def _seed_ranks(candidates: Candidates, seed: int, task_positions: int) -> DataFrame:
     """The ranks at depth ``seed``, from comparing the bytes themselves."""
     blocks = candidates.blocks.select("block", "symbols", "offsets")
-    heavy = heavy_keys(blocks.mapInArrow(partial(_sample_anchors, seed=seed, task_positions=task_positions), "key bigint"))
+    sample = partial(_sample_anchors, seed=seed, task_positions=task_positions)
+    heavy = heavy_keys(blocks.mapInArrow(sample, "key bigint"))
     buckets = n_buckets(blocks.sparkSession, candidates.n_symbols, task_positions)
     send = partial(_send_seeds, seed=seed, heavy=heavy, buckets=buckets)
     return exchange(blocks, send, _piece_type(seed), partial(_rank_seeds, seed=seed), _RANKS)
@@ -128,7 +132,8 @@ def _pair_up(runs: pa.Table, offset: int) -> pa.Table:
     at = np.flatnonzero(lags[:-offset] | lags[offset:])
     ranks, next_ranks = base + at - lags[at], base + at + offset - lags[at + offset]
     bounds = run_bounds(at - np.arange(len(at)), lags[at], lags[at + offset], ranks >> _CELL_BITS)
-    starts, pairs = base + at[bounds[:-1]], np.column_stack([np.diff(bounds), ranks[bounds[:-1]], next_ranks[bounds[:-1]]])
+    heads = bounds[:-1]
+    starts, pairs = base + at[heads], np.column_stack([np.diff(bounds), ranks[heads], next_ranks[heads]])
     # Of equal runs only the first meets those of other blocks, so a passage costs one row a block however common it is.
     twins = starts[first_equal(pairs)]
     pairs[twins != starts, 1:] = twins[twins != starts, None] + [0, offset]
@@ -143,9 +148,9 @@ def _rerank(batches: Iterator[pa.RecordBatch], offset: int) -> Iterator[pa.Recor
         # Ranks that lie as far apart as their positions are the first occurrence of the longer string already.
         settled = batch["gap"].to_numpy() == offset
         yield batch.filter(settled).select(["position", "length", "rank"])
-        runs = batch.filter(~settled)
+        runs = batch.filter(~settled).select(["position", "length", "rank", "gap"])
         for rows in portions(runs["length"].to_numpy(), TASK_POSITIONS):
-            starts, lengths, ranks, gaps = (runs[name][rows].to_numpy() for name in ("position", "length", "rank", "gap"))
+            starts, lengths, ranks, gaps = (column.to_numpy() for column in runs[rows].columns)
             arrived = np.column_stack([ranges(starts, lengths), ranges(ranks, lengths), np.repeat(gaps, lengths)])
             pairs = np.concatenate([met, arrived])
             first = first_equal(pairs[:, 1:])

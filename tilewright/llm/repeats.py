@@ -84,7 +84,8 @@ def winnow(symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
         hashes, fitting = (least >> place_bits).view(np.int64), fits[at : at + len(least)]
         bounds = run_bounds(hashes, fitting)
         first, last = bounds[:-1], bounds[1:] - 1
-        runs.append(np.stack([hashes[first], at + first, last - first + 1, least[first] != least[last]])[:, fitting[first]])
+        found = np.stack([hashes[first], at + first, last - first + 1, least[first] != least[last]])
+        runs.append(found[:, fitting[first]])
     return np.concatenate(runs, axis=1)
 
 
@@ -201,7 +202,7 @@ def _cut_out(batch: pa.RecordBatch, alphabet: Alphabet, window: int) -> pa.Recor
 
 @dataclass(frozen=True)
 class Candidates:
-    """The ``blocks`` of regions that hold every occurrence, outside later copies of a text, of every repeated window."""
+    """The ``blocks`` that hold every occurrence, outside the later ``copies`` of a text, of every repeated window."""
 
     texts: DataFrame
     copies: DataFrame
@@ -212,7 +213,7 @@ class Candidates:
     window: int
 
     def remove(self, spans: DataFrame) -> DataFrame:
-        """Cut the spans ``(position, length)`` and the later copies out: ``(doc_id, length, removed, kept)`` per row."""
+        """Cut the spans ``(position, length)`` and the copies out: ``(doc_id, length, removed, kept)`` per row."""
         key_type, id_type = (self.texts.schema[name].dataType.simpleString() for name in ("key", "doc_id"))
         by_block = spans.withColumn("block", F.shiftright("position", BLOCK_BITS)).groupBy("block")
         located = by_block.cogroup(self.blocks.drop("symbols").groupBy("block")).applyInArrow(
@@ -234,7 +235,8 @@ def find_candidates(docs: DataFrame, alphabet: Alphabet, window: int) -> Candida
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(row_key(F.col("doc_id"), text).alias("key"), "doc_id", text.alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
-    digests = store(texts.selectExpr("key", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS n_bytes").distinct())
+    measured = texts.selectExpr("key", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS n_bytes")
+    digests = store(measured.distinct())
     standing = store(with_group_summary(digests, ["digest"], F.min("key").alias("first"), spread_by=["key"]))
     corpus_bytes = digests.agg(F.sum("n_bytes")).first()[0] or 0
 

@@ -10,8 +10,7 @@ more than radius / 2 slices a close pair differs by at most one bit on some slic
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,12 +98,13 @@ def _spanning_links(tile: pa.Table, radius: int) -> pa.Table:
     return pa.table({"a": values[roots[linked]], "b": values[linked]})
 
 
-def _per_tile(fingerprints: DataFrame, radius: int, shard_rows: int, function) -> DataFrame:
+def _per_tile(
+    fingerprints: DataFrame, radius: int, shard_rows: int, link: Callable[[pa.Table, int], pa.Table]
+) -> DataFrame:
     if not 0 <= radius <= _MAX_RADIUS:
         raise ValueError(f"the bit distance must be between 0 and {_MAX_RADIUS}")
     tiles = into_tiles(_shards(fingerprints, radius, shard_rows), ["shard"], "fingerprint", shard_rows)
-    within_radius = partial(function, radius=radius)
-    return tiles.groupBy("shard", "tile").applyInArrow(lambda tile: within_radius(tile), "a bigint, b bigint")
+    return tiles.groupBy("shard", "tile").applyInArrow(lambda tile: link(tile, radius), "a bigint, b bigint")
 
 
 def close_pairs(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
