@@ -10,18 +10,24 @@ from tilewright.llm.arrays import run_bounds
 from tilewright.operators.groups import with_group_summary
 from tilewright.sources.scratch import tabulate
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and let Spark release the shuffles that led to it at once."""
+    """Compute ``rows`` into a table in the shared folder, and let Spark release the shuffles behind it at once."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: conf.get(key) for key in _STAGE_SETTINGS}
+    for key, value in _STAGE_SETTINGS.items():
+        conf.set(key, value)
     try:
         return tabulate(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def row_key(doc_id: Column, *content: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.llm.arrays import run_bounds, scramble
+from tilewright.llm.arrays import offsets_of, run_bounds, scramble
 
 _PARCEL_SCHEMA = "bucket bigint, n_bytes bigint, parcel binary"
 # A key is heavy if it would fill this part of a bucket; a sample shows such a key this many times on average.
@@ -43,12 +43,21 @@ def exchange(
 ) -> DataFrame:
     """Shuffle the parcels that ``send`` packs from ``rows``, and call ``receive`` with the records of each bucket."""
 
-    def unpack(bucket: pa.Table) -> pa.Table:
-        codec, sizes = pa.Codec("zstd"), bucket["n_bytes"].to_pylist()
-        data = b"".join(codec.decompress(parcel, size) for parcel, size in zip(bucket["parcel"].to_pylist(), sizes))
-        return receive(np.frombuffer(data, record))
+    # A Python worker outlives its task, and Arrow's allocator would keep the task's peak for it.
+    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from send(batches)
+        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(send, _PARCEL_SCHEMA).groupBy("bucket").applyInArrow(unpack, schema)
+    def unpack(bucket: pa.Table) -> pa.Table:
+        codec, offsets = pa.Codec("zstd"), offsets_of(bucket["n_bytes"].to_numpy())
+        data = np.empty(offsets[-1], np.uint8)
+        for parcel, (start, stop) in zip(bucket["parcel"], pairwise(offsets)):
+            data[start:stop] = np.frombuffer(codec.decompress(parcel.as_buffer(), stop - start), np.uint8)
+        result = receive(data.view(record))
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return rows.mapInArrow(parcels, _PARCEL_SCHEMA).groupBy("bucket").applyInArrow(unpack, schema)
 
 
 def in_load_sample(positions: np.ndarray, bucket_records: int) -> np.ndarray:

@@ -30,7 +30,7 @@ from tilewright.llm.repeats import Alphabet, Candidates, each_block, find_candid
 from tilewright.operators.groups import union_all
 
 WINDOW_WORDS = 20
-GROUP_SUFFIXES = 2**17
+GROUP_SUFFIXES = 2**16
 _DEPTH_BEYOND_WINDOW = 8
 # Groups are built in waves, each of which shuffles about the corpus's size, or this much if that is less.
 _MIN_WAVE_BYTES = 2**28
@@ -111,8 +111,9 @@ class _Tree:
 
     def maximal_repeats(self, leaves: np.ndarray) -> pa.Table:
         """The occurrences ``(position, length)``, all but the earliest, of the maximal repeats in a group's subtrees."""
-        twins, leaves = leaves[leaves["twin"] == 1], leaves[leaves["twin"] == 0]
-        leaves = leaves.take(pc.sort_indices(row_bytes(leaves["words"][:, 1:])).to_numpy().astype(np.int64))
+        is_twin, order = leaves["twin"] == 1, pc.sort_indices(row_bytes(leaves["words"][:, 1:])).to_numpy().view(np.int64)
+        twins = {name: leaves[name][is_twin] for name in ("position", "length")}
+        leaves = leaves.take(order[~is_twin[order]])
         positions, before, words = leaves["position"], leaves["words"][:, 0], leaves["words"][:, 1:]
         # The depth at which each leaf branches off from the one before it.
         forks = np.zeros(len(leaves), np.int64)
