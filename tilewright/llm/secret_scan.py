@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.llm.expressions import let, running_sums
+
 TOKEN_ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _ASCII = 128
@@ -38,15 +40,10 @@ BASE_RULES = (
 RANDOM = "random"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it; Spark shares no subexpressions within lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _steps(token: Column) -> Column:
     """Each pair of neighbouring characters of an ASCII token, as an index into a table of transitions."""
     codes = F.transform(F.split(token, ""), lambda character: F.ascii(character))
-    return _let(codes, lambda c: F.transform(F.slice(c, 2, F.size(c)), lambda code, i: c[i] * _ASCII + code))
+    return let(codes, lambda c: F.transform(F.slice(c, 2, F.size(c)), lambda code, i: c[i] * _ASCII + code))
 
 
 @dataclass(frozen=True)
@@ -98,7 +95,7 @@ def random_strings(spark: SparkSession, n_per_style: int = 2000) -> DataFrame:
 
 
 def ordinary_identifiers(docs: DataFrame, n_texts: int = 300) -> DataFrame:
-    """Samples of the ordinary class: neighbouring plain words of ``n_texts`` texts, chosen by hash, in naming styles."""
+    """Samples of the ordinary class: the plain words of ``n_texts`` texts, chosen by hash, joined as names are."""
     texts = docs.select("text").dropna().orderBy(F.xxhash64("text"), "text").limit(n_texts)
     phrases = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z][a-z]{0,23}(?: [a-z]{1,24}){0,2}(?![^\s.,])"), 0)
     words = F.lower("phrase")
@@ -121,16 +118,6 @@ def fit_to_corpus(docs: DataFrame, n_texts: int = 300) -> RandomnessModel:
     return fit_randomness(random_strings(docs.sparkSession).unionByName(ordinary_identifiers(docs, n_texts)))
 
 
-def _running_sums(values: Column) -> Column:
-    """The prefix sums of an array, in log2(size) passes over it."""
-
-    def add_shifted(sums: Column, power: Column) -> Column:
-        reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(sums, lambda value, i: value + F.coalesce(F.get(sums, i - reach), F.lit(0)))
-
-    return _let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(v)).cast("int")), v, add_shifted))
-
-
 def _spans(text: Column, rule: Rule, precedence: int, is_secret: Callable[[Column], Column]) -> Column:
     """The leftmost non-overlapping matches of a rule whose group ``is_secret``, with their places in the text."""
 
@@ -154,11 +141,11 @@ def _spans(text: Column, rule: Rule, precedence: int, is_secret: Callable[[Colum
     def locate(matches: Column) -> Column:
         # A match ends after all gaps and matches up to it. Few texts get this far.
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
-        ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]))
+        ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]))
         located = F.array_compact(F.zip_with(matches, ends, place))
         return F.when(F.exists(matches, lambda match: match["passes"]), located).otherwise(F.array())
 
-    return _let(F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), 0), judge), locate)
+    return let(F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), 0), judge), locate)
 
 
 def _is_long(min_length: int) -> Callable[[Column], Column]:
@@ -167,7 +154,7 @@ def _is_long(min_length: int) -> Callable[[Column], Column]:
 
 def _without_covered(spans: Column) -> Column:
     """Of sorted spans, drop the random ones that lie within the span just before them and so tell nothing new."""
-    return F.filter(spans, lambda span, i: (span["kind"] != RANDOM) | (i == 0) | (F.get(spans, i - 1)["end"] < span["end"]))
+    return F.filter(spans, lambda s, i: (s["kind"] != RANDOM) | (i == 0) | (F.get(spans, i - 1)["end"] < s["end"]))
 
 
 def secret_spans(text: Column, model: RandomnessModel) -> Column:
@@ -183,7 +170,7 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     def is_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.mean_ratio(token) >= model.min_mean_ratio)
 
-    found = _let(F.sort_array(F.concat(*base, _spans(text, tokens, len(base), is_random))), _without_covered)
+    found = let(F.sort_array(F.concat(*base, _spans(text, tokens, len(base), is_random))), _without_covered)
     return F.transform(found, lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end", "secret_start"))))
 
 
@@ -197,11 +184,14 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     def cut(characters: Column) -> Column:
         return F.transform(kept, lambda g: F.array_join(F.slice(characters, g["start"] + 1, g["end"] - g["start"]), ""))
 
-    return F.array_join(_let(F.split(text, ""), cut), mask)
+    return F.array_join(let(F.split(text, ""), cut), mask)
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "<SECRET>") -> DataFrame:
-    """Replace every secret in ``text`` by ``mask``. All rows, other columns and clean or null texts stay as they are."""
+    """Replace every secret in ``text``, however long that is, by ``mask``.
+
+    Every row stays, repeated ones too. Other columns, and texts that are clean, empty or null, are not changed.
+    """
     text = F.col("text")
-    redacted = _let(secret_spans(text, model), lambda s: F.when(F.size(s) > 0, _masked(text, s, mask)).otherwise(text))
+    redacted = let(secret_spans(text, model), lambda s: F.when(F.size(s) > 0, _masked(text, s, mask)).otherwise(text))
     return docs.withColumn("text", redacted)

@@ -31,7 +31,7 @@ _MEMO_ENTRIES = 300_000
 # Stands in the table for the empty prefix, and for a character that is no piece and merges with nothing.
 _NO_TOKEN = -1
 # Bytes that are no UTF-8 come out of Python's decoder as these surrogates; each decodes to one replacement character.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 @dataclass(frozen=True)
@@ -190,7 +190,10 @@ def _as_text(data: bytes) -> str:
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
-    """The ids of a whole text, without begin or end ids. A null or empty text has none."""
+    """The ids of a whole text of any length, without begin or end ids. A null or empty text has none.
+
+    Merges of equal score go from the left. Each row is encoded by itself, so repeated rows get the same ids.
+    """
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -201,7 +204,7 @@ def encode(text: Column | str, model: PieceModel) -> Column:
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text of an array of ids. Null arrays, null ids and control ids give nothing; an unknown number is an error."""
+    """The text of an array of ids. Nulls and control ids give nothing; a number that is no id is an error."""
 
     @F.arrow_udf("string")
     def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

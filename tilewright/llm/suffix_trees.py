@@ -48,7 +48,8 @@ def _spell_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _keep_words(texts: pa.Array, staying: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
     words, offsets = split_words(texts)
     stays = staying(offsets)
-    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(stays)[offsets], words.cast(pa.binary()).filter(stays)), b" ")
+    kept = pa.ListArray.from_arrays(offsets_of(stays)[offsets], words.cast(pa.binary()).filter(stays))
+    return pc.binary_join(kept, b" ")
 
 
 WORDS = Alphabet(np.dtype(np.uint64), 5, _spell_words, _keep_words)
@@ -110,8 +111,9 @@ class _Tree:
             yield from pack(np.asarray(leaves), np.where(twins, base + starts, prefixes.view(np.int64)), groups)
 
     def maximal_repeats(self, leaves: np.ndarray) -> pa.Table:
-        """The occurrences ``(position, length)``, all but the earliest, of the maximal repeats in a group's subtrees."""
-        is_twin, order = leaves["twin"] == 1, pc.sort_indices(row_bytes(leaves["words"][:, 1:])).to_numpy().view(np.int64)
+        """The later occurrences ``(position, length)`` of the maximal repeats in a group's subtrees."""
+        is_twin = leaves["twin"] == 1
+        order = pc.sort_indices(row_bytes(leaves["words"][:, 1:])).to_numpy().view(np.int64)
         twins = {name: leaves[name][is_twin] for name in ("position", "length")}
         leaves = leaves.take(order[~is_twin[order]])
         positions, before, words = leaves["position"], leaves["words"][:, 0], leaves["words"][:, 1:]
