@@ -16,6 +16,7 @@ _PARCEL_SCHEMA = "bucket bigint, n_bytes bigint, parcel binary"
 # A key is heavy if it would fill this part of a bucket; a sample shows such a key this many times on average.
 _HEAVY_SHARE = 1 / 8
 _SIGHTINGS = 32
+_MAX_HEAVY_KEYS = 2**24
 
 
 def n_buckets(spark: SparkSession, n_records: int, bucket_records: int) -> int:
@@ -68,7 +69,11 @@ def in_load_sample(positions: np.ndarray, bucket_records: int) -> np.ndarray:
 def heavy_keys(sample: DataFrame) -> Broadcast:
     """The sorted values of ``key`` that are too common to share a bucket. They steer the load, never a result.
 
-    Each stands for an eighth of a bucket or more, so there are at most eight per bucket and key of a record.
+    If more than ``_MAX_HEAVY_KEYS`` are, the bar is raised until the commonest fit, and buckets grow instead.
     """
-    heavy = sample.groupBy("key").count().where(F.col("count") >= _SIGHTINGS).select("key").toArrow()
-    return sample.sparkSession.sparkContext.broadcast(np.sort(heavy["key"].to_numpy().view(np.uint64)))
+    heavy, bar = store(sample.groupBy("key").count().where(F.col("count") >= _SIGHTINGS)), _SIGHTINGS
+    while heavy.count() > _MAX_HEAVY_KEYS:
+        bar *= 2
+        heavy = heavy.where(F.col("count") >= bar)
+    keys = heavy.select("key").toArrow()["key"].to_numpy()
+    return sample.sparkSession.sparkContext.broadcast(np.sort(keys.view(np.uint64)))
