@@ -16,8 +16,8 @@ def hash_sample(rows: DataFrame, n_rows: int, per: Sequence[str] = ()) -> DataFr
     A plain top-k would send ``n_rows`` from every partition to one task. Here an estimate of the distinct rows first
     says how small a hash must be, so that only a few more than the sample are shuffled at all.
     """
-    hashed = [column for column in rows.columns if column not in per]
-    drawn = rows.withColumns({"_draw": F.xxhash64(*hashed), "_group": F.struct(F.lit(0), *per)})
-    sizes = store(drawn.groupBy("_group").agg(F.approx_count_distinct("_draw").alias("_size")))
-    likely = enrich(drawn, sizes, ["_group"], "inner").where(f"(_draw / pow(2, 64) + 0.5) * _size < {1.25 * n_rows + 30}")
-    return store(top_per_key(likely.distinct(), ["_group"], ["_draw"], n_rows, "_place").select(*rows.columns))
+    drawn = rows.withColumn("_draw", F.xxhash64(*(column for column in rows.columns if column not in per)))
+    sizes = drawn.groupBy(*per).agg(F.approx_count_distinct("_draw").alias("_size"))
+    sized = enrich(drawn, store(sizes), per, "inner") if per else drawn.withColumn("_size", F.lit(sizes.first()[0]))
+    likely = sized.where(f"(_draw / pow(2, 64) + 0.5) * _size < {1.25 * n_rows + 30}").distinct()
+    return store(top_per_key(likely, per, ["_draw"], n_rows, "_place").select(*rows.columns))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.llm.expressions import let, running_sums
+from tilewright.llm.sampling import hash_sample
 
 TOKEN_ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
@@ -96,7 +97,7 @@ def random_strings(spark: SparkSession, n_per_style: int = 2000) -> DataFrame:
 
 def ordinary_identifiers(docs: DataFrame, n_texts: int = 300) -> DataFrame:
     """Samples of the ordinary class: the plain words of ``n_texts`` texts, chosen by hash, joined as names are."""
-    texts = docs.select("text").dropna().orderBy(F.xxhash64("text"), "text").limit(n_texts)
+    texts = hash_sample(docs.select("text").dropna(), n_texts)
     phrases = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z][a-z]{0,23}(?: [a-z]{1,24}){0,2}(?![^\s.,])"), 0)
     words = F.lower("phrase")
     number = F.pmod(F.xxhash64("phrase"), F.lit(2100)).cast("string")
@@ -109,7 +110,7 @@ def ordinary_identifiers(docs: DataFrame, n_texts: int = 300) -> DataFrame:
         F.translate(F.upper(words), " ", "_"),
         F.concat(F.translate(words, " ", "_"), F.lit("_"), number),
     )
-    distinct = texts.repartition("text").select(F.explode(phrases).alias("phrase")).distinct()
+    distinct = texts.select(F.explode(phrases).alias("phrase")).distinct()
     return distinct.select(F.explode(F.array(*styles)).alias("sample"), F.lit(False).alias("is_random"))
 
 
@@ -124,7 +125,7 @@ def _spans(text: Column, rule: Rule, precedence: int, is_secret: Callable[[Colum
     def secret_of(match: Column) -> Column:
         return F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
 
-    def judge(match: Column) -> Column:
+    def measure(match: Column) -> Column:
         lengths = F.length(match).alias("length"), F.length(secret_of(match)).alias("secret_length")
         return F.struct(*lengths, is_secret(secret_of(match)).alias("passes"))
 
@@ -145,7 +146,7 @@ def _spans(text: Column, rule: Rule, precedence: int, is_secret: Callable[[Colum
         located = F.array_compact(F.zip_with(matches, ends, place))
         return F.when(F.exists(matches, lambda match: match["passes"]), located).otherwise(F.array())
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), 0), judge), locate)
+    return let(F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), 0), measure), locate)
 
 
 def _is_long(min_length: int) -> Callable[[Column], Column]:
