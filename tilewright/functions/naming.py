@@ -1,4 +1,9 @@
-"""The names, terms and descriptions that a record derives from its image."""
+"""The names, terms and descriptions that a record derives from its image.
+
+Those without arguments are cached, since building a column takes many calls to the JVM and a run needs each often.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +12,7 @@ from tilewright import vocabulary
 from tilewright.functions.text import fill_template, recode, strip_tokens, unique_words
 
 
+@cache
 def tile_name() -> Column:
     """The image's tile, with the stitched whole spelt out so that it can be listed and searched for."""
     return F.coalesce("tile", F.lit(vocabulary.STITCHED_TILE))
@@ -17,26 +23,31 @@ def label(year: Column) -> Column:
     return fill_template(vocabulary.LABEL_FORMAT, year=year)
 
 
+@cache
 def filename() -> Column:
     """The name under which the loader looks for the aligned image."""
     return fill_template(vocabulary.FILENAME_FORMAT)
 
 
+@cache
 def comment() -> Column:
     """How the image was made, as free text."""
     return fill_template(vocabulary.COMMENT_FORMAT)
 
 
+@cache
 def template() -> Column:
     """The anatomical template that the image is aligned to; '' for an unknown area."""
     return recode("area", vocabulary.TEMPLATES)
 
 
+@cache
 def part_of() -> Column:
     """The sex and area terms of the image. An unknown sex or area adds nothing."""
     return F.concat(recode("gender", vocabulary.SEX_TERMS), recode("area", vocabulary.AREA_TERMS))
 
 
+@cache
 def legacy_part_of() -> Column:
     """The sex and area terms in the spelling of the older job."""
     sex = recode("gender", vocabulary.SEX_TERMS, default=vocabulary.LEGACY_UNKNOWN_SEX)

@@ -1,6 +1,6 @@
 """The tests by which curation sorts images and constructs."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -25,6 +25,7 @@ def is_chosen(dois: str | tuple[str, ...]) -> Column:
     return F.rlike("doi", F.lit(dois)) if isinstance(dois, str) else F.col("doi").isin(*dois)
 
 
+@cache
 def in_branch(*branches: Branch) -> Column:
     """Whether an image belongs to any of the branches. Tests are by substring, so it can belong to several."""
     return reduce(or_, (contains("area", branch.area) & contains("objective", branch.objective) for branch in branches))
@@ -35,6 +36,7 @@ def is_usable(construct: Column | str) -> Column:
     return ~F.coalesce(construct, F.lit("")).isin(*MISSING_CONSTRUCTS)
 
 
+@cache
 def has_both_constructs() -> Column:
     """Whether a row names both halves of its line, as a record must to be loaded; never null."""
     return is_usable("ad_construct") & is_usable("dbd_construct")

@@ -134,11 +134,11 @@ def _assemble_gathered(
     variants = (
         distinct_first(rows.repartition(*keys), order)
         .groupBy(*attributes)
-        .agg(F.min(order).alias(order), F.collect_list(F.struct(order, part)).alias("_parts"))
+        .agg(F.expr(f"min(`{order}`) AS `{order}`"), F.expr(f"collect_list(struct(`{order}`, `{part}`)) AS _parts"))
     )
     groups = variants.groupBy(*keys).agg(
-        F.collect_list(F.struct(*attributes, order)).alias("_variants"),
-        F.sort_array(F.flatten(F.collect_list("_parts")))[part].alias(part),
+        F.expr(f"collect_list(struct({', '.join(f'`{column}`' for column in (*attributes, order))})) AS _variants"),
+        F.expr(f"sort_array(flatten(collect_list(_parts))).`{part}` AS `{part}`"),
     )
     is_complete = reduce(and_, (contains(F.array_join(part, "\n"), token) for token in required))
     listed = groups.where(is_complete).withColumn(part, F.array_join(part, separator))

@@ -129,22 +129,24 @@ class Selection:
     """The selected images of a run, read from the catalogue once, and the tile sets among them.
 
     They are stored in columns and by the branches that they enter, so each later step reads only its own. Images that
-    enter none are stored only ``for_archive``, and then only with what gives them a place in its numbering.
+    enter none are stored only ``for_archive``, in whose numbering they take up places.
     """
 
     def __init__(self, selected: DataFrame, lookups: Lookups, scope: Sequence[str] = (), for_archive: bool = True):
         flagged = lookups.denylist.flag(selected.drop("doi"), "effector", "is_denied")
-        tests = {"in_overviews": in_branch(*OVERVIEW_BRANCHES), "in_tiles": in_branch(BRAIN_TILES)}
-        enters = {name: (holds(test) & ~F.col("is_denied")).cast("int") for name, test in tests.items()}
-        routed, is_used = flagged.withColumns(enters).drop("is_denied"), "in_overviews + in_tiles > 0"
-        images = attach_genotypes(routed if for_archive else routed.where(is_used), lookups.reporters)
-        placing = (*scope, "seq", "genotype", *enters)
-        columns = (name if name in placing else f"if({is_used}, {name}, NULL) AS {name}" for name in images.columns)
+        is_overview, is_tile = in_branch(*OVERVIEW_BRANCHES), in_branch(BRAIN_TILES)
+        use = F.when(is_overview & is_tile, "both").when(is_overview, "overview").when(is_tile, "tile")
+        if for_archive:
+            routed = flagged.withColumn("use", F.coalesce(F.when(~F.col("is_denied"), use), F.lit("none")))
+        else:
+            routed = flagged.where((is_overview | is_tile) & ~F.col("is_denied")).withColumn("use", use)
+        # Without this shuffle, a selection from a large catalogue would be stored as a great many tiny files.
+        images = attach_genotypes(routed.drop("is_denied").repartition("seq"), lookups.reporters)
         self._scope = scope
         self._for_archive = for_archive
-        self._images = tabulate(images.selectExpr(*columns), partition_by=list(enters))
-        self._overviews = self._images.where("in_overviews = 1").drop(*enters)
-        tile_sets = assemble_tile_sets(self._images.where("in_tiles = 1").drop(*enters), scope)
+        self._images = tabulate(images, partition_by=["use"])
+        self._overviews = self._images.where("use IN ('overview', 'both')").drop("use")
+        tile_sets = assemble_tile_sets(self._images.where("use IN ('tile', 'both')").drop("use"), scope)
         self._tile_sets = checkpoint(tile_sets.withColumn("branch", F.lit(BRAIN_TILES.rank)))
 
     def branch_rows(self) -> DataFrame:
@@ -159,7 +161,7 @@ class Selection:
         """
         if not self._for_archive:
             raise ValueError("the selection was not made for an archive")
-        placeholders = self._images.where("in_overviews = 0").selectExpr(*self._scope, "seq", "genotype")
+        placeholders = self._images.where("use IN ('tile', 'none')").selectExpr(*self._scope, "seq", "genotype")
         selected = union_all([self._overviews, placeholders])
         images, tile_sets = run_together(
             selected.sparkSession,

@@ -21,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a stage of a few megabytes use every core; large stages are not affected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streaming state grows with the catalogue, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

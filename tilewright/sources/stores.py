@@ -106,6 +106,8 @@ class History:
         fan_in: int = 8,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
+        if fan_in < 2:
+            raise ValueError("a run merges at least two batches")
         self._batches = WriteLog(spark, f"{folder}/changes", schema)
         self._runs = WriteLog(spark, f"{folder}/compacted", schema)
         self._cluster_by = cluster_by
