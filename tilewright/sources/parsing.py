@@ -21,7 +21,7 @@ from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -213,19 +213,17 @@ def _ranges(files: DataFrame) -> DataFrame:
     return starts.withColumn("stop", F.expr(f"least(start + {step}, size)"))
 
 
-def _parse(ranges: DataFrame, form: Format, keep: Column | None) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+def _parse(ranges: DataFrame, form: Format, keep: Column | None) -> tuple[DataFrame, DataFrame, Row]:
     """The records and summaries of some ranges, and how many pieces are ``unfinished`` or else ``unsettled``."""
     schema = f"file_name string, start bigint, stop bigint, place bigint, summary {_SUMMARY}, {form.schema}"
     parse = partial(_parse_ranges, form, to_arrow_schema(StructType.fromDDL(schema)))
     parsed = ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism).mapInArrow(parse, schema)
+    stored = tabulate(parsed if keep is None else parsed.where(F.isnotnull("summary") | keep))
+    pieces = stored.where("place IS NULL").select(*_PIECE, "summary.*")
     # The stored records of such a piece are just those of its file, and know their places.
-    settled = """start = 0 AND stop = summary.size AND (summary.n_stored = 0
-                 OR summary.first_kept = 0 AND summary.last_misfit IS NULL AND NOT summary.is_broken)"""
-    counts = "count_if(summary.is_unfinished) AS unfinished", f"count(summary) - count_if({settled}) AS unsettled"
-    kept, seen = parsed if keep is None else parsed.where(F.isnotnull("summary") | keep), Observation()
-    stored = tabulate(kept.observe(seen, *map(F.expr, counts)))
-    records = stored.where("place IS NOT NULL").drop("summary")
-    return records, stored.where("place IS NULL").select(*_PIECE, "summary.*"), seen.get
+    settled = "start = 0 AND stop = size AND (n_stored = 0 OR first_kept = 0 AND last_misfit IS NULL AND NOT is_broken)"
+    counts = pieces.selectExpr("count_if(is_unfinished) AS unfinished", f"count(*) - count_if({settled}) AS unsettled")
+    return stored.where("place IS NOT NULL").drop("summary"), pieces, counts.first()
 
 
 def _merge_unfinished(pieces: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
@@ -265,9 +263,9 @@ def _verdicts(pieces: DataFrame, are_whole_files: bool) -> DataFrame:
 def parse_files(files: DataFrame, form: Format, keep: Column | None = None) -> ParsedFiles:
     """Parse a delivery, once, into the shared folder. Records that fail ``keep`` are counted but not stored."""
     records, pieces, counts = _parse(_ranges(files), form, keep)
-    is_settled = not counts["unsettled"]
+    is_settled = not counts.unsettled
     for attempt in count():
-        if not counts["unfinished"]:
+        if not counts.unfinished:
             break
         staying, merged = _merge_unfinished(pieces, reach=4**attempt)
         more_records, more_pieces, counts = _parse(merged, form, keep)
