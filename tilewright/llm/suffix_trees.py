@@ -32,9 +32,8 @@ from tilewright.operators.groups import union_all
 WINDOW_WORDS = 20
 GROUP_SUFFIXES = 2**16
 _DEPTH_BEYOND_WINDOW = 8
-# Groups are built in waves, each of which shuffles about the corpus's size, or this much if that is less.
+# Groups are built in waves, each of which shuffles no more than the corpus's size or this, even uncompressed.
 _MIN_WAVE_BYTES = 2**28
-_SHUFFLED_BYTES_PER_WORD = 4
 
 
 def _spell_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +139,7 @@ class _Tree:
 def _later_occurrences(candidates: Candidates, tree: _Tree, min_wave_bytes: int) -> DataFrame:
     blocks = candidates.blocks.select("block", "symbols", "offsets")
     heavy = heavy_keys(blocks.mapInArrow(tree.sample_prefixes, "key bigint"))
-    shuffled_bytes = candidates.n_symbols * tree.depth * _SHUFFLED_BYTES_PER_WORD
+    shuffled_bytes = candidates.n_symbols * tree.leaf_type().itemsize
     n_waves = max(1, math.ceil(shuffled_bytes / max(candidates.corpus_bytes, min_wave_bytes)))
     groups = n_buckets(blocks.sparkSession, candidates.n_symbols // n_waves, tree.group_suffixes)
     senders = (partial(tree.send_leaves, heavy=heavy, groups=groups, wave=w, n_waves=n_waves) for w in range(n_waves))
