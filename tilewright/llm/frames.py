@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.llm.arrays import run_bounds
-from tilewright.operators.groups import with_group_summary
+from tilewright.operators.joins import enrich
 from tilewright.sources.scratch import tabulate
 
 _STAGE_SETTINGS = {
@@ -52,13 +52,13 @@ def into_tiles(rows: DataFrame, keys: Sequence[str], member: str, piece_rows: in
     A group is hashed into pieces of about ``piece_rows``. Each piece is a tile, and so is each pair of pieces; there
     ``second`` marks the rows of the second piece. Groups of one row are left out. Rows must be distinct.
     """
-    n_pieces = F.expr(f"ceil(count(*) / {piece_rows}) AS _pieces"), F.expr("count(*) AS _size")
-    sized = with_group_summary(rows, keys, *n_pieces, spread_by=[member], having="_size > 1")
+    sizes = rows.groupBy(*keys).count().where("count > 1")
+    sized = enrich(rows, store(sizes.selectExpr(*keys, f"ceil(count / {piece_rows}) AS _pieces")), keys, "inner")
     paired = sized.selectExpr(
         "*", f"pmod(xxhash64(_pieces, `{member}`), _pieces) AS _own", "explode(sequence(0, _pieces - 1)) AS _other"
     )
     tile = "least(_own, _other) * _pieces + greatest(_own, _other) AS tile"
-    return paired.selectExpr("* EXCEPT (_pieces, _size, _own, _other)", tile, "_own > _other AS second")
+    return paired.selectExpr("* EXCEPT (_pieces, _own, _other)", tile, "_own > _other AS second")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
