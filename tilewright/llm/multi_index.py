@@ -30,6 +30,7 @@ from tilewright.operators.ordering import top_per_key
 MAX_CENTROIDS = 1024
 _ENTRIES_PER_CELL = 24
 _K_MEANS_PASSES = 10
+_MIN_SHARD_ROWS = 256
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 2**14
 _FOUND = "query_id bigint, query_hash bigint, vec_id bigint, cell bigint, score double"
@@ -258,7 +259,10 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384, shard_rows: int =
     # At most MAX_CENTROIDS squared counts.
     counts, sizes = cells.groupBy("cell").count().toArrow(), np.zeros(len(books[0]) * len(books[1]), np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    shared_sizes = vectors.sparkSession.sparkContext.broadcast(sizes)
+    context = vectors.sparkSession.sparkContext
+    shared_sizes = context.broadcast(sizes)
+    # A small index is cut finer, so that every core gets shards.
+    shard_rows = min(shard_rows, max(_MIN_SHARD_ROWS, n_rows // (3 * context.defaultParallelism)))
     place = partial(_place, books=books, sizes=shared_sizes, shard_rows=shard_rows)
     entries = store(usable.mapInArrow(place, "vec_id bigint, vector array<double>, cell bigint, shard bigint"))
     return MultiIndex(entries, dimension, books, shared_sizes, shard_rows)
