@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilewright.llm.arrays import bit_counts, by_portion, gram_hashes, offsets_of, text_bytes, text_portions
-from tilewright.operators.ordering import top_per_key
+from tilewright.llm.sampling import hash_sample
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 3, 5)
@@ -128,15 +128,13 @@ def _set_slots(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> tuple[list[str], DataFrame]:
     """The languages, and ``(language, text)`` for the distinct texts of least hash in each, by language index."""
-    drawn = labelled.selectExpr("lang", "make_valid_utf8(text) AS text", "xxhash64(text) AS draw").dropna()
-    lowest = top_per_key(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language, "place")
-    cuts = sorted(lowest.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect())
-    if len(cuts) > MAX_LANGUAGES:
+    sample = hash_sample(labelled.select("lang", "text").dropna(), texts_per_language, per=["lang"])
+    languages = sorted(lang for (lang,) in sample.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    languages = [lang for lang, _ in cuts]
     index = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    chosen = drawn.where(F.col("draw") <= F.get(F.lit([cut for _, cut in cuts]).cast("array<bigint>"), index.cast("int")))
-    return languages, chosen.select(index.alias("language"), "text").distinct()
+    spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
+    return languages, spread.select(index.alias("language"), F.make_valid_utf8("text").alias("text"))
 
 
 def fit_filters(
