@@ -65,7 +65,7 @@ def test_a_chain_and_a_star_that_no_task_holds_whole(spark):
     assert set(map(frozenset, members.values())) == set(components({a for a, _ in links}, links).values())
 
 
-def test_groups_and_survivors_of_near_copies_and_odd_rows(spark, as_at_scale):
+def test_groups_and_survivors_of_near_copies_and_odd_rows(spark, as_at_scale, capsys):
     records = near_copies()
     docs, expected = documents(spark, records), plain_groups(records)
     found = near_duplicate_groups(docs, shard_rows=32)
@@ -73,6 +73,9 @@ def test_groups_and_survivors_of_near_copies_and_odd_rows(spark, as_at_scale):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert rows(kept, "doc_id") == Counter([(2,), *{(least,) for *_, least in expected}])
+    kept.select("*").explain()
+    # Once for the texts and once for the survivors' keys.
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key", capsys.readouterr().out)) == 2
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -42,7 +42,9 @@ def whole_row_key() -> Column:
 
 def attach_rows(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each decision the struct ``row``: the row of ``docs`` whose ``whole_row_key`` is its ``key``."""
-    rows = docs.select(whole_row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # With keys of the very same type, the join needs no cast and so no second shuffle of the rows.
+    key = whole_row_key().cast(decisions.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(decisions, "key")
 
 

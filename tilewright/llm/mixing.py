@@ -170,13 +170,13 @@ class Mix:
         )
 
     def placed_rows(self) -> DataFrame:
-        """``(shard, position, row)``, each shard within one partition and in order; ``row`` is the whole input row.
+        """``(shard, position, row)``, in that order and each shard within one partition; ``row`` is the input row.
 
         Texts are not cut: the row that ends a source's share is given whole if at least half of it was taken.
         """
         whole = self.draws.where("2 * n_words >= size").select("key", "shard", "position")
         placed = store(attach_rows(whole, self.docs).select("shard", "position", "row"))
-        return placed.repartition("shard").sortWithinPartitions("shard", "position")
+        return placed.repartitionByRange("shard").sortWithinPartitions("shard", "position")
 
     def rows(self) -> DataFrame:
         """The ``placed_rows`` with just the input's columns; a row taken twice appears twice."""
