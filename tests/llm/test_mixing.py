@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows, values
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 from tests.tables import stored_rows, table
-from tilewright.llm import queries
+from tilewright.llm import mixing, queries
 from tilewright.llm.mixing import deal_quotas, hypergeometric, plan_mix
 
 
@@ -88,6 +88,30 @@ def test_the_mixed_rows_keep_their_columns_and_are_shuffled(spark):
     assert {row.source for row in found[:20]} == {"a", "b"} and {row.shard for row in found} == {"shard"}
 
 
+def test_rows_that_only_print_alike_stay_different_rows(spark):
+    schema = "doc_id bigint, text string, source string, `a.b` array<string>, notes map<string, string>"
+    records = [
+        (1, "a", None, [], {}),
+        (1, "a", "null", [], {}),
+        (2, "a, b", "c", [], {}),
+        (2, "a", "b, c", [], {}),
+        (3, "a", "d", [None, "x"], {}),
+        (3, "a", "d", ["x", None], {}),
+        (3, "a", "d", [], {"k": None}),
+        (3, "a", "d", [], {"k": "null"}),
+    ]
+    own_sizes = {None: 1, "null": 1, "c": 2, "b, c": 1, "d": 4}
+    mixed = plan_mix(spark.createDataFrame(records, schema), own_sizes).rows().collect()
+    assert sorted(repr(tuple(row)) for row in mixed) == sorted(map(repr, records))
+
+
+def test_too_many_sources_are_refused_before_one_task_sets_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_with_targets", lambda *_: pytest.fail("the targets were set"))
+    docs = spark.range(mixing.MAX_SOURCES + 1).selectExpr("id AS doc_id", "'word' AS text", "string(id) AS source")
+    with pytest.raises(ValueError, match="at most"):
+        plan_mix(docs, (1, 2, 3))
+
+
 @pytest.mark.parametrize("records", [[], [(1, None, None, None), (2, " ", None, "a")]])
 def test_without_words_the_mix_is_empty(spark, records):
     mix = plan_mix(documents(spark, records), (1, 2, 3))

@@ -5,11 +5,13 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from tilewright.llm.arrays import run_bounds
 from tilewright.operators.joins import enrich
 from tilewright.sources.scratch import tabulate
 
+_NESTED = ArrayType | MapType | StructType | VariantType
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is held several times over outside the heap, in the JVM and in Python.
@@ -35,15 +37,20 @@ def row_key(doc_id: Column, *content: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(*content).alias("content"))
 
 
-def whole_row_key() -> Column:
-    """A ``row_key`` that only rows equal in every column share."""
-    return row_key(F.col("doc_id"), F.struct("*").cast("string"))
+def whole_row_key(docs: DataFrame) -> Column:
+    """A ``row_key`` that only rows of ``docs`` equal in every column share."""
+    cells = []
+    for field in docs.schema:
+        cell = F.col(f"`{field.name.replace('`', '``')}`")
+        # Maps cannot be hashed, and the hash skips nulls, so it is told where they stand.
+        cells += [F.to_json(cell) if isinstance(field.dataType, _NESTED) else cell, cell.isNull()]
+    return row_key(F.col("doc_id"), *cells)
 
 
 def attach_rows(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each decision the struct ``row``: the row of ``docs`` whose ``whole_row_key`` is its ``key``."""
     # With keys of the very same type, the join needs no cast and so no second shuffle of the rows.
-    key = whole_row_key().cast(decisions.schema["key"].dataType)
+    key = whole_row_key(docs).cast(decisions.schema["key"].dataType)
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(decisions, "key")
 

@@ -19,7 +19,8 @@ from tilewright.llm.expressions import let
 from tilewright.llm.frames import attach_rows, store, whole_row_key
 from tilewright.operators.joins import join_on
 
-# A mix is a recipe over named sources. The table of them is broadcast, and a node of the tree holds an entry for each.
+# A mix is a recipe over named sources. One task sets their targets, the table of them is broadcast, and a node of the
+# tree holds an entry for each.
 MAX_SOURCES = 100_000
 _WORD = r"[^\x20\x09-\x0D]+"
 _STRATUM_BITS = 12
@@ -202,13 +203,14 @@ def plan_mix(
     depends on the rows and ``seed`` alone, not on their order or partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    measured = docs.select(whole_row_key().alias("key"), "source", size.alias("size"))
+    measured = docs.select(whole_row_key(docs).alias("key"), "source", size.alias("size"))
     sized = store(measured.groupBy("key", "source", "size").count())
     totals = F.expr("sum(size * count) AS source_size"), F.expr(f"ceil(sum(count) / {block_docs}) AS n_blocks")
-    sources = store(_with_targets(sized.groupBy("source").agg(*totals), weights, share, max_epochs))
-    n_sources, n_words = sources.agg(F.count("*"), F.sum("target")).first()
-    if n_sources > MAX_SOURCES:
+    source_sizes = store(sized.groupBy("source").agg(*totals))
+    if (n_sources := source_sizes.count()) > MAX_SOURCES:
         raise ValueError(f"a mix takes at most {MAX_SOURCES} sources, not {n_sources}")
+    sources = store(_with_targets(source_sizes, weights, share, max_epochs))
+    (n_words,) = sources.agg(F.sum("target")).first()
     members = (
         join_on(sized, F.broadcast(sources), ["source"], "inner")
         .selectExpr("*", "explode(sequence(1, count)) AS copy")

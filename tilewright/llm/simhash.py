@@ -80,5 +80,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
     It is the row of least ``doc_id``, nulls last; a hash of the row breaks ties.
     """
-    rooted = _grouped(docs, whole_row_key(), shingle_words, max_bits, SHARD_ROWS)
+    rooted = _grouped(docs, whole_row_key(docs), shingle_words, max_bits, SHARD_ROWS)
     return attach_rows(rooted.groupBy("root").agg(F.min("key").alias("key")), docs).select("row.*")
