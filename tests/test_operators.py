@@ -13,9 +13,9 @@ from tests.sessions import settings
 from tests.tables import table
 from tilewright.operators.graphs import connected_components, nearest_source
 from tilewright.operators.groups import assemble_groups, with_group_summary
-from tilewright.operators.joins import band_join, enrich
+from tilewright.operators.joins import band_join, enrich, flag_listed
 from tilewright.operators.membership import build_filter, probe_filter
-from tilewright.operators.ordering import as_of_join, number_rows, top_per_key, with_nearest
+from tilewright.operators.ordering import as_of_join, number_rows, number_sections, top_per_key, with_nearest
 from tilewright.operators.patterns import PatternList
 from tilewright.operators.similarity import shared_item_counts, within_one_edit
 from tilewright.plans.snapshots import nth_record
@@ -43,6 +43,25 @@ def test_numbering_runs_on_where_a_group_spans_blocks(spark):
     assert rows(numbered) == Counter((key, at, sum(k == key and a <= at for k, a in data)) for key, at in data)
 
 
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_sections_are_numbered_apart_and_counted(spark, n_rows):
+    data = keyed(n_rows)
+    numbered, sizes = number_sections(table(spark, "key string, at bigint", data).orderBy("key", "at"), "key", "n", 1)
+    assert rows(numbered) == Counter((key, at, sum(k == key and a <= at for k, a in data)) for key, at in data)
+    assert sizes == Counter(key for key, _ in data)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_key_listed_many_times_flags_each_row_once(spark, tmp_path, capsys, broadcast_limit):
+    data, listed = keyed(300), ["hot"] * 200 + [None, None, "unused"]
+    table(spark, "key string", [(key,) for key in listed]).repartition(3).write.parquet(path := str(tmp_path / "list"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        flagged = flag_listed(table(spark, "key string, at bigint", data), spark.read.parquet(path), "is_listed")
+        assert rows(flagged) == Counter((key, at, key in listed) for key, at in data)
+        flagged.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == (broadcast_limit == "-1")
+
+
 @pytest.mark.parametrize("limit", [3, 1001])
 def test_top_rows_of_each_key(spark, limit):
     data = keyed(1900)

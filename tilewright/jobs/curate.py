@@ -7,7 +7,7 @@ from tilewright import vocabulary
 from tilewright.functions.predicates import is_chosen
 from tilewright.functions.text import tsv_line
 from tilewright.jobs.outputs import Curated, Run, RunOutputs
-from tilewright.operators.ordering import number_sorted
+from tilewright.operators.ordering import number_sections
 from tilewright.plans.curation import (
     Lookups,
     Selection,
@@ -92,23 +92,18 @@ def export_records(run: Run, images: DataFrame, lookups: Lookups, folder: str) -
     """Write only a dataset's two record outputs, and return their lines, numbered from the header's 0."""
     outputs = RunOutputs(images.sparkSession, folder, run)
     selection = _select(run, images, lookups, for_archive=False)
-    numbered = number_sorted(_sorted_records(run, selection, lookups), "number", start=1)
+    numbered, n_records = number_sections(_sorted_records(run, selection, lookups), "status", "line_no", start=1)
+    outputs.write_records(numbered, RECORD_FIELDS)
 
-    is_accepted = f"status = '{vocabulary.ACCEPTED}'"
-    (n_accepted, n_records), _ = run_together(
-        outputs.spark,
-        numbered.selectExpr(f"count_if({is_accepted})", "count(*)").first,
-        lambda: outputs.write_records(numbered, RECORD_FIELDS),
-    )
     names = [outputs.name(vocabulary.ACCEPTED_NAME), outputs.name(vocabulary.QUARANTINE_NAME)]
     headers = outputs.spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(names if n_records > n_accepted else names[:1])).alias("file_name"),
+        F.explode(F.lit(names if n_records[vocabulary.QUARANTINED] else names[:1])).alias("file_name"),
         F.expr("0L AS line_no"),
         F.lit(header_line(RECORD_FIELDS)).alias("line_text"),
     )
     lines = numbered.select(
-        F.when(F.expr(is_accepted), names[0]).otherwise(names[1]).alias("file_name"),
-        F.expr(f"if({is_accepted}, number, number - {n_accepted}) AS line_no"),
+        F.when(F.col("status") == vocabulary.ACCEPTED, names[0]).otherwise(names[1]).alias("file_name"),
+        "line_no",
         tsv_line(RECORD_FIELDS).alias("line_text"),
     )
     return headers.unionByName(lines)

@@ -111,6 +111,17 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return joined.where(F.col("_found") | (lookup_pieces == 1)).drop("_row_piece", "_lookup_piece", "_found")
 
 
+def flag_listed(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, never null: whether any row of ``listed`` matches in all its columns, nulls included."""
+    marks = listed.withColumn(name, F.lit(True))
+    if _is_small(marks):
+        # Within one partition, dropping the repeats takes no shuffle.
+        marked = join_on(rows, F.broadcast(marks.coalesce(1).distinct()), listed.columns)
+    else:
+        marked = enrich(rows, marks.distinct(), listed.columns)
+    return marked.withColumn(name, F.isnotnull(name))
+
+
 def band_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_at: str, right_at: str, reach: int
 ) -> DataFrame:

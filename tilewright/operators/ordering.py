@@ -5,6 +5,7 @@ cuts a large group wherever it must. Each block is worked on alone, and the litt
 about those before it is handed on separately.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
@@ -44,14 +45,34 @@ def _carries(
     return F.broadcast(carried.where("_carry IS NOT NULL"))
 
 
+def _number_blocks(blocks: DataFrame, sizes: Mapping[int, int], name: str, start: int) -> DataFrame:
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    number = f"array({', '.join(f'{first}L' for first in starts)})[_block] + _row"
+    return blocks.selectExpr("* EXCEPT (_block, _row)", f"{number} AS `{name}`")
+
+
 def number_sorted(ordered: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Add a gapless row number to rows that are sorted already. The result is a checkpoint in the same order."""
     blocks = _freeze_blocks(ordered)
     # One count per shuffle partition.
-    sizes = dict(blocks.groupBy("_block").count().collect())
-    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
-    number = f"array({', '.join(f'{first}L' for first in starts)})[_block] + _row"
-    return blocks.selectExpr("* EXCEPT (_block, _row)", f"{number} AS `{name}`")
+    return _number_blocks(blocks, dict(blocks.groupBy("_block").count().collect()), name, start)
+
+
+def number_sections(ordered: DataFrame, section: str, name: str, start: int = 0) -> tuple[DataFrame, Counter]:
+    """``number_sorted``, anew for each value of the first sort column, ``section``; and how many rows each value has.
+
+    It is for a fixed handful of sections, such as the files of an output. ``number_rows`` takes any number of groups.
+    """
+    blocks = _freeze_blocks(ordered)
+    # One count per shuffle partition, and one more per section.
+    stretches = blocks.groupBy("_block", section).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _n"))
+    block_sizes, sizes = Counter(), Counter()
+    for block, _, value, n_rows in sorted(stretches.select("_block", "_first", section, "_n").collect()):
+        block_sizes[block] += n_rows
+        sizes[value] += n_rows
+    before = zip(sizes, accumulate(sizes.values(), initial=0))
+    skipped = F.coalesce(*(F.when(F.col(section).eqNullSafe(value), n_rows) for value, n_rows in before), F.lit(0))
+    return _number_blocks(blocks, block_sizes, name, start).withColumn(name, F.col(name) - skipped), sizes
 
 
 def number_rows(

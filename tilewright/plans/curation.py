@@ -10,7 +10,6 @@ runs apart while they are computed together.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ from tilewright.functions import naming
 from tilewright.functions.predicates import has_both_constructs, holds, in_branch, is_chosen, is_published
 from tilewright.functions.text import strip_tokens, tsv_line
 from tilewright.operators.groups import assemble_groups, complete_variants, union_all
-from tilewright.operators.joins import enrich
-from tilewright.operators.ordering import number_rows
+from tilewright.operators.joins import enrich, flag_listed
+from tilewright.operators.ordering import number_rows, number_sections
 from tilewright.operators.patterns import PatternList
 from tilewright.schema import (
     ARCHIVE_FIELDS,
@@ -31,7 +30,6 @@ from tilewright.schema import (
     WARNING_FIELDS,
     select_required,
 )
-from tilewright.session import run_together
 from tilewright.sources.scratch import checkpoint, tabulate
 from tilewright.vocabulary import BRAIN_OVERVIEW, BRAIN_TILES, CORD_OVERVIEW, OVERVIEW_BRANCHES, Branch
 
@@ -125,6 +123,10 @@ def annotate(rows: DataFrame, year: Column) -> DataFrame:
     )
 
 
+def _slide_of_tile_set() -> Column:
+    return F.expr(f"if(branch = {BRAIN_TILES.rank}, slide_code, NULL)")
+
+
 class Selection:
     """The selected images of a run, read from the catalogue once, and the tile sets among them.
 
@@ -162,12 +164,14 @@ class Selection:
         if not self._for_archive:
             raise ValueError("the selection was not made for an archive")
         placeholders = self._images.where("use IN ('tile', 'none')").selectExpr(*self._scope, "seq", "genotype")
-        selected = union_all([self._overviews, placeholders])
-        images, tile_sets = run_together(
-            selected.sparkSession,
-            partial(number_rows, selected, ["seq", "genotype"], "row_index", self._scope),
-            partial(number_rows, self._tile_sets, ["slide_code", "seq", "genotype"], "row_index", self._scope),
-        )
+        # Only the tile sets have a branch so far, so one sort can number them and the images apart.
+        rows = union_all([self._overviews, placeholders, self._tile_sets])
+        order = [_slide_of_tile_set(), "seq", "genotype"]
+        if self._scope:
+            numbered = number_rows(rows, order, "row_index", [*self._scope, "branch"])
+        else:
+            numbered, _ = number_sections(rows.orderBy("branch", *order), "branch", "row_index")
+        images, tile_sets = numbered.where("branch IS NULL"), numbered.where("branch IS NOT NULL")
         if self._scope:
             ordered = overview_rows(images).unionByName(tile_sets).orderBy(*self._scope, "branch", "row_index")
         else:
@@ -206,9 +210,8 @@ def term_warnings(named: DataFrame, constructs: DataFrame, scope: Sequence[str]
     names = ["filename", "label", "part_of"]
     warned = named.where(F.greatest(*is_unknown.values())).fillna("", subset=names)
     warnings = warned.select(*scope, "publishing_name", *names, F.inline(F.array_compact(F.array(*faults))))
-    loadable = constructs.where(has_both_constructs()).selectExpr("symbol AS publishing_name", "true AS is_accepted")
-    judged = enrich(warnings, loadable.distinct(), ["publishing_name"]).withColumn("is_accepted", holds("is_accepted"))
-    return judged.select(*scope, *WARNING_FIELDS)
+    loadable = constructs.where(has_both_constructs()).selectExpr("symbol AS publishing_name")
+    return flag_listed(warnings, loadable, "is_accepted").select(*scope, *WARNING_FIELDS)
 
 
 def _fill_fields(rows: DataFrame, year: Column) -> DataFrame:
@@ -227,7 +230,7 @@ def make_sorted_records(rows: DataFrame, constructs: DataFrame, year: Column, sc
     That is: brain overviews by source order, tile sets by slide, cord overviews by source order, and records of one
     image by their text.
     """
-    order = ["status", *scope, "branch", F.expr(f"if(branch = {BRAIN_TILES.rank}, slide_code, NULL)"), "seq"]
+    order = ["status", *scope, "branch", _slide_of_tile_set(), "seq"]
     ranged = attach_constructs(rows, constructs).repartitionByRange(*order)
     return _fill_fields(ranged, year).sortWithinPartitions(*order, tsv_line(RECORD_FIELDS))
 
