@@ -88,6 +88,15 @@ def test_the_mixed_rows_keep_their_columns_and_are_shuffled(spark):
     assert {row.source for row in found[:20]} == {"a", "b"} and {row.shard for row in found} == {"shard"}
 
 
+def test_a_row_that_makes_up_half_the_table_is_spread_and_mixed_as_ever(spark, as_at_scale):
+    docs = documents(spark, [(i, "two words", None, "ab"[i % 2]) for i in [*range(1, 401), *[0] * 403]])
+    plain, spread = (plan_mix(docs, (1, 2), task_copies=n) for n in (403, 10))
+    assert spread.has_crowd and not plain.has_crowd
+    assert sorted(map(repr, spread.placed_rows().collect())) == sorted(map(repr, plain.placed_rows().collect()))
+    tasks = rows(spread.members.selectExpr("key.doc_id", "spark_partition_id()"))
+    assert tasks.total() == 803 and max(tasks.values()) < 150
+
+
 def test_rows_that_only_print_alike_stay_different_rows(spark):
     schema = "doc_id bigint, text string, source string, `a.b` array<string>, notes map<string, string>"
     records = [

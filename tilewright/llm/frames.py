@@ -47,12 +47,15 @@ def whole_row_key(docs: DataFrame) -> Column:
     return row_key(F.col("doc_id"), *cells)
 
 
-def attach_rows(decisions: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add to each decision the struct ``row``: the row of ``docs`` whose ``whole_row_key`` is its ``key``."""
+def attach_rows(decisions: DataFrame, docs: DataFrame, has_crowd: bool = False) -> DataFrame:
+    """Add to each decision the struct ``row``: the row of ``docs`` whose ``whole_row_key`` is its ``key``.
+
+    ``has_crowd`` says that one key may have more decisions than a task should take; such keys are then salted.
+    """
     # With keys of the very same type, the join needs no cast and so no second shuffle of the rows.
     key = whole_row_key(docs).cast(decisions.schema["key"].dataType)
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(decisions, "key")
+    return enrich(decisions, rows, ["key"], "inner") if has_crowd else rows.join(decisions, "key")
 
 
 def into_tiles(rows: DataFrame, keys: Sequence[str], member: str, piece_rows: int) -> DataFrame:

@@ -129,6 +129,16 @@ def _with_targets(sources: DataFrame, weights: Weights, share: float, max_epochs
     return levels.withColumn("target", target).drop("cap", "level")
 
 
+def _each_copy(rows: DataFrame, task_copies: int, has_crowd: bool) -> DataFrame:
+    """Each distinct row ``count`` times, numbered by ``copy``. A crowd of copies is made in pieces, by many tasks."""
+    pieces = rows.selectExpr("*", f"explode(sequence(1L, count, {task_copies}L)) AS first_copy")
+    if has_crowd:
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = pieces.repartition(n_tasks, "key", "first_copy")
+    copies = f"explode(sequence(first_copy, least(first_copy + {task_copies - 1}, count))) AS copy"
+    return pieces.selectExpr("* EXCEPT (first_copy)", copies)
+
+
 def _drawn_blocks(members: DataFrame, seed: int) -> DataFrame:
     """The blocks that fill each target, numbered by ``draw``, with the ``room`` in words that each still finds."""
     blocks = members.where("size > 0 AND round(target) > 0").groupBy("source_no", "source_size", "target", "block")
@@ -154,11 +164,13 @@ class Mix:
 
     ``members`` has one row per input row. ``draws`` has one per appearance of a row in the mix, with its ``shard``, its
     ``position`` there and the ``n_words`` taken: the row's size, or less for the one row that ends a source's share.
+    ``has_crowd`` says whether some row has more copies than one task should take.
     """
 
     docs: DataFrame
     members: DataFrame
     draws: DataFrame
+    has_crowd: bool
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
@@ -176,7 +188,7 @@ class Mix:
         Texts are not cut: the row that ends a source's share is given whole if at least half of it was taken.
         """
         whole = self.draws.where("2 * n_words >= size").select("key", "shard", "position")
-        placed = store(attach_rows(whole, self.docs).select("shard", "position", "row"))
+        placed = store(attach_rows(whole, self.docs, self.has_crowd).select("shard", "position", "row"))
         return placed.repartitionByRange("shard").sortWithinPartitions("shard", "position")
 
     def rows(self) -> DataFrame:
@@ -192,6 +204,7 @@ def plan_mix(
     block_docs: int = 16,
     shard_words: int = 2**21,
     seed: int = 0,
+    task_copies: int = 2**16,
 ) -> Mix:
     """Plan a mix of ``share`` times the words of ``docs`` (``doc_id``, ``text``, ``source``), shared by ``weights``.
 
@@ -200,22 +213,20 @@ def plan_mix(
 
     A null source is a source. Null and blank texts have size 0 and are never drawn. Null ids, repeated ids and repeated
     rows are documents like any other, and other columns are carried along. An empty table gives an empty mix. The plan
-    depends on the rows and ``seed`` alone, not on their order or partitioning.
+    depends on the rows and ``seed`` alone, not on their order or partitioning. A row repeated over ``task_copies``
+    times is spread over several tasks, which changes no result.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
     measured = docs.select(whole_row_key(docs).alias("key"), "source", size.alias("size"))
     sized = store(measured.groupBy("key", "source", "size").count())
     totals = F.expr("sum(size * count) AS source_size"), F.expr(f"ceil(sum(count) / {block_docs}) AS n_blocks")
-    source_sizes = store(sized.groupBy("source").agg(*totals))
+    source_sizes = store(sized.groupBy("source").agg(*totals, F.expr("max(count) AS most_copies")))
     if (n_sources := source_sizes.count()) > MAX_SOURCES:
         raise ValueError(f"a mix takes at most {MAX_SOURCES} sources, not {n_sources}")
     sources = store(_with_targets(source_sizes, weights, share, max_epochs))
-    (n_words,) = sources.agg(F.sum("target")).first()
-    members = (
-        join_on(sized, F.broadcast(sources), ["source"], "inner")
-        .selectExpr("*", "explode(sequence(1, count)) AS copy")
-        .selectExpr("*", f"pmod(xxhash64({seed}, key, copy), n_blocks) AS block")
-    )
+    n_words, has_crowd = sources.selectExpr("sum(target)", f"count_if(most_copies > {task_copies}) > 0").first()
+    copies = _each_copy(join_on(sized, F.broadcast(sources), ["source"], "inner"), task_copies, has_crowd)
+    members = copies.selectExpr("*", f"pmod(xxhash64({seed}, key, copy), n_blocks) AS block")
     blocks = store(_drawn_blocks(members, seed))
     quotas = blocks.groupBy("source_no").agg(F.count("*").alias("quota"))
     shards = deal_quotas(quotas, max(1, math.ceil(round(n_words or 0) / shard_words)), seed)
@@ -224,4 +235,5 @@ def plan_mix(
     room = F.col("room") - _sum_before("size", ["source_no", "block", "epoch"], shuffled)
     taken = offered.withColumn("n_words", F.least("size", room)).where("n_words > 0")
     position = F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1
-    return Mix(docs, members, taken.select("key", "copy", "size", "n_words", "shard", position.alias("position")))
+    draws = taken.select("key", "copy", "size", "n_words", "shard", position.alias("position"))
+    return Mix(docs, members, draws, has_crowd)
