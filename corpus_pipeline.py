@@ -4,13 +4,18 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 columns that they were given. What each does with null, empty and repeated rows is stated with its operator.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.llm import language_id, mixing, secret_scan, sentence_pieces, simhash
-from tilewright.llm.frames import store
+from tilewright.llm.frames import stage_settings, store
 from tilewright.llm.queries import SOURCE_WEIGHTS, is_held_out, piece_model
-from tilewright.sources.tables import read_table
+from tilewright.session import build_session
+from tilewright.sources import filesystem
+from tilewright.sources.tables import read_table, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """``run``, keeping each stage's table in ``folder``. Called again, it goes on after the last finished stage.
+
+    A folder therefore serves one edition of the documents. Whatever lies there from the first unfinished stage on is
+    superseded, so no table outlives the one that it was made from.
+    """
+    paths = [table_path(folder, f"{number}_{name}") for number, (name, _) in enumerate(STAGES, 1)]
+    n_finished = [*(filesystem.exists(spark, f"{path}/_SUCCESS") for path in paths), False].index(False)
+    for path in paths[n_finished:]:
+        filesystem.supersede(spark, path)
+    docs = spark.read.parquet(paths[n_finished - 1]) if n_finished else read_table(spark, sf_dir, "documents")
+    for (_, stage), path in zip(STAGES[n_finished:], paths[n_finished:]):
+        result = stage(spark, docs, sf_dir)
+        with stage_settings(spark):
+            result.write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn the documents of a data folder into a tokenised training mix, or finish a run that was stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the tables of the stages")
+    args = parser.parse_args(argv)
+    n_rows, n_tokens = run_into(build_session(), args.data, args.out).selectExpr("count(*)", "sum(n_tokens)").first()
+    print(f"{n_rows} rows, {n_tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()

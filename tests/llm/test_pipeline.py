@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.comparison import values
 from tests.llm.corpora import documents, prose
@@ -43,3 +45,22 @@ def test_every_stage_takes_an_empty_table(spark):
 def test_the_stored_documents_become_tokens(spark, small_dir):
     sources = values(corpus_pipeline.run(spark, small_dir).where("round_trips"), "source")
     assert set(sources) == {row["source"] for row in stored_rows(small_dir, "documents")}
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stage(name: str, n_tokens: str) -> tuple:
+        return name, lambda _, docs, __: started.append(name) or docs.selectExpr("doc_id", f"{n_tokens} AS n_tokens")
+
+    started, data_dir, folder = [], str(tmp_path), str(tmp_path / "mix")
+    spark.range(3).toDF("doc_id").write.parquet(f"{data_dir}/documents.parquet")
+    # Finished, but not made from the table before it.
+    spark.range(1).selectExpr("id AS doc_id", "-1L AS n_tokens").write.parquet(f"{folder}/3_c.parquet")
+    first, last = stage("a", "doc_id + 1"), stage("c", "n_tokens * 10")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("b", "bigint(raise_error('stopped'))"), last])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, data_dir, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("b", "n_tokens + 1"), last])
+    for _ in range(2):
+        assert values(corpus_pipeline.run_into(spark, data_dir, folder), "n_tokens") == {20: 1, 30: 1, 40: 1}
+    assert started == ["a", "b", "b", "c"]

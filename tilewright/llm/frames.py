@@ -1,9 +1,10 @@
 """DataFrame steps that the operators share: stored stages, row identity, and tiles of large groups."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -19,17 +20,23 @@ _STAGE_SETTINGS = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and let Spark release the shuffles behind it at once."""
-    conf = rows.sparkSession.conf
-    before = {key: conf.get(key) for key in _STAGE_SETTINGS}
+@contextmanager
+def stage_settings(spark: SparkSession) -> Iterator[None]:
+    """While a stage is written, keep Arrow batches small and let Spark release the shuffles behind it at once."""
+    before = {key: spark.conf.get(key) for key in _STAGE_SETTINGS}
     for key, value in _STAGE_SETTINGS.items():
-        conf.set(key, value)
+        spark.conf.set(key, value)
     try:
-        return tabulate(rows)
+        yield
     finally:
         for key, value in before.items():
-            conf.set(key, value)
+            spark.conf.set(key, value)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder."""
+    with stage_settings(rows.sparkSession):
+        return tabulate(rows)
 
 
 def row_key(doc_id: Column, *content: Column) -> Column:
