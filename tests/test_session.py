@@ -5,7 +5,7 @@ import time
 import pytest
 
 from tests.sessions import settings
-from tilewright.session import run_together, with_defaults
+from tilewright.session import build_session, run_together, with_defaults
 
 
 def test_defaults_fill_gaps_and_override_nothing(spark):
@@ -23,3 +23,12 @@ def test_a_failure_is_raised_only_when_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(time.sleep(0.2)))
     assert ended
+
+
+def test_a_copy_takes_the_core_settings_that_a_later_builder_gave(spark, tmp_path):
+    key = "spark.checkpoint.dir"
+    before = spark.conf.get(key)
+    try:
+        assert with_defaults(build_session({key: str(tmp_path)}), {}).conf.get(key) == str(tmp_path)
+    finally:
+        build_session({key: before})

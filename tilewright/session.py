@@ -50,7 +50,8 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     inherited = copy.conf.getAll
     for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            copy.conf.set(key, value)
+            # A builder can give a running session settings that conf.set refuses, such as spark.checkpoint.dir.
+            copy._jsparkSession.sessionState().conf().setConfString(key, value)
     return _fill_unset(copy, settings)
 
 
