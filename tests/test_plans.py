@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.sessions import settings
+from tests.tables import images, lookups
 from tilewright.operators.joins import join_on
+from tilewright.plans.constructs import suggest_symbols
 from tilewright.plans.curation import select_publications
 from tilewright.queries import audit, constructs, curation, legacy, requests, summaries
 from tilewright.sources.tables import read_table
@@ -54,6 +56,12 @@ def test_large_tables_meet_no_broadcast_product_single_task_or_python(spark, sma
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan_of(query(spark, small_dir), capsys))
 
 
+def test_spellings_are_not_broadcast_even_if_their_tables_look_small(spark, capsys):
+    close = suggest_symbols(images(spark, {"publishing_name": "a-2"}), lookups(spark).constructs)
+    assert close.collect() == [("a-2", "A1", 1, 1)]
+    assert "Broadcast" not in plan_of(close, capsys)
+
+
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, capsys):
     small_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

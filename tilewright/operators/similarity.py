@@ -31,7 +31,8 @@ def within_one_edit(probes: DataFrame, probe_text: str, targets: DataFrame, targ
         "* EXCEPT (_position, _rest)", f"stack(3, {same_length}, {shorter}, {longer}) AS (_position, _rest)"
     )
     entry = ["_position", "_rest"]
-    candidates = asked.join(_deletions(targets, target_text), entry).drop(*entry).distinct()
+    # The planner sizes each side as it was before its texts were multiplied, and would broadcast all those entries.
+    candidates = asked.join(_deletions(targets, target_text).hint("merge"), entry).drop(*entry).distinct()
     # Beyond its bound the distance is -1, which only a collision of hashes could bring about.
     distance = F.levenshtein(probe_text, target_text, 1).cast("bigint")
     return candidates.withColumn("distance", distance).where("distance >= 0")

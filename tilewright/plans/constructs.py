@@ -12,6 +12,7 @@ from tilewright.operators.ordering import number_rows, with_neighbour
 from tilewright.operators.similarity import within_one_edit
 from tilewright.plans.curation import construct_rows
 from tilewright.schema import CONSTRUCT_FIELDS
+from tilewright.sources.scratch import tabulate
 
 FIX_COLUMNS = ("symbol", *CONSTRUCT_FIELDS, "fix_id", "fixed_at", "withdrawn")
 
@@ -84,7 +85,10 @@ def suggest_symbols(images: DataFrame, constructs: DataFrame) -> DataFrame:
     Case, spaces and punctuation do not count toward the ``distance``.
     """
     symbols = constructs.select("symbol").distinct()
-    unmatched = images_per_name(images).join(symbols, F.expr("publishing_name = symbol"), "left_anti")
+    # Stored, or the planner would move the join and the filters before the count, to be done for every image.
+    imaged = tabulate(images_per_name(images))
+    # Symbols compress so well that the planner would broadcast millions of them.
+    unmatched = imaged.join(symbols.hint("merge"), F.expr("publishing_name = symbol"), "left_anti")
     names = _with_plain_form(unmatched, "publishing_name", "plain_name")
     close = within_one_edit(names, "plain_name", _with_plain_form(symbols, "symbol", "plain_symbol"), "plain_symbol")
     return close.select("publishing_name", "symbol", "distance", "n_images")
