@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.operators.groups import first_per_key, with_group_summary
+from tilewright.operators.groups import first_per_key, stack
 from tilewright.operators.joins import enrich, join_on
-from tilewright.sources.scratch import checkpoint
+from tilewright.sources.scratch import checkpoint, tabulate
 
 RULE_COLUMNS = ("doi", "effector", "mounting_protocol", "age", "gender")
 SCORED_COLUMNS = ("gender", "area", "age", "effector", "objective_name", "mounting_protocol")
@@ -51,17 +51,20 @@ def protocol_rules(images: DataFrame, min_slides: int = 5, one_in: int = 500, mi
 def unusual_scores(images: DataFrame) -> DataFrame:
     """Score how surprising each image's metadata is within its publication, in nats, and name its rarest column.
 
-    Each distinct combination of values is scored once, and the images meet their scores in a single join.
+    The values of each column are counted apart, and an image looks its counts up. They stay few where combinations
+    of values multiply, so the images are shuffled only for a column with too many values to broadcast.
     """
-    rows = images.where("doi IS NOT NULL").select("seq", "doi", F.array(*SCORED_COLUMNS).alias("combination"))
-    combinations = checkpoint(rows.groupBy("doi", "combination").count())
-    sized = with_group_summary(combinations, ["doi"], F.expr("sum(count) AS total"), spread_by=["combination"])
-    values = sized.selectExpr("*", "posexplode(combination) AS (column_no, value)")
-    counts = combinations.selectExpr("doi", "count", "posexplode(combination) AS (column_no, value)")
-    keys = ["doi", "column_no", "value"]
-    shared = enrich(values, counts.groupBy(*keys).agg(F.expr("sum(count) AS n_alike")), keys, "inner")
-    # Summed in a fixed order, so that the rounding is the same in every run.
-    score = "aggregate(sort_array(collect_list(ln(total / n_alike))), 0D, (so_far, nats) -> so_far + nats) AS score"
-    rarest = F.lit(list(SCORED_COLUMNS))[F.expr("min_by(column_no, struct(n_alike, column_no))")].alias("rarest_column")
-    scores = shared.groupBy("doi", "combination").agg(F.expr(score), rarest)
-    return enrich(rows, scores, ["doi", "combination"], "inner").select("seq", "score", "rarest_column")
+    rows = images.where("doi IS NOT NULL").select("seq", "doi", *SCORED_COLUMNS)
+    per_column = {column: rows.groupBy("doi", F.col(column).alias("value")).count() for column in SCORED_COLUMNS}
+    counts = tabulate(stack({**per_column, "doi": rows.groupBy("doi").count()}, "counted"), partition_by=["counted"])
+    rows = enrich(rows, counts.where("counted = 'doi'").selectExpr("doi", "count AS total"), ["doi"], "inner")
+    for column in SCORED_COLUMNS:
+        alike = counts.where(f"counted = '{column}'").selectExpr("doi", f"value AS {column}", f"count AS n_{column}")
+        rows = enrich(rows, alike, ["doi", column], "inner").drop(column)
+    n_alike = [f"n_{column}" for column in SCORED_COLUMNS]
+    # Summed from the least up, so that equal shares give equal scores whichever columns have them.
+    nats = F.sort_array(F.array(*(F.expr(f"ln(total / {n})") for n in n_alike))).alias("nats")
+    score = " + ".join(f"nats[{place}]" for place in range(len(SCORED_COLUMNS)))
+    rarest = F.coalesce(*(F.when(F.col(n) == F.least(*n_alike), column) for n, column in zip(n_alike, SCORED_COLUMNS)))
+    scored = rows.select("seq", nats, rarest.alias("rarest_column"))
+    return scored.selectExpr("seq", f"{score} AS score", "rarest_column")
