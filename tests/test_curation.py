@@ -10,6 +10,7 @@ from tests.tables import CONSTRUCT_SCHEMA, FULL_SET, images, listing, lookups, t
 from tilewright.functions import naming
 from tilewright.plans.curation import Lookups, Selection, curate, select_publications
 from tilewright.plans.legacy import curate_listing, find_unrecognised
+from tilewright.sources.scratch import tabulate
 
 LISTED = "ventral, left_dorsal, right_dorsal"
 
@@ -141,6 +142,21 @@ def test_archive_index_counts_denylisted_images_and_restarts_for_tile_sets(spark
     ]
 
 
+def test_a_selection_is_stored_without_a_shuffle_or_the_details_of_dropped_images(spark, monkeypatch, capsys):
+    stored = []
+
+    def store(selected, **options):
+        selected.explain()
+        stored.append(tabulate(selected, **options))
+        return stored[-1]
+
+    monkeypatch.setattr("tilewright.plans.curation.tabulate", store)
+    catalogue = images(spark, {}, {"effector": "flip"}, {"objective": "40x"})
+    Selection(select_publications(catalogue, "d.1"), lookups(spark))
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(stored[0].select("seq", "slide_code").collect()) == [(0, "s1"), (10, None), (20, None)]
+
+
 def test_an_absent_input_column_is_named_before_any_work(spark):
     with pytest.raises(ValueError, match="images lacks required columns: tile, age"):
         curate(images(spark, {}).drop("tile", "age"), lookups(spark), "d", "2020")

@@ -127,11 +127,18 @@ def _slide_of_tile_set() -> Column:
     return F.expr(f"if(branch = {BRAIN_TILES.rank}, slide_code, NULL)")
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Merge the tasks of a long scan, so that a selection from it is not stored as a great many tiny files."""
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(n_partitions, spark.sparkContext.defaultParallelism))
+
+
 class Selection:
     """The selected images of a run, read from the catalogue once, and the tile sets among them.
 
-    They are stored in columns and by the branches that they enter, so each later step reads only its own. Images that
-    enter none are stored only ``for_archive``, in whose numbering they take up places.
+    They are stored in columns as they are read, without a shuffle, and marked by the branches that they enter. Images
+    that enter none are stored only ``for_archive``, and only with what it takes to give them places in its numbering.
     """
 
     def __init__(self, selected: DataFrame, lookups: Lookups, scope: Sequence[str] = (), for_archive: bool = True):
@@ -142,11 +149,12 @@ class Selection:
             routed = flagged.withColumn("use", F.coalesce(F.when(~F.col("is_denied"), use), F.lit("none")))
         else:
             routed = flagged.where((is_overview | is_tile) & ~F.col("is_denied")).withColumn("use", use)
-        # Without this shuffle, a selection from a large catalogue would be stored as a great many tiny files.
-        images = attach_genotypes(routed.drop("is_denied").repartition("seq"), lookups.reporters)
+        images = attach_genotypes(routed.drop("is_denied"), lookups.reporters)
+        details = images.drop(*scope, "seq", "genotype", "use").columns
+        images = images.withColumns({column: F.expr(f"if(use = 'none', NULL, `{column}`)") for column in details})
         self._scope = scope
         self._for_archive = for_archive
-        self._images = tabulate(images, partition_by=["use"])
+        self._images = tabulate(_in_few_files(images), compression="zstd")
         self._overviews = self._images.where("use IN ('overview', 'both')").drop("use")
         tile_sets = assemble_tile_sets(self._images.where("use IN ('tile', 'both')").drop("use"), scope)
         self._tile_sets = checkpoint(tile_sets.withColumn("branch", F.lit(BRAIN_TILES.rank)))

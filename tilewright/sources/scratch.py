@@ -36,7 +36,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def tabulate(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def tabulate(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, with a folder for each value of the columns ``partition_by``.
 
     Unlike a checkpoint, a table tells the planner its true size. A join can then broadcast it if it is
@@ -44,6 +44,6 @@ def tabulate(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
