@@ -1,5 +1,6 @@
 """What the jobs leave on disk, also after reruns and stops."""
 
+import re
 import shutil
 from collections import Counter
 from dataclasses import replace
@@ -28,6 +29,7 @@ from tilewright.jobs.legacy import hold_unrecognised
 from tilewright.jobs.outputs import Run
 from tilewright.jobs.release import release_held
 from tilewright.jobs.upkeep import ConstructStore, RecordStore, write_delta
+from tilewright.plans.curation import Selection, select_publications
 from tilewright.queries.defaults import MAIN_RUN, curation_inputs
 from tilewright.schema import RECORD_FIELDS, text_schema
 
@@ -181,6 +183,17 @@ def test_a_run_in_a_batch_gets_the_files_that_it_gets_alone(spark, odd_dir, tmp_
         assert read_output(tmp_path / batched / "dataset=a/run_date=2025-01-01") == read_output(tmp_path / alone)
 
 
+def test_the_archives_of_several_runs_are_numbered_without_moving_their_rows_again(spark, as_at_scale, capsys):
+    selected = select_publications(images(spark, {"area": "VNC"}, *tiles("t"), *[{}] * 9), "d.1")
+    runs = selected.withColumn("run", F.explode(F.lit(["a", "b"]))).where("run = 'a' OR seq > 0")
+    archive = Selection(runs, lookups(spark), ["run"]).archive_rows(F.lit("2020"))
+    archived = archive.collect()
+    assert [row.row_index for row in archived if row.run == "a"] == [*range(5, 14), 0, 0]
+    assert [row.row_index for row in archived if row.run == "b"] == [*range(4, 13), 0]
+    archive.explain("formatted")
+    assert not re.search(r"\) Exchange\nInput.*slide_code", capsys.readouterr().out)
+
+
 def test_no_record_is_released_twice(spark, tmp_path):
     catalogue = images(spark, *({"publishing_name": name, "sample_id": name} for name in ("A1", "B1", "C1")))
     tables = lookups(spark, constructs=[("A1", "a", "d"), ("A1", "a", "")])
