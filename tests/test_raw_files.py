@@ -3,11 +3,13 @@
 import gzip
 import json
 import random
+import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests import plain_readers
 from tests.comparison import assert_matches_sql, rows, run_sql, values
@@ -22,7 +24,7 @@ from tilewright.queries.legacy import LEGACY_RECORDS_SQL
 from tilewright.sources.catalogue_json import key_census, parse_catalogues
 from tilewright.sources.delimited import CONSTRUCTS, LISTING, parse_delimited
 from tilewright.sources.inputs import open_images
-from tilewright.sources.parsing import RANGE_BYTES_SETTING
+from tilewright.sources.parsing import RANGE_BYTES_SETTING, Format, Mark, parse_files
 from tilewright.sources.raw_files import list_files
 
 
@@ -41,6 +43,19 @@ def test_every_file_gets_its_status(spark, odd_dir):
     assert {status for status, _ in parsed.values()} == {"ok", "empty", "wrong_shape", "unreadable"}
 
 
+def test_a_task_gets_a_bounded_share_of_a_large_packed_delivery(spark):
+    def read_task_number(_):
+        return iter([Mark.BEGIN, TaskContext.get().partitionId()])
+
+    n_files = 20 * spark.sparkContext.defaultParallelism
+    one_megabyte = f"binary(rpad(string(id), {2**20}, ' ')) AS content"
+    delivery = spark.range(n_files, numPartitions=2).selectExpr("string(id) AS file_name", one_megabyte)
+    form = Format("probe", re.compile(b"\n"), read_task_number, lambda tasks: [pa.array(tasks)], "task bigint")
+    files_per_task = values(parse_files(delivery, form).records(), "task")
+    assert files_per_task.total() == n_files
+    assert max(files_per_task.values()) <= 10
+
+
 def test_a_catalogue_is_one_json_object_and_nothing_more(spark):
     statuses = {
         b'{"images": [{}]}\n': "ok",

@@ -11,6 +11,7 @@ piece's records stand in it, and then keeps only the records of the sound files.
 
 import gzip
 import io
+import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -43,6 +44,7 @@ REPORT_SCHEMA = "kind string, file_name string, status string, n_records bigint"
 RANGE_BYTES_SETTING = "spark.tilewright.rangeBytes"
 
 _RANGE_BYTES = 2**25
+_PACKED_BYTES_PER_TASK = 2**23
 _IS_BAD = f"status IN ('{UNREADABLE}', '{WRONG_SHAPE}')"
 _PIECE = ("file_name", "start", "stop")
 _SUMMARY = (
@@ -181,6 +183,13 @@ def _placed_records(form: Format, task: dict, summary: _Summary) -> Iterator[lis
         yield lot if summary.last_misfit is None else []
 
 
+def _each_range(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch. The ``content`` of a packed file is a view of the batch's memory and no copy."""
+    is_packed = "content" in batch.schema.names
+    for at, task in enumerate((batch.drop_columns("content") if is_packed else batch).to_pylist()):
+        yield task | {"content": batch["content"][at].as_buffer()} if is_packed else task
+
+
 def _parse_ranges(form: Format, schema: pa.Schema, tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         *places, records = zip(*rows)
@@ -188,7 +197,7 @@ def _parse_ranges(form: Format, schema: pa.Schema, tasks: Iterator[pa.RecordBatc
 
     for batch in tasks:
         rows, summaries = [], []
-        for task in batch.to_pylist():
+        for task in _each_range(batch):
             summary = _Summary(task["path"], task["size"])
             for lot in _placed_records(form, task, summary):
                 summary.n_stored += len(lot)
@@ -213,11 +222,20 @@ def _ranges(files: DataFrame) -> DataFrame:
     return starts.withColumn("stop", F.expr(f"least(start + {step}, size)"))
 
 
+def _deal_out(ranges: DataFrame) -> DataFrame:
+    """Spread ranges over all cores. Packed files reach Python in bulk, so a task gets only so many bytes of them."""
+    n_tasks = ranges.sparkSession.sparkContext.defaultParallelism
+    if "content" in ranges.columns:
+        (n_bytes,) = ranges.selectExpr("coalesce(sum(size), 0)").first()
+        n_tasks = max(n_tasks, math.ceil(n_bytes / _PACKED_BYTES_PER_TASK))
+    return ranges.repartition(n_tasks)
+
+
 def _parse(ranges: DataFrame, form: Format, keep: Column | None) -> tuple[DataFrame, DataFrame, Row]:
     """The records and summaries of some ranges, and how many pieces are ``unfinished`` or else ``unsettled``."""
     schema = f"file_name string, start bigint, stop bigint, place bigint, summary {_SUMMARY}, {form.schema}"
     parse = partial(_parse_ranges, form, to_arrow_schema(StructType.fromDDL(schema)))
-    parsed = ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism).mapInArrow(parse, schema)
+    parsed = _deal_out(ranges).mapInArrow(parse, schema)
     stored = tabulate(parsed if keep is None else parsed.where(F.isnotnull("summary") | keep))
     pieces = stored.where("place IS NULL").select(*_PIECE, "summary.*")
     # The stored records of such a piece are just those of its file, and know their places.
