@@ -1,38 +1,49 @@
 """Overviews of the catalogue, for planning what to curate and what to check by eye."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.functions.dates import utc_date
 from tilewright.functions.naming import tile_name
 from tilewright.functions.predicates import holds, in_branch, is_published
-from tilewright.operators.groups import has_all_tokens
+from tilewright.operators.groups import has_all_tokens, union_all
 from tilewright.operators.ordering import top_per_key
 from tilewright.operators.similarity import shared_item_counts
 from tilewright.vocabulary import BRAIN_OVERVIEW, BRAIN_TILES, CORD_OVERVIEW, REQUIRED_TILES, SEXES
 
 
+def _first_sightings(images: DataFrame, levels: Sequence[str], column: str, name: str) -> DataFrame:
+    """Count the distinct values of ``column`` in a way that adds up to the subtotals of ``levels``.
+
+    The finest groups that hold a value are put in order. In each, the value counts ``from_depth`` on: the depth at
+    which that group parts from the one before. It thus counts exactly once toward every subtotal that it belongs to.
+    """
+    sightings = images.where(F.isnotnull(column)).select(column, *levels).distinct()
+    in_order = Window.partitionBy(column).orderBy(*levels)
+    from_depth = F.when(F.lag(column).over(in_order).isNull(), 0)
+    for depth, level in enumerate(levels, 1):
+        from_depth = from_depth.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), depth)
+    return sightings.withColumn("from_depth", from_depth).groupBy(*levels, "from_depth").agg(F.count("*").alias(name))
+
+
 def catalogue_rollup(images: DataFrame) -> DataFrame:
-    """Count images, slides and lines by publication, area and objective, with subtotals told apart by ``depth``."""
+    """Count images, slides and lines by publication, area and objective, with subtotals told apart by ``depth``.
+
+    Only the counts of the finest groups are copied to their subtotals, never the slides and names themselves.
+    """
     levels = ("doi", "area", "objective")
-    # Subtotals and distinct counts multiply each row by twelve, so the rows are reduced first.
-    reduced = images.groupBy(*levels, "slide_code", "publishing_name").agg(
-        F.expr("count(*) AS n"), F.count_if(is_published()).alias("n_public")
-    )
-    # A row of no weight gives even an empty catalogue its grand total.
-    nothing = images.sparkSession.sql("SELECT 0L AS n, 0L AS n_public")
-    totals = (
-        reduced.unionByName(nothing, allowMissingColumns=True)
-        .rollup(*levels)
-        .agg(
-            F.expr(f"bigint({len(levels)} - bit_count(grouping_id())) AS depth"),
-            F.expr("sum(n) AS n_images"),
-            F.expr("sum(n_public) AS n_published"),
-            F.expr("count(DISTINCT slide_code) AS n_slides"),
-            F.expr("count(DISTINCT publishing_name) AS n_names"),
-        )
-    )
-    return totals.where("n_images > 0 OR depth = 0").selectExpr("depth", "* EXCEPT (depth)")
+    sizes = images.groupBy(*levels).agg(F.expr("count(*) AS n_images"), F.count_if(is_published()).alias("n_published"))
+    slides = _first_sightings(images, levels, "slide_code", "n_slides")
+    names = _first_sightings(images, levels, "publishing_name", "n_names")
+    counts = union_all([sizes.withColumn("from_depth", F.lit(0)), slides, names])
+    copies = counts.withColumn("depth", F.expr(f"explode(sequence(bigint(from_depth), {len(levels)}))"))
+    # A row without counts gives even an empty catalogue its grand total.
+    nothing = images.sparkSession.sql("SELECT 0L AS depth")
+    group = [F.when(F.col("depth") > above, F.col(level)).alias(level) for above, level in enumerate(levels)]
+    totals = [F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_images", "n_published", "n_slides", "n_names")]
+    return union_all([copies, nothing]).groupBy("depth", *group).agg(*totals)
 
 
 def line_coverage(images: DataFrame) -> DataFrame:
