@@ -4,7 +4,7 @@ import re
 import shutil
 from collections import Counter
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 import yaml
@@ -24,7 +24,7 @@ from tests.tables import (
 )
 from tilewright.jobs import batch, outputs
 from tilewright.jobs.batch import RunStore
-from tilewright.jobs.curate import curate_dataset, export_records
+from tilewright.jobs.curate import DatasetResults, curate_dataset, export_records
 from tilewright.jobs.legacy import hold_unrecognised
 from tilewright.jobs.outputs import Run
 from tilewright.jobs.release import release_held
@@ -105,6 +105,40 @@ def test_a_run_writes_its_outputs_and_a_rerun_leaves_no_stale_quarantine(spark,
     }
 
 
+def test_runs_that_share_their_results_write_the_same_files_without_computing_them_again(spark, tmp_path, monkeypatch):
+    odd = [{"publishing_name": None}, {"gender": None}, {"doi": None}, {"seq": 0}, {"effector": "flip"}]
+    catalogue, tables = images(spark, {}, *tiles("t"), *tiles(None), *odd), lookups(spark)
+    next_day = replace(RUN, run_date=RUN.run_date + timedelta(days=1))
+    alone = curate_dataset(next_day, catalogue, tables, str(tmp_path / "alone"))
+
+    results = DatasetResults(RUN, catalogue, tables)
+    curate_dataset(RUN, catalogue, tables, str(tmp_path / "shared"), results=results)
+    for step in ("select_publications", "make_sorted_records", "term_warnings", "Selection.archive_rows"):
+        monkeypatch.setattr(f"tilewright.jobs.curate.{step}", lambda *_: pytest.fail("computed again"))
+    shared = curate_dataset(next_day, catalogue, tables, str(tmp_path / "shared"), results=results)
+
+    assert (rows(shared.records), shared.n_warnings) == (rows(alone.records), 1)
+    for name in ("split_atlas", "split_missing_hemis_atlas", "allsplit_atlas", "warnings_atlas"):
+        for day in ("250701", "250702"):
+            written = read_output(tmp_path / "shared" / f"{name}_{day}.tsv")
+            assert written == read_output(tmp_path / "alone" / f"{name}_250702.tsv")
+    assert (tmp_path / "shared" / "split_atlas_250702.yaml").read_text() == next_day.manifest()
+
+
+def test_the_results_of_other_inputs_are_refused_before_any_output_is_touched(spark, tmp_path):
+    catalogue, tables = images(spark), lookups(spark)
+    results = DatasetResults(RUN, catalogue, tables)
+    for other in [
+        (replace(RUN, doi_pattern="e"), catalogue, tables),
+        (replace(RUN, year="1999"), catalogue, tables),
+        (RUN, images(spark, {}), tables),
+        (RUN, catalogue, lookups(spark, constructs=[])),
+    ]:
+        with pytest.raises(ValueError, match="results were made for other"):
+            curate_dataset(*other, str(tmp_path), results=results)
+    assert not names_in(tmp_path)
+
+
 def test_an_empty_run_writes_headers_and_its_name_cannot_leave_the_folder(spark, tmp_path):
     run = replace(RUN, doi_pattern="nothing", dataset="../a: b", curator=None)
     assert curate_dataset(run, images(spark, {}), lookups(spark), str(tmp_path / "out")).records.isEmpty()

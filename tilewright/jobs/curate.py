rerun_after_fixes: compute runs with the same inputs once

Symptom: the first two runs differ only in their day, yet each read the catalogue and built the same tile sets, records, warnings and archive.
Evidence: on 1.6 million images the second run repeated the first stage for stage, reading 9.6 of the job's 23.6 million rows.
Fix: curate_dataset takes a DatasetResults that runs of the same DOIs, year and inputs can share; each run still writes all its own files, and results of other inputs are refused.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1614 -> 1126 s, shuffle 2.99 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 913 -> 913 MB; at 6 GB of input CPU 5718 -> 3368 s, shuffle 18.66 -> 10.99 GB, spill 0.00 -> 0.00 GB, read 26.48 -> 19.02 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1601 -> 1134 s, shuffle 3.22 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 913 -> 913 MB.

@@ -1,5 +1,7 @@
 """Running the main job for one dataset."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,27 +35,65 @@ def _sorted_records(run: Run, selection: Selection, lookups: Lookups) -> DataFra
     return records.selectExpr(*RECORD_FIELDS, "status")
 
 
+class DatasetResults:
+    """The records, warnings and archive of a dataset, each computed when it is first asked for and then kept.
+
+    They do not depend on a run's day, curator or dataset name, so runs that differ only in those can share them.
+    """
+
+    def __init__(self, run: Run, images: DataFrame, lookups: Lookups):
+        self._run = run
+        self._images = images
+        self._lookups = lookups
+        self._selection = _select(run, images, lookups)
+
+    def are_for(self, run: Run, images: DataFrame, lookups: Lookups) -> bool:
+        """Whether a run has the same DOIs and year, and the very same images and lookups."""
+        same_choice = (run.doi_pattern, run.year) == (self._run.doi_pattern, self._run.year)
+        return same_choice and images is self._images and lookups is self._lookups
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The records with their ``status``, in file order."""
+        return checkpoint(_sorted_records(self._run, self._selection, self._lookups))
+
+    @cached_property
+    def warnings(self) -> DataFrame:
+        """The sexes and areas that give no term."""
+        named = annotate(self._selection.branch_rows(), F.lit(self._run.year))
+        return checkpoint(term_warnings(named, self._lookups.constructs))
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        """The audit archive in file order."""
+        return self._selection.archive_rows(F.lit(self._run.year))
+
+
 def curate_dataset(
-    run: Run, images: DataFrame, lookups: Lookups, folder: str, bad_files: DataFrame | None = None
+    run: Run,
+    images: DataFrame,
+    lookups: Lookups,
+    folder: str,
+    bad_files: DataFrame | None = None,
+    results: DatasetResults | None = None,
 ) -> Curated:
-    """Write a dataset's accepted records, quarantine, archive and warnings, and then its manifest."""
-    outputs, year = RunOutputs(images.sparkSession, folder, run), F.lit(run.year)
-    selection = _select(run, images, lookups)
-
-    def write_records() -> DataFrame:
-        ordered = checkpoint(_sorted_records(run, selection, lookups))
-        outputs.write_records(ordered, RECORD_FIELDS)
-        return ordered
+    """Write a dataset's accepted records, quarantine, archive and warnings, and then its manifest.
 
+    Runs that are given the same ``results`` each write all their outputs, but only the first computes them.
+    """
+    results = results or DatasetResults(run, images, lookups)
+    if not results.are_for(run, images, lookups):
+        raise ValueError("the results were made for other DOIs, another year or other inputs")
+    outputs = RunOutputs(images.sparkSession, folder, run)
     with outputs.new_edition():
-        records, warnings, *_ = run_together(
+        _, warnings, *_ = run_together(
             outputs.spark,
-            write_records,
-            lambda: outputs.write_warnings(term_warnings(annotate(selection.branch_rows(), year), lookups.constructs)),
-            lambda: outputs.write(selection.archive_rows(year), vocabulary.ARCHIVE_NAME),
+            lambda: outputs.write_records(results.records, RECORD_FIELDS),
+            lambda: outputs.write_warnings(results.warnings),
+            lambda: outputs.write(results.archive, vocabulary.ARCHIVE_NAME),
             lambda: outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME),
         )
-    return Curated(records, *warnings)
+    return Curated(results.records, *warnings)
 
 
 def open_inputs(

@@ -35,7 +35,7 @@ def _run(
         records, warnings, _ = run_together(
             outputs.spark,
             write_records,
-            lambda: outputs.write_warnings(term_warnings(named, constructs)),
+            lambda: outputs.write_warnings(checkpoint(term_warnings(named, constructs))),
             lambda: outputs.write_if_any(bad_files, vocabulary.BAD_FILES_NAME),
         )
     return Curated(records, *warnings)

@@ -15,7 +15,6 @@ from tilewright.plans.curation import with_status
 from tilewright.schema import RECORD_FIELDS, text_schema
 from tilewright.session import run_together
 from tilewright.sources import filesystem
-from tilewright.sources.scratch import checkpoint
 from tilewright.sources.stores import WriteLog
 from tilewright.sources.tsv import read_tsv, write_tsv
 
@@ -111,9 +110,8 @@ class RunOutputs:
         else:
             self.write(rows, name_format)
 
-    def write_warnings(self, warnings: DataFrame) -> tuple[DataFrame, int]:
-        """Write the warnings of a new edition, if there are any, and return them with their number."""
-        saved = checkpoint(warnings)
+    def write_warnings(self, saved: DataFrame) -> tuple[DataFrame, int]:
+        """Write a new edition's checkpointed warnings, if there are any, and return them with their number."""
         if n_warnings := saved.count():
             self.write(saved, vocabulary.WARNINGS_NAME)
         return saved, n_warnings

@@ -63,8 +63,9 @@ def rerun_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     day_before = replace(MAIN_RUN, run_date=MAIN_RUN.run_date - timedelta(days=1))
     narrowed = replace(MAIN_RUN, doi_pattern="10.0000/vx.2")
     folder = new_folder(spark, "curated")
-    curate.curate_dataset(day_before, images, lookups, folder)
-    curate.curate_dataset(MAIN_RUN, images, lookups, folder)
+    unfixed = curate.DatasetResults(MAIN_RUN, images, lookups)
+    curate.curate_dataset(day_before, images, lookups, folder, results=unfixed)
+    curate.curate_dataset(MAIN_RUN, images, lookups, folder, results=unfixed)
     curate.curate_dataset(narrowed, images, replace(lookups, constructs=fixed), folder)
     earlier, later = (
         RunOutputs(spark, folder, run).read_records(RECORD_FIELDS).select(F.lit(run.run_date).alias("run_date"), "*")
