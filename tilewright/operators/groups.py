distinct_images: group whole rows in one shuffle, by specimen

Symptom: every image crossed the network three times and was fetched a fourth, 14 times the size of the input in all.
Evidence: on 1.6 million images the groupings by DOI and by image wrote 217 and 246 MB while removing under 8% of the rows; hashing on all fields parted like rows, which then compressed badly, and the sort's sampling ran the second grouping again.
Fix: one aggregation, shuffled by slide and sample and checkpointed before the sort; those two columns are counted first, and the rows of a crowded specimen are still reduced before the shuffle and spread by all fields.
Effect: at 1 GB of input CPU 864 -> 762 s, shuffle 7.12 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.45 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 4418 -> 3205 s, shuffle 44.08 -> 16.59 GB, spill 6.61 -> 0.00 GB, read 2.16 -> 2.75 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 1107 -> 268 MB; with hot keys, at 1 GB of input CPU 839 -> 712 s, shuffle 7.26 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.44 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tilewright.functions.predicates import holds
 from tilewright.functions.text import contains, names_where
 from tilewright.operators.joins import enrich, join_on
+from tilewright.sources.scratch import tabulate
 
 # Up to this many salts, those of a group are kept as the bits of one long.
 _MIN_SALTS = 64
@@ -62,6 +63,28 @@ def distinct_first(rows: DataFrame, order: str) -> DataFrame:
     return rows.groupBy(*(column for column in rows.columns if column != order)).agg(F.min(order).alias(order))
 
 
+def aggregate_together(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    shuffle_by: Sequence[str],
+    max_gathered_rows: int = _MAX_GATHERED_ROWS,
+) -> DataFrame:
+    """The aggregates of each group, for wide keys that repeat too seldom to be reduced before the shuffle.
+
+    Rows are shuffled once, by just the keys ``shuffle_by``, so that like rows travel and compress together. Those keys
+    are counted first: the rows of a crowded value are instead reduced before the shuffle and spread by all keys.
+    """
+    crowded = rows.groupBy(*shuffle_by).agg(F.expr(f"count(*) > {max_gathered_rows} AS _crowded")).where("_crowded")
+    if crowded.isEmpty():
+        parts = [rows.repartition(*shuffle_by)]
+    else:
+        # Stored, or measuring this lookup could finish the count of all values in one task.
+        marked = enrich(rows, tabulate(crowded), shuffle_by)
+        parts = [marked.where("_crowded IS NULL").repartition(*shuffle_by), marked.where("_crowded")]
+    return union_all(part.groupBy(*keys).agg(*aggregates) for part in parts)
+
+
 def has_token(part: Column | str, token: str) -> Column:
     """Aggregate: whether any of a group's parts contains ``token``."""
     return holds(F.bool_or(contains(part, token)))

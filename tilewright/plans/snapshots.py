@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.operators.groups import aggregate_together
 from tilewright.operators.ordering import number_rows
 from tilewright.schema import CATALOGUE_FIELDS, IMAGE_FIELDS, IMAGE_IDENTITY
 from tilewright.session import run_together
+from tilewright.sources.scratch import checkpoint
 
 # A top-k gathers k rows of every partition in one task, which suits only places near the start.
 _MAX_TOP_K = 100
@@ -78,14 +80,18 @@ def records_side_by_side(current: DataFrame, previous: DataFrame, place: int) ->
 
 def distinct_images(images: DataFrame) -> DataFrame:
     """Each image once, as it first occurred, with its gapless ``place`` and how often and widely it was repeated."""
-    per_doi = images.groupBy(*CATALOGUE_FIELDS).agg(F.expr("min(seq) AS seq"), F.expr("count(*) AS n"))
-    per_image = per_doi.groupBy(*IMAGE_FIELDS).agg(
+    per_image = aggregate_together(
+        images.select("seq", *CATALOGUE_FIELDS),
+        IMAGE_FIELDS,
         F.expr("min(seq) AS first_seq"),
         F.expr("min_by(doi, seq) AS doi"),
-        F.expr("sum(n) AS n_rows"),
-        F.expr("count(doi) AS n_dois"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT doi) AS n_dois"),
+        # The images of one specimen agree in most fields.
+        shuffle_by=["slide_code", "sample_id"],
     )
-    placed = number_rows(per_image, ["first_seq"], "place")
+    # A sort reads its input twice, first to sample it, and would fetch and aggregate all rows both times.
+    placed = number_rows(checkpoint(per_image), ["first_seq"], "place")
     return placed.selectExpr("first_seq", "place", *CATALOGUE_FIELDS, "n_rows", "n_dois")
 
 
