@@ -51,6 +51,20 @@ def test_upserts_read_the_same_through_compaction(spark, tmp_path):
     assert len(list((tmp_path / "compacted").iterdir())) == 2
 
 
+def test_a_batch_is_added_whole_to_the_keys_looked_up_before_it(spark, tmp_path):
+    schema = "key string, value int"
+    stored = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
+    only = table(spark, "key string", [("a",), (None,)])
+    for batch, changes, expected in [
+        (0, {"a": 1, "b": 1, None: 1}, {"a": 1, "b": 1, None: 1}),
+        (1, {"a": 2, "c": 2}, {"a": 2, "c": 2, None: 1}),
+        (1, {"a": 2, "c": 2}, {"a": 2, "c": 2, None: 1}),
+        (2, {}, {"a": 2, None: 1}),
+    ]:
+        stored.upsert(table(spark, schema, changes.items()), batch)
+        assert rows(stored.read(only, before=batch, plus_batch=batch)) == Counter(expected.items())
+
+
 def test_a_few_keys_read_a_small_part_of_a_long_history(spark, tmp_path):
     history = History(spark, str(tmp_path), "key bigint, batch int", cluster_by="key", fan_in=3)
     for batch in [*range(9), 8, *range(9, 22)]:

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import plain_readers
-from tests.comparison import assert_matches_sql, rows
+from tests.comparison import assert_matches_sql, rows, values
 from tests.sessions import settings
+from tests.tables import images, tiles
+from tilewright.operators.joins import enrich
 from tilewright.queries import streams
 from tilewright.queries.defaults import MAIN_RUN, curation_inputs, packed_catalogues
 from tilewright.sources.raw_files import unpack_files
@@ -81,6 +83,27 @@ def test_image_stream(spark, odd_dir, feed, tmp_path, job_class, statement):
     assert_matches_sql(job.read(), statement, odd_dir)
 
 
+def test_only_the_tiles_of_earlier_batches_are_looked_up(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def note_and_enrich(stored, *lookup):
+        searched.append(values(stored, "_batch"))
+        return enrich(stored, *lookup)
+
+    monkeypatch.setattr("tilewright.sources.stores.enrich", note_and_enrich)
+    early = [*tiles("late", ["ventral", None]), *tiles(""), *tiles(None)]
+    catalogue = images(spark, *early, *tiles("late"), *tiles("open", ["ventral"]))
+    job, folder = CompleteTileSets(spark, str(tmp_path / "job")), str(tmp_path / "feed")
+    for arrived in ("seq < 100", "seq >= 100"):
+        catalogue.where(arrived).write.mode("append").parquet(folder)
+        job.start(stream_table(spark, folder)).awaitTermination()
+    assert searched == [{0: 2}]
+    assert rows(job.read()) == {
+        ("", 20, 50, ("ventral", "left_dorsal", "null", "right_dorsal"), 4): 1,
+        ("late", 0, 130, ("ventral", "null", "left_dorsal", "right_dorsal"), 6): 1,
+    }
+
+
 def test_a_running_stream_takes_a_backlog_in_bounded_batches(spark, odd_dir, feed, tmp_path):
     for piece in range(N_PIECES):
         feed.deliver(piece)

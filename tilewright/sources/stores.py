stream_tile_sets: look up only the tiles of earlier batches

Symptom: most of the CPU went into finding the tiles of a batch's slides among the stored ones, the batch's own included, although those always match.
Evidence: on 1.6 million images two scans tested the 816,637 tiles just written against 64 key ranges and took 27 of 60 JVM CPU seconds; the tiles were then joined to their own slides and none was dropped.
Fix: stored tables can add one batch whole to a lookup, so the range filter and the join now see only earlier batches, and are not needed for the first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 456 s, shuffle 1.73 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 222 -> 138 MB; at 6 GB of input CPU 6046 -> 3468 s, shuffle 10.67 -> 6.97 GB, spill 0.36 -> 0.97 GB, read 3.56 -> 2.57 GB, longest task 154 -> 81 s, peak JVM execution memory of a task 520 -> 503 MB; with hot keys, at 1 GB of input CPU 898 -> 448 s, shuffle 1.73 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 222 -> 138 MB.

@@ -142,11 +142,22 @@ class History:
             self._runs.write(self._merge(covered).orderBy(self._cluster_by), batch)
         return stored
 
-    def read(self, before: int | None = None, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The merged rows of all batches, or of those below ``before``. ``select`` narrows them before they merge."""
+    def read(
+        self,
+        before: int | None = None,
+        select: Callable[[DataFrame], DataFrame] | None = None,
+        plus_batch: int | None = None,
+    ) -> DataFrame:
+        """The merged rows of all batches, or of those below ``before``. ``select`` narrows them before they merge.
+
+        ``plus_batch`` names a stored batch from ``before`` on, whose rows all join the merge without being selected.
+        """
         paths = self._cover(before)
         rows = self._batches.load(paths)
         rows = select(rows) if select and paths else rows
+        if plus_batch is not None:
+            paths.append(self._batches.find(plus_batch))
+            rows = rows.unionByName(self._batches.load(paths[-1:]))
         return self._merge(rows) if len(paths) > 1 else rows
 
 
@@ -177,15 +188,17 @@ class UpsertTable:
         batch = self._history.next_number() if batch is None else batch
         return self._history.append(rows.withColumn("_batch", F.expr(f"{batch}L")), batch).drop("_batch")
 
-    def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, before: int | None = None, plus_batch: int | None = None
+    ) -> DataFrame:
         """The table as it stands, or stood ``before`` a batch.
 
         ``only`` lists distinct values of key columns. Other rows are not merged, and if the first key is among those
-        columns, most are not even read.
+        columns, most are not even read. All rows of the later batch ``plus_batch`` are then upserted into the result.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
             near = rows.where(near_values(only, self._first_key)) if self._first_key in only.columns else rows
             return enrich(near, only, only.columns, "inner")
 
-        return self._history.read(before, None if only is None else wanted).drop("_batch")
+        return self._history.read(before, None if only is None else wanted, plus_batch).drop("_batch")

@@ -43,7 +43,9 @@ class CompleteTileSets:
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         touched = self._tiles.upsert(changed, batch).select("slide_code").distinct()
-        self._slides.upsert(_complete_slides(self._tiles.read(only=touched, before=batch + 1)), batch)
+        # The batch's own tiles all lie on touched slides, so only those of earlier batches are looked up.
+        tiles = self._tiles.read(only=touched, before=batch, plus_batch=batch)
+        self._slides.upsert(_complete_slides(tiles), batch)
 
     def start(self, images: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of images, looking again only at the slides that each batch adds to."""
