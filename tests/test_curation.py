@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.comparison import rows
 from tests.tables import CONSTRUCT_SCHEMA, FULL_SET, images, listing, lookups, table, tiles
 from tilewright.functions import naming
-from tilewright.plans.curation import Lookups, Selection, curate, select_publications
+from tilewright.operators.ordering import number_sections
+from tilewright.plans.curation import Lookups, Selection, annotate, curate, select_publications, term_warnings
 from tilewright.plans.legacy import curate_listing, find_unrecognised
 from tilewright.sources.scratch import tabulate
 
@@ -157,6 +158,32 @@ def test_a_selection_is_stored_without_a_shuffle_or_the_details_of_dropped_image
     assert sorted(stored[0].select("seq", "slide_code").collect()) == [(0, "s1"), (10, None), (20, None)]
 
 
+def test_an_archive_is_sorted_from_one_scan_of_the_selection(spark, monkeypatch, capsys):
+    sorted_slides = []
+
+    def explain_and_number(ranged, *numbering):
+        ranged.explain()
+        sorted_slides.extend(ranged.where("branch IS NULL").select("seq", "slide_code").collect())
+        return number_sections(ranged, *numbering)
+
+    monkeypatch.setattr("tilewright.plans.curation.number_sections", explain_and_number)
+    others = [*tiles("t", ["ventral"]), {"effector": "flip"}, {"area": None}]
+    catalogue = images(spark, *others, {"slide_code": None}, {"objective": "20x 63x"}, {"seq": 50}, {"seq": 50})
+    archive = Selection(select_publications(catalogue, "d.1"), lookups(spark)).archive_rows(F.lit("2020"))
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert sorted(seq for seq, slide_code in sorted_slides if slide_code is None) == [0, 10, 20, 30]
+    assert archive.select("row_index", "slide_code").collect() == [(3, None), (4, "s1"), (5, "s1"), (6, "s1")]
+
+
+def test_rows_are_searched_for_warnings_once_however_large_the_constructs(spark, as_at_scale, tmp_path):
+    catalogue = images(spark, {}, {"gender": None}, {"gender": None}, {"area": "", "publishing_name": None})
+    annotate(catalogue.withColumn("genotype", F.lit("g")), F.lit("2020")).write.parquet(str(tmp_path / "named"))
+    warnings = term_warnings(spark.read.parquet(str(tmp_path / "named")), lookups(spark).constructs)
+    assert not [path for path in warnings.inputFiles() if str(tmp_path) in path]
+    found = rows(warnings, "column_name", "bad_value", "is_accepted")
+    assert found == {("gender", None, True): 2, ("area", "", False): 1}
+
+
 def test_an_absent_input_column_is_named_before_any_work(spark):
     with pytest.raises(ValueError, match="images lacks required columns: tile, age"):
         curate(images(spark, {}).drop("tile", "age"), lookups(spark), "d", "2020")

rerun_after_fixes: scan a run's stored selection fewer times

Symptom: each computed run read its stored selection twice for every pass of the archive's sort, and twice to find a few warnings.
Evidence: on 1.6 million images the archive's two passes read 1,508,402 rows each from a selection of 754,201, and two more scans of it found the same 17,237 warnings, once to count their lines and once to join them.
Fix: the archive takes overviews and placeholders from one scan, and warnings are stored before they meet the constructs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1614 -> 1126 s, shuffle 2.99 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 913 -> 913 MB; at 6 GB of input CPU 5718 -> 3368 s, shuffle 18.66 -> 10.99 GB, spill 0.00 -> 0.00 GB, read 26.48 -> 19.02 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1601 -> 1134 s, shuffle 3.22 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 913 -> 913 MB.

@@ -171,9 +171,11 @@ class Selection:
         """
         if not self._for_archive:
             raise ValueError("the selection was not made for an archive")
-        placeholders = self._images.where("use IN ('tile', 'none')").selectExpr(*self._scope, "seq", "genotype")
+        # Images that are no overviews only take up places, so they are sorted without their details.
+        details = self._overviews.drop(*self._scope, "seq", "genotype").columns
+        of_overviews = {column: F.expr(f"if(use IN ('overview', 'both'), `{column}`, NULL)") for column in details}
         # Only the tile sets have a branch so far, so one sort can number them and the images apart.
-        rows = union_all([self._overviews, placeholders, self._tile_sets])
+        rows = union_all([self._images.withColumns(of_overviews).drop("use"), self._tile_sets])
         order = [_slide_of_tile_set(), "seq", "genotype"]
         within = [*self._scope, "branch"]
         # The scope has no part in the ranges, so an image's copies for several runs travel and compress together.
@@ -222,7 +224,8 @@ def term_warnings(named: DataFrame, constructs: DataFrame, scope: Sequence[str]
     warned = named.where(F.greatest(*is_unknown.values())).fillna("", subset=names)
     warnings = warned.select(*scope, "publishing_name", *names, F.inline(F.array_compact(F.array(*faults))))
     loadable = constructs.where(has_both_constructs()).selectExpr("symbol AS publishing_name")
-    return flag_listed(warnings, loadable, "is_accepted").select(*scope, *WARNING_FIELDS)
+    # Stored, or a large construct table would have all rows searched twice: to count the lines, and to join them.
+    return flag_listed(tabulate(warnings), loadable, "is_accepted").select(*scope, *WARNING_FIELDS)
 
 
 def _fill_fields(rows: DataFrame, year: Column) -> DataFrame:
